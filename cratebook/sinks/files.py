@@ -1,0 +1,41 @@
+"""Small files and listings on any file system that the Spark session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through Hadoop's file system API with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._child("."))]
+
+    def holds(self, name: str) -> bool:
+        """Whether the folder exists and has an entry of that name."""
+        return self._fs.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str, *, draft_name: str) -> None:
+        """Create a file that appears whole or not at all. Raises if the name is taken."""
+        stream = self._fs.create(self._child(draft_name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._fs.rename(self._child(draft_name), self._child(name)):
+            raise FileExistsError(f"{self._path}/{name}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._path, name)
