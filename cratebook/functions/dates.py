@@ -22,6 +22,11 @@ def day_or_today(day: date | None) -> Column:
     return F.current_date() if day is None else F.lit(day)
 
 
+def midnight(day: Column) -> Column:
+    """The start of `day` without a time zone, to compare with arrival times inside the scan."""
+    return day.cast("timestamp_ntz")
+
+
 def month_number(day: Column | str) -> Column:
     """The number of months from January of year 0 to the month of a date or timestamp."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import day_or_today
+from cratebook.functions.dates import day_or_today, midnight
 from cratebook.functions.money import euros
 from cratebook.scaling.joins import lookup, without_null
 from cratebook.scaling.ordered import OrderedGroups, group_size, rows_before
@@ -78,7 +78,7 @@ def uninvoiced_order_aging(
     of its records.
     """
     closing_day = day_or_today(as_of)
-    in_time = F.col("received_at") < F.date_add(closing_day, 1).cast("timestamp_ntz")
+    in_time = F.col("received_at") < midnight(F.date_add(closing_day, 1))
     placed = (
         without_null(orders.where(in_time), "order_id")
         .groupBy("order_id")

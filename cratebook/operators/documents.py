@@ -8,7 +8,7 @@ from cratebook.functions.strict_json import is_json_object, objects_only, parse_
 from cratebook.scaling.joins import lookup, without_null
 from cratebook.scaling.workspace import materialize
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def parse_invoice_documents(documents: DataFrame) -> DataFrame:
