@@ -1,0 +1,41 @@
+"""Fixtures for all tests. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+
+import os
+
+import pytest
+
+from cratebook.session import local_session
+from tests.awkward_data import awkward_tables
+from tests.records import add_files
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = local_session(cores=4, memory="4g", app_name="cratebook-tests")
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """The awkward tables, each in three files so that equal keys start out in different tasks."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), awkward_tables()
+    for part in range(3):
+        add_files(folder, {name: records[part::3] for name, records in tables.items()})
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return add_files(tmp_path_factory.mktemp("empty"), {})

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.scaling.joins import lookup, most_voted
+from cratebook.scaling.groups import most_voted
+from cratebook.scaling.joins import lookup
 from cratebook.scaling.workspace import materialize
 
 _LOG = logging.getLogger(__name__)

@@ -9,7 +9,7 @@ from cratebook.operators.changes import apply_updates
 from cratebook.operators.cleaning import clean_invoices
 from cratebook.operators.documents import parse_invoice_documents, unnest_invoices
 from cratebook.operators.performance import monthly_listings
-from cratebook.scaling.joins import top_per_group, without_null
+from cratebook.scaling.groups import top_per_group, without_null
 from cratebook.scaling.workspace import materialize
 from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
 

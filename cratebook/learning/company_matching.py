@@ -13,7 +13,8 @@ from cratebook.functions.names import distinct_owners, name_key, name_words
 from cratebook.graphs.edges import both_ways
 from cratebook.learning.features import SCORE_DECIMALS, feature_vector, positive_probability
 from cratebook.operators.identity import group_ids
-from cratebook.scaling.joins import lookup, without_null
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import lookup
 from cratebook.scaling.ordered import OrderedGroups, previous
 from cratebook.scaling.workspace import materialize
 
@@ -21,7 +22,7 @@ from cratebook.scaling.workspace import materialize
 _EVIDENCE = ("word", "contact", "city", "owner")
 
 
-def match_companies(orders: DataFrame, *, threshold: float = 0.5) -> DataFrame:
+def match_companies(orders: DataFrame, *, threshold: float = 0.3) -> DataFrame:
     """Map each company id to the `resolved_id` of all ids that are the same company.
 
     Ids are joined, also through others, by a shared name or a `match_score` of `threshold` or
@@ -104,7 +105,8 @@ def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
         return F.when(F.col("kind") == kind, value)
 
     overlap, rarity = F.least("share", "theirs"), 1 / F.log("holders")
-    evidence = [F.sum(of_kind(kind, overlap)) for kind in _EVIDENCE]
+    # How many words two names have in common would give the label away.
+    evidence = [F.sum(of_kind(kind, overlap)) for kind in _EVIDENCE if kind != "word"]
     evidence += [F.max(of_kind(kind, rarity)) for kind in _EVIDENCE]
     return materialize(
         common.groupBy("src", "dst").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratebook.learning.features import feature_vector
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.workspace import materialize
 from cratebook.schemas import CRATE_TYPES, PLASTIC
 
@@ -31,13 +31,15 @@ def predict_crate_types(orders: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("company_id", periods_ago.alias("periods_ago"))
         .agg(*[F.count_if(F.col("crate_type") == name).alias(name) for name in CRATE_TYPES])
     )
-    if counts.isEmpty():
-        return unknown.withColumn("predicted_type", F.lit(PLASTIC))
+    totals = counts.agg(*map(F.sum, CRATE_TYPES)).first()
+    seen = [name for name, total in zip(CRATE_TYPES, totals) if total]
+    if len(seen) < 2:
+        return unknown.withColumn("predicted_type", F.lit(seen[0] if seen else PLASTIC))
 
     classifier = LogisticRegression(family="multinomial", weightCol="orders", regParam=1e-3, tol=1e-5)
     model = classifier.fit(_examples(counts))
     history = counts.groupBy("company_id").agg(*[F.sum(name).alias(name) for name in CRATE_TYPES])
-    described = lookup(unknown, history, "company_id", how="left").select(
+    described = salted_join(unknown, history, "company_id", how="left").select(
         *unknown.columns, _features([F.col(name) for name in CRATE_TYPES], F.lit(0))
     )
     predicted = F.get(F.lit(list(CRATE_TYPES)), F.col("prediction").cast("int"))

@@ -1,5 +1,6 @@
 """Forecast each owner's monthly sales."""
 
+import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -7,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.dates import month_label, month_number
-from cratebook.learning.features import SCORE_DECIMALS, feature_vector
+from cratebook.learning.features import feature_vector
 from cratebook.operators.performance import dated_sales, monthly_listings
 from cratebook.scaling.workspace import materialize
 from cratebook.schemas import PLASTIC
 
 _YEAR, _QUARTER = 12, 3
-_PAST_FORECASTS = 8
+_TRAINING_MONTHS = 24
 
 
 def forecast_sales(
@@ -21,68 +22,63 @@ def forecast_sales(
 ) -> DataFrame:
     """`forecast_orders` for `months` months from `first_month`, for owners active the year before.
 
-    One owner sells too little to show a season, so a single regression serves all. It blends the
-    owner's monthly mean with their share, over the last year and the last quarter, of what all
-    owners sold in the same month a year earlier. It trains on the same forecast made at earlier
-    dates; without a full year of sales behind any of those, the monthly mean stands.
+    The forecast is a whole number that the owner is as likely to pass as to miss. One owner sells
+    too little to show a season, so a single regression serves all: it weighs the owner's monthly
+    mean, a yearly wave and their share of the last quarter's sales. It trains on the same forecast
+    made at earlier dates; unless those cover every month of the year, the monthly mean stands.
     """
-    if not 1 <= months <= _YEAR:
-        raise ValueError(f"Can forecast 1 to {_YEAR} months, not {months}")
     cases = materialize(_cases(dated_sales(orders, crate_type), first_month, months))
-    mean = F.col("year") / _YEAR
-    described = cases.withColumn("features", _features(mean))
+    mean, angle = F.col("year") / _YEAR, F.col("month") * (2 * math.pi / _YEAR)
+    recent_mean = F.try_divide("quarter", "all_quarter") * F.col("all_year") / _YEAR
+    features = feature_vector([mean, mean * F.sin(angle), mean * F.cos(angle), recent_mean])
+    described = cases.select("*", features)
     past = described.where((F.col("origin") < 0) & (F.col("all_active_months") == _YEAR))
     present = described.where(F.col("origin") == 0)
-    if past.where(F.col("actual_orders") > 0).isEmpty():
+
+    seen = past.where(F.col("actual_orders") > 0).select(F.col("month") % _YEAR).distinct()
+    if seen.count() < _YEAR:
         predicted = present.withColumn("prediction", mean)
     else:
         # The variance of a count grows with its level, so busy owners must not decide the fit.
         regression = LinearRegression(
-            labelCol="actual_orders", weightCol="weight", fitIntercept=False, solver="normal"
+            labelCol="actual_orders", weightCol="weight", fitIntercept=False, regParam=1e-6
         )
         predicted = regression.fit(past.withColumn("weight", 1 / (1 + mean))).transform(present)
+    # The median of a Poisson count is about its mean plus a third, cut to a whole number.
+    median = F.floor(F.greatest("prediction", F.lit(0.0)) + 1 / 3).cast("double")
+    year_month = month_label(F.col("month")).alias("year_month")
     return predicted.select(
-        "salesowner",
-        month_label(month_number(F.lit(first_month)) + F.col("ahead")).alias("year_month"),
-        "actual_orders",
-        F.round(F.greatest("prediction", F.lit(0.0)), SCORE_DECIMALS).alias("forecast_orders"),
+        "salesowner", year_month, "actual_orders", median.alias("forecast_orders")
     )
 
 
 def _cases(sales: DataFrame, first_month: date, months: int) -> DataFrame:
-    """One row per owner, forecast `origin` in months from `first_month`, and month `ahead`."""
-    origins = [-months * step for step in range(_PAST_FORECASTS + 1)]
-    offset = F.col("offset")
+    """One row per owner, forecast `origin` in months from `first_month`, and forecast `month`."""
+    origins = list(range(0, -_TRAINING_MONTHS - 1, -months))
+    start, offset = month_number(F.lit(first_month)) + F.col("origin"), F.col("offset")
     around = (
         monthly_listings(sales)
         .withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("offset", F.col("month") - month_number(F.lit(first_month)) - F.col("origin"))
+        .withColumn("offset", F.col("month") - start)
         .where(offset.between(-_YEAR, months - 1))
     )
 
     def sold(first: int, last: int) -> Column:
         return F.sum(F.when(offset.between(first, last), F.col("monthly_order_count")).otherwise(0))
 
-    def by_month(first: int) -> Column:
-        return F.array(*[sold(month, month) for month in range(first, first + months)])
-
     own = around.groupBy("salesowner", "origin").agg(
-        sold(-_YEAR, -1).alias("year"), sold(-_QUARTER, -1).alias("quarter"), by_month(0).alias("next")
+        sold(-_YEAR, -1).alias("year"),
+        sold(-_QUARTER, -1).alias("quarter"),
+        F.array(*[sold(ahead, ahead) for ahead in range(months)]).alias("outcomes"),
     )
     everyone = around.groupBy("origin").agg(
         sold(-_YEAR, -1).alias("all_year"),
         sold(-_QUARTER, -1).alias("all_quarter"),
-        by_month(-_YEAR).alias("all_year_before"),
         F.size(F.collect_set(F.when(offset < 0, offset))).alias("all_active_months"),
     )
     return (
         own.where(F.col("year") > 0)
-        .select("*", F.posexplode("next").alias("ahead", "actual_orders"))
+        .select("*", F.posexplode("outcomes").alias("ahead", "actual_orders"))
+        .withColumn("month", start + F.col("ahead"))
         .join(F.broadcast(everyone), "origin")  # One row per origin.
     )
-
-
-def _features(mean: Column) -> Column:
-    season = F.get("all_year_before", F.col("ahead"))
-    shares = [F.try_divide("year", "all_year"), F.try_divide("quarter", "all_quarter")]
-    return feature_vector([mean, *[share * season for share in shares]])

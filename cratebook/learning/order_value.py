@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cratebook.learning.features import feature_vector
 from cratebook.operators.billing import invoice_totals
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import lookup, without_null
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.workspace import materialize
 from cratebook.schemas import CRATE_TYPES
 
@@ -52,7 +53,7 @@ def estimate_order_values(orders: DataFrame, invoices: DataFrame, cutoff: date)
     )
 
     def described(rows: DataFrame) -> DataFrame:
-        return lookup(rows, history, "company_id", how="left").select(*shown, _features())
+        return salted_join(rows, history, "company_id", how="left").select(*shown, _features())
 
     examples = described(training).withColumn("label", F.log("actual_net"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)

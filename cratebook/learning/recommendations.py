@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cratebook.graphs.edges import both_ways
 from cratebook.operators.owners import explode_owners
-from cratebook.scaling.joins import lookup, most_voted, top_per_group, without_null
+from cratebook.scaling.groups import most_voted, top_per_group, without_null
+from cratebook.scaling.joins import lookup
 from cratebook.scaling.ordered import OrderedGroups, rows_before
 from cratebook.scaling.workspace import materialize
 

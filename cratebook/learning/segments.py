@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cratebook.learning.features import feature_vector
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import without_null
+from cratebook.scaling.groups import without_null
 from cratebook.scaling.workspace import materialize
 from cratebook.schemas import CRATE_TYPES
 
@@ -27,11 +27,11 @@ def segment_companies(orders: DataFrame, *, segments: int = 5, seed: int = 0) ->
         .groupBy("company_id")
         .agg(*[share.alias(name) for name, share in shares.items()])
     )
-    if companies.isEmpty():
-        return companies.withColumn("segment", F.lit(0))
-
     point = feature_vector(map(F.col, shares))
     mixes = companies.groupBy(*shares).count().select(point, "count")
+    if mixes.count() < 2:
+        return companies.withColumn("segment", F.lit(0))
+
     model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-6, seed=seed).fit(mixes)
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = [sorted(centers, reverse=True).index(center) for center in centers]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.dates import day_or_today, midnight
 from cratebook.functions.money import euros
-from cratebook.scaling.joins import lookup, without_null
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import salted_join, salted_pairs
 from cratebook.scaling.ordered import OrderedGroups, group_size, rows_before
 
 # Two invoices that agree in these columns bill the same thing, whatever their ids.
@@ -36,14 +37,12 @@ def invoice_totals(invoices: DataFrame, *also_by: Column | str) -> DataFrame:
 
 
 def invoiced_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each invoice beside every record of its order, with the company id of both sides.
-
-    Both sides go into the shuffle as they are, so adaptive execution can split either of them.
-    """
+    """Each invoice beside every record of its order, with the company id of both sides."""
     billed = invoices.select(
         "order_id", "invoice_id", F.col("company_id").alias("invoice_company_id"), "net_value"
     )
-    return billed.join(orders.withColumnRenamed("company_id", "order_company_id"), "order_id")
+    placed = orders.withColumnRenamed("company_id", "order_company_id")
+    return salted_pairs(billed, placed, "order_id")
 
 
 def reconcile(orders: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -134,6 +133,6 @@ def invoice_outliers(invoices: DataFrame, *, factor: int = 10, min_invoices: int
         .groupBy("company_id")
         .agg(F.avg(gross).alias("median_cents"))
     )
-    return lookup(amounts, medians, "company_id").where(
+    return salted_join(amounts, medians, "company_id").where(
         (gross > median * factor) | (gross * factor < median)
     )

@@ -7,7 +7,8 @@ counts is their order by `changed_at` and then `update_id`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.scaling.joins import lookup, top_per_group, without_null
+from cratebook.scaling.groups import top_per_group, without_null
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.ordered import OrderedGroups, following, max_before, previous, rows_before
 from cratebook.schemas import ORDER_FIELDS
 
@@ -29,7 +30,7 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     is_original = F.col("update_id").isNull()
     winners = latest_updates(stored.where(~is_original).unionByName(updates))
     changed_ids = updates.select("order_id").distinct()
-    untouched = lookup(stored.where(is_original), changed_ids, "order_id", how="anti")
+    untouched = salted_join(stored.where(is_original), changed_ids, "order_id", how="anti")
     return untouched.unionByName(winners)
 
 

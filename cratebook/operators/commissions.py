@@ -12,7 +12,8 @@ from cratebook.functions.money import COMMISSION_RATES, commission, to_cents
 from cratebook.operators.billing import CHARGE, invoice_totals, invoiced_orders
 from cratebook.operators.changes import latest_updates
 from cratebook.operators.owners import PAYOUT, TIDY, ListRule, explode_owners
-from cratebook.scaling.joins import lookup, without_null
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import salted_join
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,7 @@ def exact_commissions(
     orders: DataFrame, invoices: DataFrame, scheme: Scheme = STANDARD
 ) -> DataFrame:
     """Each owner's unrounded total `earned`; null if all they are due is of unknown value."""
-    billed = lookup(orders, invoice_totals(invoices), "order_id")
-    listings = explode_owners(billed, scheme.rule)
-    return listings.groupBy("salesowner").agg(F.sum(scheme.earned()).alias("earned"))
+    return _earnings(salted_join(orders, invoice_totals(invoices), "order_id"), scheme)
 
 
 def highest_first(payouts: DataFrame) -> DataFrame:
@@ -59,6 +58,12 @@ def highest_first(payouts: DataFrame) -> DataFrame:
     return payouts.orderBy(F.desc_nulls_last("total_commission"), "salesowner")
 
 
+def payout_list(earnings: DataFrame) -> DataFrame:
+    """Each owner's `earned`, rounded once to cents, as `total_commission`, highest first."""
+    total = to_cents(F.col("earned")).alias("total_commission")
+    return highest_first(earnings.select("salesowner", total))
+
+
 def sales_commissions(
     orders: DataFrame, invoices: DataFrame, scheme: Scheme = STANDARD
 ) -> DataFrame:
@@ -66,10 +71,7 @@ def sales_commissions(
 
     Every invoice record pays on every record of its order, so repeats on either side pay again.
     """
-    totals = exact_commissions(orders, invoices, scheme)
-    return highest_first(
-        totals.select("salesowner", to_cents(F.col("earned")).alias("total_commission"))
-    )
+    return payout_list(exact_commissions(orders, invoices, scheme))
 
 
 def deduplicated_commissions(
@@ -80,7 +82,9 @@ def deduplicated_commissions(
     Invoices of unknown value are ignored.
     """
     charges = without_null(invoices, "net_value").select(*CHARGE, "net_value").distinct()
-    return sales_commissions(orders.select("order_id", "salesowners").distinct(), charges, scheme)
+    billed = salted_join(orders, invoice_totals(charges), "order_id")
+    once_each = billed.select("order_id", "salesowners", "net_value").distinct()
+    return payout_list(_earnings(once_each, scheme))
 
 
 def monthly_statements(
@@ -92,7 +96,7 @@ def monthly_statements(
     """
     monthly = invoice_totals(invoices, month_number("received_at").alias("month"))
     earnings = (
-        explode_owners(lookup(orders, monthly, "order_id"), scheme.rule)
+        explode_owners(salted_join(orders, monthly, "order_id"), scheme.rule)
         .groupBy("salesowner", "month")
         .agg(
             F.sum("invoice_count").alias("line_count"),
@@ -118,12 +122,11 @@ def commission_adjustments(
     update replaces it, and the replacement earns "after" only.
     """
     billed = invoice_totals(invoices).join(latest_updates(updates), "order_id", "left")
-    net = F.col("net_value")
-    stored = lookup(orders, billed.select("order_id", "net_value", "cancelled"), "order_id").select(
-        "salesowners",
-        net.alias("net_before"),
-        F.when(F.col("cancelled").isNull(), net).alias("net_after"),
+    net, is_unchanged = F.col("net_value"), F.col("update_id").isNull()
+    amounts = billed.select(
+        "order_id", net.alias("net_before"), F.when(is_unchanged, net).alias("net_after")
     )
+    stored = salted_join(orders, amounts, "order_id")
     corrected = billed.where(~F.col("cancelled")).select("salesowners", net.alias("net_after"))
 
     before, after = (
@@ -139,3 +142,8 @@ def commission_adjustments(
             (after - before).alias("adjustment"),
         )
     )
+
+
+def _earnings(billed_orders: DataFrame, scheme: Scheme) -> DataFrame:
+    listings = explode_owners(billed_orders, scheme.rule)
+    return listings.groupBy("salesowner").agg(F.sum(scheme.earned()).alias("earned"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cratebook.functions.dates import day_or_today, month_label, month_number
 from cratebook.functions.names import lead_owner
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import most_voted, without_null
+from cratebook.scaling.groups import most_voted, without_null
 from cratebook.schemas import PLASTIC
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.contacts import address, first_contact, full_name
 from cratebook.operators.filters import matching
-from cratebook.scaling.joins import without_null
+from cratebook.scaling.groups import without_null
 from cratebook.schemas import CONTACT_FIELDS
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratebook.functions.contacts import city, first_contact
 from cratebook.functions.dates import month_label, month_number
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import without_null
+from cratebook.scaling.groups import without_null
 from cratebook.schemas import CRATE_TYPES
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cratebook import schemas
 from cratebook.functions.strict_json import is_json_object, objects_only, parse_json
-from cratebook.scaling.joins import lookup, without_null
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import lookup
 from cratebook.scaling.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cratebook.functions.dates import month_label, month_number
 from cratebook.operators.filters import has_known_crate_type
 from cratebook.operators.owners import explode_owners
-from cratebook.scaling.joins import lookup, without_null
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import salted_join
 
 AUDIT_RATES = MappingProxyType({"unreadable": 1.0, "large": 0.2, "regular": 0.02})
 LARGE_INVOICE_CENTS = 1_000_000
@@ -70,7 +71,7 @@ def invoice_quantiles(
     records = orders.groupBy("order_id", "crate_type").agg(F.count("*").alias("copies"))
     steps = [(step + 0.5) / _QUANTILE_STEPS for step in range(_QUANTILE_STEPS)]
     sketched = (
-        lookup(without_null(invoices, "net_value"), records, "order_id")
+        salted_join(without_null(invoices, "net_value"), records, "order_id")
         .withColumn("power", F.explode(F.sequence(F.lit(0), F.length(F.bin(copies)) - 1)))
         .where(F.bit_get(copies, power) == 1)
         .groupBy("crate_type", "power")

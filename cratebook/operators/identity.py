@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cratebook.functions.names import name_key
 from cratebook.graphs.components import connected_components
 from cratebook.operators.owners import TIDY, company_sales_owners
-from cratebook.scaling.joins import lookup, most_voted, without_null
+from cratebook.scaling.groups import most_voted, without_null
+from cratebook.scaling.joins import lookup, salted_join
 from cratebook.scaling.workspace import materialize
 
 
@@ -54,7 +55,7 @@ def resolved_company_sales_owners(orders: DataFrame) -> DataFrame:
     )
 
     def resolved(rows: DataFrame) -> DataFrame:
-        found = lookup(without_null(rows, "company_id"), moved, "company_id", how="left")
+        found = salted_join(without_null(rows, "company_id"), moved, "company_id", how="left")
         return found.withColumn("resolved_id", F.coalesce("component", "company_id"))
 
     real_name = F.when(F.col("key").isNotNull(), F.col("company_name"))

@@ -8,7 +8,8 @@ from cratebook.graphs.communities import label_communities
 from cratebook.graphs.edges import both_ways
 from cratebook.graphs.pagerank import pagerank
 from cratebook.operators.owners import explode_owners
-from cratebook.scaling.joins import lookup, most_voted, without_null
+from cratebook.scaling.groups import most_voted, without_null
+from cratebook.scaling.joins import lookup
 from cratebook.scaling.ordered import OrderedGroups, group_size, rows_before
 from cratebook.scaling.workspace import materialize
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.names import owner_slots
-from cratebook.scaling.joins import without_null
+from cratebook.scaling.groups import without_null
 
 
 @dataclass(frozen=True)

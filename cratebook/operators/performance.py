@@ -14,7 +14,8 @@ from cratebook.functions.names import lead_owner
 from cratebook.operators.billing import invoice_totals
 from cratebook.operators.filters import RECENT_DAYS, is_recent, of_crate_type, recent
 from cratebook.operators.owners import TIDY, VERBATIM, ListRule, explode_owners
-from cratebook.scaling.joins import lookup, top_per_group, without_null
+from cratebook.scaling.groups import top_per_group, without_null
+from cratebook.scaling.joins import salted_join
 from cratebook.schemas import PLASTIC
 
 ROLLING_MONTHS = 3
@@ -140,7 +141,7 @@ def owner_scorecard(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     Repeated order records change nothing; co-owners each get an order's full value.
     """
     identified = without_null(orders, "order_id").withColumn("lead", lead_owner("salesowners"))
-    valued = lookup(identified, invoice_totals(invoices), "order_id", how="left")
+    valued = salted_join(identified, invoice_totals(invoices), "order_id", how="left")
     sales = (
         explode_owners(valued)
         .groupBy("salesowner", "order_id")
@@ -171,7 +172,7 @@ def top_companies_per_owner(orders: DataFrame, invoices: DataFrame, count: int =
     """Each owner's `count` companies with the highest invoiced net value on the owner's orders."""
     totals = without_null(invoice_totals(invoices), "net_value")
     accounts = (
-        explode_owners(lookup(without_null(orders, "company_id"), totals, "order_id"))
+        explode_owners(salted_join(without_null(orders, "company_id"), totals, "order_id"))
         .select("salesowner", "company_id", "order_id", "net_value")
         .distinct()
         .groupBy("salesowner", "company_id")

@@ -10,7 +10,7 @@ from cratebook.functions.dates import parse_order_date
 from cratebook.functions.money import parse_integer
 from cratebook.functions.names import lead_owner
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import lookup, salted_join
 
 LATE_AFTER_DAYS = 30
 
@@ -89,7 +89,7 @@ def screen_invoices(raw_invoices: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("order_id").alias("orderid"), F.col("company_id").alias("companyid")
     ).distinct()
     known = placed.groupBy("orderid").agg(F.count("companyid").alias("order_companies"))
-    checked = lookup(raw_invoices, known, "orderid", how="left")
+    checked = salted_join(raw_invoices, known, "orderid", how="left")
     checked = lookup(
         checked, placed.withColumn("same_company", F.lit(True)), "orderid", "companyid", how="left"
     )

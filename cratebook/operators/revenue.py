@@ -7,7 +7,8 @@ from cratebook.functions.names import lead_owner
 from cratebook.operators.billing import invoice_totals
 from cratebook.operators.cleaning import clean_orders
 from cratebook.operators.contacts import with_contact_labels
-from cratebook.scaling.joins import lookup, top_per_group, without_null
+from cratebook.scaling.groups import top_per_group, without_null
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.ordered import OrderedGroups, group_sum, rows_before, sum_before
 
 # The current record of an order is the greatest in these raw columns, in this order.
@@ -43,7 +44,7 @@ def revenue_rollup(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """
     sums = [F.sum(name).alias(name) for name in ("invoice_count", "gross_value", "net_value")]
     finest = (
-        lookup(orders, invoice_totals(without_null(invoices, "net_value")), "order_id")
+        salted_join(orders, invoice_totals(without_null(invoices, "net_value")), "order_id")
         .groupBy(
             F.year("order_date").alias("order_year"),
             F.month("order_date").alias("order_month"),

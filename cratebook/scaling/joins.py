@@ -1,26 +1,47 @@
-"""Joins and per-group selections that stay parallel under a hot key."""
+"""Joins that stay parallel under a hot key. Each returns what the plain equi-join would."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.scaling.groups import without_null
+from cratebook.scaling.hot_keys import HotKeys, find_hot_keys
 
-def without_null(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in all `columns`. Unlike `dropna`, the filter reaches the scan."""
-    for column in columns:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
+# Salted parts land on tasks at random, so each is kept to a fraction of a task's fair load.
+_PARTS_PER_TASK = 4
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join a table to a `summary` with few rows per key, as an inner, left, semi or anti join.
+
+    `rows` are sampled first, so they should be cheap to read. The rows of a hot key are then dealt
+    out to several tasks, each of which gets a copy of that key's summary.
+    """
+    if how in ("inner", "semi"):
+        rows = without_null(rows, *keys)
+    rows, summary, salt = _salted(rows, summary, find_hot_keys(rows, keys), "_salt")
+    return rows.join(summary, [*keys, *salt], how).drop(*salt)
+
+
+def salted_pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """The inner join of two tables in either of which a key may be hot.
+
+    A key that is hot in both has its pairs formed in a grid of tasks.
+    """
+    left, right = without_null(left, *keys), without_null(right, *keys)
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    left, right, left_salt = _salted(left, right, hot_left, "_left_salt")
+    right, left, right_salt = _salted(right, left, hot_right, "_right_salt")
+    return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
 def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be very frequent, to a `summary` with few rows per key.
+    """Like `salted_join`, for `rows` too costly to sample: Spark splits hot partitions at run time.
 
-    The result equals that of `rows.join(summary, keys, how)` for inner, left, semi and anti
-    joins. The difference is the plan. Adaptive execution splits a hot partition only if both
-    sides come straight from a shuffle, which a side just aggregated by the join key does not.
-    Comparing null-safely, with null keys removed, gives that side a shuffle of its own. Spark
-    still broadcasts the summary if it measures it to be small.
+    Adaptive execution does that only if both sides come straight from a shuffle, which a side just
+    aggregated by the join key does not. Comparing null-safely, with null keys removed, gives that
+    side a shuffle of its own.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     summary = without_null(summary, *keys).withColumnsRenamed(renamed)
@@ -30,18 +51,15 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner")
     return rows.join(summary, same_keys, how).drop(*renamed.values())
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first `count` rows of each group in `order`, numbered from 1 in `place`.
-
-    Spark applies the limit in every task before the shuffle, so no task sees a whole group.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def most_voted(value: Column, votes: Column) -> Column:
-    """Aggregate: the non-null `value` on the row with most `votes`, the lowest one on a tie."""
-    ballot = F.struct((-votes).alias("votes"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), ballot))["value"]
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot: HotKeys | None, salt: str
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    if hot is None:
+        return dealt, copied, []
+    parts = F.when(hot.is_hot, hot.tasks * _PARTS_PER_TASK).otherwise(1)
+    # Unlike a random number, the input partition is the same when a lost task is run again.
+    return (
+        dealt.withColumn(salt, F.spark_partition_id() % parts),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
+        [salt],
+    )

@@ -13,13 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cratebook.scaling.hot_keys import find_hot_keys, shuffle_partitions
 from cratebook.scaling.workspace import materialize
 
-# Session setting: the number of rows from which a group is cut into slices.
-LARGE_GROUP_SETTING = "spark.cratebook.largeGroupRows"
-_DEFAULT_LARGE_GROUP = 100_000
-_SAMPLED_ROWS_PER_LARGE_GROUP = 100
-
 _SLICE = "_slice"
 
 
@@ -109,11 +105,10 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> OrderedGroups:
         """Group `rows`, sampling their keys right away to find the groups that need slicing."""
-        large = _large_key_hashes(rows, keys)
-        if large:
-            is_large = F.xxhash64(*keys).isin(large)
-            sliced = _cut_into_slices(rows.where(is_large), [*keys, *order])
-            rows = sliced.unionByName(rows.where(~is_large), allowMissingColumns=True)
+        hot = find_hot_keys(rows, keys)
+        if hot:
+            sliced = _cut_into_slices(rows.where(hot.is_hot), [*keys, *order])
+            rows = sliced.unionByName(rows.where(~hot.is_hot), allowMissingColumns=True)
         return cls(rows, keys, order)
 
     @classmethod
@@ -130,7 +125,7 @@ class OrderedGroups:
             {name: it.window(it.value, spec) for name, it in measures.items()}
         )
         if is_sliced:
-            # Bounded by the number of slices plus the number of large groups.
+            # Bounded by the number of slices plus the number of hot keys.
             carried = F.broadcast(self._from_other_slices(measures))
             frame = frame.join(carried, F.struct(*partition) == F.col("_for_slice"), "left")
             frame = frame.withColumns(
@@ -163,25 +158,9 @@ class OrderedGroups:
         )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _large_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the largest groups' keys, at most one per shuffle partition.
-
-    A group beyond that number holds no more rows than an average partition does.
-    """
-    large = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / large)
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    sizes = sample.groupBy("key_hash").count().where(F.col("count") >= large * fraction)
-    return [row.key_hash for row in sizes.orderBy(F.desc("count")).take(_shuffle_partitions(rows))]
-
-
 def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The input partition separates tied rows, and unlike a random salt it is the same on a retry.
     spread = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = spread.repartitionByRange(_shuffle_partitions(rows), *order, "_origin")
+    ranged = spread.repartitionByRange(shuffle_partitions(rows), *order, "_origin")
     # Range bounds are sampled anew on every evaluation, so the slices must be stored.
     return materialize(ranged.drop("_origin").withColumn(_SLICE, F.spark_partition_id()))

@@ -1,5 +1,6 @@
 """Results that each run writes anew."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ _CSV_DIALECT = {
     "header": "true",
     "sep": ";",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -33,6 +35,8 @@ def publish(
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {FORMATS}")
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"A report's name must be a plain folder name, not {name!r}")
     folder = f"{output_dir}/{name}"
     options = _CSV_DIALECT if file_format == "csv" else {}
     rows.write.save(

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from cratebook.sinks.files import Folder
 
 _PART = "part"
+_ONE_PARTITION = "'all'"
 
 
 class Load(NamedTuple):
@@ -52,7 +53,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        partition_sql: str | None = None,
+        partition_sql: str = _ONE_PARTITION,
     ):
         """Open the table, or prepare an empty one with `schema` and `partition_sql`.
 
@@ -64,7 +65,7 @@ class StoredTable:
         number = self._last_commit_number()
         if number:
             self._state = _Commit(**json.loads(self._commits.read_text(_commit_name(number))))
-        elif schema is None or partition_sql is None:
+        elif schema is None:
             raise FileNotFoundError(f"No stored table at {path}")
         else:
             ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
@@ -136,13 +137,12 @@ class StoredTable:
 
         Call it while no load is running: folders that are about to be committed look unused too.
         """
-        used = {(name, part) for part, names in self._state.folders.items() for name in names}
         return [
-            f"{self._path}/{name}/{entry}"
-            for name in Folder(self._spark, self._path).names()
-            if name.startswith("load-")
-            for entry in Folder(self._spark, f"{self._path}/{name}").names()
-            if entry.startswith(_PART) and (name, entry.partition("=")[2]) not in used
+            f"{self._path}/{folder}/{_PART}={part}"
+            for folder in Folder(self._spark, self._path).names()
+            if folder.startswith("load-")
+            for part in self._partitions_in(folder)
+            if folder not in self._state.folders.get(part, ())
         ]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
@@ -153,15 +153,11 @@ class StoredTable:
             return
         old, number = self._state, self._state.number + 1
         folder = f"load-{number}-{uuid.uuid4().hex}"
-        conforming = rows.to(StructType.fromDDL(old.schema))
-        balanced = self._with_partition(conforming).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+        self._write(rows, folder)
 
         folders = {part: old.folders[part] for part in old.folders.keys() - set(replaced)}
-        for entry in Folder(self._spark, f"{self._path}/{folder}").names():
-            if entry.startswith(_PART):
-                part = entry.partition("=")[2]
-                folders[part] = [*folders.get(part, ()), folder]
+        for part in self._partitions_in(folder):
+            folders[part] = [*folders.get(part, ()), folder]
         loads = old.last_loads | ({load.feed: load.number} if load else {})
         new = _Commit(old.schema, old.partition_sql, number, folders, loads)
         self._commits.create_text(
@@ -169,6 +165,19 @@ class StoredTable:
         )
         self._state = new
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Starting from the table's own empty frame also moves a stream's batch into the table's
+        # session; a stateful stream's session has adaptive execution, and so rebalancing, off.
+        empty = self.read(()).limit(0)
+        rows = self._with_partition(empty.unionByName(rows.to(empty.schema)))
+        if self._state.partition_sql != _ONE_PARTITION:
+            rows = rows.hint("rebalance", _PART)
+        rows.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = Folder(self._spark, f"{self._path}/{folder}").names()
+        return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
+
     def _last_commit_number(self) -> int:
         """Commits are numbered without gaps, so bisection finds the last without a listing."""
         present, absent = 0, 1

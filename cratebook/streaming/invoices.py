@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.dates import period_number
-from cratebook.functions.money import to_cents
-from cratebook.operators.commissions import STANDARD, Scheme, exact_commissions, highest_first
-from cratebook.scaling.joins import without_null
+from cratebook.operators.commissions import STANDARD, Scheme, exact_commissions, payout_list
+from cratebook.scaling.groups import without_null
 from cratebook.schemas import INVOICE_FIELDS
 from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
-from cratebook.streaming.runner import RunningStream, start_loading
+from cratebook.streaming.runner import RunningStream, start_aggregating, start_loading
 
 # Rows waiting for a match are stored in one partition per side and period of this many days.
 _ARRIVAL_PERIOD_DAYS = 90
@@ -35,8 +34,8 @@ def pass_invoices_once(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     new = sightings.where("is_new").drop("is_new")
-    table = StoredTable(new.sparkSession, f"{output_dir}/invoices", new.schema, "'all'")
-    return RunningStream(start_loading(new, table.append, output_dir, every), table.read)
+    table = StoredTable(new.sparkSession, f"{output_dir}/invoices", new.schema)
+    return start_aggregating(new, table, table.append, output_dir, every)
 
 
 def track_commissions(
@@ -61,11 +60,8 @@ def track_commissions(
     def apply_batch(batch: DataFrame, load: Load) -> None:
         totals.merge(exact_commissions(stored_orders, batch, scheme), add_up, load)
 
-    def payout() -> DataFrame:
-        rounded = to_cents(F.col("earned")).alias("total_commission")
-        return highest_first(totals.read().select("salesowner", rounded))
-
-    return RunningStream(start_loading(invoices, apply_batch, output_dir, every), payout)
+    query = start_loading(invoices, apply_batch, output_dir, every)
+    return RunningStream(query, lambda: payout_list(totals.read()))
 
 
 def match_invoices_to_orders(
@@ -90,7 +86,7 @@ def match_invoices_to_orders(
         "order_id string, invoice_id string, company_id string, order_received_at timestamp_ntz,"
         " invoice_received_at timestamp_ntz, net_value decimal(35,4)"
     )
-    matches = StoredTable(spark, f"{output_dir}/matches", schema, "'all'")
+    matches = StoredTable(spark, f"{output_dir}/matches", schema)
     reach = math.ceil(max(days_before, days_after) / _ARRIVAL_PERIOD_DAYS)
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
@@ -134,7 +130,7 @@ def alert_on_unbilled_orders(
     partition = hash_buckets(spark, ["order_id"])
     watched = StoredTable(spark, f"{output_dir}/watched_orders", events.schema, partition)
     schema = "order_id string, first_received_at timestamp_ntz, due_at timestamp_ntz"
-    alerts = StoredTable(spark, f"{output_dir}/alerts", schema, "'all'")
+    alerts = StoredTable(spark, f"{output_dir}/alerts", schema)
 
     def per_order(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return (

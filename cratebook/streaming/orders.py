@@ -10,10 +10,10 @@ from cratebook.operators.changes import latest_updates
 from cratebook.operators.cleaning import clean_orders
 from cratebook.operators.owners import explode_owners
 from cratebook.operators.performance import ROLLING_MONTHS, dated_sales
-from cratebook.scaling.joins import without_null
+from cratebook.scaling.groups import without_null
 from cratebook.schemas import ORDER_FIELDS, PLASTIC
 from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
-from cratebook.streaming.runner import RunningStream, start, start_loading
+from cratebook.streaming.runner import RunningStream, start, start_aggregating, start_loading
 
 
 def load_order_files(
@@ -128,10 +128,9 @@ def _mirror(
     """Copy the rows of a streaming aggregate to a stored table as they change."""
     spark = aggregate.sparkSession
     table = StoredTable(spark, f"{output_dir}/{name}", aggregate.schema, hash_buckets(spark, keys))
-    query = start_loading(
-        aggregate, lambda changed, load: table.upsert(changed, keys, load), output_dir, every
+    return start_aggregating(
+        aggregate, table, lambda changed, load: table.upsert(changed, keys, load), output_dir, every
     )
-    return RunningStream(query, table.read)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

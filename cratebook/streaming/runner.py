@@ -1,12 +1,21 @@
 """Starting a stream and reading what it has stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cratebook.sinks.stored_table import Load
+from cratebook.sinks.stored_table import Load, StoredTable
+
+# State that no watermark expires belongs on disk, not on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class RunningStream(NamedTuple):
@@ -42,3 +51,36 @@ def start_loading(
         lambda batch, number: apply_batch(batch, Load("stream", number))
     )
     return start(writer, output_dir, every)
+
+
+def start_aggregating(
+    aggregate: DataFrame,
+    table: StoredTable,
+    store: Callable[[DataFrame, Load], None],
+    output_dir: str,
+    every: str | None,
+) -> RunningStream:
+    """Run a streaming aggregation, and `store` the rows that each batch changes in `table`."""
+
+    def apply_batch(changed: DataFrame, load: Load) -> None:
+        if table.has(load):
+            # The table has this batch, but Spark's state advances only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            store(changed, load)
+
+    with _defaults(aggregate.sparkSession, _STATE_ON_DISK):
+        return RunningStream(start_loading(aggregate, apply_batch, output_dir, every), table.read)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
