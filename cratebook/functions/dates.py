@@ -27,6 +27,11 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def whole_days(count: int) -> Column:
+    """An interval of `count` times 24 hours."""
+    return F.make_dt_interval(F.lit(count))
+
+
 def month_number(day: Column | str) -> Column:
     """The number of months from January of year 0 to the month of a date or timestamp."""
     return F.year(day) * 12 + F.month(day) - 1

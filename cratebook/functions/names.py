@@ -31,3 +31,8 @@ def name_key(name: Column | str) -> Column:
 def name_words(name: Column | str) -> Column:
     """The runs of letters and digits in a name, in lower case."""
     return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+
+
+def person_key(name: Column | str) -> Column:
+    """A name in a form that compares equal whatever its case, accents and spacing."""
+    return F.collate(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")), "UNICODE_CI_AI")

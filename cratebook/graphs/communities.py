@@ -12,50 +12,46 @@ from cratebook.scaling.workspace import materialize
 _LOG = logging.getLogger(__name__)
 
 
-def label_communities(edges: DataFrame, *, max_passes: int = 30) -> DataFrame:
+def label_communities(edges: DataFrame, *, max_passes: int = 20) -> DataFrame:
     """Each `node` with the `label` of its community: the one its edges weigh most towards.
 
     `edges` must hold both directions of each edge and is read in every pass, so store it first.
     The result depends on the graph alone, not on how it is partitioned.
     """
+    label, choice = F.col("label"), F.col("choice")
     closest = most_voted(F.col("dst"), F.col("weight"))
-    labels = materialize(
-        edges.groupBy("src")
-        .agg(F.least(F.col("src"), closest).alias("label"))
-        .withColumnRenamed("src", "node")
-    )
-    fewest_unsettled = float("inf")
-    for number in range(max_passes):
-        choices = materialize(_choose(edges, labels))
-        unsettled = choices.where(F.col("choice") != F.col("label")).count()
-        if not unsettled:
-            return labels
-        # Neighbours that move at the same time can swap labels forever. Once progress stalls,
-        # only half of the nodes move, picked anew in each pass.
-        in_moving_half = F.pmod(F.xxhash64(F.lit(number), "node"), F.lit(2)) == 0
-        moves = in_moving_half if unsettled >= fewest_unsettled else F.lit(True)
-        fewest_unsettled = min(fewest_unsettled, unsettled)
-        label = F.when(moves, F.col("choice")).otherwise(F.col("label"))
-        labels = choices.select("node", label.alias("label"))
-    _LOG.warning("Some nodes still change their community after %d passes", max_passes)
-    return labels
-
-
-def _choose(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each node's present `label` and its `choice`, which stays the same on a tie."""
+    paired_up = edges.groupBy("src").agg(F.least("src", closest)).toDF("node", "label")
+    state = materialize(paired_up).withColumn("former", label)
+    for _ in range(max_passes):
+        choices = materialize(_choose(edges, state))
+        if choices.where(choice != label).isEmpty():
+            break
+        # Neighbours that move at once can swap labels forever, so of two that are about to swap
+        # back, the one headed for the greater label waits a pass.
+        waits = (choice == F.col("former")) & (choice > label)
+        moved = F.when(waits, label).otherwise(choice)
+        state = choices.select("node", moved.alias("label"), label.alias("former"))
+    else:
+        _LOG.warning("Some nodes still change their community after %d passes", max_passes)
+    return state.drop("former")
+
+
+def _choose(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """Add each node's `choice` of label, which stays the present one on a tie."""
     # Decimal sums are exact, so ties do not depend on the order in which rows are added.
     pull = F.col("weight").cast("decimal(28,12)").alias("pull")
-    offers = lookup(edges, labels.withColumnRenamed("node", "dst"), "dst").select(
-        F.col("src").alias("node"), "label", pull, F.lit(False).alias("is_own")
+    offers = lookup(edges, state.withColumnRenamed("node", "dst"), "dst").select(
+        F.col("src").alias("node"), "label", pull
     )
-    own = labels.withColumn("is_own", F.lit(True))
+    is_present = F.col("former").isNotNull()
     return (
-        offers.unionByName(own, allowMissingColumns=True)
+        offers.unionByName(state, allowMissingColumns=True)
         .groupBy("node", "label")
-        .agg(F.sum("pull").alias("pull"), F.bool_or("is_own").alias("is_own"))
+        .agg(F.sum("pull").alias("pull"), F.max("former").alias("former"))
         .groupBy("node")
         .agg(
-            F.max(F.struct("pull", "is_own", "label"))["label"].alias("choice"),
-            F.max_by("label", "is_own").alias("label"),
+            F.max_by("label", is_present).alias("label"),
+            F.max("former").alias("former"),
+            F.max_by("label", F.struct("pull", is_present, "label")).alias("choice"),
         )
     )

@@ -1,6 +1,12 @@
-"""Set faulty records aside, with the reasons, before they reach a report or a payout."""
+"""Set faulty records aside, with the reasons, before they reach a report or a payout.
 
-from pyspark.sql import Column, DataFrame
+Each job writes two tables into one folder, `verdict=accepted` and `verdict=quarantined`. That
+takes a single pass, and neither table ever appears without the other.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.documents import audit_invoice_documents, is_broken
@@ -8,49 +14,35 @@ from cratebook.operators.quality import screen_invoices, screen_orders
 from cratebook.sinks.reports import publish
 
 
-def quarantine_orders(raw_orders: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Split orders into `orders/verdict=accepted` and `orders/verdict=quarantined`.
+class Verdicts(NamedTuple):
+    """The two tables as read back. Together they hold every input row exactly once."""
 
-    Returns both as read back; together they are exactly the input.
-    """
-    accepted, rejected = _split(screen_orders(raw_orders), _has_reasons(), output_dir, "orders")
-    return accepted.drop("reasons"), rejected
+    accepted: DataFrame
+    quarantined: DataFrame
 
 
-def quarantine_invoices(
-    raw_invoices: DataFrame, orders: DataFrame, output_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Split invoices into `invoices/verdict=accepted` and `invoices/verdict=quarantined`.
+def quarantine_orders(raw_orders: DataFrame, output_dir: str) -> Verdicts:
+    """Split orders into `screened_orders`; the quarantined ones come with their `reasons`."""
+    return _split(screen_orders(raw_orders), "reasons", output_dir, "screened_orders")
 
-    Returns both as read back; together they are exactly the input.
-    """
-    screened = screen_invoices(raw_invoices, orders)
-    accepted, rejected = _split(screened, _has_reasons(), output_dir, "invoices")
-    return accepted.drop("reasons"), rejected
 
+def quarantine_invoices(raw_invoices: DataFrame, orders: DataFrame, output_dir: str) -> Verdicts:
+    """Split invoices into `screened_invoices`; the quarantined ones come with their `reasons`."""
+    return _split(screen_invoices(raw_invoices, orders), "reasons", output_dir, "screened_invoices")
 
-def quarantine_documents(documents: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Audit invoice documents into `documents/verdict=accepted` and `.../verdict=quarantined`.
 
-    Only the quarantined ones, which are unreadable or lack an invoice list, keep their text.
-    """
+def quarantine_documents(documents: DataFrame, output_dir: str) -> Verdicts:
+    """Audit invoice documents into `screened_documents`; the broken ones keep their `file_text`."""
     audited = audit_invoice_documents(documents)
     trimmed = audited.withColumn("file_text", F.when(is_broken(), F.col("file_text")))
-    accepted, rejected = _split(trimmed, is_broken(), output_dir, "documents")
-    return accepted.drop("file_text"), rejected
-
-
-def _has_reasons() -> Column:
-    return F.col("reasons").isNotNull()
+    return _split(trimmed, "file_text", output_dir, "screened_documents")
 
 
-def _split(
-    rows: DataFrame, is_rejected: Column, output_dir: str, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write both tables in one job: the checks run once, and neither appears without the other."""
-    verdict = F.when(is_rejected, "quarantined").otherwise("accepted")
-    judged = publish(rows.withColumn("verdict", verdict), output_dir, name, partition_by="verdict")
-    return (
-        judged.where(F.col("verdict") == "accepted").drop("verdict"),
-        judged.where(F.col("verdict") == "quarantined").drop("verdict"),
+def _split(rows: DataFrame, evidence: str, output_dir: str, name: str) -> Verdicts:
+    """Quarantine the rows that have a value in the column `evidence`."""
+    verdict = F.when(F.col(evidence).isNull(), "accepted").otherwise("quarantined")
+    stored = publish(rows.withColumn("verdict", verdict), output_dir, name, partition_by="verdict")
+    return Verdicts(
+        stored.where(F.col("verdict") == "accepted").drop("verdict", evidence),
+        stored.where(F.col("verdict") == "quarantined").drop("verdict"),
     )

@@ -37,6 +37,7 @@ def _snapshots(orders: DataFrame, cutoff: date, horizon_months: int) -> DataFram
     """Each active company's record and outcome at the cutoff moved back by `step` horizons."""
     start = F.add_months(F.lit(cutoff), -horizon_months * F.col("step"))
     day, age = F.col("order_date"), F.col("age")
+    in_last_year = (day >= F.add_months(start, -_ACTIVE_MONTHS)) & (day < start)
     return (
         order_days(orders)
         .withColumn("step", F.explode(F.lit(list(range(_PAST_SNAPSHOTS + 1)))))
@@ -47,7 +48,7 @@ def _snapshots(orders: DataFrame, cutoff: date, horizon_months: int) -> DataFram
             F.min(age).alias("days_silent"),
             F.max(age).alias("days_known"),
             F.count(age).alias("order_days"),
-            F.count_if((day >= F.add_months(start, -_ACTIVE_MONTHS)) & (day < start)).alias("recent"),
+            F.count_if(in_last_year).alias("recent"),
             F.bool_and(day < start).alias("lapsed"),
         )
         .where(F.col("recent") > 0)

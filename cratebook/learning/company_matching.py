@@ -41,9 +41,10 @@ def match_companies(orders: DataFrame, *, threshold: float = 0.3) -> DataFrame:
 
 
 def _traits(orders: DataFrame) -> DataFrame:
-    """Each id's names, name words, contacts, cities and owners, as hashed `trait`s of a `kind`.
+    """The names, name words, contacts, cities and owners that an id has in common with any other.
 
-    `share` is the trait's part of the id's mentions of that kind, `holders` its number of ids.
+    Each is a hashed `trait` of a `kind`, with its `share` of the id's mentions of that kind and
+    its number of `holders`.
     """
     contacts = F.col("contacts")
     values = {
@@ -68,10 +69,8 @@ def _traits(orders: DataFrame) -> DataFrame:
     totals = mentions.groupBy("company_id", "kind").agg(F.sum("mentions").alias("total"))
     described = lookup(lookup(mentions, holders, "trait"), totals, "company_id", "kind")
     share = (F.col("mentions") / F.col("total")).alias("share")
-    # A trait of a single id can be shared by no pair.
-    return materialize(
-        described.where(F.col("holders") > 1).select("company_id", "kind", "trait", share, "holders")
-    )
+    shared = described.where(F.col("holders") > 1)
+    return materialize(shared.select("company_id", "kind", "trait", share, "holders"))
 
 
 def _candidates(traits: DataFrame) -> DataFrame:
@@ -85,9 +84,9 @@ def _candidates(traits: DataFrame) -> DataFrame:
     )
     holders = lookup(traits.where(F.col("kind") != "owner"), profiles, "company_id")
     this, other = F.struct("size", "company_id"), F.col("other")
-    chained = OrderedGroups.by(holders, ["trait"], ["rarest", "company_id"]).add(other=previous(this))
+    lined_up = OrderedGroups.by(holders, ["trait"], ["rarest", "company_id"])
     return (
-        without_null(chained.rows(), "other")
+        without_null(lined_up.add(other=previous(this)).rows(), "other")
         .select(F.least(this, other)["company_id"], F.greatest(this, other)["company_id"])
         .toDF("src", "dst")
         .distinct()
@@ -96,10 +95,9 @@ def _candidates(traits: DataFrame) -> DataFrame:
 
 def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
     """Per pair and kind of evidence: how far the ids overlap, and their rarest common trait."""
-    theirs = traits.select(F.col("company_id").alias("dst"), "trait", F.col("share").alias("theirs"))
-    common = candidates.join(traits.withColumnRenamed("company_id", "src"), "src").join(
-        theirs, ["dst", "trait"]
-    )
+    theirs = traits.select("company_id", "trait", "share").toDF("dst", "trait", "theirs")
+    ours = traits.withColumnRenamed("company_id", "src")
+    common = candidates.join(ours, "src").join(theirs, ["dst", "trait"])
 
     def of_kind(kind: str, value: Column) -> Column:
         return F.when(F.col("kind") == kind, value)
@@ -116,13 +114,13 @@ def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
 
 
 def _score(pairs: DataFrame) -> DataFrame:
-    """Add `match_score`, which is 0 throughout unless pairs with and without a shared name exist."""
+    """Add `match_score`, which is always 0 unless there are pairs with and without one name."""
     shown = ["src", "dst", "same_name"]
     if pairs.select("same_name").distinct().count() < 2:
         return pairs.select(*shown, F.lit(0.0).alias("match_score"))
     examples = pairs.withColumn("label", F.col("same_name").cast("double"))
     scored = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples).transform(pairs)
-    # The model gives the chance of a shared name. Known matches show how high that gets for a match.
+    # The model gives the chance of a shared name; known matches show how high that can get.
     typical = scored.where("same_name").agg(F.avg(positive_probability())).scalar()
     score = F.round(F.least(positive_probability() / typical, F.lit(1.0)), SCORE_DECIMALS)
     return scored.select(*shown, score.alias("match_score"))

@@ -22,9 +22,9 @@ def predict_crate_types(orders: DataFrame, cutoff: date) -> DataFrame:
     all earlier ones, and how the market drifts. It trains on counts per company and quarter, not
     on single orders. `actual_type` is the record's own type if that is a known one.
     """
-    actual = F.when(has_known_crate_type(), F.col("crate_type"))
+    actual = F.when(has_known_crate_type(), F.col("crate_type")).alias("actual_type")
     is_training = (has_known_crate_type() & (F.col("order_date") < cutoff)).eqNullSafe(True)
-    unknown = orders.where(~is_training).select("order_id", "company_id", actual.alias("actual_type"))
+    unknown = orders.where(~is_training).select("order_id", "company_id", actual)
     periods_ago = F.ceil(F.datediff(F.lit(cutoff), "order_date") / _PERIOD_DAYS)
     counts = materialize(
         orders.where(is_training)
@@ -36,8 +36,8 @@ def predict_crate_types(orders: DataFrame, cutoff: date) -> DataFrame:
     if len(seen) < 2:
         return unknown.withColumn("predicted_type", F.lit(seen[0] if seen else PLASTIC))
 
-    classifier = LogisticRegression(family="multinomial", weightCol="orders", regParam=1e-3, tol=1e-5)
-    model = classifier.fit(_examples(counts))
+    learner = LogisticRegression(family="multinomial", weightCol="orders", regParam=1e-3, tol=1e-5)
+    model = learner.fit(_examples(counts))
     history = counts.groupBy("company_id").agg(*[F.sum(name).alias(name) for name in CRATE_TYPES])
     described = salted_join(unknown, history, "company_id", how="left").select(
         *unknown.columns, _features([F.col(name) for name in CRATE_TYPES], F.lit(0))

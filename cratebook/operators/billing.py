@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import day_or_today, midnight
+from cratebook.functions.dates import day_or_today, midnight, month_label, month_number
 from cratebook.functions.money import euros
 from cratebook.scaling.groups import without_null
 from cratebook.scaling.joins import salted_join, salted_pairs
@@ -96,6 +96,32 @@ def uninvoiced_order_aging(
     )
 
 
+def invoicing_delay(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per month in which orders first arrived: how many were invoiced, and after how many days.
+
+    The median and 90th percentile are exact. They are taken from counts per whole day of delay,
+    of which a month has few however many orders it has.
+    """
+    placed, billed = (
+        without_null(records, "order_id").groupBy("order_id").agg(F.min("received_at").alias(name))
+        for name, records in [("placed_at", orders), ("billed_at", invoices)]
+    )
+    delay, count = F.col("delay"), F.col("count")
+    return (
+        placed.join(billed, "order_id", "left")
+        .withColumn("delay", F.datediff("billed_at", "placed_at"))
+        .groupBy(month_number("placed_at").alias("month"), delay)
+        .count()
+        .groupBy(month_label(F.col("month")).alias("year_month"))
+        .agg(
+            F.sum(count).alias("order_count"),
+            F.sum(F.when(delay.isNull(), 0).otherwise(count)).alias("invoiced_orders"),
+            F.percentile(delay, 0.5, count).alias("median_days"),
+            F.round(F.percentile(delay, 0.9, count), 1).alias("p90_days"),
+        )
+    )
+
+
 def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     """Charges billed under several invoice ids: the id to keep and the `excess_net` billed."""
     issued = without_null(invoices, "invoice_id", "order_id", "net_value")

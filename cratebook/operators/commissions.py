@@ -11,7 +11,7 @@ from cratebook.functions.dates import month_label, month_number
 from cratebook.functions.money import COMMISSION_RATES, commission, to_cents
 from cratebook.operators.billing import CHARGE, invoice_totals, invoiced_orders
 from cratebook.operators.changes import latest_updates
-from cratebook.operators.owners import PAYOUT, TIDY, ListRule, explode_owners
+from cratebook.operators.owners import PAYOUT, TIDY, ListRule, explode_owners, owner_spellings
 from cratebook.scaling.groups import without_null
 from cratebook.scaling.joins import salted_join
 
@@ -87,6 +87,21 @@ def deduplicated_commissions(
     return payout_list(_earnings(once_each, scheme))
 
 
+def commissions_per_person(
+    orders: DataFrame, invoices: DataFrame, rates: Sequence[Decimal] = COMMISSION_RATES
+) -> DataFrame:
+    """The payout list with all spellings of a name paid together, under the usual one.
+
+    Owner lists are read by position.
+    """
+    earnings = exact_commissions(orders, invoices, Scheme(rates, TIDY))
+    return payout_list(
+        earnings.join(owner_spellings(orders), "salesowner")
+        .groupBy(F.col("usual_name").alias("salesowner"))
+        .agg(F.sum("earned").alias("earned"))
+    )
+
+
 def monthly_statements(
     orders: DataFrame, invoices: DataFrame, scheme: Scheme = STANDARD
 ) -> DataFrame:

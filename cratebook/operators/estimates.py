@@ -18,10 +18,11 @@ LARGE_INVOICE_CENTS = 1_000_000
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13
-# Quantiles are read from this many evenly spaced values per sketch.
+# Quantiles are read from this many evenly spaced values per sketch, each within 1/2000 in rank.
 _QUANTILE_STEPS = 500
-# Frequency sketches are merged in this many tasks before one task merges their results.
-_MERGE_TASKS = 256
+_QUANTILE_ACCURACY = 2000
+# The sketches of one group are merged in this many tasks before one task combines their results.
+_MERGE_TASKS = 128
 
 
 def companies_per_owner(orders: DataFrame) -> DataFrame:
@@ -67,17 +68,17 @@ def invoice_quantiles(
     weights, so that number is split into powers of two with one sketch each: an order recorded a
     million times costs twenty rows per invoice at most, not a million.
     """
-    copies, power = F.col("copies"), F.col("power")
+    copies, power, net = F.col("copies"), F.col("power"), F.col("net_value").cast("double")
     records = orders.groupBy("order_id", "crate_type").agg(F.count("*").alias("copies"))
     steps = [(step + 0.5) / _QUANTILE_STEPS for step in range(_QUANTILE_STEPS)]
     sketched = (
         salted_join(without_null(invoices, "net_value"), records, "order_id")
         .withColumn("power", F.explode(F.sequence(F.lit(0), F.length(F.bin(copies)) - 1)))
         .where(F.bit_get(copies, power) == 1)
-        .groupBy("crate_type", "power")
+        .groupBy("crate_type", "power", F.spark_partition_id() % _MERGE_TASKS)
         .agg(
             (F.count("*") * F.pow(2, power).cast("bigint")).alias("weight"),
-            F.percentile_approx(F.col("net_value").cast("double"), steps).alias("values"),
+            F.percentile_approx(net, steps, _QUANTILE_ACCURACY).alias("values"),
         )
     )
     of_type = Window.partitionBy("crate_type")

@@ -1,6 +1,6 @@
 """Which company ids and names stand for the same company. Names are compared by `name_key`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.names import name_key
@@ -10,6 +10,9 @@ from cratebook.scaling.groups import most_voted, without_null
 from cratebook.scaling.joins import lookup, salted_join
 from cratebook.scaling.workspace import materialize
 
+# Typo signatures are computed for this many characters of a key at a time.
+_STRETCH = 64
+
 
 def spellings(orders: DataFrame) -> DataFrame:
     """Each company id and name that occur together, with the name's `key` and number of `rows`.
@@ -109,14 +112,30 @@ def _typo_candidates(keys: DataFrame) -> DataFrame:
     insertion if a deletion turns one into the other. So, hash collisions aside, every meeting is
     a true pair, and no more keys can meet in one place than there are characters.
     """
-    key, position = F.col("key"), F.col("position")
-    remainder = F.concat(F.left(key, position - 1), F.substr(key, position + 1))
-    deletions = keys.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(key)))).select(
-        F.xxhash64(remainder).alias("digest"), "position", "number"
+    key, start, stretch = F.col("key"), F.col("start"), F.col("stretch")
+
+    def around(length: int) -> Column:
+        return F.xxhash64(F.left(key, start), F.substr(key, start + length + 1))
+
+    def without(cut: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(stretch, cut - 1), F.substr(stretch, cut + 1)))
+
+    # The text around a stretch is hashed once for all its deletions, which keeps long keys cheap.
+    stretches = keys.withColumn(
+        "start", F.explode(F.sequence(F.lit(0), F.length(key), F.lit(_STRETCH)))
+    ).withColumn("stretch", F.substr(key, start + 1, F.lit(_STRETCH)))
+    remainders = F.transform(F.sequence(F.lit(1), F.length(stretch)), without)
+    deletions = (
+        stretches.where(stretch != "")
+        .select("number", around(_STRETCH).alias("around"), remainders.alias("remainders"))
+        .select("*", F.posexplode_outer("remainders").alias("position", "remainder"))
+        .select(F.xxhash64("around", "remainder").alias("digest"), "position", "number")
     )
+    as_remainder = F.xxhash64(around(_STRETCH - 1), F.xxhash64(stretch.substr(1, _STRETCH - 1)))
+    whole = stretches.select(as_remainder.alias("digest"), F.col("number").alias("other"))
+
     one, other = (deletions.withColumnRenamed("number", side) for side in ("one", "other"))
     replaced = one.join(other, ["digest", "position"]).where(F.col("one") < F.col("other"))
-    whole = keys.select(F.xxhash64(key).alias("digest"), F.col("number").alias("other"))
     met = replaced.unionByName(one.join(whole, "digest"))
     ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
     return met.select(*ends).distinct()

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.names import owner_slots
-from cratebook.scaling.groups import without_null
+from cratebook.functions.names import owner_slots, person_key
+from cratebook.scaling.groups import most_voted, without_null
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,24 @@ def company_sales_owners(
     )
 
 
+def owner_spellings(orders: DataFrame) -> DataFrame:
+    """Each `salesowner` as written, its `listing_count`, and the person's `usual_name`.
+
+    Spellings that differ only in case, accents or spacing are taken for one person, whose usual
+    name is the one listed most.
+    """
+    spelled = (
+        explode_owners(orders)
+        .groupBy("salesowner")
+        .agg(F.count("*").alias("listing_count"))
+        .withColumn("person", person_key("salesowner"))
+    )
+    people = spelled.groupBy("person").agg(
+        most_voted(F.col("salesowner"), F.col("listing_count")).alias("usual_name")
+    )
+    return spelled.join(people, "person").select("salesowner", "listing_count", "usual_name")
+
+
 def _pieces(split_orders: DataFrame) -> DataFrame:
     # A plain explode makes Spark add a not-empty filter below it, which splits the text again.
     pieces = split_orders.select("*", F.posexplode_outer("salesowners").alias("slot", "piece"))

@@ -74,6 +74,23 @@ UNINVOICED_ORDER_AGING_SQL = with_views("""
 """)
 
 
+def invoicing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's orders waited for their first invoice, and so for their commission."""
+    return billing.invoicing_delay(*inputs.orders_and_invoices(spark, data_dir))
+
+
+INVOICING_DELAY_SQL = """
+    SELECT strftime(placed, '%Y-%m') AS year_month, count(*) AS order_count,
+           count(billed) AS invoiced_orders, quantile_cont(billed - placed, 0.5) AS median_days,
+           round(quantile_cont(billed - placed, 0.9), 1) AS p90_days
+    FROM (SELECT order_id, CAST(min(received_at) AS DATE) AS placed
+          FROM crate_orders WHERE order_id IS NOT NULL GROUP BY ALL)
+    LEFT JOIN (SELECT orderid, CAST(min(received_at) AS DATE) AS billed
+               FROM crate_invoices GROUP BY ALL) ON orderid = order_id
+    GROUP BY ALL
+"""
+
+
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders billed the same amount under several invoice ids, and the value overbilled."""
     return money_as_double(billing.duplicate_invoices(inputs.invoices(spark, data_dir)))
@@ -106,12 +123,15 @@ INVOICE_OUTLIERS_SQL = with_views("""
 """)
 
 
-def order_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_fact_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish one current, cleaned row per order with its invoiced value, one folder per month."""
-    facts = revenue.order_facts(inputs.raw_orders(spark, data_dir), inputs.invoices(spark, data_dir))
+    raw_orders, invoices = inputs.raw_orders(spark, data_dir), inputs.invoices(spark, data_dir)
     month = F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))
+    facts = revenue.order_facts(raw_orders, invoices).withColumn("order_month", month)
     folder = inputs.output_folder(spark, output_dir)
-    stored = publish_by(facts.withColumn("order_month", month), "order_month", folder, "order_facts")
+    stored = publish_by(facts, "order_month", folder, "order_facts")
     return money_as_double(stored.drop("order_month"))
 
 

@@ -14,6 +14,7 @@ from cratebook.plans import (
     crates,
     estimates,
     performance,
+    predictions,
     preparation,
     quality,
     streams,
@@ -33,6 +34,7 @@ _TOPICS = (
     changes,
     streams,
     estimates,
+    predictions,
 )
 
 

@@ -77,7 +77,7 @@ def refresh_monthly_counts(
     counts = MonthlyCounts(spark, f"{inputs.output_folder(spark, output_dir)}/monthly_counts")
     orders, received = inputs.orders(spark, data_dir), F.col("received_at")
     for (year,) in sorted(orders.select(F.year(received)).distinct().collect()):
-        begin, end = (midnight(F.make_date(F.lit(it), F.lit(1), F.lit(1))) for it in (year, year + 1))
+        begin, end = (midnight(F.lit(date(it, 1, 1))) for it in (year, year + 1))
         counts.add_load(orders.where((received >= begin) & (received < end)), year)
     return counts.read().withColumnRenamed("last_load", "last_load_year")
 

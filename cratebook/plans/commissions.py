@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratebook.operators import commissions
+from cratebook.operators import commissions, owners
 from cratebook.operators.cleaning import money_as_double
 from cratebook.plans import inputs
 from cratebook.plans.sql_views import earned, payout_lines, with_views
@@ -50,6 +50,29 @@ SALES_COMMISSIONS_DEDUPED_SQL = with_views(f"""
 """)
 
 
+def owner_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which owner names are the same person written with other case, accents or spacing."""
+    return owners.owner_spellings(inputs.orders(spark, data_dir))
+
+
+OWNER_SPELLINGS_SQL = with_views("SELECT * FROM usual_names")
+
+
+def commissions_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total commissions with all spellings of an owner's name paid together."""
+    orders, invoices = inputs.orders_and_invoices(spark, data_dir)
+    return money_as_double(commissions.commissions_per_person(orders, invoices))
+
+
+COMMISSIONS_PER_PERSON_SQL = with_views(f"""
+    SELECT usual_name AS salesowner,
+           CAST(round(sum({earned("place")}), 2) AS DOUBLE) AS total_commission
+    FROM (SELECT order_id, unnest(slots) AS salesowner, generate_subscripts(slots, 1) AS place
+          FROM typed_orders)
+    JOIN typed_invoices USING (order_id) JOIN usual_names USING (salesowner) GROUP BY usual_name
+""")
+
+
 def monthly_commission_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,11 +84,11 @@ def monthly_commission_statements(
 
 MONTHLY_COMMISSION_STATEMENTS_SQL = with_views("""
     SELECT salesowner, year_month, line_count, CAST(round(total, 2) AS DOUBLE) AS commission,
-           CAST(round(sum(total) OVER (PARTITION BY salesowner, year_month[1:4] ORDER BY year_month),
-                      2) AS DOUBLE) AS year_to_date
+           CAST(round(sum(total) OVER year_so_far, 2) AS DOUBLE) AS year_to_date
     FROM (SELECT salesowner, strftime(received_at, '%Y-%m') AS year_month, count(*) AS line_count,
                  coalesce(sum(earned), 0) AS total
           FROM payout_lines GROUP BY ALL)
+    WINDOW year_so_far AS (PARTITION BY salesowner, year_month[1:4] ORDER BY year_month)
 """)
 
 

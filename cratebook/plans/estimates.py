@@ -1,25 +1,10 @@
-"""Approximate answers, samples and predictions."""
-
-from datetime import date
+"""Approximate answers and samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratebook.learning import (
-    churn,
-    company_matching,
-    crate_type,
-    forecast,
-    order_value,
-    recommendations,
-    segments,
-)
 from cratebook.operators import estimates
-from cratebook.operators.cleaning import money_as_double
 from cratebook.plans import inputs
 
-# Models learn from the orders dated before this day unless they are given another.
-TRAINING_CUTOFF = date(2025, 1, 1)
-
 
 def approx_companies_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different companies and orders each owner has served."""
@@ -44,49 +29,3 @@ def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of invoices that favors large and unreadable amounts."""
     return estimates.invoice_audit_sample(inputs.invoices(spark, data_dir))
-
-
-def predict_crate_type(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """The likely crate type of new orders and of those with a missing or invalid one."""
-    return crate_type.predict_crate_types(inputs.orders(spark, data_dir), cutoff)
-
-
-def estimate_order_value(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """The likely net value of new orders and of those not invoiced yet."""
-    orders, invoices = inputs.orders_and_invoices(spark, data_dir)
-    return money_as_double(order_value.estimate_order_values(orders, invoices, cutoff))
-
-
-def predict_company_churn(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """Each active company's risk of placing no order in the next six months."""
-    return churn.churn_risk(inputs.orders(spark, data_dir), cutoff)
-
-
-def forecast_plastic_sales(
-    spark: SparkSession, data_dir: str, first_month: date = date(2025, 4, 1)
-) -> DataFrame:
-    """Each owner's expected plastic orders in the next three months."""
-    return forecast.forecast_sales(inputs.orders(spark, data_dir), first_month)
-
-
-def segment_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies in five segments by the mix of crate types they order."""
-    return segments.segment_companies(inputs.orders(spark, data_dir))
-
-
-def recommend_owners(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """Three further owners for each company."""
-    return recommendations.recommend_owners(inputs.orders(spark, data_dir), cutoff)
-
-
-def learned_company_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which company ids are one company, judged by names, contacts, cities and owners."""
-    return company_matching.match_companies(inputs.orders(spark, data_dir))

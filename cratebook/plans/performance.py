@@ -94,8 +94,8 @@ def rolling_owner_sales_calendar(spark: SparkSession, data_dir: str) -> DataFram
 
 ROLLING_OWNER_SALES_CALENDAR_SQL = with_views("""
     SELECT salesowner, year_month, n AS monthly_order_count,
-           CAST(sum(n) OVER (PARTITION BY salesowner ORDER BY month RANGE INTERVAL 2 MONTH PRECEDING)
-                AS BIGINT) AS rolling_3_months_sales
+           CAST(sum(n) OVER (PARTITION BY salesowner ORDER BY month
+                             RANGE INTERVAL 2 MONTH PRECEDING) AS BIGINT) AS rolling_3_months_sales
     FROM (SELECT salesowner, year_month, date_trunc('month', order_date) AS month, count(*) AS n
           FROM plastic_sales GROUP BY ALL)
 """)
@@ -108,8 +108,8 @@ def monthly_top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_TOP_PERFORMERS_SQL = with_views("""
     SELECT month AS year_month,
-           CAST(row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, salesowner) AS INTEGER)
-               AS place,
+           CAST(row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, salesowner)
+                AS INTEGER) AS place,
            salesowner, count(*) AS rolling_3_months_sales
     FROM (SELECT salesowner, strftime(order_date + to_months(unnest([0, 1, 2])), '%Y-%m') AS month
           FROM plastic_sales)

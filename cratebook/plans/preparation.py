@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.contacts import repair_contact_text
 from cratebook.functions.dates import parse_order_date
-from cratebook.operators import cleaning, contacts, documents, filters, owners
+from cratebook.operators import contacts, documents, filters, owners
 from cratebook.operators.cleaning import money_as_double
 from cratebook.plans import inputs
 from cratebook.plans.sql_views import with_views
@@ -103,7 +103,8 @@ def rank_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_OWNERS_SQL = with_views("""
     SELECT order_id, salesowner, CAST(place AS INTEGER) AS owner_rank,
            CAST(list_position(slots, salesowner) AS INTEGER) AS first_rank
-    FROM (SELECT order_id, slots, unnest(slots) AS salesowner, generate_subscripts(slots, 1) AS place
+    FROM (SELECT order_id, slots, unnest(slots) AS salesowner,
+                 generate_subscripts(slots, 1) AS place
           FROM typed_orders)
     WHERE salesowner <> ''
 """)
@@ -130,8 +131,9 @@ def explode_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPLODE_OWNERS_SQL = """
-    SELECT * FROM (SELECT order_id, company_id, unnest(string_split(salesowners, ', ')) AS salesowner
-                   FROM crate_orders)
+    SELECT *
+    FROM (SELECT order_id, company_id, unnest(string_split(salesowners, ', ')) AS salesowner
+          FROM crate_orders)
     WHERE salesowner <> ''
 """
 
@@ -159,7 +161,9 @@ RECENT_ORDERS_SQL = with_views("""
 """)
 
 
-def orders_of_crate_type(spark: SparkSession, data_dir: str, crate_type: str = PLASTIC) -> DataFrame:
+def orders_of_crate_type(
+    spark: SparkSession, data_dir: str, crate_type: str = PLASTIC
+) -> DataFrame:
     """The orders for one crate type."""
     return filters.of_crate_type(inputs.orders(spark, data_dir), crate_type).select(*_ORDER_SUMMARY)
 

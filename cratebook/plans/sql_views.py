@@ -13,8 +13,8 @@ def _integer(text: str, integer_type: str) -> str:
 
 def order_day(text: str) -> str:
     """SQL for the date that `text` gives as dd.MM.yy."""
-    return rf"""CASE WHEN regexp_full_match({text}, '[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{2}}')
-        THEN TRY_CAST('20' || {text}[7:8] || '-' || {text}[4:5] || '-' || {text}[1:2] AS DATE) END"""
+    iso = f"'20' || {text}[7:8] || '-' || {text}[4:5] || '-' || {text}[1:2]"
+    return rf"CASE WHEN {text} SIMILAR TO '\d\d\.\d\d\.\d\d' THEN TRY_CAST({iso} AS DATE) END"
 
 
 def bracketed(text: str) -> str:
@@ -40,8 +40,8 @@ def object_list(json: str) -> str:
 def typed_invoices(raw: str) -> str:
     """SQL for the cleaned rows of a relation of raw invoices, with the exact amount `net`."""
     return f"""
-    SELECT *, CAST(CAST(gross_cents AS HUGEINT) * (100 - CAST(vat_pct AS HUGEINT)) AS DECIMAL(30, 0))
-              * 0.0001 AS net
+    SELECT *, CAST(CAST(gross_cents AS HUGEINT) * (100 - CAST(vat_pct AS HUGEINT))
+                   AS DECIMAL(30, 0)) * 0.0001 AS net
     FROM (SELECT * EXCLUDE (id, orderid, companyid, grossvalue, vat),
                  id AS invoice_id, orderid AS order_id, companyid AS company_id,
                  {_integer("grossvalue", "BIGINT")} AS gross_cents,
@@ -78,6 +78,15 @@ _VIEWS = {
     "listings": "SELECT *, unnest(owners) AS salesowner FROM typed_orders",
     "verbatim_listings": """
     SELECT *, unnest(string_split(salesowners, ',')) AS salesowner FROM typed_orders""",
+    # A Unicode sort key holds the bare letters up to its first byte 01, then accents and case.
+    "usual_names": r"""
+    SELECT salesowner, listing_count,
+           first(salesowner) OVER (PARTITION BY regexp_extract(sort_key, '^(..)*?01')
+                                   ORDER BY listing_count DESC, salesowner) AS usual_name
+    FROM (SELECT salesowner, count(*) AS listing_count,
+                 icu_sort_key(trim(regexp_replace(salesowner, '[\s\p{Z}]+', ' ', 'g')), 'en')
+                     AS sort_key
+          FROM listings GROUP BY salesowner)""",
     "plastic_sales": """
     SELECT * FROM listings
     WHERE crate_type = 'Plastic' AND order_id IS NOT NULL AND order_date IS NOT NULL""",
@@ -95,7 +104,8 @@ _VIEWS = {
     "payout_lines": payout_lines("crate_orders", "typed_invoices"),
     "winning_updates": """
     SELECT * FROM order_updates WHERE order_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC) = 1""",
+    QUALIFY row_number() OVER (PARTITION BY order_id
+                               ORDER BY changed_at DESC, update_id DESC) = 1""",
     "corrected_orders": """
     SELECT o.* EXCLUDE (received_at), CAST(NULL AS BIGINT) AS update_id
     FROM crate_orders o ANTI JOIN winning_updates USING (order_id)

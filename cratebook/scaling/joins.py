@@ -16,12 +16,14 @@ def salted_join(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inn
     """Join a table to a `summary` with few rows per key, as an inner, left, semi or anti join.
 
     `rows` are sampled first, so they should be cheap to read. The rows of a hot key are then dealt
-    out to several tasks, each of which gets a copy of that key's summary.
+    out to several tasks, each of which gets a copy of that key's summary. The columns of `rows`
+    come first and keep their order.
     """
     if how in ("inner", "semi"):
         rows = without_null(rows, *keys)
-    rows, summary, salt = _salted(rows, summary, find_hot_keys(rows, keys), "_salt")
-    return rows.join(summary, [*keys, *salt], how).drop(*salt)
+    dealt, copied, salt = _salted(rows, summary, find_hot_keys(rows, keys), "_salt")
+    joined = dealt.join(copied, [*keys, *salt], how).drop(*salt)
+    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
 def salted_pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Declared schemas of everything the library reads. Nothing is ever inferred from data."""
 
+from collections.abc import Sequence
+
 PLASTIC = "Plastic"
 CRATE_TYPES = (PLASTIC, "Wood", "Metal")
 
@@ -20,15 +22,17 @@ ORDER_FILE_HEADER = "order_id;date;company_id;company_name;crate_type;contact_da
 INVOICE_DOCUMENT_KEYS = ("id", "orderId", "companyId", "grossValue", "vat")
 
 
-def _as_text(fields: tuple[str, ...]) -> str:
+def _as_text(fields: Sequence[str]) -> str:
     return ", ".join(f"{field} string" for field in fields)
 
 
 CONTACT_LIST = f"array<struct<{_as_text(CONTACT_FIELDS)}>>"
-ORDER_FILE = _as_text(ORDER_FIELDS)
+ORDER_FILE = _as_text(ORDER_FILE_HEADER.split(";"))
 INVOICE_DOCUMENT = f"struct<data struct<invoices array<struct<{_as_text(INVOICE_DOCUMENT_KEYS)}>>>>"
 
-RAW_ORDERS = f"{ORDER_FILE}, received_at timestamp_ntz"
+RAW_ORDERS = f"{_as_text(ORDER_FIELDS)}, received_at timestamp_ntz"
 RAW_INVOICES = f"{_as_text(INVOICE_FIELDS)}, received_at timestamp_ntz"
-ORDER_UPDATES = f"update_id bigint, {ORDER_FILE}, cancelled boolean, changed_at timestamp_ntz"
+ORDER_UPDATES = (
+    f"update_id bigint, {_as_text(ORDER_FIELDS)}, cancelled boolean, changed_at timestamp_ntz"
+)
 DELIVERIES = "file_name string, file_text string, received_at timestamp_ntz"

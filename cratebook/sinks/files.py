@@ -27,6 +27,10 @@ class Folder:
         finally:
             stream.close()
 
+    def touch(self, name: str) -> None:
+        """Create an empty file, and its parent folders if need be."""
+        self._fs.createNewFile(self._child(name))
+
     def create_text(self, name: str, text: str, *, draft_name: str) -> None:
         """Create a file that appears whole or not at all. Raises if the name is taken."""
         stream = self._fs.create(self._child(draft_name), False)

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cratebook.sinks.files import Folder
+
 FORMATS = ("csv", "json", "parquet")
 
 # A null is an empty field and an empty string is "". Text is kept as it is, line breaks included.
@@ -32,11 +34,11 @@ def publish(
     """Write `rows` to the folder `name` in `output_dir`, in place of an earlier run's.
 
     Returns the rows as read back. Sorted rows keep their order across the part files by name.
+    A folder of that name that something else has made is never replaced; that raises.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {FORMATS}")
-    if not re.fullmatch(r"[\w-]+", name):
-        raise ValueError(f"A report's name must be a plain folder name, not {name!r}")
+    _claim(rows.sparkSession, output_dir, name)
     folder = f"{output_dir}/{name}"
     options = _CSV_DIALECT if file_format == "csv" else {}
     rows.write.save(
@@ -62,3 +64,14 @@ def read_report(
         # Spark reads "" as null too, unless the null marker is a text that no field holds.
         reader = reader.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
     return reader.load(folder).select(*schema.names)
+
+
+def _claim(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Mark `name` as ours. The mark lies outside the folder, so it outlasts a broken write."""
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"A report's name must be a plain folder name, not {name!r}")
+    parent, mark = Folder(spark, output_dir), f"_published/{name}"
+    if not parent.holds(mark):
+        if parent.holds(name):
+            raise FileExistsError(f"{output_dir}/{name} exists and is not a published report")
+        parent.touch(mark)

@@ -60,7 +60,7 @@ class StoredTable:
         `partition_sql` is a SQL expression that gives each row's partition: never null, and made
         of letters, digits and hyphens. An existing table keeps the one it was created with.
         """
-        self._spark, self._path = spark, path
+        self._spark, self.path = spark, path
         self._commits = Folder(spark, f"{path}/_commits")
         number = self._last_commit_number()
         if number:
@@ -75,7 +75,7 @@ class StoredTable:
         """The table's rows, or those of some partitions. Later commits don't affect the result."""
         folders = self._state.folders
         paths = [
-            f"{self._path}/{folder}/{_PART}={partition}"
+            f"{self.path}/{folder}/{_PART}={partition}"
             for partition in (folders if partitions is None else partitions)
             for folder in folders.get(partition, ())
         ]
@@ -138,8 +138,8 @@ class StoredTable:
         Call it while no load is running: folders that are about to be committed look unused too.
         """
         return [
-            f"{self._path}/{folder}/{_PART}={part}"
-            for folder in Folder(self._spark, self._path).names()
+            f"{self.path}/{folder}/{_PART}={part}"
+            for folder in Folder(self._spark, self.path).names()
             if folder.startswith("load-")
             for part in self._partitions_in(folder)
             if folder not in self._state.folders.get(part, ())
@@ -172,10 +172,10 @@ class StoredTable:
         rows = self._with_partition(empty.unionByName(rows.to(empty.schema)))
         if self._state.partition_sql != _ONE_PARTITION:
             rows = rows.hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+        rows.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
 
     def _partitions_in(self, folder: str) -> list[str]:
-        names = Folder(self._spark, f"{self._path}/{folder}").names()
+        names = Folder(self._spark, f"{self.path}/{folder}").names()
         return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
 
     def _last_commit_number(self) -> int:

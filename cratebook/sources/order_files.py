@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import schemas
+from cratebook.sources.streams import file_stream
 
 _DIALECT = {"sep": ";", "header": "true", "escape": '"', "mode": "PERMISSIVE"}
 
@@ -14,16 +15,16 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
     Fields bind by position and come unquoted. Empty and missing ones are null and extra ones are
     ignored, so no line is lost. Large files are split between tasks. A missing path raises.
     """
-    return _with_file_name(spark.read.schema(schemas.ORDER_FILE).options(**_DIALECT).csv(path))
+    return _as_raw_orders(spark.read.schema(schemas.ORDER_FILE).options(**_DIALECT).csv(path))
 
 
 def stream_order_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like `read_order_files`, as a stream of the files that land in `folder`."""
-    reader = spark.readStream.schema(schemas.ORDER_FILE).options(**_DIALECT, **options)
-    return _with_file_name(reader.csv(folder))
+    """Like `read_order_files`, as a `file_stream` of the files that land in `folder`."""
+    reader = file_stream(spark, schemas.ORDER_FILE, **_DIALECT, **options)
+    return _as_raw_orders(reader.csv(folder))
 
 
-def _with_file_name(records: DataFrame) -> DataFrame:
+def _as_raw_orders(records: DataFrame) -> DataFrame:
     # Spark reports the name percent-encoded, but leaves a plus sign, which would decode to a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return records.select(F.url_decode(encoded).alias("file_name"), *schemas.ORDER_FIELDS)
+    return records.select(F.url_decode(encoded), "*").toDF("file_name", *schemas.ORDER_FIELDS)

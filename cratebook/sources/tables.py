@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook import schemas
+from cratebook.sources.streams import file_stream
 
 TABLE_SCHEMAS = {
     "crate_orders": schemas.RAW_ORDERS,
@@ -19,10 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read a raw table as a stream of its files, present and future.
-
-    `options` go to Spark's file source; `maxBytesPerTrigger` limits the size of a batch.
-    """
+    """Read a raw table as a `file_stream` of its files, present and future."""
     # The source insists on a folder unless the path is a pattern; braces make it one.
     path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)
+    return file_stream(spark, TABLE_SCHEMAS[name], **options).parquet(path)

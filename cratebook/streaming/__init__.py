@@ -1,6 +1,6 @@
 """Streams that keep stored tables current.
 
 Records arrive months late and every one of them has to count, so no stream sets a watermark.
-Each keeps its checkpoint and its tables in one output folder, and started again on that folder it
-resumes without losing or repeating a row.
+Each keeps its checkpoint beside its table, and started again on the same output folder it resumes
+without losing or repeating a row.
 """

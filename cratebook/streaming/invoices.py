@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import period_number
+from cratebook.functions.dates import period_number, whole_days
 from cratebook.operators.commissions import STANDARD, Scheme, exact_commissions, payout_list
 from cratebook.scaling.groups import without_null
 from cratebook.schemas import INVOICE_FIELDS
@@ -23,10 +23,11 @@ _ARRIVAL_PERIOD_DAYS = 90
 def pass_invoices_once(
     raw_invoices: DataFrame, output_dir: str, *, every: str | None = None
 ) -> RunningStream:
-    """Append each distinct invoice to the table `invoices` in the batch that first brings it.
+    """Append each invoice to `distinct_invoices` in the batch that first brings it.
 
     An aggregation remembers the invoices in place of `dropDuplicates`, because it merges copies
-    before the shuffle instead of sending them all to one task.
+    before the shuffle instead of sending them all to one task. An invoice is new while all its
+    copies bear the time of one batch; Spark keeps that time when it replays the batch.
     """
     sightings = (
         raw_invoices.withColumn("batch_time", F.current_timestamp())
@@ -34,8 +35,8 @@ def pass_invoices_once(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     new = sightings.where("is_new").drop("is_new")
-    table = StoredTable(new.sparkSession, f"{output_dir}/invoices", new.schema)
-    return start_aggregating(new, table, table.append, output_dir, every)
+    table = StoredTable(new.sparkSession, f"{output_dir}/distinct_invoices", new.schema)
+    return start_aggregating(new, table, table.append, every)
 
 
 def track_commissions(
@@ -46,22 +47,23 @@ def track_commissions(
     scheme: Scheme = STANDARD,
     every: str | None = None,
 ) -> RunningStream:
-    """Keep each owner's commission on a stream of invoices against a table of orders.
+    """Keep each owner's `commission_totals` on a stream of invoices against a table of orders.
 
     Totals are stored unrounded, so batch boundaries cannot move a cent.
     """
     spark = invoices.sparkSession
     schema = "salesowner string, earned decimal(38,8)"
-    totals = StoredTable(spark, f"{output_dir}/totals", schema, hash_buckets(spark, ["salesowner"]))
+    partition = hash_buckets(spark, ["salesowner"])
+    totals = StoredTable(spark, f"{output_dir}/commission_totals", schema, partition)
 
     def add_up(stored: DataFrame, earned: DataFrame) -> DataFrame:
         return stored.unionByName(earned).groupBy("salesowner").agg(F.sum("earned").alias("earned"))
 
-    def apply_batch(batch: DataFrame, load: Load) -> None:
+    def store(batch: DataFrame, load: Load) -> None:
         totals.merge(exact_commissions(stored_orders, batch, scheme), add_up, load)
 
-    query = start_loading(invoices, apply_batch, output_dir, every)
-    return RunningStream(query, lambda: payout_list(totals.read()))
+    stream = start_loading(invoices, totals, store, every)
+    return RunningStream(stream.query, lambda: payout_list(totals.read()))
 
 
 def match_invoices_to_orders(
@@ -89,7 +91,7 @@ def match_invoices_to_orders(
     matches = StoredTable(spark, f"{output_dir}/matches", schema)
     reach = math.ceil(max(days_before, days_after) / _ARRIVAL_PERIOD_DAYS)
 
-    def apply_batch(batch: DataFrame, load: Load) -> None:
+    def store(batch: DataFrame, load: Load) -> None:
         batch.persist()
         try:
             periods = map(int, arrivals.partitions_of(batch))
@@ -103,7 +105,7 @@ def match_invoices_to_orders(
         finally:
             batch.unpersist()
 
-    return RunningStream(start_loading(stream, apply_batch, output_dir, every), matches.read)
+    return start_loading(stream, matches, store, every)
 
 
 def alert_on_unbilled_orders(
@@ -143,19 +145,19 @@ def alert_on_unbilled_orders(
             )
         )
 
-    def apply_batch(batch: DataFrame, load: Load) -> None:
+    def store(batch: DataFrame, load: Load) -> None:
         watched.merge(batch, per_order, load)
         known = watched.read()
         clock = known.agg(F.max("last_seen_at")).scalar()
         due, billed = F.col("due_at"), F.col("first_billed_at")
         overdue = (
             without_null(known, "order_id")
-            .withColumn("due_at", F.col("first_received_at") + F.make_dt_interval(F.lit(days)))
+            .withColumn("due_at", F.col("first_received_at") + whole_days(days))
             .where((due < clock) & (billed.isNull() | (billed > due)))
         )
         alerts.replace(overdue.select("order_id", "first_received_at", "due_at"), load)
 
-    return RunningStream(start_loading(events, apply_batch, output_dir, every), alerts.read)
+    return start_loading(events, alerts, store, every)
 
 
 def _both_sides(orders: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -177,17 +179,18 @@ def _timely_pairs(
     """
     slot_days = 2 * (days_before + days_after) + 1
     ordered, billed = F.col("order_received_at"), F.col("invoice_received_at")
-    opens = ordered - F.make_dt_interval(F.lit(days_before))
-    closes = ordered + F.make_dt_interval(F.lit(days_after))
+    opens, closes = ordered - whole_days(days_before), ordered + whole_days(days_after)
     slots = F.sequence(period_number(opens, slot_days), period_number(closes, slot_days))
     orders = (
         with_orders.where(F.col("is_order"))
-        .select("order_id", "company_id", F.col("received_at").alias("order_received_at"))
+        .select("order_id", "company_id", "received_at")
+        .withColumnRenamed("received_at", "order_received_at")
         .withColumn("slot", F.explode(slots))
     )
     invoices = (
         with_invoices.where(~F.col("is_order"))
-        .select("order_id", "invoice_id", "net_value", F.col("received_at").alias("invoice_received_at"))
+        .select("order_id", "invoice_id", "net_value", "received_at")
+        .withColumnRenamed("received_at", "invoice_received_at")
         .withColumn("slot", period_number(billed, slot_days))
     )
     pairs = orders.join(invoices, ["order_id", "slot"])

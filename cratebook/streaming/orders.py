@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import month_number, month_start, period_number
+from cratebook.functions.dates import month_number, month_start, period_number, whole_days
 from cratebook.operators.changes import latest_updates
 from cratebook.operators.cleaning import clean_orders
 from cratebook.operators.owners import explode_owners
@@ -19,9 +19,9 @@ from cratebook.streaming.runner import RunningStream, start, start_aggregating,
 def load_order_files(
     records: DataFrame, output_dir: str, *, every: str | None = None
 ) -> RunningStream:
-    """Clean the records of `stream_order_files` and append them to the Parquet table `orders`."""
-    orders, folder = clean_orders(records, unquote=False), f"{output_dir}/orders"
-    query = start(orders.writeStream.format("parquet").option("path", folder), output_dir, every)
+    """Clean the records of `stream_order_files` into the Parquet table `streamed_orders`."""
+    orders, folder = clean_orders(records, unquote=False), f"{output_dir}/streamed_orders"
+    query = start(orders.writeStream.format("parquet").option("path", folder), folder, every)
     reader = records.sparkSession.read.schema(orders.schema)
     return RunningStream(query, lambda: reader.parquet(folder))
 
@@ -29,12 +29,12 @@ def load_order_files(
 def track_crate_distribution(
     orders: DataFrame, output_dir: str, *, every: str | None = None
 ) -> RunningStream:
-    """Keep the `order_count` and `last_received_at` of each company name and crate type."""
+    """Keep `crate_counts`: the orders and latest arrival of each company name and crate type."""
     keys = ["company_name", "crate_type"]
     counts = orders.groupBy(*keys).agg(
         F.count("*").alias("order_count"), F.max("received_at").alias("last_received_at")
     )
-    return _mirror(counts, keys, output_dir, "crate_distribution", every)
+    return _mirror(counts, keys, f"{output_dir}/crate_counts", every)
 
 
 def track_rolling_sales(
@@ -45,15 +45,16 @@ def track_rolling_sales(
     months: int = ROLLING_MONTHS,
     every: str | None = None,
 ) -> RunningStream:
-    """Keep each owner's orders per window of `months` calendar months, sliding by one month.
+    """Keep `rolling_sales`: each owner's orders per `months` calendar months, sliding by one.
 
     Spark's own time windows have a fixed length, so each order is sent to its windows by hand.
     """
     month, first = F.col("month"), F.col("first_month")
+    sales = dated_sales(orders, crate_type).withColumn("month", month_number("order_date"))
     counts = (
-        explode_owners(dated_sales(orders, crate_type).withColumn("month", month_number("order_date")))
-        .select("salesowner", F.explode(F.sequence(month - (months - 1), month)).alias("first_month"))
-        .groupBy("salesowner", "first_month")
+        explode_owners(sales)
+        .withColumn("first_month", F.explode(F.sequence(month - (months - 1), month)))
+        .groupBy("salesowner", first)
         .agg(F.count("*").alias("order_count"))
         .select(
             "salesowner",
@@ -62,19 +63,19 @@ def track_rolling_sales(
             "order_count",
         )
     )
-    return _mirror(counts, ["salesowner", "window_start"], output_dir, "rolling_sales", every)
+    return _mirror(counts, ["salesowner", "window_start"], f"{output_dir}/rolling_sales", every)
 
 
 def track_buying_spells(
     orders: DataFrame, output_dir: str, *, gap_days: int = 7, every: str | None = None
 ) -> RunningStream:
-    """Keep each company's spells: runs of orders received at most `gap_days` days apart.
+    """Keep each company's `spells`: runs of orders received at most `gap_days` days apart.
 
     The stored spells are the state, so a late order can still join two old ones. New orders are
     first reduced to one span per company and period of `gap_days`, within which no spell can
     break; a company's window therefore holds few rows even if it places most orders.
     """
-    spark = orders.sparkSession
+    spark, first = orders.sparkSession, F.col("first_received_at")
     spans = without_null(orders, "company_id").select(
         "company_id",
         F.col("received_at").alias("first_received_at"),
@@ -86,23 +87,23 @@ def track_buying_spells(
     spells = StoredTable(spark, f"{output_dir}/spells", spans.schema, partition)
 
     def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("company_id").orderBy("first_received_at")
-        reached = F.max("last_received_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_silence = F.col("first_received_at") > reached + F.make_dt_interval(F.lit(gap_days))
+        in_order = Window.partitionBy("company_id").orderBy(first)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        after_silence = first > F.max("last_received_at").over(earlier) + whole_days(gap_days)
         marked = stored.unionByName(arrived).withColumn("opens", after_silence)
         return _merge_spans(marked.withColumn("span", F.count_if("opens").over(in_order)))
 
-    def apply_batch(batch: DataFrame, load: Load) -> None:
-        period = period_number(F.col("first_received_at"), gap_days)
-        spells.merge(_merge_spans(batch.withColumn("span", period)), join_up, load)
+    def store(batch: DataFrame, load: Load) -> None:
+        arrived = _merge_spans(batch.withColumn("span", period_number(first, gap_days)))
+        spells.merge(arrived, join_up, load)
 
-    return RunningStream(start_loading(spans, apply_batch, output_dir, every), spells.read)
+    return start_loading(spans, spells, store, every)
 
 
 def track_latest_orders(
     updates: DataFrame, output_dir: str, *, every: str | None = None
 ) -> RunningStream:
-    """Keep the latest state of every updated order, from a feed that repeats and reorders.
+    """Keep `latest_orders`: every updated order's state, from a feed that repeats and reorders.
 
     Cancellations stay in the table, hidden from the result, so that an older update that comes
     late cannot bring the order back.
@@ -111,25 +112,25 @@ def track_latest_orders(
     partition = hash_buckets(spark, ["order_id"])
     latest = StoredTable(spark, f"{output_dir}/latest_orders", updates.schema, partition)
 
-    def apply_batch(batch: DataFrame, load: Load) -> None:
+    def store(batch: DataFrame, load: Load) -> None:
         latest.merge(batch, lambda stored, new: latest_updates(stored.unionByName(new)), load)
 
     def live_orders() -> DataFrame:
         live = latest.read().where(~F.col("cancelled"))
         return live.select(*ORDER_FIELDS, "update_id", "changed_at")
 
-    identified = without_null(updates, "order_id")
-    return RunningStream(start_loading(identified, apply_batch, output_dir, every), live_orders)
+    stream = start_loading(without_null(updates, "order_id"), latest, store, every)
+    return RunningStream(stream.query, live_orders)
 
 
 def _mirror(
-    aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str, every: str | None
+    aggregate: DataFrame, keys: Sequence[str], path: str, every: str | None
 ) -> RunningStream:
     """Copy the rows of a streaming aggregate to a stored table as they change."""
     spark = aggregate.sparkSession
-    table = StoredTable(spark, f"{output_dir}/{name}", aggregate.schema, hash_buckets(spark, keys))
+    table = StoredTable(spark, path, aggregate.schema, hash_buckets(spark, keys))
     return start_aggregating(
-        aggregate, table, lambda changed, load: table.upsert(changed, keys, load), output_dir, every
+        aggregate, table, lambda changed, load: table.upsert(changed, keys, load), every
     )
 
 

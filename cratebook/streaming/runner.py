@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cratebook.sinks.stored_table import Load, StoredTable
 
+BatchStep = Callable[[DataFrame, Load], None]
+
 # State that no watermark expires belongs on disk, not on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,39 +32,34 @@ class RunningStream(NamedTuple):
         return self.result()
 
 
-def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    """Start a batch `every` interval, such as "1 minute"; without one, catch up and stop."""
+def start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
+    """Start a batch `every` interval, such as "1 minute"; without one, catch up and stop.
+
+    The checkpoint lies beside the table that the stream fills.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{output_dir}/checkpoint"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_path}.checkpoint")
 
 
 def start_loading(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, Load], None],
-    output_dir: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Hand each batch of new or changed rows to `apply_batch`.
+    stream: DataFrame, table: StoredTable, store: BatchStep, every: str | None
+) -> RunningStream:
+    """Have `store` bring each batch of `stream` into `table`.
 
     Spark replays an unfinished batch under the same number, which stored tables recognize.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: apply_batch(batch, Load("stream", number))
+        lambda batch, number: store(batch, Load("stream", number))
     )
-    return start(writer, output_dir, every)
+    return RunningStream(start(writer, table.path, every), table.read)
 
 
 def start_aggregating(
-    aggregate: DataFrame,
-    table: StoredTable,
-    store: Callable[[DataFrame, Load], None],
-    output_dir: str,
-    every: str | None,
+    aggregate: DataFrame, table: StoredTable, store: BatchStep, every: str | None
 ) -> RunningStream:
-    """Run a streaming aggregation, and `store` the rows that each batch changes in `table`."""
+    """Like `start_loading` for a streaming aggregation, whose batches are the changed rows."""
 
-    def apply_batch(changed: DataFrame, load: Load) -> None:
+    def store_or_replay(changed: DataFrame, load: Load) -> None:
         if table.has(load):
             # The table has this batch, but Spark's state advances only if the batch is computed.
             changed.write.format("noop").mode("append").save()
@@ -70,7 +67,7 @@ def start_aggregating(
             store(changed, load)
 
     with _defaults(aggregate.sparkSession, _STATE_ON_DISK):
-        return RunningStream(start_loading(aggregate, apply_batch, output_dir, every), table.read)
+        return start_loading(aggregate, table, store_or_replay, every)
 
 
 @contextmanager

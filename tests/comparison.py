@@ -68,7 +68,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple(f"{value + 0.0:.11e}" if isinstance(value, float) else repr(value) for value in row)
+    return tuple(f"{it + 0.0:.11e}" if isinstance(it, float) else repr(it) for it in row)
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -108,4 +108,5 @@ def test_the_audit_sample_follows_its_rates_and_repeats(spark, data_dir):
         assert abs(drawn[stratum, rate] - expected) <= 4 * math.sqrt(expected) + 1
 
     invoices = inputs.invoices(spark, data_dir)
-    assert_same_rows(estimates.invoice_audit_sample(invoices.union(invoices).repartition(3)), sample)
+    doubled_and_shuffled = invoices.union(invoices).repartition(3)
+    assert_same_rows(estimates.invoice_audit_sample(doubled_and_shuffled), sample)

@@ -20,8 +20,8 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 
 
 def apply(spark, function, texts):
-    column = frame(spark, [(text,) for text in texts], "text string").select(function(F.col("text")))
-    return [row[0] for row in column.collect()]
+    table = frame(spark, [(text,) for text in texts], "text string")
+    return [row[0] for row in table.select(function(F.col("text"))).collect()]
 
 
 def assert_maps(spark, function, cases):
@@ -35,7 +35,11 @@ def any_mode(spark, request):
 
 
 def test_only_real_days_in_the_exact_pattern_are_dates(any_mode):
-    good = {"29.02.24": date(2024, 2, 29), "01.01.95": date(2095, 1, 1), "01.01.00": date(2000, 1, 1)}
+    good = {
+        "29.02.24": date(2024, 2, 29),
+        "01.01.95": date(2095, 1, 1),
+        "01.01.00": date(2000, 1, 1),
+    }
     bad = [None, "", "31.02.22", "29.02.23", "1.2.22", "01.02.2022", " 01.02.22", "01.02.22\n", "x"]
     assert_maps(any_mode, dates.parse_order_date, good | dict.fromkeys(bad))
 
@@ -88,8 +92,9 @@ def test_contact_text_is_unquoted_and_bracketed(spark):
 
 def test_contact_lists_are_read_whole_or_not_at_all(any_mode):
     good = {None: 0, "[]": 0, "{}": 1, "[{}, {}": 2}
-    bad = ["n/a", "[1]", "[null]", "[{}, 1]", "[{}] ", "[{}][{}]", "[{},]", "[{'city': 1}]", "[{}]}"]
-    cases = good | dict.fromkeys(bad)
+    bad = ["n/a", "[1]", "[null]", "[{}, 1]", "[{},]", "[{'city': 1}]"]
+    with_a_tail = ["[{}] ", "[{}][{}]", "[{}]}"]
+    cases = good | dict.fromkeys(bad + with_a_tail)
     assert_maps(any_mode, lambda it: F.array_size(contacts.parse_contact_list(it)), cases)
 
 

@@ -1,7 +1,7 @@
 """Graph algorithms against brute force and against planted structure."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -47,12 +47,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     [
         {},
         {(node, node + 1): 1 for node in range(39)},
-        {(node, (node + 1) % 13): 1 for node in range(13)} | {(node, 0): 5 for node in range(13, 40)},
+        {(it, (it + 1) % 13): 1 for it in range(13)} | {(it, 0): 5 for it in range(13, 40)},
     ],
     ids=["no edges", "chain", "cycle with a hub"],
 )
 def test_pagerank_on_shapes_that_converge_slowly(spark, weights):
-    edges = frame(spark, [(*ends, it) for ends, it in weights.items()], "src int, dst int, weight int")
+    records = [(*ends, weight) for ends, weight in weights.items()]
+    edges = frame(spark, records, "src int, dst int, weight int")
     ranks = pagerank(frame(spark, [(node,) for node in range(42)], "node int"), edges)
     assert dict(rows(ranks)) == pytest.approx(solved_pagerank(range(42), weights), rel=1e-3)
 
@@ -70,7 +71,8 @@ def test_influence_is_the_pagerank_of_votes_for_the_lead(spark, request, data):
 
 def test_planted_teams_are_found_despite_guests_and_a_busy_team(spark):
     rng = random.Random(0)
-    teams = [[f"{team}{seat}" for seat in range(size)] for team, size in zip("ABCDE", (2, 4, 6, 6, 8))]
+    sizes = {"A": 2, "B": 4, "C": 6, "D": 6, "E": 8}
+    teams = [[f"{team}{seat}" for seat in range(size)] for team, size in sizes.items()]
     lists = ["Solo", "Solo, Solo", None, " , "]
     for team in rng.choices(teams, weights=[1, 1, 10, 1, 1], k=2500):
         guests = [rng.choice(rng.choice(teams))] if rng.random() < 0.1 else []
@@ -78,7 +80,9 @@ def test_planted_teams_are_found_despite_guests_and_a_busy_team(spark):
     orders = orders_of(spark, *[order(salesowners=names) for names in lists])
 
     result = sales_teams(orders).collect()
-    members = {it.team: sorted(row.salesowner for row in result if row.team == it.team) for it in result}
+    members = defaultdict(list)
+    for row in sorted(result):
+        members[row.team].append(row.salesowner)
     assert sorted(members.values()) == [*teams, ["Solo"]]
     assert all(row.team_size == len(members[row.team]) for row in result)
     assert [row.salesowner for row in result if row.in_team_share is None] == ["Solo"]

@@ -25,7 +25,9 @@ from tests.records import at, delivery, document, order, orders_of, raw
         (changes.incremental_invoice_load, 4, False),
     ],
 )
-def test_a_rerun_after_a_stop_gives_the_same_table(spark, awkward_dir, tmp_path, query, commit, after):
+def test_a_rerun_after_a_stop_gives_the_same_table(
+    spark, awkward_dir, tmp_path, query, commit, after
+):
     with stop_at_commit(commit, after=after):
         query(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, defining_sql(query))
@@ -54,7 +56,7 @@ def test_a_late_order_rewrites_only_its_own_month(spark, tmp_path):
 
 def test_an_old_document_that_comes_late_is_loaded_but_overwrites_nothing(spark, tmp_path):
     new = delivery("new", document(("i1", "o1", "c1", "2", "0")), at(2))
-    old = delivery("old", document(("i1", "o1", "c1", "1", "0"), ("i2", "o1", "c1", "1", "0")), at(1))
+    old = delivery("old", document(*[(it, "o1", "c1", "1", "0") for it in ("i1", "i2")]), at(1))
     store = InvoiceStore(spark, str(tmp_path))
     store.load(raw(spark, "invoice_documents", [new]))
     store.load(raw(spark, "invoice_documents", [new, old, delivery("bad", "{")]))
@@ -66,7 +68,8 @@ def test_an_old_document_that_comes_late_is_loaded_but_overwrites_nothing(spark,
 
 
 def test_accepted_and_quarantined_records_add_up_to_the_input(spark, awkward_dir, tmp_path):
-    orders, invoices = inputs.raw_orders(spark, awkward_dir), inputs.raw_invoices(spark, awkward_dir)
+    orders = inputs.raw_orders(spark, awkward_dir)
+    invoices = inputs.raw_invoices(spark, awkward_dir)
     for records, (accepted, rejected) in [
         (orders, quarantine.quarantine_orders(orders, str(tmp_path))),
         (invoices, quarantine.quarantine_invoices(invoices, orders, str(tmp_path))),

@@ -14,9 +14,9 @@ from cratebook.learning.forecast import forecast_sales
 from cratebook.learning.order_value import estimate_order_values
 from cratebook.learning.recommendations import recommend_owners
 from cratebook.learning.segments import segment_companies
-from cratebook.plans import estimates as queries
 from cratebook.plans import inputs
-from cratebook.plans.estimates import TRAINING_CUTOFF as CUTOFF
+from cratebook.plans import predictions as queries
+from cratebook.plans.predictions import TRAINING_CUTOFF as CUTOFF
 from cratebook.plans.sql_views import with_views
 from cratebook.schemas import CRATE_TYPES
 from tests.comparison import assert_matches_sql, assert_same_rows, database, rows
@@ -145,7 +145,8 @@ def test_segments_are_settled_and_tighter_than_favourite_types(spark, sample_dir
 
 def test_recommendations_hit_twice_as_often_as_popular_owners(spark, sample_dir):
     sql = f"""
-        WITH joined AS (SELECT company_id, salesowner FROM listings WHERE order_date >= '2025-01-01'),
+        WITH joined AS (
+            SELECT company_id, salesowner FROM listings WHERE order_date >= '2025-01-01'),
         popular AS (
             SELECT company_id, salesowner
             FROM (SELECT * FROM (SELECT DISTINCT company_id FROM {SERVED}),
@@ -172,7 +173,8 @@ def test_models_are_blind_to_what_happens_after_the_cutoff(spark, sample_dir):
     orders, invoices = inputs.orders_and_invoices(spark, sample_dir)
     is_later = (F.col("order_date") >= CUTOFF).eqNullSafe(True)
     earlier = orders.where(~is_later)
-    retyped = orders.withColumn("crate_type", F.when(is_later, "Wood").otherwise(F.col("crate_type")))
+    wood_later = F.when(is_later, "Wood").otherwise(F.col("crate_type"))
+    retyped = orders.withColumn("crate_type", wood_later)
     earlier_invoices = invoices.join(earlier, "order_id", "semi")
     for outcome, model, seen, changed in [
         ("actual_type", predict_crate_types, [orders], [retyped]),
@@ -196,7 +198,8 @@ def test_models_cope_with_a_single_order_to_learn_from(spark):
 
 
 def test_renamed_companies_are_recognized_and_neighbours_kept_apart(spark):
-    rng, records = random.Random(0), [order(company_id=None), order(company_id="", company_name=None)]
+    rng = random.Random(0)
+    records = [order(company_id=None), order(company_id="", company_name=None)]
     for company in range(240):
         people = [("Kim", f"No{company}-{seat}", f"Town{company % 12}") for seat in range(2)]
         team = [f"Owner{company % 15}-{seat}" for seat in range(4)]

@@ -104,8 +104,8 @@ def test_percentages_round_half_up_and_need_a_total(spark):
 
 
 def test_training_needs_come_fewest_first(spark):
-    orders = orders_of(spark, order(), order(), order(salesowners="Bo"), order(None, salesowners="Cy"))
-    needs = performance.training_needs(orders, date(2024, 6, 1))
+    records = [order(), order(), order(salesowners="Bo"), order(None, salesowners="Cy")]
+    needs = performance.training_needs(orders_of(spark, *records), date(2024, 6, 1))
     assert rows(needs) == [("Cy", 0), ("Bo", 1), ("Ada", 2)]
 
 
@@ -126,8 +126,11 @@ def test_outliers_lie_strictly_beyond_the_factor(spark):
 
 
 def test_an_invoice_sees_the_order_as_it_was_at_that_moment(spark):
-    orders = orders_of(spark, order(received_at=at(1)), order(received_at=at(5), salesowners="Late"))
-    history = [update(1, changed_at=at(3), salesowners="Bo"), update(2, changed_at=at(7), cancelled=True)]
+    orders = orders_of(spark, order(received_at=at(1)), order(received_at=at(5), salesowners="Cy"))
+    history = [
+        update(1, changed_at=at(3), salesowners="Bo"),
+        update(2, changed_at=at(7), cancelled=True),
+    ]
     invoices = invoices_of(spark, *[invoice(received_at=at(day)) for day in (0, 1, 3, 6, 7)])
     result = changes.invoice_owners_as_of(orders, invoices, raw(spark, "order_updates", history))
     assert rows(result.orderBy("received_at"), "order_state", "salesowners") == [

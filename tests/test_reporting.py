@@ -30,7 +30,13 @@ ORDERS = [
     ("order_4", "11.05.25", "company_3", "Tropical Fruits Ltd", "Metal", CONTACTS[3], "c3, e1"),
     ("order_5", "20.05.25", "company_4", "Organic Farms", "Plastic", CONTACTS[4], "d1, f1"),
 ]
-GROSS_AND_VAT = [("324222", "0"), ("193498", "19"), ("345498", "21"), ("245412", "34"), ("145467", "0")]
+GROSS_AND_VAT = [
+    ("324222", "0"),
+    ("193498", "19"),
+    ("345498", "21"),
+    ("245412", "34"),
+    ("145467", "0"),
+]
 PAYOUT = [
     ("d2", 202.95),
     ("C1", 194.53),
@@ -98,7 +104,9 @@ def test_all_reports_are_published_and_a_rerun_replaces_them(spark, paths):
         assert_same_rows(spark.read.parquet(f"{paths[2]}/{name}"), expected)
 
 
-def test_the_payout_is_written_in_order_and_names_unreadable_documents(spark, paths, tmp_path, caplog):
+def test_the_payout_is_written_in_order_and_names_unreadable_documents(
+    spark, paths, tmp_path, caplog
+):
     assert rows(pay_commissions(spark, *paths, "csv")) == PAYOUT
     files = sorted(tmp_path.glob("output/payout/*.csv"))
     lines = [line for file in files for line in file.read_text().splitlines()[1:]]
@@ -133,7 +141,7 @@ def test_one_large_order_file_is_shared_between_tasks(spark, tmp_path):
         ("payout --orders {} --invoices {}", "payout", 7),
         ("load-orders --orders {0}", "orders", 5),
         ("load-invoices --invoices {1}", "invoices", 5),
-        ("stream-orders --orders {0}", "orders", 5),
+        ("stream-orders --orders {0}", "streamed_orders", 5),
     ],
 )
 def test_file_commands(spark, paths, command, table, size):

@@ -24,7 +24,8 @@ def skewed(spark, size=1200):
     """Half of the rows have the key "hot" and a quarter have none."""
     number = F.col("id")
     key = F.when(number % 2 == 0, "hot").when(number % 4 == 1, (number % 97).cast("string"))
-    return spark.range(0, size, 1, 16).select(key.alias("key"), "id", (number * 7 % 31).alias("value"))
+    value = number * 7 % 31
+    return spark.range(0, size, 1, 16).select(key.alias("key"), "id", value.alias("value"))
 
 
 def busiest_task_share(frame):

@@ -48,6 +48,14 @@ def test_a_rerun_leaves_no_earlier_partition_and_spares_neighbours(spark, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_made_by_someone_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "delivered.csv").touch()
+    with pytest.raises(FileExistsError):
+        publish(frame(spark, [], SCHEMA), str(tmp_path), "orders")
+    assert (tmp_path / "orders" / "delivered.csv").exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/.."])
 def test_a_report_name_cannot_point_outside_its_own_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="name"):

@@ -38,7 +38,8 @@ def test_shuffled_deliveries_with_a_stop_in_every_batch(spark, tmp_path, query,
 
     stops = [(1, True), (1, False), (commits_per_batch, True)]
     for part, (commit, after) in enumerate(stops):
-        data_dir = add_files(tmp_path, {name: it[part :: len(stops)] for name, it in tables.items()})
+        delivered = {name: records[part :: len(stops)] for name, records in tables.items()}
+        data_dir = add_files(tmp_path, delivered)
         with stop_at_commit(commit, after=after):
             query(spark, data_dir, output)
         result = query(spark, data_dir, output)
@@ -70,10 +71,12 @@ def test_a_late_order_joins_two_spells_in_a_running_stream(spark, tmp_path):
 
 def test_alerts_follow_the_clock_and_late_deliveries(spark, tmp_path):
     def alerts_after(**tables):
-        result = streams.stream_unbilled_alerts(spark, add_files(tmp_path, tables), f"{tmp_path}/out")
+        data_dir = add_files(tmp_path, tables)
+        result = streams.stream_unbilled_alerts(spark, data_dir, str(tmp_path / "output"))
         return sorted(row.order_id for row in result.collect())
 
-    assert alerts_after(crate_orders=[order("o1"), order("o2"), order(None, received_at=at(30))]) == []
+    just_due = order(None, received_at=at(30))
+    assert alerts_after(crate_orders=[order("o1"), order("o2"), just_due]) == []
     too_late = invoice("o1", received_at=at(30, microseconds=1))
     assert alerts_after(crate_invoices=[too_late]) == ["o1", "o2"]
     assert alerts_after(crate_invoices=[invoice("o2", received_at=at(30))]) == ["o1"]
