@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from cratebook.jobs import loading, reporting
 from cratebook.jobs.incremental import InvoiceStore
 from cratebook.plans.catalog import named_queries
-from cratebook.session import local_session, submitted_session
+from cratebook.session import local_session, many_small_files, submitted_session
 from cratebook.sinks.reports import FORMATS, publish
 from cratebook.sources.deliveries import read_deliveries
 from cratebook.sources.order_files import read_order_files, stream_order_files
@@ -62,7 +62,9 @@ def _merge_invoices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append order files to a cleaned table as they land, each file once."""
-    load_order_files(stream_order_files(spark, args.orders), args.output, every=args.every).finish()
+    records = stream_order_files(spark, args.orders)
+    with many_small_files(spark):
+        load_order_files(records, args.output, every=args.every).finish()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,12 +109,8 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
             if parameter.name != "output_dir":
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    type=date.fromisoformat if parameter.annotation is date else _text_or_none,
+                    type=date.fromisoformat if parameter.annotation is date else str,
                     default=parameter.default,
-                    help="by default %(default)s",
+                    help="by default '%(default)s'",
                 )
         command.set_defaults(run=_query, query=query, passed=[it.name for it in parameters])
-
-
-def _text_or_none(text: str) -> str | None:
-    return text or None

@@ -3,11 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cratebook.operators.cleaning import clean_invoices, clean_orders
 from cratebook.operators.documents import is_broken, parse_invoice_documents, unnest_invoices
 from cratebook.scaling.workspace import materialize
+from cratebook.session import many_small_files
 from cratebook.sinks.reports import publish
 
 _LOG = logging.getLogger(__name__)
@@ -16,7 +16,8 @@ _NAMES_IN_WARNING = 10
 
 def load_orders(records: DataFrame, output_dir: str) -> DataFrame:
     """Clean the records of `read_order_files` and store them as the table `orders`."""
-    return publish(clean_orders(records, unquote=False), output_dir, "orders")
+    with many_small_files(records.sparkSession):
+        return publish(clean_orders(records, unquote=False), output_dir, "orders")
 
 
 def load_invoices(documents: DataFrame, output_dir: str) -> DataFrame:
@@ -25,10 +26,11 @@ def load_invoices(documents: DataFrame, output_dir: str) -> DataFrame:
     Documents that are no valid JSON or hold no invoice list add nothing. They are all named in the
     table `unreadable_documents`, and the first few in a warning.
     """
-    parsed = materialize(parse_invoice_documents(documents).drop("file_text"))
+    with many_small_files(documents.sparkSession):
+        parsed = materialize(parse_invoice_documents(documents).drop("file_text"))
     broken = parsed.where(is_broken()).select("file_name", "status").hint("rebalance")
     reported = publish(broken, output_dir, "unreadable_documents")
-    examples = reported.orderBy(F.col("file_name")).take(_NAMES_IN_WARNING)
+    examples = reported.orderBy("file_name").take(_NAMES_IN_WARNING)
     if examples:
         _LOG.warning(
             "Skipped unreadable invoice documents such as %s; see %s/unreadable_documents",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cratebook.jobs.loading import load_invoices, load_orders
 from cratebook.operators import commissions, contacts, crates, owners, performance
 from cratebook.operators.cleaning import money_as_double
+from cratebook.session import many_small_files
 from cratebook.sinks.reports import FORMATS, publish
 from cratebook.sources.deliveries import read_deliveries
 from cratebook.sources.order_files import read_order_files
@@ -98,9 +99,9 @@ def _load(
     # Both inputs are opened first, so that a missing one fails the run before anything is replaced.
     records, documents = read_order_files(spark, orders_path), read_deliveries(spark, invoices_path)
     tables = f"{output_dir}/tables"
-    return _side_by_side(
-        spark, [partial(load_orders, records, tables), partial(load_invoices, documents, tables)]
-    )
+    loads = [partial(load_orders, records, tables), partial(load_invoices, documents, tables)]
+    with many_small_files(spark):
+        return _side_by_side(spark, loads)
 
 
 def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:

@@ -20,6 +20,8 @@ from cratebook.scaling.workspace import materialize
 
 # The kinds of trait that the classifier sees. The whole name is a fifth, and serves as the label.
 _EVIDENCE = ("word", "contact", "city", "owner")
+# A name on more ids than this is a placeholder, such as "Cash sale", and proves nothing.
+_IDS_PER_REAL_NAME = 10
 
 
 def match_companies(orders: DataFrame, *, threshold: float = 0.3) -> DataFrame:
@@ -106,10 +108,9 @@ def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
     # How many words two names have in common would give the label away.
     evidence = [F.sum(of_kind(kind, overlap)) for kind in _EVIDENCE if kind != "word"]
     evidence += [F.max(of_kind(kind, rarity)) for kind in _EVIDENCE]
+    same_name = F.bool_or((F.col("kind") == "name") & (F.col("holders") <= _IDS_PER_REAL_NAME))
     return materialize(
-        common.groupBy("src", "dst").agg(
-            F.bool_or(F.col("kind") == "name").alias("same_name"), feature_vector(evidence)
-        )
+        common.groupBy("src", "dst").agg(same_name.alias("same_name"), feature_vector(evidence))
     )
 
 

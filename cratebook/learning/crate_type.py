@@ -13,6 +13,8 @@ from cratebook.scaling.workspace import materialize
 from cratebook.schemas import CRATE_TYPES, PLASTIC
 
 _PERIOD_DAYS = 91
+# No history, however long and one-sided, rules a crate type out.
+_LEAST_SHARE = 0.05
 
 
 def predict_crate_types(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -36,8 +38,8 @@ def predict_crate_types(orders: DataFrame, cutoff: date) -> DataFrame:
     if len(seen) < 2:
         return unknown.withColumn("predicted_type", F.lit(seen[0] if seen else PLASTIC))
 
-    learner = LogisticRegression(family="multinomial", weightCol="orders", regParam=1e-3, tol=1e-5)
-    model = learner.fit(_examples(counts))
+    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-5)
+    model = learner.fit(materialize(_examples(counts)))
     history = counts.groupBy("company_id").agg(*[F.sum(name).alias(name) for name in CRATE_TYPES])
     described = salted_join(unknown, history, "company_id", how="left").select(
         *unknown.columns, _features([F.col(name) for name in CRATE_TYPES], F.lit(0))
@@ -54,14 +56,16 @@ def _examples(counts: DataFrame) -> DataFrame:
     )
     has_company = F.col("company_id").isNotNull()
     history = [F.when(has_company, F.sum(name).over(earlier)) for name in CRATE_TYPES]
+    # A quarter weighs with the root of its orders, so that no one company or burst decides the fit.
+    weights = [F.col(name) / F.sqrt(sum(map(F.col, CRATE_TYPES))) for name in CRATE_TYPES]
     return (
         counts.select(_features(history, F.col("periods_ago")), *CRATE_TYPES)
-        .select("features", F.posexplode(F.array(*CRATE_TYPES)).alias("label", "orders"))
-        .where(F.col("orders") > 0)
+        .select("features", F.posexplode(F.array(*weights)).alias("label", "weight"))
+        .where(F.col("weight") > 0)
     )
 
 
 def _features(history: list[Column], periods_ago: Column) -> Column:
     smoothed = [F.coalesce(count, F.lit(0)) + 0.5 for count in history]
-    total = sum(smoothed)
-    return feature_vector([*[F.log(count / total) for count in smoothed], periods_ago])
+    shares = [F.greatest(count / sum(smoothed), F.lit(_LEAST_SHARE)) for count in smoothed]
+    return feature_vector([*map(F.log, shares), periods_ago])

@@ -27,23 +27,24 @@ def forecast_sales(
     mean, a yearly wave and their share of the last quarter's sales. It trains on the same forecast
     made at earlier dates; unless those cover every month of the year, the monthly mean stands.
     """
-    cases = materialize(_cases(dated_sales(orders, crate_type), first_month, months))
-    mean, angle = F.col("year") / _YEAR, F.col("month") * (2 * math.pi / _YEAR)
-    recent_mean = F.try_divide("quarter", "all_quarter") * F.col("all_year") / _YEAR
-    features = feature_vector([mean, mean * F.sin(angle), mean * F.cos(angle), recent_mean])
-    described = cases.select("*", features)
-    past = described.where((F.col("origin") < 0) & (F.col("all_active_months") == _YEAR))
-    present = described.where(F.col("origin") == 0)
+    cases = _cases(_records(dated_sales(orders, crate_type), first_month, months))
+    mean, angle = F.col("mean"), F.col("month") * (2 * math.pi / _YEAR)
+    waves = [mean * F.sin(angle), mean * F.cos(angle)]
+    described = cases.select("*", feature_vector([mean, *waves, F.col("recent_mean")]))
+    is_present = F.col("origin") == month_number(F.lit(first_month))
+    present = described.where(is_present)
+    past = described.where(~is_present & F.col("is_full_year"))
 
     seen = past.where(F.col("actual_orders") > 0).select(F.col("month") % _YEAR).distinct()
     if seen.count() < _YEAR:
         predicted = present.withColumn("prediction", mean)
     else:
         # The variance of a count grows with its level, so busy owners must not decide the fit.
-        regression = LinearRegression(
-            labelCol="actual_orders", weightCol="weight", fitIntercept=False, regParam=1e-6
+        examples = past.withColumns(
+            {"label": F.least("actual_orders", "ceiling"), "weight": 1 / (1 + mean)}
         )
-        predicted = regression.fit(past.withColumn("weight", 1 / (1 + mean))).transform(present)
+        regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6)
+        predicted = regression.fit(examples).transform(present)
     # The median of a Poisson count is about its mean plus a third, cut to a whole number.
     median = F.floor(F.greatest("prediction", F.lit(0.0)) + 1 / 3).cast("double")
     year_month = month_label(F.col("month")).alias("year_month")
@@ -52,33 +53,48 @@ def forecast_sales(
     )
 
 
-def _cases(sales: DataFrame, first_month: date, months: int) -> DataFrame:
-    """One row per owner, forecast `origin` in months from `first_month`, and forecast `month`."""
-    origins = list(range(0, -_TRAINING_MONTHS - 1, -months))
-    start, offset = month_number(F.lit(first_month)) + F.col("origin"), F.col("offset")
-    around = (
+def _records(sales: DataFrame, first_month: date, months: int) -> DataFrame:
+    """Each owner's sales in the `year` and `quarter` before each `origin`, and the `outcomes`.
+
+    A month counts only up to a `ceiling` somewhat above the owner's third best, because a one-off
+    burst, such as a file delivered many times, says nothing about the next months.
+    """
+    present, offset = month_number(F.lit(first_month)), F.col("month") - F.col("origin")
+    origins = F.sequence(present, present - _TRAINING_MONTHS, F.lit(-months))
+
+    def by_month(offsets: range) -> Column:
+        sold = [F.when(offset == it, F.col("monthly_order_count")).otherwise(0) for it in offsets]
+        return F.array(*map(F.sum, sold))
+
+    def capped_sum(last_months: int) -> Column:
+        counts = F.slice("history", -last_months, last_months)
+        return F.aggregate(counts, F.lit(0.0), lambda total, it: total + F.least(it, "ceiling"))
+
+    return materialize(
         monthly_listings(sales)
-        .withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("offset", F.col("month") - start)
+        .withColumn("origin", F.explode(origins))
         .where(offset.between(-_YEAR, months - 1))
+        .groupBy("salesowner", "origin")
+        .agg(by_month(range(-_YEAR, 0)).alias("history"), by_month(range(months)).alias("outcomes"))
+        .where(F.array_max("history") > 0)
+        .withColumn("ceiling", 1.5 * F.sort_array("history", asc=False)[2] + 3)
+        .withColumns({"year": capped_sum(_YEAR), "quarter": capped_sum(_QUARTER)})
     )
 
-    def sold(first: int, last: int) -> Column:
-        return F.sum(F.when(offset.between(first, last), F.col("monthly_order_count")).otherwise(0))
 
-    own = around.groupBy("salesowner", "origin").agg(
-        sold(-_YEAR, -1).alias("year"),
-        sold(-_QUARTER, -1).alias("quarter"),
-        F.array(*[sold(ahead, ahead) for ahead in range(months)]).alias("outcomes"),
-    )
-    everyone = around.groupBy("origin").agg(
-        sold(-_YEAR, -1).alias("all_year"),
-        sold(-_QUARTER, -1).alias("all_quarter"),
-        F.size(F.collect_set(F.when(offset < 0, offset))).alias("all_active_months"),
+def _cases(records: DataFrame) -> DataFrame:
+    """One row per record and forecast `month`, with the owner's `mean` and `recent_mean`.
+
+    The latter scales their share of the last quarter to a year, which takes the season out of it.
+    """
+    everyone = records.groupBy("origin").agg(
+        F.try_divide(F.sum("year"), F.sum("quarter")).alias("year_per_quarter"),
+        (F.least(*[F.sum(F.col("history")[it]) for it in range(_YEAR)]) > 0).alias("is_full_year"),
     )
     return (
-        own.where(F.col("year") > 0)
+        records.join(F.broadcast(everyone), "origin")  # One row per origin.
         .select("*", F.posexplode("outcomes").alias("ahead", "actual_orders"))
-        .withColumn("month", start + F.col("ahead"))
-        .join(F.broadcast(everyone), "origin")  # One row per origin.
+        .withColumn("month", F.col("origin") + F.col("ahead"))
+        .withColumn("mean", F.col("year") / _YEAR)
+        .withColumn("recent_mean", F.col("quarter") * F.col("year_per_quarter") / _YEAR)
     )

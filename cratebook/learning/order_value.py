@@ -26,39 +26,39 @@ def estimate_order_values(orders: DataFrame, invoices: DataFrame, cutoff: date)
     values and crate types of the company's other orders. `actual_net` is an order's invoiced total
     if that is positive. With nothing to learn from, every estimate is one euro.
     """
-    known_type = F.when(has_known_crate_type(), F.col("crate_type"))
-    actual = F.when(F.col("net_value") > 0, F.col("net_value"))
-    placed = without_null(orders, "order_id").groupBy("order_id").agg(
-        F.min("order_date").alias("order_date"),
-        F.min("company_id").alias("company_id"),
-        F.min(known_type).alias("crate_type"),
-    )
-    is_training = (actual.isNotNull() & (F.col("order_date") < cutoff)).eqNullSafe(True)
-    valued = materialize(
-        placed.join(invoice_totals(invoices), "order_id", "left").select(
-            "order_id",
-            "company_id",
-            "crate_type",
-            actual.alias("actual_net"),
-            is_training.alias("is_training"),
-        )
-    )
-    training, unknown = valued.where("is_training"), valued.where(~F.col("is_training"))
-    shown = ["order_id", "company_id", "actual_net"]
+    valued = materialize(_valued_orders(orders, invoices, cutoff))
+    training, shown = valued.where("is_training"), ["order_id", "company_id", "actual_net"]
     if training.isEmpty():
-        return unknown.select(*shown, F.lit(1.0).alias("predicted_net"))
+        return valued.select(*shown, F.lit(1.0).alias("predicted_net"))
 
     history = training.groupBy("company_id").agg(
         *[F.sum(value).alias(name) for name, value in _contributions().items()]
     )
-
-    def described(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, history, "company_id", how="left").select(*shown, _features())
-
-    examples = described(training).withColumn("label", F.log("actual_net"))
+    with_history = salted_join(valued, history, "company_id", how="left")
+    described = materialize(with_history.select(*shown, "is_training", _features()))
+    examples = described.where("is_training").withColumn("label", F.log("actual_net"))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    predicted = model.transform(described.where(~F.col("is_training")))
     estimate = F.greatest(F.round(F.exp("prediction"), 4), F.lit(_SMALLEST_NET))
-    return model.transform(described(unknown)).select(*shown, estimate.alias("predicted_net"))
+    return predicted.select(*shown, estimate.alias("predicted_net"))
+
+
+def _valued_orders(orders: DataFrame, invoices: DataFrame, cutoff: date) -> DataFrame:
+    known_type = F.when(has_known_crate_type(), F.col("crate_type"))
+    actual = F.when(F.col("net_value") > 0, F.col("net_value"))
+    is_training = (actual.isNotNull() & (F.col("order_date") < cutoff)).eqNullSafe(True)
+    return (
+        without_null(orders, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.min("order_date").alias("order_date"),
+            F.min("company_id").alias("company_id"),
+            F.min(known_type).alias("crate_type"),
+        )
+        .join(invoice_totals(invoices), "order_id", "left")
+        .withColumns({"actual_net": actual, "is_training": is_training})
+        .select("order_id", "company_id", "crate_type", "actual_net", "is_training")
+    )
 
 
 def _contributions() -> dict[str, Column]:

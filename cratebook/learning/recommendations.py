@@ -25,12 +25,10 @@ def recommend_owners(orders: DataFrame, cutoff: date, *, count: int = 3) -> Data
         .groupBy("company_id", "salesowner")
         .agg(F.count("*").alias("listings"))
     )
-    companies = materialize(
-        served.groupBy("company_id").agg(
-            most_voted(F.col("salesowner"), F.col("listings")).alias("main_owner"),
-            F.count("*").alias("owners"),
-            F.sum("listings").alias("all_listings"),
-        )
+    companies = served.groupBy("company_id").agg(
+        most_voted(F.col("salesowner"), F.col("listings")).alias("main_owner"),
+        F.count("*").alias("owners"),
+        F.sum("listings").alias("all_listings"),
     )
     positions = F.explode(F.sequence(F.lit(0), F.col("owners") + (count - 1))).alias("position")
     wanted = companies.select("company_id", "main_owner", positions)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.dates import day_or_today, midnight, month_label, month_number
-from cratebook.functions.money import euros
+from cratebook.functions.money import euros, net_value
 from cratebook.scaling.groups import without_null
 from cratebook.scaling.joins import salted_join, salted_pairs
 from cratebook.scaling.ordered import OrderedGroups, group_size, rows_before
@@ -124,16 +124,15 @@ def invoicing_delay(orders: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     """Charges billed under several invoice ids: the id to keep and the `excess_net` billed."""
-    issued = without_null(invoices, "invoice_id", "order_id", "net_value")
+    count, net = F.col("invoice_count"), net_value(F.col("gross_cents"), F.col("vat_pct"))
     return (
-        issued.groupBy(*CHARGE, "net_value")
-        .agg(
-            F.count_distinct("invoice_id").alias("invoice_count"),
-            F.min("invoice_id").alias("kept_invoice_id"),
-        )
-        .where(F.col("invoice_count") > 1)
-        .withColumn("excess_net", F.col("net_value") * (F.col("invoice_count") - 1))
-        .drop("net_value")
+        without_null(invoices, "invoice_id", "order_id", "gross_cents", "vat_pct")
+        .select(*CHARGE, "invoice_id")
+        .distinct()
+        .groupBy(*CHARGE)
+        .agg(F.count("*").alias("invoice_count"), F.min("invoice_id").alias("kept_invoice_id"))
+        .where(count > 1)
+        .withColumn("excess_net", net * (count - 1))
     )
 
 

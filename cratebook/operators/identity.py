@@ -14,25 +14,9 @@ from cratebook.scaling.workspace import materialize
 _STRETCH = 64
 
 
-def spellings(orders: DataFrame) -> DataFrame:
-    """Each company id and name that occur together, with the name's `key` and number of `rows`.
-
-    The result is stored, as it is small beside the orders and all its users read it repeatedly.
-    """
-    counted = orders.groupBy("company_id", "company_name").agg(F.count("*").alias("rows"))
-    return materialize(counted.withColumn("key", name_key("company_name")))
-
-
-def name_links(spelled: DataFrame) -> DataFrame:
-    """Edges that connect the ids sharing a key: from each to the lowest, not between all."""
-    named = without_null(spelled, "company_id", "key")
-    hubs = named.groupBy("key").agg(F.min("company_id").alias("dst"))
-    return lookup(named, hubs, "key").select(F.col("company_id").alias("src"), "dst")
-
-
-def group_ids(spelled: DataFrame, links: DataFrame) -> DataFrame:
-    """Each company id with the lowest id that `links` connect it to, and their number."""
-    ids = without_null(spelled, "company_id").select("company_id").distinct()
+def group_ids(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each company id in `rows` with the lowest id that `links` connect it to, and their number."""
+    ids = without_null(rows, "company_id").select("company_id").distinct()
     groups = connected_components(links).withColumnRenamed("node", "company_id")
     return ids.join(groups, "company_id", "left").select(
         "company_id",
@@ -43,16 +27,16 @@ def group_ids(spelled: DataFrame, links: DataFrame) -> DataFrame:
 
 def resolve_companies(orders: DataFrame) -> DataFrame:
     """Map each company id to its `resolved_id`: the lowest id reachable through shared names."""
-    spelled = spellings(orders)
-    return group_ids(spelled, name_links(spelled))
+    spelled = _spellings(orders)
+    return group_ids(spelled, _name_links(spelled))
 
 
 def resolved_company_sales_owners(orders: DataFrame) -> DataFrame:
     """One row per real company, with its most used name and all its owners, sorted."""
-    spelled = spellings(orders)
+    spelled = _spellings(orders)
     # Only the few ids that change need to be looked up; Spark can often broadcast them.
     moved = materialize(
-        connected_components(name_links(spelled))
+        connected_components(_name_links(spelled))
         .where(F.col("node") != F.col("component"))
         .select(F.col("node").alias("company_id"), "component")
     )
@@ -80,7 +64,7 @@ def similar_company_names(orders: DataFrame) -> DataFrame:
     Each key comes with its number of order rows. `share_company` tells whether some company id
     uses both, which all but proves the typo.
     """
-    spelled = without_null(spellings(orders), "key")
+    spelled = without_null(_spellings(orders), "key")
     keys = materialize(
         spelled.groupBy("key")
         .agg(F.sum("rows").alias("rows"), F.count("company_id").alias("uses"))
@@ -105,6 +89,22 @@ def similar_company_names(orders: DataFrame) -> DataFrame:
     )
 
 
+def _spellings(orders: DataFrame) -> DataFrame:
+    """Each company id and name that occur together, with the name's `key` and number of `rows`.
+
+    The result is stored, as it is small beside the orders and all its users read it repeatedly.
+    """
+    counted = orders.groupBy("company_id", "company_name").agg(F.count("*").alias("rows"))
+    return materialize(counted.withColumn("key", name_key("company_name")))
+
+
+def _name_links(spelled: DataFrame) -> DataFrame:
+    """Edges that connect the ids sharing a key: from each to the lowest, not between all."""
+    named = without_null(spelled, "company_id", "key")
+    hubs = named.groupBy("key").agg(F.min("company_id").alias("dst"))
+    return lookup(named, hubs, "key").select(F.col("company_id").alias("src"), "dst")
+
+
 def _typo_candidates(keys: DataFrame) -> DataFrame:
     """The numbers of keys that meet after deleting one character; only hashes are shuffled.
 
@@ -130,6 +130,8 @@ def _typo_candidates(keys: DataFrame) -> DataFrame:
         .select("number", around(_STRETCH).alias("around"), remainders.alias("remainders"))
         .select("*", F.posexplode_outer("remainders").alias("position", "remainder"))
         .select(F.xxhash64("around", "remainder").alias("digest"), "position", "number")
+        # Spark's size estimate overlooks that rows were multiplied, and would broadcast them.
+        .hint("merge")
     )
     as_remainder = F.xxhash64(around(_STRETCH - 1), F.xxhash64(stretch.substr(1, _STRETCH - 1)))
     whole = stretches.select(as_remainder.alias("digest"), F.col("number").alias("other"))

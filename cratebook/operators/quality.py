@@ -89,10 +89,9 @@ def screen_invoices(raw_invoices: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("order_id").alias("orderid"), F.col("company_id").alias("companyid")
     ).distinct()
     known = placed.groupBy("orderid").agg(F.count("companyid").alias("order_companies"))
-    checked = salted_join(raw_invoices, known, "orderid", how="left")
-    checked = lookup(
-        checked, placed.withColumn("same_company", F.lit(True)), "orderid", "companyid", how="left"
-    )
+    flagged = placed.withColumn("same_company", F.lit(True))
+    checked = salted_join(raw_invoices, flagged, "orderid", "companyid", how="left")
+    checked = lookup(checked, known, "orderid", how="left")
     vat = parse_integer(F.col("vat"), "int")
     both_name_a_company = F.col("companyid").isNotNull() & (F.col("order_companies") > 0)
     breaches = {

@@ -26,16 +26,16 @@ CONTACT_ADDRESS_SQL = with_views("SELECT order_id, contact_address FROM contact_
 def order_lookup(
     spark: SparkSession,
     data_dir: str,
-    order_id: str | None = None,
-    company_name: str | None = "Baldanfur Wholesale Co",
-    crate_type: str | None = "Metal",
+    order_id: str = "",
+    company_name: str = "Baldanfur Wholesale Co",
+    crate_type: str = "Metal",
 ) -> DataFrame:
-    """Orders with their contact, by any mix of id, company name and crate type."""
+    """Orders with their contact, by id, company name and crate type; an empty one means any."""
     return contacts.look_up_orders(
         inputs.orders(spark, data_dir),
-        order_id=order_id,
-        company_name=company_name,
-        crate_type=crate_type,
+        order_id=order_id or None,
+        company_name=company_name or None,
+        crate_type=crate_type or None,
     )
 
 

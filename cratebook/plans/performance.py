@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cratebook.functions.dates import month_label
 from cratebook.operators import filters, network, performance
 from cratebook.operators.cleaning import money_as_double
+from cratebook.operators.owners import TIDY
 from cratebook.plans import inputs
 from cratebook.plans.sql_views import with_views
 
@@ -19,10 +20,24 @@ def owner_training_needs(
     return performance.training_needs(inputs.orders(spark, data_dir), as_of)
 
 
-OWNER_TRAINING_NEEDS_SQL = with_views("""
-    SELECT salesowner, count(order_id) AS order_count FROM verbatim_listings
+def _training_sql(listings: str) -> str:
+    return with_views(f"""
+    SELECT salesowner, count(order_id) AS order_count FROM {listings}
     WHERE crate_type = 'Plastic' AND order_date >= DATE '2025-06-30' - 365 GROUP BY ALL
-""")
+    """)
+
+
+OWNER_TRAINING_NEEDS_SQL = _training_sql("verbatim_listings")
+
+
+def owner_training_needs_tidy(
+    spark: SparkSession, data_dir: str, as_of: date = inputs.CLOSING_DAY
+) -> DataFrame:
+    """The training needs with names trimmed, so that leading and supporting count together."""
+    return performance.training_needs(inputs.orders(spark, data_dir), as_of, rule=TIDY)
+
+
+OWNER_TRAINING_NEEDS_TIDY_SQL = _training_sql("listings")
 
 
 def owner_training_needs_with_zero(
@@ -81,10 +96,20 @@ def top_rolling_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.top_rolling_performers(inputs.orders(spark, data_dir))
 
 
-TOP_ROLLING_PERFORMERS_SQL = with_views(f"""
-    {_rolling_sql("verbatim_listings")}
-    ORDER BY rolling_3_months_sales DESC, salesowner, year_month NULLS FIRST LIMIT 5
-""")
+def _top_sql(listings: str) -> str:
+    best_first = "rolling_3_months_sales DESC, salesowner, year_month NULLS FIRST"
+    return with_views(f"{_rolling_sql(listings)} ORDER BY {best_first} LIMIT 5")
+
+
+TOP_ROLLING_PERFORMERS_SQL = _top_sql("verbatim_listings")
+
+
+def top_rolling_performers_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best owner-months with names trimmed."""
+    return performance.top_rolling_performers(inputs.orders(spark, data_dir), rule=TIDY)
+
+
+TOP_ROLLING_PERFORMERS_TIDY_SQL = _top_sql("listings")
 
 
 def rolling_owner_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

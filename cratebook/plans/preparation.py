@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.contacts import repair_contact_text
 from cratebook.functions.dates import parse_order_date
+from cratebook.functions.money import euros
 from cratebook.operators import contacts, documents, filters, owners
 from cratebook.operators.cleaning import money_as_double
 from cratebook.plans import inputs
@@ -95,6 +96,21 @@ CLEAN_INVOICES_SQL = with_views("""
 """)
 
 
+def invoice_net_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice's gross amount in euros, split into VAT and net value."""
+    gross = euros(F.col("gross_cents"))
+    amounts = [gross.alias("gross_value"), (gross - F.col("net_value")).alias("vat_value")]
+    invoices = inputs.invoices(spark, data_dir)
+    return money_as_double(invoices.select("invoice_id", "order_id", *amounts, "net_value"))
+
+
+INVOICE_NET_VALUE_SQL = with_views("""
+    SELECT invoice_id, order_id, CAST(gross AS DOUBLE) AS gross_value,
+           CAST(gross - net AS DOUBLE) AS vat_value, CAST(net AS DOUBLE) AS net_value
+    FROM (SELECT *, CAST(gross_cents AS DECIMAL(19, 0)) * 0.01 AS gross FROM typed_invoices)
+""")
+
+
 def rank_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's owners, tidied, with their place in the list."""
     return owners.rank_owners(inputs.orders(spark, data_dir))

@@ -1,4 +1,7 @@
-"""A Spark session for scripts and tests. The library itself works with any session."""
+"""Spark sessions and their settings. The library works with any session and leaves it as it was."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +30,26 @@ def local_session(cores: int, memory: str = "8g", app_name: str = "cratebook") -
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     return builder.config(map=_SETTINGS | sizes).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of `settings` that the session leaves open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list and read deliveries in few tasks, which also write few files."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return unless_set(spark, settings)

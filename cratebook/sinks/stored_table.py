@@ -132,6 +132,10 @@ class StoredTable:
         else:
             self.append(rows, load)
 
+    def compact(self) -> None:
+        """Gather the folders that many appends have left into one. The rows stay the same."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Partition folders that the last commit no longer needs, for a retention job to expire.
 

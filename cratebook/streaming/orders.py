@@ -20,10 +20,10 @@ def load_order_files(
     records: DataFrame, output_dir: str, *, every: str | None = None
 ) -> RunningStream:
     """Clean the records of `stream_order_files` into the Parquet table `streamed_orders`."""
-    orders, folder = clean_orders(records, unquote=False), f"{output_dir}/streamed_orders"
-    query = start(orders.writeStream.format("parquet").option("path", folder), folder, every)
-    reader = records.sparkSession.read.schema(orders.schema)
-    return RunningStream(query, lambda: reader.parquet(folder))
+    spark, folder = records.sparkSession, f"{output_dir}/streamed_orders"
+    orders = clean_orders(records, unquote=False)
+    query = start(spark, orders.writeStream.format("parquet").option("path", folder), folder, every)
+    return RunningStream(query, lambda: spark.read.schema(orders.schema).parquet(folder))
 
 
 def track_crate_distribution(

@@ -1,12 +1,12 @@
 """Starting a stream and reading what it has stored."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cratebook.session import unless_set
 from cratebook.sinks.stored_table import Load, StoredTable
 
 BatchStep = Callable[[DataFrame, Load], None]
@@ -32,13 +32,16 @@ class RunningStream(NamedTuple):
         return self.result()
 
 
-def start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, table_path: str, every: str | None
+) -> StreamingQuery:
     """Start a batch `every` interval, such as "1 minute"; without one, catch up and stop.
 
     The checkpoint lies beside the table that the stream fills.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{table_path}.checkpoint")
+    with unless_set(spark, _STATE_ON_DISK):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{table_path}.checkpoint")
 
 
 def start_loading(
@@ -51,7 +54,7 @@ def start_loading(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: store(batch, Load("stream", number))
     )
-    return RunningStream(start(writer, table.path, every), table.read)
+    return RunningStream(start(stream.sparkSession, writer, table.path, every), table.read)
 
 
 def start_aggregating(
@@ -66,18 +69,4 @@ def start_aggregating(
         else:
             store(changed, load)
 
-    with _defaults(aggregate.sparkSession, _STATE_ON_DISK):
-        return start_loading(aggregate, table, store_or_replay, every)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_names:
-            spark.conf.unset(name)
+    return start_loading(aggregate, table, store_or_replay, every)

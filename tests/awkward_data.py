@@ -141,6 +141,23 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     }
 
 
+def skewed_tables(seed: int = 0) -> dict[str, list[dict]]:
+    """The awkward tables with a third of the rows on one order id, and a third on one company."""
+    tables, chance = awkward_tables(seed), random.Random(seed)
+    for name, order_key, company_key in [
+        ("crate_orders", "order_id", "company_id"),
+        ("crate_invoices", "orderid", "companyid"),
+        ("order_updates", "order_id", "company_id"),
+    ]:
+        for record in tables[name]:
+            draw = chance.randrange(12)
+            if draw < 4:
+                record[order_key] = "o1"
+            if 0 < draw < 5:
+                record[company_key] = "c1"
+    return tables
+
+
 def _csv_cell(value: str | None) -> str:
     if value is None:
         return ""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cratebook.session import local_session
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import awkward_tables, skewed_tables
 from tests.records import add_files
 
 
@@ -29,13 +29,21 @@ def large_sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    """The awkward tables, each in three files so that equal keys start out in different tasks."""
-    folder, tables = tmp_path_factory.mktemp("awkward"), awkward_tables()
-    for part in range(3):
-        add_files(folder, {name: records[part::3] for name, records in tables.items()})
-    return str(folder)
+    return _in_three_files(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory) -> str:
+    return _in_three_files(tmp_path_factory.mktemp("skewed"), skewed_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("empty"), {})
+
+
+def _in_three_files(folder, tables) -> str:
+    """Write each table as three files, so that equal keys start out in different tasks."""
+    for part in range(3):
+        add_files(folder, {name: records[part::3] for name, records in tables.items()})
+    return str(folder)

@@ -78,11 +78,11 @@ def measure(result, data_dir, sql):
 
 
 @pytest.mark.parametrize("query", FACTS)
-def test_every_row_due_gets_a_valid_estimate(spark, awkward_dir, query):
+def test_every_row_due_gets_a_valid_estimate(spark, skewed_dir, query):
     sql, is_valid = FACTS[query]
     with configured(spark, AS_ON_A_CLUSTER):
-        result = query(spark, awkward_dir)
-        assert_matches_sql(result.select(result.columns[:-1]), awkward_dir, with_views(sql))
+        result = query(spark, skewed_dir)
+        assert_matches_sql(result.select(result.columns[:-1]), skewed_dir, with_views(sql))
         assert all(is_valid(row[-1]) for row in result.collect())
 
 
@@ -129,6 +129,19 @@ def test_forecasts_beat_the_monthly_mean(spark, large_sample_dir):
     assert learned < 0.95 * guessed
 
 
+def test_a_burst_of_copies_in_the_past_does_not_mislead_the_models(spark, sample_dir):
+    orders = inputs.orders(spark, sample_dir)
+    busiest = orders.groupBy("company_id", "salesowners").count().orderBy(F.desc("count")).first()
+    copied = order(order_date="15.11.24", company_id="copier", salesowners=busiest.salesowners)
+    flooded = orders.unionByName(orders_of(spark, *[copied] * 4000))
+    for model, error in [
+        (forecast_sales, F.abs(F.col("forecast_orders") - F.col("actual_orders"))),
+        (predict_crate_types, (F.col("predicted_type") != F.col("actual_type")).cast("int")),
+    ]:
+        calm, burst = (model(it, CUTOFF).agg(F.avg(error)).first()[0] for it in (orders, flooded))
+        assert burst < 1.1 * calm
+
+
 def test_segments_are_settled_and_tighter_than_favourite_types(spark, sample_dir):
     result = queries.segment_companies(spark, sample_dir).toPandas()
     points = result[["metal_share", "plastic_share", "wood_share"]]
@@ -215,6 +228,7 @@ def test_renamed_companies_are_recognized_and_neighbours_kept_apart(spark):
                 )
                 for _ in range(rng.randint(3, 8))
             ]
+    records += [order(company_id=f"{it}-0", company_name="Cash sale") for it in range(100, 140)]
     result = {row.company_id: row for row in match_companies(orders_of(spark, *records)).collect()}
 
     assert len(result) == 321

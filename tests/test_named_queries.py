@@ -1,9 +1,11 @@
 """Every named query against the SQL statement that defines it."""
 
+import re
+
 import pytest
 
 from cratebook.plans.catalog import defining_sql, named_queries
-from tests.comparison import assert_matches_sql, query_rows
+from tests.comparison import assert_matches_sql, physical_plan, query_rows
 from tests.settings import AS_ON_A_CLUSTER, configured
 
 QUERIES = named_queries()
@@ -11,8 +13,11 @@ WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 
 
 def check(spark, name, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, defining_sql(query))
+    query, settings = QUERIES[name], spark.conf.getAll
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, data_dir, defining_sql(query))
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -27,9 +32,24 @@ def test_awkward_data(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_data_as_on_a_cluster(spark, awkward_dir, name):
+def test_skewed_data_as_on_a_cluster(spark, skewed_dir, name):
+    with configured(spark, AS_ON_A_CLUSTER):
+        check(spark, name, skewed_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "spread_by"),
+    [
+        ("sales_commissions", "_salt"),
+        ("revenue_rollup", "_salt"),
+        ("commission_lines", "_right_salt"),
+        ("invoice_outliers", "_slice"),
+        ("invoice_owners_as_of", "_slice"),
+    ],
+)
+def test_the_skewed_data_does_take_the_hot_key_paths(spark, skewed_dir, name, spread_by):
     with configured(spark, AS_ON_A_CLUSTER):
-        check(spark, name, awkward_dir)
+        assert spread_by in physical_plan(QUERIES[name](spark, skewed_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)

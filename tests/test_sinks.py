@@ -86,6 +86,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert sorted(Path(it).name for it in table.unused_folders()) == ["part=a", "part=none"]
 
 
+def test_compacting_keeps_the_rows_and_the_record_of_loads(spark, table):
+    table.append(frame(spark, [("a", 4)], SCHEMA), Load("feed", 1))
+    table.compact()
+    assert_same_rows(table.read(["a"]), [("a", 1), ("a", 4)])
+    assert len(table.read(["a"]).inputFiles()) == 1 and table.has(Load("feed", 1))
+
+
 def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, table):
     with stop_at_commit(1, after=False):
         table.merge(frame(spark, [("a", 10)], SCHEMA), DataFrame.union, Load("feed", 1))
