@@ -4,34 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import schemas
-from cratebook.functions.dates import month_label
+from cratebook.functions.dates import month_label, week_number
 from cratebook.operators.changes import apply_updates
 from cratebook.operators.cleaning import clean_invoices
 from cratebook.operators.documents import parse_invoice_documents, unnest_invoices
 from cratebook.operators.performance import monthly_listings
 from cratebook.scaling.groups import top_per_group, without_null
 from cratebook.scaling.workspace import materialize
-from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
+from cratebook.sinks.stored_table import Load, StoredTable
 
 
 class OrderStore:
-    """Raw orders with their corrections applied.
+    """Raw orders with their corrections applied, clustered by when they last changed."""
 
-    The table is bucketed by order id, and a merge rewrites only the buckets that it touches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        partition = hash_buckets(spark, ["order_id"], buckets)
-        self._table = StoredTable(spark, path, schemas.ORDER_UPDATES, partition)
+    def __init__(self, spark: SparkSession, path: str):
+        week = week_number("changed_at")
+        self._table = StoredTable(spark, path, schemas.ORDER_UPDATES, cluster_by=week)
 
     def initialize(self, raw_orders: DataFrame) -> None:
         """Store the original records, before any update. Only the first call has an effect."""
-        original = raw_orders.select(*schemas.ORDER_FIELDS, F.lit(False).alias("cancelled"))
-        self._table.append(original, Load("original"))
+        original = raw_orders.withColumnRenamed("received_at", "changed_at")
+        self._table.append(original.withColumn("cancelled", F.lit(False)), Load("original"))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply corrections, new orders and cancellations, in any order and any number of times."""
-        self._table.merge(without_null(updates, "order_id"), apply_updates)
+        self._table.merge(without_null(updates, "order_id"), ["order_id"], apply_updates)
 
     def read(self) -> DataFrame:
         """The current orders, each with the `update_id` it comes from, or null."""
@@ -45,9 +42,11 @@ class MonthlyCounts:
     _SCHEMA = (
         "year_month string, salesowner string, crate_type string, order_count bigint, last_load int"
     )
+    _KEYS = ("year_month", "salesowner", "crate_type")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, self._SCHEMA, "coalesce(year_month, 'undated')")
+        month = F.coalesce("year_month", F.lit("undated"))
+        self._table = StoredTable(spark, path, self._SCHEMA, partition_by=month)
 
     def add_load(self, orders: DataFrame, load_id: int) -> None:
         """Add a load's orders to the months they are dated in. A known `load_id` is skipped."""
@@ -58,17 +57,17 @@ class MonthlyCounts:
             F.col("monthly_order_count").alias("order_count"),
             F.lit(load_id).alias("last_load"),
         )
-        self._table.merge(counts, self._add_up, Load(f"load-{load_id}"))
+        self._table.merge(counts, self._KEYS, self._add_up, Load(f"load-{load_id}"))
 
     def read(self) -> DataFrame:
         """The counts, each with the `last_load` that added to it."""
         return self._table.read()
 
-    @staticmethod
-    def _add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    @classmethod
+    def _add_up(cls, stored: DataFrame, counts: DataFrame) -> DataFrame:
         return (
             stored.unionByName(counts)
-            .groupBy("year_month", "salesowner", "crate_type")
+            .groupBy(*cls._KEYS)
             .agg(F.sum("order_count").alias("order_count"), F.max("last_load").alias("last_load"))
         )
 
@@ -82,10 +81,10 @@ class InvoiceStore:
     )
     _LEDGER = "file_name string, received_at timestamp_ntz, status string"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        partition = hash_buckets(spark, ["invoice_id"], buckets)
-        self._invoices = StoredTable(spark, f"{path}/invoices", self._INVOICES, partition)
-        self._ledger = StoredTable(spark, f"{path}/documents", self._LEDGER, "status")
+    def __init__(self, spark: SparkSession, path: str):
+        week = week_number("received_at")
+        self._invoices = StoredTable(spark, f"{path}/invoices", self._INVOICES, cluster_by=week)
+        self._ledger = StoredTable(spark, f"{path}/documents", self._LEDGER)
 
     def load(self, documents: DataFrame) -> None:
         """Merge in those of `documents` that the ledger does not name yet.
@@ -102,7 +101,7 @@ class InvoiceStore:
         may_be_new = received.isNull() | (received >= F.lit(oldest).cast("timestamp_ntz"))
         parsed = materialize(parse_invoice_documents(pending.where(may_be_new)).drop("file_text"))
         entries = without_null(clean_invoices(unnest_invoices(parsed)), "invoice_id")
-        self._invoices.merge(entries.drop("net_value"), self._newest)
+        self._invoices.merge(entries.drop("net_value"), ["invoice_id"], self._newest)
         self._ledger.append(parsed.select("file_name", "received_at", "status"))
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cratebook.operators.documents import audit_invoice_documents, is_broken
 from cratebook.operators.quality import screen_invoices, screen_orders
-from cratebook.session import unless_set
+from cratebook.session import unsorted_writes
 from cratebook.sinks.reports import publish
 
 
@@ -43,8 +43,7 @@ def _split(rows: DataFrame, evidence: str, output_dir: str, name: str) -> Verdic
     """Quarantine the rows that have a value in the column `evidence`."""
     verdict = F.when(F.col(evidence).isNull(), "accepted").otherwise("quarantined")
     judged = rows.withColumn("verdict", verdict)
-    # With room to keep both files open, a task need not sort its rows by verdict.
-    with unless_set(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+    with unsorted_writes(rows.sparkSession):
         stored = publish(judged, output_dir, name, partition_by="verdict")
     return Verdicts(
         stored.where(F.col("verdict") == "accepted").drop("verdict", evidence),

@@ -1,6 +1,6 @@
-"""Which company ids and names stand for the same company. Names are compared by `name_key`."""
+"""Which company ids stand for the same company. Names are compared by `name_key`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.names import name_key
@@ -10,8 +10,14 @@ from cratebook.scaling.groups import most_voted, without_null
 from cratebook.scaling.joins import lookup, salted_join
 from cratebook.scaling.workspace import materialize
 
-# Typo signatures are computed for this many characters of a key at a time.
-_STRETCH = 64
+
+def company_spellings(orders: DataFrame) -> DataFrame:
+    """Each company id and name that occur together, with the name's `key` and number of `rows`.
+
+    The result is stored, as it is small beside the orders and all its users read it repeatedly.
+    """
+    counted = orders.groupBy("company_id", "company_name").agg(F.count("*").alias("rows"))
+    return materialize(counted.withColumn("key", name_key("company_name")))
 
 
 def group_ids(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -27,13 +33,13 @@ def group_ids(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def resolve_companies(orders: DataFrame) -> DataFrame:
     """Map each company id to its `resolved_id`: the lowest id reachable through shared names."""
-    spelled = _spellings(orders)
+    spelled = company_spellings(orders)
     return group_ids(spelled, _name_links(spelled))
 
 
 def resolved_company_sales_owners(orders: DataFrame) -> DataFrame:
     """One row per real company, with its most used name and all its owners, sorted."""
-    spelled = _spellings(orders)
+    spelled = company_spellings(orders)
     # Only the few ids that change need to be looked up; Spark can often broadcast them.
     moved = materialize(
         connected_components(_name_links(spelled))
@@ -58,102 +64,8 @@ def resolved_company_sales_owners(orders: DataFrame) -> DataFrame:
     return names.join(rosters, "resolved_id", "left").select("resolved_id", "company_name", owners)
 
 
-def similar_company_names(orders: DataFrame) -> DataFrame:
-    """All pairs of name keys one typo apart: one character inserted, deleted or replaced.
-
-    Each key comes with its number of order rows. `share_company` tells whether some company id
-    uses both, which all but proves the typo.
-    """
-    spelled = without_null(_spellings(orders), "key")
-    keys = materialize(
-        spelled.groupBy("key")
-        .agg(F.sum("rows").alias("rows"), F.count("company_id").alias("uses"))
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    pairs = _typo_candidates(keys)
-    for side in ("one", "other"):
-        described = keys.select(F.col("number").alias(side), F.struct("key", "rows", "uses"))
-        pairs = pairs.join(described.toDF(side, f"{side}_name"), side)
-    ends = ["one_name", "other_name"]
-    pairs = materialize(
-        pairs.where(F.levenshtein("one_name.key", "other_name.key", 1) == 1).select(
-            F.least(*ends).alias("a"), F.greatest(*ends).alias("b")
-        )
-    )
-    return pairs.join(_pairs_of_one_company(pairs, spelled), ["a", "b"], "left").select(
-        F.col("a.key").alias("key_a"),
-        F.col("b.key").alias("key_b"),
-        F.col("a.rows").alias("rows_a"),
-        F.col("b.rows").alias("rows_b"),
-        F.col("share_company").isNotNull().alias("share_company"),
-    )
-
-
-def _spellings(orders: DataFrame) -> DataFrame:
-    """Each company id and name that occur together, with the name's `key` and number of `rows`.
-
-    The result is stored, as it is small beside the orders and all its users read it repeatedly.
-    """
-    counted = orders.groupBy("company_id", "company_name").agg(F.count("*").alias("rows"))
-    return materialize(counted.withColumn("key", name_key("company_name")))
-
-
 def _name_links(spelled: DataFrame) -> DataFrame:
     """Edges that connect the ids sharing a key: from each to the lowest, not between all."""
     named = without_null(spelled, "company_id", "key")
     hubs = named.groupBy("key").agg(F.min("company_id").alias("dst"))
     return lookup(named, hubs, "key").select(F.col("company_id").alias("src"), "dst")
-
-
-def _typo_candidates(keys: DataFrame) -> DataFrame:
-    """The numbers of keys that meet after deleting one character; only hashes are shuffled.
-
-    Two keys differ by a replacement if deleting the same position makes them equal, and by an
-    insertion if a deletion turns one into the other. So, hash collisions aside, every meeting is
-    a true pair, and no more keys can meet in one place than there are characters.
-    """
-    key, start, stretch = F.col("key"), F.col("start"), F.col("stretch")
-
-    def around(length: int) -> Column:
-        return F.xxhash64(F.left(key, start), F.substr(key, start + length + 1))
-
-    def without(cut: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(stretch, cut - 1), F.substr(stretch, cut + 1)))
-
-    # The text around a stretch is hashed once for all its deletions, which keeps long keys cheap.
-    stretches = keys.withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.length(key), F.lit(_STRETCH)))
-    ).withColumn("stretch", F.substr(key, start + 1, F.lit(_STRETCH)))
-    remainders = F.transform(F.sequence(F.lit(1), F.length(stretch)), without)
-    deletions = (
-        stretches.where(stretch != "")
-        .select("number", around(_STRETCH).alias("around"), remainders.alias("remainders"))
-        .select("*", F.posexplode_outer("remainders").alias("position", "remainder"))
-        .select(F.xxhash64("around", "remainder").alias("digest"), "position", "number")
-        # Spark's size estimate overlooks that rows were multiplied, and would broadcast them.
-        .hint("merge")
-    )
-    as_remainder = F.xxhash64(around(_STRETCH - 1), F.xxhash64(stretch.substr(1, _STRETCH - 1)))
-    whole = stretches.select(as_remainder.alias("digest"), F.col("number").alias("other"))
-
-    one, other = (deletions.withColumnRenamed("number", side) for side in ("one", "other"))
-    replaced = one.join(other, ["digest", "position"]).where(F.col("one") < F.col("other"))
-    met = replaced.unionByName(one.join(whole, "digest"))
-    ends = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
-    return met.select(*ends).distinct()
-
-
-def _pairs_of_one_company(pairs: DataFrame, spelled: DataFrame) -> DataFrame:
-    """Go through the companies of each pair's rarer key, so a very common name costs nothing."""
-    uses = without_null(spelled, "company_id").select("key", "company_id").distinct()
-    a_is_rarer = F.col("a.uses") <= F.col("b.uses")
-    rarer = F.when(a_is_rarer, F.col("a.key")).otherwise(F.col("b.key"))
-    commoner = F.when(a_is_rarer, F.col("b.key")).otherwise(F.col("a.key"))
-    return (
-        pairs.withColumn("key", rarer)
-        .join(uses, "key")
-        .withColumn("key", commoner)
-        .join(uses, ["key", "company_id"], "semi")
-        .select("a", "b", F.lit(True).alias("share_company"))
-        .distinct()
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.names import owner_slots, person_key
 from cratebook.scaling.groups import most_voted, without_null
+from cratebook.scaling.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -81,12 +82,8 @@ def owner_spellings(orders: DataFrame) -> DataFrame:
     Spellings that differ only in case, accents or spacing are taken for one person, whose usual
     name is the one listed most.
     """
-    spelled = (
-        explode_owners(orders)
-        .groupBy("salesowner")
-        .agg(F.count("*").alias("listing_count"))
-        .withColumn("person", person_key("salesowner"))
-    )
+    counted = explode_owners(orders).groupBy("salesowner").agg(F.count("*").alias("listing_count"))
+    spelled = materialize(counted).withColumn("person", person_key("salesowner"))
     people = spelled.groupBy("person").agg(
         most_voted(F.col("salesowner"), F.col("listing_count")).alias("usual_name")
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratebook.operators import companies, identity, owners
+from cratebook.operators import companies, identity, owners, typos
 from cratebook.plans import inputs
 from cratebook.plans.sql_views import with_views
 from cratebook.sinks.reports import publish
@@ -133,7 +133,7 @@ PLASTIC_CONVERSION_SQL = with_views("""
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names that differ by a single typo, as candidates for merging."""
-    return identity.similar_company_names(inputs.orders(spark, data_dir))
+    return typos.similar_company_names(inputs.orders(spark, data_dir))
 
 
 SIMILAR_COMPANY_NAMES_SQL = with_views("""

@@ -9,6 +9,8 @@ _SETTINGS = {
     # Joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of one side turns out this small, a hash join saves sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -53,3 +55,8 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     return unless_set(spark, settings)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task that writes to a few partitions need not sort its rows by them."""
+    return unless_set(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"})

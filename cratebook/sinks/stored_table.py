@@ -1,27 +1,27 @@
 """Parquet tables that change load by load and survive a stop at any moment.
 
-A change writes the partitions it touches to a new folder and then records, in a small numbered
-commit file, which folders now make up the table. Nothing is overwritten, so a run that stops
-before its commit leaves the table as it was, and readers never see half a change. A table has one
-writer at a time.
+A change writes its rows to new folders and then records, in a small numbered commit file, which
+folders now make up the table. Nothing is overwritten, so a run that stops before its commit leaves
+the table as it was, and readers never see half a change. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratebook.scaling.joins import lookup
+from cratebook.session import unsorted_writes
 from cratebook.sinks.files import Folder
 
 _PART = "part"
-_ONE_PARTITION = "'all'"
+# Without partitions, this many neighbouring tasks share a folder, the unit that a merge rewrites.
+_TASKS_PER_FOLDER = 32
 
 
 class Load(NamedTuple):
@@ -34,17 +34,11 @@ class Load(NamedTuple):
 @dataclass
 class _Commit:
     schema: str
-    partition_sql: str
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     last_loads: dict[str, int] = field(default_factory=dict)
 
 
-def hash_buckets(spark: SparkSession, keys: Sequence[str], buckets: int | None = None) -> str:
-    """A partition expression that spreads keys evenly, by default over one bucket per core."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets or spark.sparkContext.defaultParallelism})"
-
-
 class StoredTable:
     """The table at `path`, as of its last commit."""
 
@@ -53,14 +47,19 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        partition_sql: str = _ONE_PARTITION,
+        *,
+        partition_by: Column | None = None,
+        cluster_by: Column | None = None,
     ):
-        """Open the table, or prepare an empty one with `schema` and `partition_sql`.
+        """Open the table, or prepare an empty one with `schema`.
 
-        `partition_sql` is a SQL expression that gives each row's partition: never null, and made
-        of letters, digits and hyphens. An existing table keeps the one it was created with.
+        Each value of `partition_by` is written to a folder of its own; it must never be null and
+        may hold only letters, digits and hyphens. `cluster_by` merely makes merges write equal
+        values together. With a period of time as either, old rows settle in folders that later
+        merges no longer touch.
         """
         self._spark, self.path = spark, path
+        self._partition_by, self._cluster_by = partition_by, cluster_by
         self._commits = Folder(spark, f"{path}/_commits")
         number = self._last_commit_number()
         if number:
@@ -68,30 +67,22 @@ class StoredTable:
         elif schema is None:
             raise FileNotFoundError(f"No stored table at {path}")
         else:
-            ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-            self._state = _Commit(ddl, partition_sql)
+            self._state = _Commit(schema if isinstance(schema, str) else schema.toDDL())
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later commits don't affect the result."""
         folders = self._state.folders
-        paths = [
-            f"{self.path}/{folder}/{_PART}={partition}"
-            for partition in (folders if partitions is None else partitions)
-            for folder in folders.get(partition, ())
-        ]
-        return self._spark.read.schema(self._state.schema).parquet(*paths)
+        if partitions is not None:
+            folders = [folder for folder in folders if folder.rpartition("=")[2] in partitions]
+        return self._read_folders(folders)
 
     def has(self, load: Load | None) -> bool:
         """Whether `load` has been applied."""
         return load is not None and self._state.last_loads.get(load.feed, -1) >= load.number
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall into."""
-        return [row[0] for row in self._with_partition(rows).select(_PART).distinct().collect()]
-
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows` to the table."""
-        self._commit(rows, (), load)
+        self._commit(rows, [], load)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the table's whole content."""
@@ -100,22 +91,25 @@ class StoredTable:
     def merge(
         self,
         changes: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load: Load | None = None,
     ) -> None:
-        """Replace the partitions that `changes` fall into by `combine(their rows, changes)`.
+        """Replace the folders that hold keys of `changes` by `combine(their rows, changes)`.
 
-        All other partitions are neither read nor written.
+        Of all other folders only the key columns are read, and nothing is written.
         """
         if self.has(load):
             return
-        if not self._state.folders:
-            self._commit(combine(self.read(), changes), (), load)
-            return
-        changes.persist()
         try:
-            touched = self.partitions_of(changes)
-            self._commit(combine(self.read(touched), changes), touched, load)
+            # Counting fills the cache, and so tells Spark whether the changes can be broadcast.
+            may_overlap = self._state.folders and changes.persist().count()
+            touched = self._folders_with(changes, keys) if may_overlap else []
+            merged = combine(self._read_folders(touched), changes)
+            if self._cluster_by is not None:
+                clustered = merged.withColumn(_PART, self._cluster_by).hint("rebalance", _PART)
+                merged = clustered.drop(_PART)
+            self._commit(merged, touched, load)
         finally:
             changes.unpersist()
 
@@ -127,60 +121,63 @@ class StoredTable:
             kept = stored.join(fresh_keys, F.struct(*keys) == F.col("_key"), "anti")
             return kept.unionByName(fresh)
 
-        if self._state.folders:
-            self.merge(rows, overwrite, load)
-        else:
-            self.append(rows, load)
+        self.merge(rows, keys, overwrite, load)
 
     def compact(self) -> None:
-        """Gather the folders that many appends have left into one. The rows stay the same."""
-        self.replace(self.read())
+        """Gather the small files that many loads have left. The rows stay the same."""
+        self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
-        """Partition folders that the last commit no longer needs, for a retention job to expire.
+        """The folders that the last commit no longer needs, for a retention job to expire.
 
         Call it while no load is running: folders that are about to be committed look unused too.
         """
-        return [
-            f"{self.path}/{folder}/{_PART}={part}"
-            for folder in Folder(self._spark, self.path).names()
-            if folder.startswith("load-")
-            for part in self._partitions_in(folder)
-            if folder not in self._state.folders.get(part, ())
-        ]
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PART, F.expr(self._state.partition_sql).cast("string"))
-
-    def _commit(self, rows: DataFrame, replaced: Iterable[str], load: Load | None) -> None:
+        loads = [name for name in Folder(self._spark, self.path).names() if name != "_commits"]
+        written = {folder for name in loads for folder in self._folders_in(name)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._state.folders))]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self._spark.read.schema(self._state.schema).parquet(*paths)
+        # The limit lets the optimizer remove a table without folders from joins and unions.
+        return rows if paths else rows.limit(0)
+
+    def _folders_with(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
+        key_hash = F.xxhash64(*keys).alias("key_hash")
+        stored = self.read().select(key_hash, "_metadata.file_path")
+        hits = lookup(stored, changes.select(key_hash).distinct(), "key_hash", how="semi")
+        folder = F.substring_index(F.substring_index("file_path", "/", -3), "/", 2)
+        return [row[0] for row in hits.select(folder).distinct().collect()]
+
+    def _folders_in(self, load_folder: str) -> list[str]:
+        names = Folder(self._spark, f"{self.path}/{load_folder}").names()
+        return [f"{load_folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
+
+    def _commit(self, rows: DataFrame, replaced: Sequence[str], load: Load | None) -> None:
         if self.has(load):
             return
         old, number = self._state, self._state.number + 1
-        folder = f"load-{number}-{uuid.uuid4().hex}"
-        self._write(rows, folder)
-
-        folders = {part: old.folders[part] for part in old.folders.keys() - set(replaced)}
-        for part in self._partitions_in(folder):
-            folders[part] = [*folders.get(part, ()), folder]
+        load_folder = f"load-{number}-{uuid.uuid4().hex}"
+        # Starting from the table's own empty frame moves a stream's batch into the table's session;
+        # a stateful stream's session has adaptive execution, and so rebalancing, turned off.
+        empty = self._read_folders([])
+        arranged = self._arrange(empty.unionByName(rows.to(empty.schema)))
+        with unsorted_writes(self._spark):
+            arranged.write.partitionBy(_PART).parquet(f"{self.path}/{load_folder}")
+
+        folders = sorted(set(old.folders) - set(replaced)) + self._folders_in(load_folder)
         loads = old.last_loads | ({load.feed: load.number} if load else {})
-        new = _Commit(old.schema, old.partition_sql, number, folders, loads)
+        new = _Commit(old.schema, number, folders, loads)
         self._commits.create_text(
-            _commit_name(number), json.dumps(asdict(new)), draft_name=f"{folder}.draft"
+            _commit_name(number), json.dumps(asdict(new)), draft_name=f"{load_folder}.draft"
         )
         self._state = new
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        # Starting from the table's own empty frame also moves a stream's batch into the table's
-        # session; a stateful stream's session has adaptive execution, and so rebalancing, off.
-        empty = self.read(()).limit(0)
-        rows = self._with_partition(empty.unionByName(rows.to(empty.schema)))
-        if self._state.partition_sql != _ONE_PARTITION:
-            rows = rows.hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = Folder(self._spark, f"{self.path}/{folder}").names()
-        return [name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}=")]
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Add each row's folder. Rebalancing spreads a frequent value over several tasks."""
+        if self._partition_by is not None:
+            return rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
+        return rows.withColumn(_PART, F.floor(F.spark_partition_id() / _TASKS_PER_FOLDER))
 
     def _last_commit_number(self) -> int:
         """Commits are numbered without gaps, so bisection finds the last without a listing."""

@@ -9,14 +9,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import period_number, whole_days
+from cratebook.functions.dates import period_number, week_number, whole_days
 from cratebook.operators.commissions import STANDARD, Scheme, exact_commissions, payout_list
 from cratebook.scaling.groups import without_null
 from cratebook.schemas import INVOICE_FIELDS
-from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
+from cratebook.sinks.stored_table import Load, StoredTable
 from cratebook.streaming.runner import RunningStream, start_aggregating, start_loading
 
-# Rows waiting for a match are stored in one partition per side and period of this many days.
+# Rows waiting for a match are stored in one partition per period of this many days.
 _ARRIVAL_PERIOD_DAYS = 90
 
 
@@ -53,14 +53,13 @@ def track_commissions(
     """
     spark = invoices.sparkSession
     schema = "salesowner string, earned decimal(38,8)"
-    partition = hash_buckets(spark, ["salesowner"])
-    totals = StoredTable(spark, f"{output_dir}/commission_totals", schema, partition)
+    totals = StoredTable(spark, f"{output_dir}/commission_totals", schema)
 
     def add_up(stored: DataFrame, earned: DataFrame) -> DataFrame:
         return stored.unionByName(earned).groupBy("salesowner").agg(F.sum("earned").alias("earned"))
 
     def store(batch: DataFrame, load: Load) -> None:
-        totals.merge(exact_commissions(stored_orders, batch, scheme), add_up, load)
+        totals.merge(exact_commissions(stored_orders, batch, scheme), ["salesowner"], add_up, load)
 
     stream = start_loading(invoices, totals, store, every)
     return RunningStream(stream.query, lambda: payout_list(totals.read()))
@@ -82,8 +81,8 @@ def match_invoices_to_orders(
     """
     spark = orders.sparkSession
     stream = without_null(_both_sides(orders, invoices), "order_id")
-    period = f"floor(unix_date(date(received_at)) / {_ARRIVAL_PERIOD_DAYS})"
-    arrivals = StoredTable(spark, f"{output_dir}/arrivals", stream.schema, period)
+    period = period_number(F.col("received_at"), _ARRIVAL_PERIOD_DAYS)
+    arrivals = StoredTable(spark, f"{output_dir}/arrivals", stream.schema, partition_by=period)
     schema = (
         "order_id string, invoice_id string, company_id string, order_received_at timestamp_ntz,"
         " invoice_received_at timestamp_ntz, net_value decimal(35,4)"
@@ -94,7 +93,7 @@ def match_invoices_to_orders(
     def store(batch: DataFrame, load: Load) -> None:
         batch.persist()
         try:
-            periods = map(int, arrivals.partitions_of(batch))
+            periods = [row[0] for row in batch.select(period).distinct().collect()]
             nearby = {str(it + step) for it in periods for step in range(-reach, reach + 1)}
             earlier = arrivals.read(nearby)
             new_invoices = _timely_pairs(earlier.unionByName(batch), batch, days_before, days_after)
@@ -129,8 +128,8 @@ def alert_on_unbilled_orders(
         F.when(~F.col("is_order"), received).alias("first_billed_at"),
         received.alias("last_seen_at"),
     )
-    partition = hash_buckets(spark, ["order_id"])
-    watched = StoredTable(spark, f"{output_dir}/watched_orders", events.schema, partition)
+    week = week_number("last_seen_at")
+    watched = StoredTable(spark, f"{output_dir}/watched_orders", events.schema, cluster_by=week)
     schema = "order_id string, first_received_at timestamp_ntz, due_at timestamp_ntz"
     alerts = StoredTable(spark, f"{output_dir}/alerts", schema)
 
@@ -146,7 +145,7 @@ def alert_on_unbilled_orders(
         )
 
     def store(batch: DataFrame, load: Load) -> None:
-        watched.merge(batch, per_order, load)
+        watched.merge(batch, ["order_id"], per_order, load)
         known = watched.read()
         clock = known.agg(F.max("last_seen_at")).scalar()
         due, billed = F.col("due_at"), F.col("first_billed_at")

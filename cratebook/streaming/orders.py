@@ -5,14 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import month_number, month_start, period_number, whole_days
+from cratebook.functions.dates import (
+    month_number,
+    month_start,
+    period_number,
+    week_number,
+    whole_days,
+)
 from cratebook.operators.changes import latest_updates
 from cratebook.operators.cleaning import clean_orders
 from cratebook.operators.owners import explode_owners
 from cratebook.operators.performance import ROLLING_MONTHS, dated_sales
 from cratebook.scaling.groups import without_null
 from cratebook.schemas import ORDER_FIELDS, PLASTIC
-from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
+from cratebook.sinks.stored_table import Load, StoredTable
 from cratebook.streaming.runner import RunningStream, start, start_aggregating, start_loading
 
 
@@ -34,7 +40,8 @@ def track_crate_distribution(
     counts = orders.groupBy(*keys).agg(
         F.count("*").alias("order_count"), F.max("received_at").alias("last_received_at")
     )
-    return _mirror(counts, keys, f"{output_dir}/crate_counts", every)
+    table = StoredTable(orders.sparkSession, f"{output_dir}/crate_counts", counts.schema)
+    return _mirror(counts, keys, table, every)
 
 
 def track_rolling_sales(
@@ -63,7 +70,9 @@ def track_rolling_sales(
             "order_count",
         )
     )
-    return _mirror(counts, ["salesowner", "window_start"], f"{output_dir}/rolling_sales", every)
+    path = f"{output_dir}/rolling_sales"
+    table = StoredTable(orders.sparkSession, path, counts.schema, cluster_by=F.col("window_start"))
+    return _mirror(counts, ["salesowner", "window_start"], table, every)
 
 
 def track_buying_spells(
@@ -83,8 +92,7 @@ def track_buying_spells(
         F.lit(1).cast("bigint").alias("order_count"),
         F.col("crate_type").eqNullSafe(PLASTIC).cast("bigint").alias("plastic_orders"),
     )
-    partition = hash_buckets(spark, ["company_id"])
-    spells = StoredTable(spark, f"{output_dir}/spells", spans.schema, partition)
+    spells = StoredTable(spark, f"{output_dir}/spells", spans.schema)
 
     def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("company_id").orderBy(first)
@@ -95,7 +103,7 @@ def track_buying_spells(
 
     def store(batch: DataFrame, load: Load) -> None:
         arrived = _merge_spans(batch.withColumn("span", period_number(first, gap_days)))
-        spells.merge(arrived, join_up, load)
+        spells.merge(arrived, ["company_id"], join_up, load)
 
     return start_loading(spans, spells, store, every)
 
@@ -109,11 +117,14 @@ def track_latest_orders(
     late cannot bring the order back.
     """
     spark = updates.sparkSession
-    partition = hash_buckets(spark, ["order_id"])
-    latest = StoredTable(spark, f"{output_dir}/latest_orders", updates.schema, partition)
+    week = week_number("changed_at")
+    latest = StoredTable(spark, f"{output_dir}/latest_orders", updates.schema, cluster_by=week)
+
+    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest_updates(stored.unionByName(arrived))
 
     def store(batch: DataFrame, load: Load) -> None:
-        latest.merge(batch, lambda stored, new: latest_updates(stored.unionByName(new)), load)
+        latest.merge(batch, ["order_id"], newest, load)
 
     def live_orders() -> DataFrame:
         live = latest.read().where(~F.col("cancelled"))
@@ -124,11 +135,9 @@ def track_latest_orders(
 
 
 def _mirror(
-    aggregate: DataFrame, keys: Sequence[str], path: str, every: str | None
+    aggregate: DataFrame, keys: Sequence[str], table: StoredTable, every: str | None
 ) -> RunningStream:
     """Copy the rows of a streaming aggregate to a stored table as they change."""
-    spark = aggregate.sparkSession
-    table = StoredTable(spark, path, aggregate.schema, hash_buckets(spark, keys))
     return start_aggregating(
         aggregate, table, lambda changed, load: table.upsert(changed, keys, load), every
     )

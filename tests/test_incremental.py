@@ -34,7 +34,7 @@ def test_a_rerun_after_a_stop_gives_the_same_table(
 
 
 def test_updates_may_be_split_reordered_and_repeated(spark, awkward_dir, tmp_path):
-    store = OrderStore(spark, str(tmp_path), buckets=3)
+    store = OrderStore(spark, str(tmp_path))
     store.initialize(inputs.raw_orders(spark, awkward_dir))
     for third in (2, 0, 1, 2):
         store.merge(inputs.updates(spark, awkward_dir).where(F.col("update_id") % 3 == third))

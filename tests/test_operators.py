@@ -13,10 +13,10 @@ from cratebook.operators import (
     contacts,
     crates,
     filters,
-    identity,
     network,
     owners,
     performance,
+    typos,
 )
 from tests.comparison import assert_same_rows, rows
 from tests.records import at, invoice, invoices_of, order, orders_of, raw, update
@@ -158,11 +158,11 @@ def test_typo_pairs_equal_those_of_comparing_all_names(spark):
     letters = "aé\U00020000"
     keys = ["".join(it) for size in range(1, 5) for it in itertools.product(letters, repeat=size)]
     keys += [f"{'ab' * 40}{key}{'ba' * 300}" for key in keys[:12]]
-    keys += ["q" * size + end for size in range(60, 70) for end in ("", "r")]
+    keys += ["q" * size + end for size in range(509, 515) for end in ("", "r", "rs" * 300)]
     expected = [
         pair
         for pair in itertools.combinations(sorted(keys), 2)
         if one_edit_apart(*sorted(pair, key=len))
     ]
     orders = orders_of(spark, *[order(company_name=key) for key in keys])
-    assert_same_rows(rows(identity.similar_company_names(orders), "key_a", "key_b"), expected)
+    assert_same_rows(rows(typos.similar_company_names(orders), "key_a", "key_b"), expected)

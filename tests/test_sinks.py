@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratebook.sinks.reports import FORMATS, publish, publish_by
-from cratebook.sinks.stored_table import Load, StoredTable, hash_buckets
+from cratebook.sinks.stored_table import Load, StoredTable
 from tests.comparison import assert_same_rows
 from tests.faults import stop_at_commit
 from tests.records import frame
@@ -64,7 +65,8 @@ def test_a_report_name_cannot_point_outside_its_own_folder(spark, tmp_path, name
 
 @pytest.fixture
 def table(spark, tmp_path):
-    created = StoredTable(spark, str(tmp_path), SCHEMA, "coalesce(key, 'none')")
+    by_key = F.coalesce("key", F.lit("none"))
+    created = StoredTable(spark, str(tmp_path), SCHEMA, partition_by=by_key)
     created.append(frame(spark, [("a", 1), ("b", 2), (None, 3)], SCHEMA), Load("feed", 0))
     return created
 
@@ -74,7 +76,7 @@ def test_a_load_is_applied_once_also_after_reopening(spark, tmp_path, table):
         load = Load("feed", number)
         StoredTable(spark, str(tmp_path)).append(frame(spark, [("c", number)], SCHEMA), load)
     reopened = StoredTable(spark, str(tmp_path))
-    assert_same_rows(reopened.read(["c"]), [("c", 1), ("c", 2), ("c", 3), ("c", 4)])
+    assert_same_rows(reopened.read().where("key = 'c'"), [("c", 1), ("c", 2), ("c", 3), ("c", 4)])
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
@@ -95,7 +97,7 @@ def test_compacting_keeps_the_rows_and_the_record_of_loads(spark, table):
 
 def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, table):
     with stop_at_commit(1, after=False):
-        table.merge(frame(spark, [("a", 10)], SCHEMA), DataFrame.union, Load("feed", 1))
+        table.merge(frame(spark, [("a", 10)], SCHEMA), ["key"], DataFrame.union, Load("feed", 1))
     reopened = StoredTable(spark, str(tmp_path))
     assert not reopened.has(Load("feed", 1))
     assert_same_rows(reopened.read(["a"]), [("a", 1)])
@@ -109,11 +111,15 @@ def test_a_writer_that_missed_a_commit_fails(spark, tmp_path, table):
     assert StoredTable(spark, str(tmp_path)).read().isEmpty()
 
 
-def test_a_table_keeps_the_buckets_it_was_created_with(spark, tmp_path):
-    for buckets in (2, 7):
-        table = StoredTable(spark, str(tmp_path), SCHEMA, hash_buckets(spark, ["key"], buckets))
-        table.upsert(frame(spark, [(key, buckets) for key in "abcdef"], SCHEMA), ["key"])
-    assert_same_rows(table.read(["0", "1"]), [(key, 7) for key in "abcdef"])
+def test_a_merge_rewrites_only_the_loads_that_hold_its_keys(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "with space%20"), SCHEMA, cluster_by=F.col("amount"))
+    table.upsert(frame(spark, [("a", 1), ("b", 1)], SCHEMA), ["key"])
+    settled = set(table.read().inputFiles())
+    for records in ([("c", 2), ("d", 2)], [("d", 3), ("e", 3)], []):
+        table.upsert(frame(spark, records, SCHEMA), ["key"])
+    assert_same_rows(table.read(), [("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 3)])
+    assert settled < set(table.read().inputFiles())
+    assert len(table.unused_folders()) == 1
 
 
 def test_opening_a_missing_table_fails(spark, tmp_path):
