@@ -22,6 +22,8 @@ from cratebook.scaling.workspace import materialize
 _EVIDENCE = ("word", "contact", "city", "owner")
 # A name on more ids than this is a placeholder, such as "Cash sale", and proves nothing.
 _IDS_PER_REAL_NAME = 10
+# Nor does a name on less than this share of an id's orders, as on a catch-all account.
+_LEAST_NAME_SHARE = 0.05
 
 
 def match_companies(orders: DataFrame, *, threshold: float = 0.3) -> DataFrame:
@@ -33,7 +35,8 @@ def match_companies(orders: DataFrame, *, threshold: float = 0.3) -> DataFrame:
     """
     traits = _traits(orders)
     scored = _score(_compare(_candidates(traits), traits))
-    links = materialize(scored.where(F.col("same_name") | (F.col("match_score") >= threshold)))
+    is_match = F.col("same_name") | (F.col("match_score") >= threshold)
+    links = materialize(scored.where(is_match).drop("features"))
     learned = (
         both_ways(links.where(~F.col("same_name")))
         .groupBy(F.col("src").alias("company_id"))
@@ -108,20 +111,26 @@ def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
     # How many words two names have in common would give the label away.
     evidence = [F.sum(of_kind(kind, overlap)) for kind in _EVIDENCE if kind != "word"]
     evidence += [F.max(of_kind(kind, rarity)) for kind in _EVIDENCE]
-    same_name = F.bool_or((F.col("kind") == "name") & (F.col("holders") <= _IDS_PER_REAL_NAME))
-    return materialize(
-        common.groupBy("src", "dst").agg(same_name.alias("same_name"), feature_vector(evidence))
-    )
+    is_telling = (F.col("holders") <= _IDS_PER_REAL_NAME) & (overlap >= _LEAST_NAME_SHARE)
+    same_name = F.bool_or((F.col("kind") == "name") & is_telling)
+    features = feature_vector(map(F.sqrt, evidence))
+    return materialize(common.groupBy("src", "dst").agg(same_name.alias("same_name"), features))
 
 
 def _score(pairs: DataFrame) -> DataFrame:
     """Add `match_score`, which is always 0 unless there are pairs with and without one name."""
-    shown = ["src", "dst", "same_name"]
     if pairs.select("same_name").distinct().count() < 2:
-        return pairs.select(*shown, F.lit(0.0).alias("match_score"))
-    examples = pairs.withColumn("label", F.col("same_name").cast("double"))
-    scored = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples).transform(pairs)
-    # The model gives the chance of a shared name; known matches show how high that can get.
-    typical = scored.where("same_name").agg(F.avg(positive_probability())).scalar()
+        return pairs.withColumn("match_score", F.lit(0.0))
+    # Ids with few orders seldom share a name, so the first fit undervalues their thin evidence.
+    # The second one counts the clear matches of the first as known.
+    first = _fit_and_score(pairs, F.col("same_name"))
+    return _fit_and_score(first, F.col("same_name") | (F.col("match_score") > 0.5))
+
+
+def _fit_and_score(pairs: DataFrame, is_known_match: Column) -> DataFrame:
+    examples = pairs.withColumn("label", is_known_match.cast("double"))
+    scored = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples).transform(examples)
+    # The model gives the chance of being a known match; those show how high that can get.
+    typical = scored.where(F.col("label") == 1).agg(F.avg(positive_probability())).first()[0]
     score = F.round(F.least(positive_probability() / typical, F.lit(1.0)), SCORE_DECIMALS)
-    return scored.select(*shown, score.alias("match_score"))
+    return scored.select("src", "dst", "same_name", "features", score.alias("match_score"))

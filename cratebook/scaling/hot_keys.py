@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # Session setting: no key with fewer rows than this counts as hot, whatever its share.
 MIN_ROWS_SETTING = "spark.cratebook.hotKey.minRows"
-_DEFAULT_MIN_ROWS = 50_000
+_DEFAULT_MIN_ROWS = 10_000
 # The sample is just dense enough to draw this many rows of the smallest key that could be hot.
-_SAMPLED_ROWS = 100
+_SAMPLED_ROWS = 50
 
 
 class HotKeys(NamedTuple):

@@ -229,9 +229,10 @@ def test_renamed_companies_are_recognized_and_neighbours_kept_apart(spark):
                 for _ in range(rng.randint(3, 8))
             ]
     records += [order(company_id=f"{it}-0", company_name="Cash sale") for it in range(100, 140)]
+    records += [record | {"company_id": "walk-in"} for record in records[::5]]
     result = {row.company_id: row for row in match_companies(orders_of(spark, *records)).collect()}
 
-    assert len(result) == 321
+    assert len(result) == 322
     assert all(it.split("-")[0] == row.resolved_id.split("-")[0] for it, row in result.items())
     assert all(result[f"{company}-1"].id_count == 2 for company in range(60))
     assert sum(result[f"{company}-1"].learned_score is not None for company in range(60, 80)) >= 18
