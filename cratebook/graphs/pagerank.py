@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cratebook.scaling.joins import lookup
 from cratebook.scaling.workspace import materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 10
 
 
 def pagerank(

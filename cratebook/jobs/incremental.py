@@ -87,12 +87,14 @@ class InvoiceStore:
         self._ledger = StoredTable(spark, f"{path}/documents", self._LEDGER)
 
     def load(self, documents: DataFrame) -> None:
-        """Merge in those of `documents` that the ledger does not name yet.
+        """Merge in those of `documents` that the ledger does not know by name and time yet.
 
-        The ledger is written last. After a stop between the two commits the same documents are
-        merged again, which changes nothing.
+        A broken document can so be delivered again under its name. The ledger is written last;
+        after a stop between the two commits the same documents are merged again, to no effect.
         """
-        pending = documents.join(self._ledger.read(), "file_name", "anti")
+        delivery = F.struct("file_name", "received_at")
+        known = self._ledger.read().select(delivery.alias("known"))
+        pending = documents.join(known, delivery == F.col("known"), "anti")
         count, oldest = pending.agg(F.count("*"), F.min("received_at").cast("string")).first()
         if not count:
             return

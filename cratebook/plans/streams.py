@@ -10,7 +10,7 @@ from cratebook.plans import inputs
 from cratebook.plans.commissions import SALES_COMMISSIONS_SQL
 from cratebook.plans.sql_views import with_views
 from cratebook.sources.tables import stream_table
-from cratebook.streaming import invoices, orders
+from cratebook.streaming import billing, invoices, orders
 
 
 def _order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def stream_order_invoice_match(
 ) -> DataFrame:
     """Match invoices to orders received close to them, whichever side arrives first."""
     return money_as_double(
-        invoices.match_invoices_to_orders(
+        billing.match_invoices_to_orders(
             _order_stream(spark, data_dir),
             _invoice_stream(spark, data_dir),
             inputs.output_folder(spark, output_dir),
@@ -141,7 +141,7 @@ def stream_unbilled_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep an alert for each order that has no invoice 30 days after it first arrived."""
-    return invoices.alert_on_unbilled_orders(
+    return billing.alert_on_unbilled_orders(
         _order_stream(spark, data_dir),
         _invoice_stream(spark, data_dir),
         inputs.output_folder(spark, output_dir),

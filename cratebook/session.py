@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SETTINGS = {
     # Joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +28,7 @@ def local_session(cores: int, memory: str = "8g", app_name: str = "cratebook") -
     sizes = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        _LISTING_TASKS: str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -49,12 +51,8 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list and read deliveries in few tasks, which also write few files."""
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-    }
-    return unless_set(spark, settings)
+    cores = str(spark.sparkContext.defaultParallelism)
+    return unless_set(spark, {"spark.sql.files.openCostInBytes": "256k", _LISTING_TASKS: cores})
 
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:

@@ -14,7 +14,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     over files of zero bytes, but such a delivery is a fault that must be seen, so those are added
     from the listing, without a time. A missing path raises.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     with_content = files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("file_text"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cratebook import schemas
 from cratebook.sources.streams import file_stream
 
-_DIALECT = {"sep": ";", "header": "true", "escape": '"', "mode": "PERMISSIVE"}
+# The recursive lookup also keeps a folder such as date=2025-06-30 from overriding a field.
+_OPTIONS = {"sep": ";", "header": "true", "escape": '"', "recursiveFileLookup": "true"}
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
@@ -15,12 +16,12 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
     Fields bind by position and come unquoted. Empty and missing ones are null and extra ones are
     ignored, so no line is lost. Large files are split between tasks. A missing path raises.
     """
-    return _as_raw_orders(spark.read.schema(schemas.ORDER_FILE).options(**_DIALECT).csv(path))
+    return _as_raw_orders(spark.read.schema(schemas.ORDER_FILE).options(**_OPTIONS).csv(path))
 
 
 def stream_order_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like `read_order_files`, as a `file_stream` of the files that land in `folder`."""
-    reader = file_stream(spark, schemas.ORDER_FILE, **_DIALECT, **options)
+    reader = file_stream(spark, schemas.ORDER_FILE, **_OPTIONS, **options)
     return _as_raw_orders(reader.csv(folder))
 
 

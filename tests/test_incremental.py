@@ -67,6 +67,15 @@ def test_an_old_document_that_comes_late_is_loaded_but_overwrites_nothing(spark,
     )
 
 
+def test_a_broken_document_can_be_delivered_again_under_its_name(spark, tmp_path):
+    whole = document(("i1", "o1", "c1", "1", "0"))
+    store = InvoiceStore(spark, str(tmp_path))
+    for text, day in [(whole[:-5], 1), (whole, 2), (whole, 2)]:
+        store.load(raw(spark, "invoice_documents", [delivery("daily.json", text, at(day))]))
+    assert rows(store.read(), "invoice_id") == [("i1",)]
+    assert_same_rows(rows(store.documents(), "status"), [("unreadable",), ("ok",)])
+
+
 def test_accepted_and_quarantined_records_add_up_to_the_input(spark, awkward_dir, tmp_path):
     orders = inputs.raw_orders(spark, awkward_dir)
     invoices = inputs.raw_invoices(spark, awkward_dir)

@@ -84,12 +84,12 @@ def write_order_file(path, records):
 @pytest.fixture
 def paths(tmp_path):
     orders, invoices = tmp_path / "orders", tmp_path / "invoices"
-    orders.mkdir()
-    invoices.mkdir()
+    for folder in (orders, invoices):
+        (folder / "date=2025-06-01").mkdir(parents=True)
     write_order_file(orders / "first.csv", ORDERS[:3])
-    write_order_file(orders / "second.csv", ORDERS[3:])
+    write_order_file(orders / "date=2025-06-01" / "second.csv", ORDERS[3:])
     entries = [(it[0], it[0], it[2], *amounts) for it, amounts in zip(ORDERS, GROSS_AND_VAT)]
-    (invoices / "whole.json").write_text(document(*entries))
+    (invoices / "date=2025-06-01" / "whole.json").write_text(document(*entries))
     # Two deliveries that are damaged on purpose.
     (invoices / "cut off.json").write_text(document(*entries)[:-40])
     (invoices / "zero bytes+.json").touch()

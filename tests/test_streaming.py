@@ -13,7 +13,8 @@ from cratebook.streaming.orders import load_order_files, track_buying_spells
 from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.faults import stop_at_commit
-from tests.records import add_files, at, invoice, order
+from tests.records import add_files, at, invoice, order, read_records
+from tests.settings import AS_ON_A_CLUSTER, configured
 
 
 @pytest.mark.parametrize(
@@ -46,6 +47,26 @@ def test_shuffled_deliveries_with_a_stop_in_every_batch(spark, tmp_path, query,
     assert_matches_sql(result, data_dir, defining_sql(query))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_order_bursts,
+        streams.stream_order_invoice_match,
+        streams.stream_unbilled_alerts,
+    ],
+)
+def test_sample_data_in_order_of_arrival(spark, sample_dir, tmp_path, query):
+    tables, parts = read_records(sample_dir), 3
+    with configured(spark, AS_ON_A_CLUSTER):
+        for part in range(parts):
+            delivered = {
+                name: records[len(records) * part // parts : len(records) * (part + 1) // parts]
+                for name, records in tables.items()
+            }
+            result = query(spark, add_files(tmp_path, delivered), str(tmp_path / "output"))
+    assert_matches_sql(result, sample_dir, defining_sql(query))
+
+
 def test_order_files_are_loaded_once_each(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -80,3 +101,5 @@ def test_alerts_follow_the_clock_and_late_deliveries(spark, tmp_path):
     too_late = invoice("o1", received_at=at(30, microseconds=1))
     assert alerts_after(crate_invoices=[too_late]) == ["o1", "o2"]
     assert alerts_after(crate_invoices=[invoice("o2", received_at=at(30))]) == ["o1"]
+    assert alerts_after(crate_orders=[order("o3", received_at=at(20))]) == ["o1"]
+    assert alerts_after(crate_invoices=[invoice(None, received_at=at(400))]) == ["o1", "o3"]
