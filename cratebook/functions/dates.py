@@ -9,12 +9,15 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ORDER_DATE_PATTERN = "dd.MM.yy"
 
+def parse_order_date(text: Column | str) -> Column:
+    """The real day that `text` names exactly as dd.MM.yy, in the years 2000 to 2099, else null.
 
-def parse_order_date(text: Column | str, pattern: str = ORDER_DATE_PATTERN) -> Column:
-    """The day that `text` names exactly in `pattern`, else null. Two-digit years are 20yy."""
-    return F.try_to_date(text, pattern)
+    A date pattern would do the same only under some values of the session's time parser policy.
+    """
+    day, month, year = (F.substring(text, start, 2) for start in (1, 4, 7))
+    iso = F.concat_ws("-", F.concat(F.lit("20"), year), month, day)
+    return F.when(F.regexp_like(text, F.lit(r"\A\d\d\.\d\d\.\d\d\z")), iso.try_cast("date"))
 
 
 def day_or_today(day: date | None) -> Column:

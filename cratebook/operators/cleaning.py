@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cratebook.functions.contacts import parse_contact_list
-from cratebook.functions.dates import ORDER_DATE_PATTERN, parse_order_date
+from cratebook.functions.dates import parse_order_date
 from cratebook.functions.money import net_value, parse_integer
 
 _INVOICE_COLUMN_NAMES = {
@@ -18,15 +18,17 @@ _INVOICE_COLUMN_NAMES = {
 
 
 def clean_orders(
-    raw_orders: DataFrame, *, unquote: bool = True, date_pattern: str = ORDER_DATE_PATTERN
+    raw_orders: DataFrame, *, unquote: bool = True, date_pattern: str | None = None
 ) -> DataFrame:
     """Make `order_date` a date and replace `contact_data` by the parsed list `contacts`.
 
     `contacts` is empty if the order names nobody and null if its text is beyond repair. Pass
-    `unquote=False` for records that come from a CSV reader. Other columns pass through.
+    `unquote=False` for records that come from a CSV reader, and a Spark `date_pattern` for dates
+    not written as dd.MM.yy. Other columns pass through.
     """
+    day = F.col("order_date")
     parsed = {
-        "order_date": parse_order_date("order_date", date_pattern),
+        "order_date": F.try_to_date(day, date_pattern) if date_pattern else parse_order_date(day),
         "contact_data": parse_contact_list(F.col("contact_data"), unquote=unquote),
     }
     return raw_orders.withColumns(parsed).withColumnRenamed("contact_data", "contacts")

@@ -28,9 +28,10 @@ def assert_maps(spark, function, cases):
     assert dict(zip(cases, apply(spark, function, cases))) == cases
 
 
-@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+@pytest.fixture(params=[("true", "EXCEPTION"), ("false", "LEGACY")], ids=["strict", "legacy"])
 def any_mode(spark, request):
-    with configured(spark, {"spark.sql.ansi.enabled": request.param}):
+    modes = ["spark.sql.ansi.enabled", "spark.sql.legacy.timeParserPolicy"]
+    with configured(spark, dict(zip(modes, request.param))):
         yield spark
 
 

@@ -9,6 +9,7 @@ import pytest
 from cratebook.operators import (
     billing,
     changes,
+    cleaning,
     commissions,
     contacts,
     crates,
@@ -83,6 +84,12 @@ def test_recent_orders_have_no_upper_bound_and_default_to_today(spark):
     assert rows(filters.recent(orders), "order_id") == [("31.12.99",)]
 
 
+def test_another_date_pattern_can_be_named(spark):
+    records = raw(spark, "crate_orders", [order(order_date="2024/03/09"), order()])
+    cleaned = cleaning.clean_orders(records, date_pattern="yyyy/MM/dd")
+    assert rows(cleaned, "order_date") == [(date(2024, 3, 9),), (None,)]
+
+
 def test_a_lookup_ignores_the_values_not_given(spark):
     orders = orders_of(spark, order("o1"), order("o2", crate_type="Wood"), order("o2"))
     assert contacts.look_up_orders(orders).count() == 3
