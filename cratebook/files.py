@@ -19,6 +19,10 @@ class Folder:
         """Whether the folder exists and has an entry of that name."""
         return self._fs.exists(self._child(name))
 
+    def modified(self, name: str) -> int:
+        """When an entry was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -95,12 +95,11 @@ class InvoiceStore:
         delivery = F.struct("file_name", "received_at")
         known = self._ledger.read().select(delivery.alias("known"))
         pending = documents.join(known, delivery == F.col("known"), "anti")
-        count, oldest = pending.agg(F.count("*"), F.min("received_at").cast("string")).first()
-        if not count:
+        oldest = pending.agg(F.min("received_at").cast("string")).first()[0]
+        if oldest is None:
             return
         # That scan needed no texts. Its result lets the next one skip the texts of older files.
-        received = F.col("received_at")
-        may_be_new = received.isNull() | (received >= F.lit(oldest).cast("timestamp_ntz"))
+        may_be_new = F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz")
         parsed = materialize(parse_invoice_documents(pending.where(may_be_new)).drop("file_text"))
         entries = without_null(clean_invoices(unnest_invoices(parsed)), "invoice_id")
         self._invoices.merge(entries.drop("net_value"), ["invoice_id"], self._newest)

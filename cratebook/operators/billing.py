@@ -37,9 +37,12 @@ def invoice_totals(invoices: DataFrame, *also_by: Column | str) -> DataFrame:
 
 
 def invoiced_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each invoice beside every record of its order, with the company id of both sides."""
-    billed = invoices.select(
-        "order_id", "invoice_id", F.col("company_id").alias("invoice_company_id"), "net_value"
+    """Each invoice beside every record of its order.
+
+    Where both have a column, the invoice's is prefixed; the order's company is `order_company_id`.
+    """
+    billed = invoices.withColumnsRenamed(
+        {name: f"invoice_{name}" for name in orders.columns if name != "order_id"}
     )
     placed = orders.withColumnRenamed("company_id", "order_company_id")
     return salted_pairs(billed, placed, "order_id")
@@ -142,14 +145,10 @@ def invoice_outliers(invoices: DataFrame, *, factor: int = 10, min_invoices: int
     Only positive amounts count, and only companies with `min_invoices` of them. The median is
     read off by position in sorted slices, so no task holds all amounts of a large company.
     """
-    amounts = (
-        without_null(invoices, "company_id")
-        .where(F.col("gross_cents") > 0)
-        .select("invoice_id", "company_id", "gross_cents")
-    )
-    numbered = OrderedGroups.by(amounts.drop("invoice_id"), ["company_id"], ["gross_cents"]).add(
-        below=rows_before(), size=group_size()
-    )
+    amounts = without_null(invoices, "company_id").where(F.col("gross_cents") > 0)
+    numbered = OrderedGroups.by(
+        amounts.select("company_id", "gross_cents"), ["company_id"], ["gross_cents"]
+    ).add(below=rows_before(), size=group_size())
     gross, median = F.col("gross_cents").cast("decimal(19,0)"), F.col("median_cents")
     above = F.col("size") - F.col("below") - 1
     medians = (
@@ -158,6 +157,8 @@ def invoice_outliers(invoices: DataFrame, *, factor: int = 10, min_invoices: int
         .groupBy("company_id")
         .agg(F.avg(gross).alias("median_cents"))
     )
-    return salted_join(amounts, medians, "company_id").where(
-        (gross > median * factor) | (gross * factor < median)
+    return (
+        salted_join(amounts, medians, "company_id")
+        .where((gross > median * factor) | (gross * factor < median))
+        .select("invoice_id", "company_id", "gross_cents", median)
     )

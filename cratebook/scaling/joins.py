@@ -59,9 +59,12 @@ def _salted(
     if hot is None:
         return dealt, copied, []
     parts = F.when(hot.is_hot, hot.tasks * _PARTS_PER_TASK).otherwise(1)
-    # Unlike a random number, the input partition is the same when a lost task is run again.
+    # A row's input partition and timestamps are cheap to read and, unlike a random number, the same
+    # when a lost task is run again.
+    timestamps = [name for name, kind in dealt.dtypes if kind.startswith("timestamp")]
+    origin = F.spark_partition_id() + sum(F.pmod(F.hash(name), parts) for name in timestamps)
     return (
-        dealt.withColumn(salt, F.spark_partition_id() % parts),
+        dealt.withColumn(salt, origin % parts),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
         [salt],
     )

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cratebook.sinks.files import Folder
+from cratebook.files import Folder
 
 FORMATS = ("csv", "json", "parquet")
 

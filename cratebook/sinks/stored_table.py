@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratebook.files import Folder
 from cratebook.scaling.joins import lookup
 from cratebook.session import unsorted_writes
-from cratebook.sinks.files import Folder
 
 _PART = "part"
 # Without partitions, this many neighbouring tasks share a folder, the unit that a merge rewrites.

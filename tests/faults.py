@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from cratebook.sinks.files import Folder
+from cratebook.files import Folder
 
 
 @contextmanager

@@ -10,8 +10,9 @@ from cratebook import cli
 from cratebook.jobs.reporting import pay_commissions, publish_reports
 from cratebook.schemas import ORDER_FILE_HEADER
 from cratebook.sinks.stored_table import StoredTable
+from cratebook.sources.deliveries import read_deliveries
 from cratebook.sources.order_files import read_order_files
-from tests.comparison import assert_same_rows, rows
+from tests.comparison import assert_same_rows, physical_plan, rows
 from tests.records import contact_list, document
 from tests.settings import configured
 
@@ -126,6 +127,14 @@ def test_a_missing_input_fails_the_run_before_anything_is_written(spark, paths,
     assert not (tmp_path / "output").exists()
 
 
+def test_older_documents_are_skipped_by_the_scan_and_empty_ones_have_a_time(spark, paths):
+    documents = read_deliveries(spark, paths[1])
+    recent = documents.where("received_at >= TIMESTAMP_NTZ '2020-01-01'")
+    assert "GreaterThanOrEqual(modificationTime" in physical_plan(recent, "formatted")
+    assert ("zero bytes+.json", "") in rows(recent, "file_name", "file_text")
+    assert recent.count() == 3
+
+
 def test_one_large_order_file_is_shared_between_tasks(spark, tmp_path):
     write_order_file(tmp_path / "a b+c%20.csv", ORDERS * 100)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):

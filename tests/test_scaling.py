@@ -59,6 +59,11 @@ def test_salting_spreads_a_hot_key_over_tasks(cluster):
     assert busiest_task_share(salted_join(table, summary, "key")) < 0.35
 
 
+def test_a_hot_key_from_a_single_file_is_spread_by_its_timestamps(cluster):
+    table = skewed(cluster).withColumn("received_at", F.timestamp_seconds("id")).coalesce(1)
+    assert busiest_task_share(salted_join(table, skewed(cluster, 1).select("key"), "key")) < 0.35
+
+
 def test_pairs_of_a_key_hot_on_both_sides_are_complete_and_spread(cluster):
     left, right = skewed(cluster, 200), skewed(cluster, 100).toDF("key", "other_id", "other_value")
     assert_same_rows(salted_pairs(left, right, "key"), left.join(right, "key"))
