@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratebook import schemas
 from cratebook.functions.strict_json import is_json_object, objects_only, parse_json
 from cratebook.scaling.groups import without_null
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -94,7 +94,7 @@ def audit_order_files(files: DataFrame) -> DataFrame:
     originals = audits.groupBy("digest").agg(
         F.min_by("file_name", F.struct("received_at", "file_name")).alias("original")
     )
-    return lookup(audits, originals, "digest").select(
+    return salted_join(audits, originals, "digest").select(
         "file_name", *findings, F.nullif("original", "file_name").alias("copy_of")
     )
 

@@ -7,7 +7,7 @@ from cratebook.functions.names import name_key
 from cratebook.graphs.components import connected_components
 from cratebook.operators.owners import TIDY, company_sales_owners
 from cratebook.scaling.groups import most_voted, without_null
-from cratebook.scaling.joins import lookup, salted_join
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.workspace import materialize
 
 
@@ -68,4 +68,4 @@ def _name_links(spelled: DataFrame) -> DataFrame:
     """Edges that connect the ids sharing a key: from each to the lowest, not between all."""
     named = without_null(spelled, "company_id", "key")
     hubs = named.groupBy("key").agg(F.min("company_id").alias("dst"))
-    return lookup(named, hubs, "key").select(F.col("company_id").alias("src"), "dst")
+    return salted_join(named, hubs, "key").select(F.col("company_id").alias("src"), "dst")

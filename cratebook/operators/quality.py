@@ -10,7 +10,7 @@ from cratebook.functions.dates import parse_order_date
 from cratebook.functions.money import parse_integer
 from cratebook.functions.names import lead_owner
 from cratebook.operators.filters import has_known_crate_type
-from cratebook.scaling.joins import lookup, salted_join
+from cratebook.scaling.joins import salted_join
 
 LATE_AFTER_DAYS = 30
 
@@ -91,7 +91,7 @@ def screen_invoices(raw_invoices: DataFrame, orders: DataFrame) -> DataFrame:
     known = placed.groupBy("orderid").agg(F.count("companyid").alias("order_companies"))
     flagged = placed.withColumn("same_company", F.lit(True))
     checked = salted_join(raw_invoices, flagged, "orderid", "companyid", how="left")
-    checked = lookup(checked, known, "orderid", how="left")
+    checked = salted_join(checked, known, "orderid", how="left", sample_from=raw_invoices)
     vat = parse_integer(F.col("vat"), "int")
     both_name_a_company = F.col("companyid").isNotNull() & (F.col("order_companies") > 0)
     breaches = {

@@ -12,16 +12,23 @@ from cratebook.scaling.hot_keys import HotKeys, find_hot_keys
 _PARTS_PER_TASK = 4
 
 
-def salted_join(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    summary: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Join a table to a `summary` with few rows per key, as an inner, left, semi or anti join.
 
-    `rows` are sampled first, so they should be cheap to read. The rows of a hot key are then dealt
-    out to several tasks, each of which gets a copy of that key's summary. The columns of `rows`
-    come first and keep their order.
+    The rows of a hot key are dealt out to several tasks, each of which gets a copy of that key's
+    summary. To find such keys `rows` are sampled first; if they are costly to compute, name a table
+    with the same keys in `sample_from`. The columns of `rows` come first and keep their order.
     """
     if how in ("inner", "semi"):
         rows = without_null(rows, *keys)
-    dealt, copied, salt = _salted(rows, summary, find_hot_keys(rows, keys), "_salt")
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    dealt, copied, salt = _salted(rows, summary, hot, "_salt")
     joined = dealt.join(copied, [*keys, *salt], how).drop(*salt)
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
