@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cratebook.files import Folder
 from cratebook.scaling.joins import lookup
-from cratebook.session import unsorted_writes
+from cratebook.session import unless_set, unsorted_writes
 
 _PART = "part"
 # Without partitions, this many neighbouring tasks share a folder, the unit that a merge rewrites.
@@ -102,8 +102,7 @@ class StoredTable:
         if self.has(load):
             return
         try:
-            # Counting fills the cache, and so tells Spark whether the changes can be broadcast.
-            may_overlap = self._state.folders and changes.persist().count()
+            may_overlap = self._state.folders and _cache(changes) > 0
             touched = self._folders_with(changes, keys) if may_overlap else []
             merged = combine(self._read_folders(touched), changes)
             if self._cluster_by is not None:
@@ -193,5 +192,12 @@ class StoredTable:
         return present
 
 
+def _cache(rows: DataFrame) -> int:
+    """Cache and count `rows`. Spark then knows whether they are small enough to broadcast."""
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with unless_set(rows.sparkSession, may_coalesce):
+        return rows.persist().count()
+
+
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
