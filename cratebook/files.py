@@ -11,6 +11,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's absolute URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self._path)).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._child("."))]
@@ -35,13 +39,17 @@ class Folder:
         """Create an empty file, and its parent folders if need be."""
         self._fs.createNewFile(self._child(name))
 
-    def create_text(self, name: str, text: str, *, draft_name: str) -> None:
-        """Create a file that appears whole or not at all. Raises if the name is taken."""
-        stream = self._fs.create(self._child(draft_name), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. Raises if the name is taken."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str, *, draft_name: str) -> None:
+        """Create a file that appears whole or not at all. Raises if the name is taken."""
+        self.write_bytes(draft_name, text.encode())
         if self.holds(name) or not self._fs.rename(self._child(draft_name), self._child(name)):
             raise FileExistsError(f"{self._path}/{name}")
 

@@ -15,8 +15,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cratebook-"))
-    return context.getCheckpointDir()
+    # All tasks of a local session run on this machine, so they share its temporary folder.
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
