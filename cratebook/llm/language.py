@@ -89,6 +89,8 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 
     Case is ignored, and so are words without a letter. A null text, one without any letter, and
     every text under a model without languages get `und` and 0. Ties go to the lowest language name.
+    The posterior allows for an unknown language, as likely as the rarest known one, in which all
+    pieces are equally common. A text unlike any that the model has seen therefore scores near 0.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     return map_texts(
@@ -151,7 +153,10 @@ def _reestimate(words: DataFrame, pieces: Broadcast, log_probabilities: np.ndarr
 
 class _Classifier:
     def __init__(self, model: LanguageModel):
-        self._model, self._vocabulary = model, Vocabulary(model.pieces)
+        self._vocabulary = Vocabulary(model.pieces)
+        unknown = np.full(len(model.pieces), -np.log(len(model.pieces)), np.float32)
+        self._log_probabilities = np.column_stack([model.log_probabilities, unknown])
+        self._log_priors = np.append(model.log_priors, model.log_priors.min(initial=0))
         self._names = pa.array([UNDETERMINED, *model.languages])
         self._word_scores = WordCache(self._score_words) if model.languages else None
 
@@ -165,17 +170,17 @@ class _Classifier:
                 np.add.reduceat(language[words.codes], words.bounds[:-1], dtype=np.float64)
                 for language in per_word.reshape(len(words.distinct), -1).T
             ]
-            joint = np.column_stack(sums) + self._model.log_priors
-            names[readable] = 1 + joint.argmax(axis=1)
+            joint = np.column_stack(sums) + self._log_priors
+            names[readable] = 1 + joint[:, :-1].argmax(axis=1)
             scores[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([self._names.take(names), scores], ["lang_pred", "score"])
 
     def _score_words(self, words: pa.Array) -> pa.FixedSizeListArray:
-        spelled, models = _as_spelled_in_vocabulary(words), len(self._model.languages)
+        spelled, models = _as_spelled_in_vocabulary(words), len(self._log_priors)
         scores = np.zeros((len(words), models), np.float32)
         for part in _parts(spelled, models):
             lattice = Lattice(self._vocabulary, spelled[part])
-            scores[part] = lattice.log_likelihoods(self._model.log_probabilities)
+            scores[part] = lattice.log_likelihoods(self._log_probabilities)
         scores[~_has_letter(words)] = 0
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), models)
 
