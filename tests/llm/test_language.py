@@ -88,7 +88,9 @@ def test_the_filter_keeps_repeats_and_all_columns_but_not_doubtful_texts(spark,
 def test_a_tie_goes_to_the_lowest_language(spark, pieces):
     twins = documents(spark, [(1, "kalo", "zz"), (2, "kalo", "aa")])
     model = train_language_model(twins, pieces, iterations=1)
-    assert set(rows(twins.select(language_of("text", model)))) == {(("aa", 0.5),)}
+    ((found,),) = set(rows(twins.select(language_of("text", model))))
+    # The unknown language keeps a sliver of the posterior.
+    assert found.lang_pred == "aa" and 0.4999 < found.score < 0.5
 
 
 def test_without_labels_there_is_no_language(spark, pieces, model):
