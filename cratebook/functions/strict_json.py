@@ -1,10 +1,13 @@
-"""JSON parsing that accepts a text whole or not at all.
+"""JSON parsing that accepts a text whole or not at all, and keeps numbers as they are written.
 
 On its own, `from_json` stops reading after the first complete value, takes single quotes, and
 keeps the good parts of a damaged record. Half a contact list or half an invoice document must not
-pass as the whole, so the text is embedded in an object whose last key only a full parse reaches.
+pass as the whole, so the text is embedded as the first of two entries of a map. Anything after the
+value either breaks the map, ends it early or adds entries to it.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,23 +16,37 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
 }
+# Drawn at random, so that no text can end the map early with this key of its own.
+_LAST_KEY = uuid.uuid4().hex[:12]
+# From the end of the last match: whole strings and punctuation, then a number used as a value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """`text` as a value of `schema`, or null unless it is one standard JSON value of that shape."""
+    """`text` as a value of `schema`, or null unless it is one standard JSON value of that shape.
+
+    The schema's plain fields must be strings. A number gives its own text, so 1.10 is not 1.1.
+    """
+    embedded = F.concat(F.lit('{"_entries":{"value":'), text, F.lit(f',"{_LAST_KEY}":null}}}}'))
     parsed = F.from_json(
-        F.concat(F.lit('{"_value":'), text, F.lit(',"_complete":true}')),
-        f"_value {schema}, _complete boolean, _damaged string",
+        F.regexp_replace(embedded, _NEXT_NUMBER, '$1"$2"'),
+        f"_entries map<string, {schema}>, _damaged string",
         _OPTIONS,
     )
+
+    def is_intact(it: Column) -> Column:
+        return (F.map_keys(it["_entries"]) == F.lit(["value", _LAST_KEY])) & it["_damaged"].isNull()
+
     # Testing the value inside a one-element array keeps the parse from being evaluated repeatedly.
-    intact = F.filter(F.array(parsed), lambda it: it["_complete"] & it["_damaged"].isNull())
-    return F.get(intact, 0)["_value"]
+    return F.get(F.filter(F.array(parsed), is_intact), 0)["_entries"]["value"]
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is one standard JSON object, whatever its keys."""
-    return parse_json(text, "struct<>").isNotNull()
+    return parse_json(text, "struct< >").isNotNull()
 
 
 def objects_only(array: Column) -> Column:

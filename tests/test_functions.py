@@ -1,6 +1,7 @@
 """Column expressions on single values. The malformed texts are made up for the tests."""
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cratebook.functions import contacts, dates, money, names
-from cratebook.functions.strict_json import is_json_object
+from cratebook.functions.strict_json import is_json_object, parse_json
 from cratebook.schemas import CONTACT_FIELDS
 from tests.records import frame
 from tests.settings import configured
@@ -94,7 +95,7 @@ def test_contact_text_is_unquoted_and_bracketed(spark):
 def test_contact_lists_are_read_whole_or_not_at_all(any_mode):
     good = {None: 0, "[]": 0, "{}": 1, "[{}, {}": 2}
     bad = ["n/a", "[1]", "[null]", "[{}, 1]", "[{},]", "[{'city': 1}]"]
-    with_a_tail = ["[{}] ", "[{}][{}]", "[{}]}"]
+    with_a_tail = ["[{}] ", "[{}][{}]", "[{}]}", '[{}],"tags":[1]', '[{}],"value":[{}]']
     cases = good | dict.fromkeys(bad + with_a_tail)
     assert_maps(any_mode, lambda it: F.array_size(contacts.parse_contact_list(it)), cases)
 
@@ -128,6 +129,36 @@ def test_a_json_object_has_nothing_after_it(spark):
     assert_maps(spark, is_json_object, {' {"a": [1]}\n': True} | dict.fromkeys(bad, False))
 
 
+def test_numbers_keep_their_own_text(any_mode):
+    numbers = ["28.010", "12345678.0", "1.10", "-0", "1E+2", "9" * 2000]
+    cases = {f'{{"city": "1 \\" 2", "cp": {it} }}': it for it in numbers}
+    cases |= {f'{{"cp": {it}}}': None for it in ["01", "1.", ".5", "+1", "1e", "1 2", "--1"]}
+    cases[json.dumps({"city": '"' * 200_000, "cp": 1.5})] = "1.5"
+    assert_maps(any_mode, lambda it: parse_json(it, "struct<cp string>")["cp"], cases)
+
+
+def test_damaged_texts_are_judged_as_by_a_strict_parser(spark):
+    def expected(text):
+        try:
+            value = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+        except ValueError:
+            return None
+        return (value.get("cp"),) if isinstance(value, dict) else None
+
+    rng = random.Random(0)
+    tokens = '{ "a" : [ 1 , -2.50e3 , { "b" : null } , "\\"1" ] , "cp" : 1.10 }'.split()
+    others = [*tokens, "", " ", "\n", "\x0b", "\\", '"', "'", "0", "NaN", ',"c":{}', "}}", "/**/"]
+    texts = set()
+    for _ in range(3000):
+        damaged = [*tokens, ""]
+        for place in rng.sample(range(len(damaged)), rng.randint(1, 2)):
+            damaged[place] = rng.choice(others) + rng.choice(["", damaged[place]])
+        texts.add("".join(damaged))
+    cases = {text: expected(text) for text in texts}
+    assert sum(it is not None for it in cases.values()) > 50
+    assert_maps(spark, lambda it: parse_json(it, "struct<cp string>"), cases)
+
+
 def test_the_lead_owner_is_the_first_name(spark):
     cases = {"Ada Ng , Bo": "Ada Ng", " , ,Bo": "Bo", "\t, Bo": "\t", " , ": None, None: None}
     assert_maps(spark, names.lead_owner, cases)
