@@ -27,7 +27,6 @@ def _as_text(fields: Sequence[str]) -> str:
 
 
 CONTACT_LIST = f"array<struct<{_as_text(CONTACT_FIELDS)}>>"
-ORDER_FILE = _as_text(ORDER_FILE_HEADER.split(";"))
 INVOICE_DOCUMENT = f"struct<data struct<invoices array<struct<{_as_text(INVOICE_DOCUMENT_KEYS)}>>>>"
 
 RAW_ORDERS = f"{_as_text(ORDER_FIELDS)}, received_at timestamp_ntz"

@@ -1,45 +1,23 @@
 """Delivered files as rows, for formats that can only be judged whole, such as JSON documents."""
 
-import posixpath
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.files import Folder
+from cratebook.sources.listing import empty_files
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a folder or pattern: `file_name`, `file_text` and `received_at`.
 
     Tasks read the files in parallel. `received_at` is the modification time, and a lower bound on
-    it keeps older files from being opened. A missing path raises.
+    it keeps older files from being opened. A missing path raises. Files and folders whose names
+    start with `_` or `.` count as markers or unfinished uploads and are not read.
     """
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    with_empty = files.drop("length").unionByName(_empty_files(files))
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("length")
+    # Spark does not scan files of zero bytes, but such a delivery must be seen.
+    with_empty = files.unionByName(empty_files(spark, path).withColumn("content", F.lit(b"")))
     return with_empty.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("file_text"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
     )
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but does not scan them. Such a delivery must be seen."""
-    spark = files.sparkSession
-    listed = pa.array(map(unquote, files.inputFiles()), pa.string())
-    skipped = spark.createDataFrame(pa.table({"listed": listed})).join(
-        files, _without_scheme("listed") == _without_scheme("path"), "anti"
-    )
-    paths = [row.listed for row in skipped.collect()]
-    millis = [Folder(spark, parent).modified(name) for parent, name in map(posixpath.split, paths)]
-    empty = {
-        "path": pa.array(paths, pa.string()),
-        "modificationTime": pa.array(millis, pa.timestamp("ms", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(empty)).withColumn("content", F.lit(b""))
-
-
-def _without_scheme(path: str) -> Column:
-    return F.regexp_replace(path, r"\A[^/]*/+", "")

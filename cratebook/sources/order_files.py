@@ -1,31 +1,68 @@
-"""Order files: a header line, then seven fields per line, separated by semicolons."""
+"""Order files: a header line, then seven fields per line, separated by semicolons.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's CSV reader takes the first line that is not blank for the header, ends a line at a bare CR
+and fails on very many fields, so the files are read as lines and the fields are cut from those.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import schemas
 from cratebook.sources.streams import file_stream
 
-# The recursive lookup also keeps a folder such as date=2025-06-30 from overriding a field.
-_OPTIONS = {"sep": ";", "header": "true", "escape": '"', "recursiveFileLookup": "true"}
+# The recursive lookup also keeps a folder such as date=2025-06-30 from becoming a column.
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^;]*+);'
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
     """The raw order records of a file, folder or pattern, each with its `file_name`.
 
-    Fields bind by position and come unquoted. Empty and missing ones are null and extra ones are
-    ignored, so no line is lost. Large files are split between tasks. A missing path raises.
+    Every line after a file's first is a record, unless it holds only spaces; lines end in LF or
+    CRLF. Fields bind by position and come unquoted. Empty and missing ones are null and extra ones
+    are ignored. Large files are split between tasks. A missing path raises. Files and folders whose
+    names start with `_` or `.` count as markers or unfinished uploads and are not read.
     """
-    return _as_raw_orders(spark.read.schema(schemas.ORDER_FILE).options(**_OPTIONS).csv(path))
+    return _as_raw_orders(spark.read.options(**_OPTIONS).text(path))
 
 
 def stream_order_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like `read_order_files`, as a `file_stream` of the files that land in `folder`."""
-    reader = file_stream(spark, schemas.ORDER_FILE, **_OPTIONS, **options)
-    return _as_raw_orders(reader.csv(folder))
+    return _as_raw_orders(file_stream(spark, "value string", **_OPTIONS, **options).text(folder))
 
 
-def _as_raw_orders(records: DataFrame) -> DataFrame:
+def _as_raw_orders(lines: DataFrame) -> DataFrame:
+    line = F.regexp_replace("value", r"\r\z", "")
+    cells = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD))
+    records = _after_first_lines(lines).where(~F.col("value").rlike(r"\A *\r?\z"))
+    fields = [_unquoted(F.get("cells", place)) for place in range(len(schemas.ORDER_FIELDS))]
     # Spark reports the name percent-encoded, but leaves a plus sign, which would decode to a space.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return records.select(F.url_decode(encoded), "*").toDF("file_name", *schemas.ORDER_FIELDS)
+    name = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    with_cells = records.withColumn("cells", cells)
+    return with_cells.select(name, *fields).toDF("file_name", *schemas.ORDER_FIELDS)
+
+
+def _after_first_lines(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line. Spark gives no line numbers, and a window would shuffle."""
+
+    def drop_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_block = None
+        for batch in batches:
+            blocks = batch["block"].to_numpy()
+            opens_block = np.append(blocks[0] != last_block, blocks[1:] != blocks[:-1])
+            is_first = opens_block & (batch["file_block_start"].to_numpy() == 0)
+            yield batch.select(["file_name", "value"]).filter(~is_first)
+            last_block = blocks[-1]
+
+    block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    placed = lines.select("_metadata.file_name", "value", "_metadata.file_block_start", block)
+    return placed.mapInArrow(drop_first, "file_name string, value string")
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.like('"%"'), inner).otherwise(cell)

@@ -51,6 +51,7 @@ CONTACTS = [
     contact_list(("Cem", "Ay"))[:-1] + ", 3]",
     contact_list(("Cem", "Ay"))[:-1] + ",]",
     contact_list(("Cem", "Ay")) + "}",
+    contact_list(("Cem", "Ay")) + ',"tags":[1]',
     contact_list(("Cem", "Ay")).replace('"', "'"),
     contact_list(("", "", "", "")),
     '"' + contact_list(("", "Ay", "", "")).replace('"', '""') + '"',
@@ -70,6 +71,7 @@ BROKEN_DOCUMENTS = [
     *['{"data": {"invoices": [{}]}}', '{"Data": {"invoices": []}}', '{"data": {"invoices": ""}}'],
     document(("i1", "o1", "c1", "100", "0"), ("i2", "o2", "c1", "100", "0"))[:-30],
     document(("i1", "o1", "c1", "100", "0")) + " trailing",
+    document(("i1", "o1", "c1", "100", "0")) + ',"meta":{"page":1}',
     document(("i1", "o1", "c1", "100", "0")) * 2,
     f"[{document(('i1', 'o1', 'c1', '100', '0'))}]",
 ]
@@ -136,7 +138,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "crate_orders": with_copies(orders),
         "crate_invoices": with_copies(invoices),
         "order_updates": with_copies(updates),
-        "order_exports": deliveries([*[order_file() for _ in range(20)], "", "\n"]),
+        "order_exports": deliveries([*[order_file() for _ in range(20)], "", "\n", "\no7\no8"]),
         "invoice_documents": deliveries([invoice_document() for _ in range(15)] + BROKEN_DOCUMENTS),
     }
 
