@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratebook.graphs.edges import both_ways
 from cratebook.operators.owners import explode_owners
 from cratebook.scaling.groups import most_voted, top_per_group, without_null
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import lookup, salted_join
 from cratebook.scaling.ordered import OrderedGroups, rows_before
 from cratebook.scaling.workspace import materialize
 
@@ -31,9 +31,10 @@ def recommend_owners(orders: DataFrame, cutoff: date, *, count: int = 3) -> Data
         F.sum("listings").alias("all_listings"),
     )
     positions = F.explode(F.sequence(F.lit(0), F.col("owners") + (count - 1))).alias("position")
-    wanted = companies.select("company_id", "main_owner", positions)
-    colleagues = lookup(wanted, _colleague_ranking(served, companies), "main_owner", "position")
-    popular = lookup(wanted, _popularity_ranking(served), "position")
+    wanted = materialize(companies.select("company_id", "main_owner", positions))
+    by_affinity = _colleague_ranking(served, companies)
+    colleagues = salted_join(wanted, by_affinity, "main_owner", "position")
+    popular = salted_join(wanted, _popularity_ranking(served), "position")
     candidates = (
         colleagues.withColumn("tier", F.lit(1))
         .unionByName(popular.withColumn("tier", F.lit(2)))

@@ -12,6 +12,8 @@ MIN_ROWS_SETTING = "spark.cratebook.hotKey.minRows"
 _DEFAULT_MIN_ROWS = 10_000
 # The sample is just dense enough to draw this many rows of the smallest key that could be hot.
 _SAMPLED_ROWS = 50
+# Fewer sampled rows than this say nothing about how many pairs a key makes.
+_TELLING_ROWS = 5
 
 
 class HotKeys(NamedTuple):
@@ -21,6 +23,15 @@ class HotKeys(NamedTuple):
     tasks: int
 
 
+class HeavyKey(NamedTuple):
+    """A join key's hash, its estimated rows on each side, and how many tasks its work would fill."""
+
+    key_hash: int
+    left_rows: float
+    right_rows: float
+    tasks: int
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of `rows` feeds."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,11 +43,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     This runs a job that samples the key columns and returns at most one hash per partition. The
     answer steers only where rows are processed, so an unlucky sample cannot change a result.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    fraction, partitions = min(1.0, _SAMPLED_ROWS / min_rows), shuffle_partitions(rows)
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    (min_rows, fraction), partitions = _sampling(rows), shuffle_partitions(rows)
     sizes = (
-        sample.rollup("key_hash")
+        _sampled_keys(rows, keys, fraction, seed=0)
+        .rollup("key_hash")
         .agg(F.count("*").alias("size"))
         .where(F.col("size") >= min_rows * fraction)
         .orderBy(F.desc("size"), F.asc_nulls_first("key_hash"))
@@ -48,3 +58,46 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         return None
     is_hot = F.xxhash64(*keys).isin([row.key_hash for row in hot])
     return HotKeys(is_hot, math.ceil(hot[0].size * partitions / sizes[0].size))
+
+
+def find_heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HeavyKey]:
+    """The keys that make more work in a join than an average task gets, counting rows and pairs.
+
+    Like `find_hot_keys`, this samples the key columns and returns at most one key per partition.
+    """
+    (min_rows, fraction), partitions = _sampling(left), shuffle_partitions(left)
+    samples = [
+        _sampled_keys(rows, keys, fraction, seed=side).withColumn("side", F.lit(side))
+        for side, rows in [(0, left), (1 << 30, right)]
+    ]
+    on_left, on_right = F.col("on_left"), F.col("on_right")
+    work = F.sum(on_left * on_right + on_left + on_right).alias("work")
+    sizes = (
+        samples[0]
+        .union(samples[1])
+        .groupBy("key_hash")
+        .agg(
+            (F.count_if(F.col("side") == 0) / fraction).alias("on_left"),
+            (F.count_if(F.col("side") != 0) / fraction).alias("on_right"),
+        )
+        .withColumn("is_telling", (on_left + on_right) * fraction >= _TELLING_ROWS)
+        .rollup(F.struct("is_telling", F.when(F.col("is_telling"), F.col("key_hash"))).alias("key"))
+        .agg(work, F.sum(on_left).alias("on_left"), F.sum(on_right).alias("on_right"))
+        .orderBy(F.desc("work"), F.asc_nulls_first("key"))
+        .take(partitions + 2)
+    )
+    # The first row is the rollup's total over all keys.
+    return [
+        HeavyKey(key[1], max(ours, 1), max(theirs, 1), math.ceil(work * partitions / sizes[0].work))
+        for key, work, ours, theirs in sizes[1:]
+        if key.is_telling and work >= min_rows and work * partitions > sizes[0].work
+    ]
+
+
+def _sampling(rows: DataFrame) -> tuple[int, float]:
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    return min_rows, min(1.0, _SAMPLED_ROWS / min_rows)
+
+
+def _sampled_keys(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=seed)

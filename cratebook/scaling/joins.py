@@ -1,12 +1,14 @@
 """Joins that stay parallel under a hot key. Each returns what the plain equi-join would."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.scaling.groups import without_null
-from cratebook.scaling.hot_keys import HotKeys, find_hot_keys
+from cratebook.scaling.hot_keys import HotKeys, find_heavy_keys, find_hot_keys, shuffle_partitions
+from cratebook.scaling.workspace import materialize
 
 # Salted parts land on tasks at random, so each is kept to a fraction of a task's fair load.
 _PARTS_PER_TASK = 4
@@ -28,21 +30,42 @@ def salted_join(
     if how in ("inner", "semi"):
         rows = without_null(rows, *keys)
     hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    return join_with_hot_keys(rows, summary, keys, hot, how)
+
+
+def join_with_hot_keys(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "inner"
+) -> DataFrame:
+    """`salted_join` with the `hot` keys of `rows` already found, for rows that are joined often."""
     dealt, copied, salt = _salted(rows, summary, hot, "_salt")
     joined = dealt.join(copied, [*keys, *salt], how).drop(*salt)
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
 def salted_pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """The inner join of two tables in either of which a key may be hot.
+    """The inner join of two tables in which a key may have many rows on either side, or on both.
 
-    A key that is hot in both has its pairs formed in a grid of tasks.
+    The pairs of such a key are formed in a grid of tasks, sized by the product of its row counts.
     """
     left, right = without_null(left, *keys), without_null(right, *keys)
-    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
-    left, right, left_salt = _salted(left, right, hot_left, "_left_salt")
-    right, left, right_salt = _salted(right, left, hot_right, "_right_salt")
-    return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+    heavy = find_heavy_keys(left, right, keys)
+    if not heavy:
+        return left.join(right, list(keys))
+    cells = [it.tasks * _PARTS_PER_TASK for it in heavy]
+    # This shape of grid copies the fewest rows.
+    heights = [
+        min(size, math.ceil(math.sqrt(size * it.left_rows / it.right_rows)))
+        for it, size in zip(heavy, cells)
+    ]
+    widths = [math.ceil(size / height) for size, height in zip(cells, heights)]
+    key_hash, hashes = F.xxhash64(*keys), [it.key_hash for it in heavy]
+    height, width = (F.map_from_arrays(F.lit(hashes), F.lit(it))[key_hash] for it in (heights, widths))
+
+    is_heavy, cell = key_hash.isin(hashes), [*keys, "_left_salt", "_right_salt"]
+    across = _in_grid(left.where(is_heavy), keys, _left_salt=height, _right_salt=width)
+    down = _in_grid(right.where(is_heavy), keys, _right_salt=width, _left_salt=height)
+    others = left.where(~is_heavy).join(right.where(~is_heavy), list(keys))
+    return others.union(across.join(down, cell).drop("_left_salt", "_right_salt"))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -60,6 +83,18 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner")
     return rows.join(summary, same_keys, how).drop(*renamed.values())
 
 
+def _in_grid(rows: DataFrame, keys: Sequence[str], **parts: Column) -> DataFrame:
+    """Deal `rows` out along the first of two salts with so many `parts`, and copy along the other."""
+    (dealt, dealt_parts), (copied, copied_parts) = parts.items()
+    # Row numbers tell even full copies apart. Once stored, they are the same when a task is rerun.
+    numbered = materialize(rows.withColumn(dealt, F.xxhash64(F.monotonically_increasing_id())))
+    salted = numbered.withColumn(dealt, F.pmod(dealt, dealt_parts).cast("int")).withColumn(
+        copied, F.explode(F.sequence(F.lit(0), copied_parts - 1))
+    )
+    # A fixed number of tasks, which Spark would otherwise merge by their few bytes of input.
+    return salted.repartition(shuffle_partitions(rows), *keys, *sorted(parts))
+
+
 def _salted(
     dealt: DataFrame, copied: DataFrame, hot: HotKeys | None, salt: str
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
