@@ -1,57 +1,82 @@
-"""Communities by label propagation (Raghavan, Albert and Kumara, 2007)."""
+"""Communities by label propagation (Raghavan, Albert and Kumara, 2007).
 
-import logging
+Neighbours that move at once could swap labels forever. Here two moves that would undercut each
+other never happen in one pass, so every pass raises the weight of the edges inside communities, and
+the passes must come to an end.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.scaling.groups import most_voted
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.hot_keys import HotKeys, find_hot_keys
+from cratebook.scaling.joins import join_with_hot_keys, lookup
 from cratebook.scaling.workspace import materialize
 
-_LOG = logging.getLogger(__name__)
 
+def label_communities(edges: DataFrame) -> DataFrame:
+    """Each `node` with the `label` of its community: none that its edges weigh more towards exists.
 
-def label_communities(edges: DataFrame, *, max_passes: int = 20) -> DataFrame:
-    """Each `node` with the `label` of its community: the one its edges weigh most towards.
+    `edges` must hold both directions of each edge with the same positive `weight`, and is read in
+    every pass, so store it first. The result does not depend on how it is partitioned.
+    """
+    hubs, labels = find_hot_keys(edges, ["dst"]), _follow_strongest_edges(edges)
+    while True:
+        choices = materialize(_choose(edges, labels, hubs))
+        movers = choices.where(F.col("choice") != F.col("label"))
+        if movers.isEmpty():
+            return choices.select("node", "label")
+        moved = F.when(F.col("waits"), F.col("label")).otherwise(F.col("choice")).alias("label")
+        labels = choices.join(_outranked(edges, movers, hubs), "node", "left").select("node", moved)
+
+
+def _follow_strongest_edges(edges: DataFrame) -> DataFrame:
+    """Label each node by where its strongest edge, and the next node's, and so on, end up.
 
-    `edges` must hold both directions of each edge and is read in every pass, so store it first.
-    The result depends on the graph alone, not on how it is partitioned.
+    Each pass doubles the length of the paths followed, so a label need not creep along a chain.
     """
-    label, choice = F.col("label"), F.col("choice")
-    closest = most_voted(F.col("dst"), F.col("weight"))
-    paired_up = edges.groupBy("src").agg(F.least("src", closest)).toDF("node", "label")
-    state = materialize(paired_up).withColumn("former", label)
-    for _ in range(max_passes):
-        choices = materialize(_choose(edges, state))
-        if choices.where(choice != label).isEmpty():
-            break
-        # Neighbours that move at once can swap labels forever, so of two that are about to swap
-        # back, the one headed for the greater label waits a pass.
-        waits = (choice == F.col("former")) & (choice > label)
-        moved = F.when(waits, label).otherwise(choice)
-        state = choices.select("node", moved.alias("label"), label.alias("former"))
-    else:
-        _LOG.warning("Some nodes still change their community after %d passes", max_passes)
-    return state.drop("former")
-
-
-def _choose(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Add each node's `choice` of label, which stays the present one on a tie."""
+    strongest = most_voted(F.col("dst"), F.col("weight"))
+    labels = materialize(edges.groupBy("src").agg(strongest).toDF("node", "label"))
+    # Every path ends in two nodes that point at each other; the lower one lends its name.
+    onward = F.col("onward")
+    jumped = F.when(onward == F.col("node"), F.least("node", "label")).otherwise(onward)
+    while True:
+        followed = lookup(labels, labels.toDF("label", "onward"), "label")
+        step = materialize(followed.select("node", jumped.alias("jumped"), "label"))
+        if step.where(F.col("jumped") != F.col("label")).isEmpty():
+            return labels
+        labels = step.select("node", F.col("jumped").alias("label"))
+
+
+def _choose(edges: DataFrame, labels: DataFrame, hubs: HotKeys | None) -> DataFrame:
+    """Add each node's `choice` of label, which is the present one on a tie, and what it `gains`."""
     # Decimal sums are exact, so ties do not depend on the order in which rows are added.
-    pull = F.col("weight").cast("decimal(28,12)").alias("pull")
-    offers = lookup(edges, state.withColumnRenamed("node", "dst"), "dst").select(
-        F.col("src").alias("node"), "label", pull
+    pull, is_present = F.col("weight").cast("decimal(24,12)").alias("pull"), F.col("is_present")
+    offers = join_with_hot_keys(edges, labels.toDF("dst", "label"), ["dst"], hubs).select(
+        F.col("src").alias("node"), "label", pull, F.lit(False).alias("is_present")
     )
-    is_present = F.col("former").isNotNull()
     return (
-        offers.unionByName(state, allowMissingColumns=True)
+        offers.unionByName(labels.withColumns({"pull": F.lit(0), "is_present": F.lit(True)}))
         .groupBy("node", "label")
-        .agg(F.sum("pull").alias("pull"), F.max("former").alias("former"))
+        .agg(F.sum("pull").alias("pull"), F.max(is_present).alias("is_present"))
         .groupBy("node")
         .agg(
             F.max_by("label", is_present).alias("label"),
-            F.max("former").alias("former"),
             F.max_by("label", F.struct("pull", is_present, "label")).alias("choice"),
+            (F.max("pull") - F.max_by("pull", is_present)).alias("gains"),
         )
     )
+
+
+def _outranked(edges: DataFrame, movers: DataFrame, hubs: HotKeys | None) -> DataFrame:
+    """Of two neighbours of which one would leave the label the other joins, that gaining less."""
+    moves = movers.select("node", F.struct("gains", "node", "label", "choice"))
+    to_movers = join_with_hot_keys(edges, moves.toDF("dst", "theirs"), ["dst"], hubs)
+    ours, theirs = F.col("ours"), F.col("theirs")
+    clash = (ours["choice"] == theirs["label"]) | (ours["label"] == theirs["choice"])
+    return (
+        lookup(to_movers, moves.toDF("src", "ours"), "src")
+        .where(clash & (ours < theirs))
+        .select(F.col("src").alias("node"), F.lit(True).alias("waits"))
+        .distinct()
+    )

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cratebook.graphs.communities import label_communities
 from cratebook.graphs.components import connected_components
+from cratebook.graphs.edges import both_ways
 from cratebook.graphs.pagerank import pagerank
 from cratebook.operators.network import owner_influence, sales_teams
 from cratebook.plans import inputs
@@ -69,6 +71,24 @@ def test_influence_is_the_pagerank_of_votes_for_the_lead(spark, request, data):
     assert sum(influence.values()) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("weight", [lambda node: 1, lambda node: node + 1], ids=["even", "rising"])
+def test_a_long_chain_settles_as_one_community(spark, weight):
+    chain = frame(spark, [(it, it + 1, weight(it)) for it in range(40)], "src int, dst int, weight int")
+    assert len({label for _, label in rows(label_communities(both_ways(chain)))}) == 1
+
+
+def test_in_the_end_no_node_is_pulled_harder_by_another_community(spark):
+    rng = random.Random(0)
+    # On a graph of two sides, nodes that all move at once swap labels forever.
+    weights = {(rng.randrange(25), rng.randrange(25, 50)): rng.randint(1, 3) for _ in range(150)}
+    records = [(*ends, weight) for ends, weight in weights.items()]
+    edges = both_ways(frame(spark, records, "src int, dst int, weight int"))
+    labels, pulls = dict(rows(label_communities(edges))), defaultdict(Counter)
+    for src, dst, weight in rows(edges):
+        pulls[src][labels[dst]] += weight
+    assert all(pulls[node][label] == max(pulls[node].values()) for node, label in labels.items())
+
+
 def test_planted_teams_are_found_despite_guests_and_a_busy_team(spark):
     rng = random.Random(0)
     sizes = {"A": 2, "B": 4, "C": 6, "D": 6, "E": 8}
