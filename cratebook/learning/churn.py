@@ -11,15 +11,14 @@ from cratebook.operators.companies import order_days
 from cratebook.scaling.workspace import materialize
 
 _ACTIVE_MONTHS = 12
-_PAST_SNAPSHOTS = 4
 
 
 def churn_risk(orders: DataFrame, cutoff: date, *, horizon_months: int = 6) -> DataFrame:
     """A `churn_score` from 0 to 1 for each company that ordered in the year before `cutoff`.
 
     The score estimates `lapsed`: that no order follows within `horizon_months` from the cutoff.
-    A logistic regression learns it from earlier cutoffs whose outcome was known by then. Without
-    both outcomes to learn from, the score is the share of the year that the company was silent.
+    A logistic regression learns it from all earlier cutoffs, a horizon apart. Without both
+    outcomes to learn from, the score is the share of the year that the company was silent.
     """
     snapshots = materialize(_snapshots(orders, cutoff, horizon_months))
     past, present = snapshots.where(F.col("step") > 0), snapshots.where(F.col("step") == 0)
@@ -38,9 +37,10 @@ def _snapshots(orders: DataFrame, cutoff: date, horizon_months: int) -> DataFram
     start = F.add_months(F.lit(cutoff), -horizon_months * F.col("step"))
     day, age = F.col("order_date"), F.col("age")
     in_last_year = (day >= F.add_months(start, -_ACTIVE_MONTHS)) & (day < start)
+    steps_back = F.ceil(F.months_between(F.lit(cutoff), day) / horizon_months).cast("int") + 1
     return (
         order_days(orders)
-        .withColumn("step", F.explode(F.lit(list(range(_PAST_SNAPSHOTS + 1)))))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.greatest(steps_back, F.lit(0)))))
         .where(day < F.add_months(F.lit(cutoff), horizon_months * (1 - F.col("step"))))
         .withColumn("age", F.when(day < start, F.datediff(start, day) - 1))
         .groupBy("company_id", "step")

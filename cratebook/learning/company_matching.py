@@ -1,136 +1,76 @@
 """Recognize a company under a new id, even if it has changed its name as well.
 
-Nobody has labelled such pairs, but two ids that share a name are known to match. A classifier
-learns what else those pairs have in common, and then finds the pairs that look alike without
-sharing a name (learning from positive and unlabelled examples; Elkan and Noto, 2008).
+Nobody has labelled such pairs, but a shared name says that two ids match. A classifier learns what
+else those pairs have in common, and then finds the pairs that look alike without sharing a name
+(learning from positive and unlabelled examples; Elkan and Noto, 2008).
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.names import distinct_owners, name_key, name_words
 from cratebook.graphs.edges import both_ways
+from cratebook.learning.company_pairs import compared_pairs, shared_traits
 from cratebook.learning.features import SCORE_DECIMALS, feature_vector, positive_probability
 from cratebook.operators.identity import group_ids
-from cratebook.scaling.groups import without_null
-from cratebook.scaling.joins import lookup
-from cratebook.scaling.ordered import OrderedGroups, previous
 from cratebook.scaling.workspace import materialize
 
-# The kinds of trait that the classifier sees. The whole name is a fifth, and serves as the label.
-_EVIDENCE = ("word", "contact", "city", "owner")
-# A name on more ids than this is a placeholder, such as "Cash sale", and proves nothing.
-_IDS_PER_REAL_NAME = 10
-# Nor does a name on less than this share of an id's orders, as on a catch-all account.
-_LEAST_NAME_SHARE = 0.05
 
-
-def match_companies(orders: DataFrame, *, threshold: float = 0.3) -> DataFrame:
+def match_companies(
+    orders: DataFrame, *, threshold: float = 0.3, min_similarity: float = 0.25
+) -> DataFrame:
     """Map each company id to the `resolved_id` of all ids that are the same company.
 
-    Ids are joined, also through others, by a shared name or a `match_score` of `threshold` or
-    more. `id_count` is the size of the group. `learned_score` is the best score with which the id
-    was joined to one of another name, or null; low values are the ones to check by hand.
+    Every pair of at least `min_similarity`, as `company_pairs` defines it, is scored. Ids are
+    joined, also through others, if their names and the classifier together make a match as likely
+    as `threshold`. `id_count` is the size of the group. `learned_score` is the best score with
+    which the id was joined where names did not suffice, or null; check low values by hand.
     """
-    traits = _traits(orders)
-    scored = _score(_compare(_candidates(traits), traits))
-    is_match = F.col("same_name") | (F.col("match_score") >= threshold)
-    links = materialize(scored.where(is_match).drop("features"))
+    pairs = compared_pairs(shared_traits(orders), min_similarity)
+    described = materialize(pairs.select("src", "dst", _name_score(), _features()))
+    by_name, by_model = F.col("name_score"), F.col("match_score")
+    matches = _score(described).where(1 - (1 - by_name) * (1 - by_model) >= threshold)
+    links = materialize(matches.drop("features"))
     learned = (
-        both_ways(links.where(~F.col("same_name")))
+        both_ways(links.where(by_name < threshold))
         .groupBy(F.col("src").alias("company_id"))
-        .agg(F.max("match_score").alias("learned_score"))
+        .agg(F.max(by_model).alias("learned_score"))
     )
     return group_ids(orders, links).join(learned, "company_id", "left")
 
 
-def _traits(orders: DataFrame) -> DataFrame:
-    """The names, name words, contacts, cities and owners that an id has in common with any other.
-
-    Each is a hashed `trait` of a `kind`, with its `share` of the id's mentions of that kind and
-    its number of `holders`.
+def _name_score() -> Column:
+    """How far a shared name proves a match: if both ids use it much, and it is rare or they share
+    their contacts too. A placeholder such as "Cash sale" is neither.
     """
-    contacts = F.col("contacts")
-    values = {
-        "name": F.array(name_key("company_name")),
-        "word": name_words("company_name"),
-        "contact": F.transform(
-            contacts, lambda it: F.concat(it["contact_name"], F.lit(" "), it["contact_surname"])
-        ),
-        "city": contacts["city"],
-        "owner": distinct_owners("salesowners"),
-    }
-    by_kind = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-    mentions = materialize(
-        without_null(orders, "company_id")
-        .select("company_id", F.explode(by_kind).alias("kind", "values"))
-        .select("company_id", "kind", F.explode("values").alias("value"))
-        .where(F.trim("value") != "")
-        .groupBy("company_id", "kind", F.xxhash64("kind", F.lower("value")).alias("trait"))
-        .agg(F.count("*").alias("mentions"))
-    )
-    holders = mentions.groupBy("trait").agg(F.count("*").alias("holders"))
-    totals = mentions.groupBy("company_id", "kind").agg(F.sum("mentions").alias("total"))
-    described = lookup(lookup(mentions, holders, "trait"), totals, "company_id", "kind")
-    share = (F.col("mentions") / F.col("total")).alias("share")
-    shared = described.where(F.col("holders") > 1)
-    return materialize(shared.select("company_id", "kind", "trait", share, "holders"))
-
-
-def _candidates(traits: DataFrame) -> DataFrame:
-    """Chain the holders of each trait, each to the next: n holders give n - 1 pairs.
-
-    Holders are lined up by their own rarest shared traits, which puts ids of one company side by
-    side even under a common trait. `src` is the id with fewer traits.
-    """
-    profiles = traits.groupBy("company_id").agg(
-        F.count("*").alias("size"), F.min(F.struct("holders", "trait")).alias("rarest")
-    )
-    holders = lookup(traits.where(F.col("kind") != "owner"), profiles, "company_id")
-    this, other = F.struct("size", "company_id"), F.col("other")
-    lined_up = OrderedGroups.by(holders, ["trait"], ["rarest", "company_id"])
-    return (
-        without_null(lined_up.add(other=previous(this)).rows(), "other")
-        .select(F.least(this, other)["company_id"], F.greatest(this, other)["company_id"])
-        .toDF("src", "dst")
-        .distinct()
-    )
-
-
-def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
-    """Per pair and kind of evidence: how far the ids overlap, and their rarest common trait."""
-    theirs = traits.select("company_id", "trait", "share").toDF("dst", "trait", "theirs")
-    ours = traits.withColumnRenamed("company_id", "src")
-    common = candidates.join(ours, "src").join(theirs, ["dst", "trait"])
+    other_holders = F.col("fewest_name") - 1
+    doubt = (1 - 1 / other_holders) * (1 - F.coalesce("overlap_contact", F.lit(0.0)) ** 2)
+    score = F.least(F.sqrt(F.coalesce("overlap_name", F.lit(0.0))), F.lit(1.0)) * (1 - doubt)
+    return F.round(F.coalesce(score, F.lit(0.0)), SCORE_DECIMALS).alias("name_score")
 
-    def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
 
-    overlap, rarity = F.least("share", "theirs"), 1 / F.log("holders")
+def _features() -> Column:
     # How many words two names have in common would give the label away.
-    evidence = [F.sum(of_kind(kind, overlap)) for kind in _EVIDENCE if kind != "word"]
-    evidence += [F.max(of_kind(kind, rarity)) for kind in _EVIDENCE]
-    is_telling = (F.col("holders") <= _IDS_PER_REAL_NAME) & (overlap >= _LEAST_NAME_SHARE)
-    same_name = F.bool_or((F.col("kind") == "name") & is_telling)
-    features = feature_vector(map(F.sqrt, evidence))
-    return materialize(common.groupBy("src", "dst").agg(same_name.alias("same_name"), features))
+    overlaps = [F.col(f"overlap_{kind}") for kind in ("contact", "city", "owner")]
+    rarities = [1 / F.log(f"fewest_{kind}") for kind in ("word", "contact", "city", "owner")]
+    return feature_vector(map(F.sqrt, overlaps + rarities))
 
 
 def _score(pairs: DataFrame) -> DataFrame:
-    """Add `match_score`, which is always 0 unless there are pairs with and without one name."""
-    if pairs.select("same_name").distinct().count() < 2:
+    """Add `match_score`, which is 0 unless names make some pairs likely matches and others not."""
+    is_named_match = F.col("name_score") > 0.5
+    if pairs.select(is_named_match).distinct().count() < 2:
         return pairs.withColumn("match_score", F.lit(0.0))
     # Ids with few orders seldom share a name, so the first fit undervalues their thin evidence.
     # The second one counts the clear matches of the first as known.
-    first = _fit_and_score(pairs, F.col("same_name"))
-    return _fit_and_score(first, F.col("same_name") | (F.col("match_score") > 0.5))
+    first = _fit_and_score(pairs, is_named_match)
+    return _fit_and_score(first, is_named_match | (F.col("match_score") > 0.5))
 
 
 def _fit_and_score(pairs: DataFrame, is_known_match: Column) -> DataFrame:
     examples = pairs.withColumn("label", is_known_match.cast("double"))
-    scored = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples).transform(examples)
+    scored = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples).transform(examples)
     # The model gives the chance of being a known match; those show how high that can get.
     typical = scored.where(F.col("label") == 1).agg(F.avg(positive_probability())).first()[0]
     score = F.round(F.least(positive_probability() / typical, F.lit(1.0)), SCORE_DECIMALS)
-    return scored.select("src", "dst", "same_name", "features", score.alias("match_score"))
+    return scored.select("src", "dst", "name_score", "features", score.alias("match_score"))

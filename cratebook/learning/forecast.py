@@ -3,18 +3,23 @@
 import math
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.functions.dates import month_label, month_number
-from cratebook.learning.features import feature_vector
+from cratebook.learning.features import SCORE_DECIMALS
 from cratebook.operators.performance import dated_sales, monthly_listings
 from cratebook.scaling.workspace import materialize
 from cratebook.schemas import PLASTIC
 
 _YEAR, _QUARTER = 12, 3
-_TRAINING_MONTHS = 24
+# Each feature's weight before any data is seen, and how much evidence it takes to outweigh that.
+_PRIOR = {"level": 1.0, "peak": 1.0, "recent_level": 0.0, "sine": 0.0, "cosine": 0.0}
+_PRIOR_STRENGTH = 10.0
+# An error of this many standard deviations of a count halves a case's say in the fit.
+_OUTLIER_SCALE = 4.0
+_TOLERANCE = 2e-3
 
 
 def forecast_sales(
@@ -23,78 +28,87 @@ def forecast_sales(
     """`forecast_orders` for `months` months from `first_month`, for owners active the year before.
 
     The forecast is a whole number that the owner is as likely to pass as to miss. One owner sells
-    too little to show a season, so a single regression serves all: it weighs the owner's monthly
-    mean, a yearly wave and their share of the last quarter's sales. It trains on the same forecast
-    made at earlier dates; unless those cover every month of the year, the monthly mean stands.
+    too little to show a season, so a single regression serves all. It learns from the same forecast
+    made every `months` months back to the first sale, and with little to learn from stays near the
+    owner's monthly level. A new owner's level counts only the months since they started.
     """
-    cases = _cases(_records(dated_sales(orders, crate_type), first_month, months))
-    mean, angle = F.col("mean"), F.col("month") * (2 * math.pi / _YEAR)
-    waves = [mean * F.sin(angle), mean * F.cos(angle)]
-    described = cases.select("*", feature_vector([mean, *waves, F.col("recent_mean")]))
+    cases = materialize(_cases(_records(dated_sales(orders, crate_type), first_month, months)))
     is_present = F.col("origin") == month_number(F.lit(first_month))
-    present = described.where(is_present)
-    past = described.where(~is_present & F.col("is_full_year"))
-
-    seen = past.where(F.col("actual_orders") > 0).select(F.col("month") % _YEAR).distinct()
-    if seen.count() < _YEAR:
-        predicted = present.withColumn("prediction", mean)
-    else:
-        # The variance of a count grows with its level, so busy owners must not decide the fit.
-        examples = past.withColumns(
-            {"label": F.least("actual_orders", "ceiling"), "weight": 1 / (1 + mean)}
-        )
-        regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6)
-        predicted = regression.fit(examples).transform(present)
+    expected = _expected(_fit(cases.where(~is_present)))
     # The median of a Poisson count is about its mean plus a third, cut to a whole number.
-    median = F.floor(F.greatest("prediction", F.lit(0.0)) + 1 / 3).cast("double")
+    median = F.floor(F.greatest(expected, F.lit(0.0)) + 1 / 3).cast("double")
     year_month = month_label(F.col("month")).alias("year_month")
-    return predicted.select(
+    return cases.where(is_present).select(
         "salesowner", year_month, "actual_orders", median.alias("forecast_orders")
     )
 
 
 def _records(sales: DataFrame, first_month: date, months: int) -> DataFrame:
-    """Each owner's sales in the `year` and `quarter` before each `origin`, and the `outcomes`.
+    """What each owner sold in the year before each `origin`, and the `outcomes` from there on.
 
-    A month counts only up to a `ceiling` somewhat above the owner's third best, because a one-off
-    burst, such as a file delivered many times, says nothing about the next months.
+    The best month may be a one-off, such as a file delivered many times. It enters on its own, as
+    the logarithm `peak`, beside the mean `level` of the others and the last `quarter`'s median.
     """
-    present, offset = month_number(F.lit(first_month)), F.col("month") - F.col("origin")
-    origins = F.sequence(present, present - _TRAINING_MONTHS, F.lit(-months))
+    present, month = month_number(F.lit(first_month)), F.col("month")
+    own_origin, offset = month - F.pmod(month - present, months), month - F.col("origin")
+    origins = F.sequence(own_origin, F.least(month + _YEAR, present), F.lit(months))
 
     def by_month(offsets: range) -> Column:
         sold = [F.when(offset == it, F.col("monthly_order_count")).otherwise(0) for it in offsets]
         return F.array(*map(F.sum, sold))
 
-    def capped_sum(last_months: int) -> Column:
-        counts = F.slice("history", -last_months, last_months)
-        return F.aggregate(counts, F.lit(0.0), lambda total, it: total + F.least(it, "ceiling"))
-
-    return materialize(
+    best, total = F.array_max("history"), sum(F.col("history")[it] for it in range(_YEAR))
+    tenure = F.least(F.col("origin") - F.col("started"), F.lit(_YEAR))
+    return (
         monthly_listings(sales)
+        .where(month < present + months)
+        .withColumn("started", F.min(month).over(Window.partitionBy("salesowner")))
         .withColumn("origin", F.explode(origins))
-        .where(offset.between(-_YEAR, months - 1))
-        .groupBy("salesowner", "origin")
+        .groupBy("salesowner", "started", "origin")
         .agg(by_month(range(-_YEAR, 0)).alias("history"), by_month(range(months)).alias("outcomes"))
-        .where(F.array_max("history") > 0)
-        .withColumn("ceiling", 1.5 * F.sort_array("history", asc=False)[2] + 3)
-        .withColumns({"year": capped_sum(_YEAR), "quarter": capped_sum(_QUARTER)})
+        .where(best > 0)
+        .withColumn("level", (total - best) / F.greatest(tenure - 1, F.lit(1)))
+        .withColumn("peak", F.log1p(best) / _YEAR)
+        .withColumn("quarter", F.sort_array(F.slice("history", -_QUARTER, _QUARTER))[1])
     )
 
 
 def _cases(records: DataFrame) -> DataFrame:
-    """One row per record and forecast `month`, with the owner's `mean` and `recent_mean`.
+    """One row per record and forecast `month`, with the features of `_PRIOR`.
 
-    The latter scales their share of the last quarter to a year, which takes the season out of it.
+    `recent_level` scales the owner's share of the last quarter to a year, which removes the season.
     """
-    everyone = records.groupBy("origin").agg(
-        F.try_divide(F.sum("year"), F.sum("quarter")).alias("year_per_quarter"),
-        (F.least(*[F.sum(F.col("history")[it]) for it in range(_YEAR)]) > 0).alias("is_full_year"),
-    )
+    scale = F.coalesce(F.try_divide(F.sum("level"), F.sum("quarter")), F.lit(0.0))
+    scales = records.groupBy("origin").agg(scale.alias("scale"))
+    month, level = F.col("origin") + F.col("ahead"), F.col("level")
+    angle = month * (2 * math.pi / _YEAR)
     return (
-        records.join(F.broadcast(everyone), "origin")  # One row per origin.
+        records.join(F.broadcast(scales), "origin")  # At most one row per month of a century.
         .select("*", F.posexplode("outcomes").alias("ahead", "actual_orders"))
-        .withColumn("month", F.col("origin") + F.col("ahead"))
-        .withColumn("mean", F.col("year") / _YEAR)
-        .withColumn("recent_mean", F.col("quarter") * F.col("year_per_quarter") / _YEAR)
+        .withColumn("recent_level", F.col("quarter") * F.col("scale"))
+        .withColumns({"month": month, "sine": level * F.sin(angle), "cosine": level * F.cos(angle)})
+        .select("salesowner", "origin", "month", "actual_orders", *_PRIOR)
     )
+
+
+def _fit(examples: DataFrame) -> np.ndarray:
+    """The weights that minimize the Cauchy loss plus a pull towards `_PRIOR`.
+
+    Each pass sums the normal equations of reweighted least squares. That lowers the loss by at
+    least the pull's strength times the square of the step, so the steps must become small.
+    """
+    prior = weights = np.array(list(_PRIOR.values()))
+    while True:
+        error = F.col("actual_orders") - _expected(weights)
+        # The variance of a count grows with its level, so busy owners must not decide the fit.
+        weighed = examples.withColumn("say", 1 / (1 + F.col("level") + (error / _OUTLIER_SCALE) ** 2))
+        products = [f"sum(say * {a} * {b})" for a in _PRIOR for b in [*_PRIOR, "actual_orders"]]
+        sums = np.reshape([it or 0.0 for it in weighed.selectExpr(products).first()], (len(prior), -1))
+        gram = sums[:, :-1] + _PRIOR_STRENGTH * np.eye(len(prior))
+        before, weights = weights, np.linalg.solve(gram, sums[:, -1] + _PRIOR_STRENGTH * prior)
+        if np.abs(weights - before).max() < _TOLERANCE:
+            return weights.round(SCORE_DECIMALS)
+
+
+def _expected(weights: np.ndarray) -> Column:
+    return sum(F.col(feature) * weight for feature, weight in zip(_PRIOR, weights.tolist()))

@@ -10,6 +10,9 @@ from cratebook.scaling.groups import without_null
 from cratebook.scaling.workspace import materialize
 from cratebook.schemas import CRATE_TYPES
 
+# Every step of k-means lowers the scatter, so it settles without a limit.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def segment_companies(orders: DataFrame, *, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each company's share of every known crate type, and its k-means `segment`.
@@ -32,7 +35,8 @@ def segment_companies(orders: DataFrame, *, segments: int = 5, seed: int = 0) ->
     if mixes.count() < 2:
         return companies.withColumn("segment", F.lit(0))
 
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-6, seed=seed).fit(mixes)
+    k_means = KMeans(k=segments, weightCol="count", maxIter=_UNTIL_SETTLED, tol=1e-6, seed=seed)
+    model = k_means.fit(mixes)
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = [sorted(centers, reverse=True).index(center) for center in centers]
     segment = F.get(F.lit(numbers), F.col("prediction")).alias("segment")

@@ -1,6 +1,9 @@
 """Models on held-out orders against simple guesses, and their blindness to those orders."""
 
+import itertools
+import math
 import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cratebook.learning.churn import churn_risk
 from cratebook.learning.company_matching import match_companies
+from cratebook.learning.company_pairs import KIND_WEIGHTS, compared_pairs, shared_traits
 from cratebook.learning.crate_type import predict_crate_types
 from cratebook.learning.forecast import forecast_sales
 from cratebook.learning.order_value import estimate_order_values
@@ -142,6 +146,27 @@ def test_a_burst_of_copies_in_the_past_does_not_mislead_the_models(spark, sample
         assert burst < 1.1 * calm
 
 
+def test_a_forecast_follows_a_new_owners_level(spark, sample_dir):
+    sales = [order(order_date=day, salesowners="New") for day in ("15.11.24", "15.12.24")] * 100
+    orders = inputs.orders(spark, sample_dir).unionByName(orders_of(spark, *sales))
+    forecasts = rows(forecast_sales(orders, CUTOFF).where("salesowner = 'New'"), "forecast_orders")
+    assert len(forecasts) == 3 and all(60 < it < 140 for (it,) in forecasts)
+
+
+def test_forecasts_and_churn_scores_learn_from_the_distant_past(spark):
+    def monthly(name, years, count):
+        days = [(month, f"01.{month:02}.{year:02}") for year in years for month in range(1, 13)]
+        fields = {"salesowners": name, "company_id": name}
+        return [order(order_date=day, **fields) for month, day in days for _ in range(count(month))]
+
+    steady = monthly("Steady", [24], lambda month: 20)
+    seasonal = monthly("Retired", range(2, 12), lambda month: 36 if month <= 4 else 12)
+    without, with_past = orders_of(spark, *steady), orders_of(spark, *steady, *seasonal)
+    for model, least_change in [(forecast_sales, 4), (churn_risk, 0.01)]:
+        before, after = (max(row[-1] for row in rows(model(it, CUTOFF))) for it in (without, with_past))
+        assert abs(after - before) > least_change
+
+
 def test_segments_are_settled_and_tighter_than_favourite_types(spark, sample_dir):
     result = queries.segment_companies(spark, sample_dir).toPandas()
     points = result[["metal_share", "plastic_share", "wood_share"]]
@@ -238,6 +263,57 @@ def test_renamed_companies_are_recognized_and_neighbours_kept_apart(spark):
     assert sum(result[f"{company}-1"].learned_score is not None for company in range(60, 80)) >= 18
 
 
+def test_a_company_of_many_ids_is_one_but_a_placeholder_name_is_not(spark, sample_dir):
+    rng = random.Random(0)
+
+    def ids(name, count, person):
+        return [
+            order(
+                company_id=f"{name}-{number}",
+                company_name=name,
+                contact_data=contact_list(("Kim", person(number), "Lugo")),
+                salesowners=rng.choice(["Ada", "Ada, Bo", "Cy"]),
+            )
+            for number in range(count)
+        ]
+
+    records = ids("Eleven Farms", 11, lambda _: "Elf") + ids("Many Mills", 200, lambda _: "Mill")
+    records += ids("Cash sale", 40, lambda number: f"Buyer{number}")
+    planted = orders_of(spark, *records)
+    for orders in (planted, planted.unionByName(inputs.orders(spark, sample_dir))):
+        sizes = dict(rows(match_companies(orders), "company_id", "id_count"))
+        found = {(it["company_name"], sizes[it["company_id"]]) for it in records}
+        assert found == {("Eleven Farms", 11), ("Many Mills", 200), ("Cash sale", 1)}
+
+
+def test_every_pair_of_similar_ids_is_compared(spark):
+    rng, records, mentions = random.Random(0), [], {f"c{it:02}": Counter() for it in range(70)}
+    for company, own in mentions.items():
+        for _ in range(rng.randint(1, 3)):
+            words = [f"firm{rng.randrange(30)}", rng.choice(["ltd", "co"])]
+            surname, city, owner = (f"n{rng.randrange(size)}" for size in (50, 4, 9))
+            own.update([("name", "".join(words)), *[("word", it) for it in words]])
+            own.update([("contact", surname), ("city", city), ("owner", owner)])
+            fields = {"contact_data": contact_list(("Kim", surname, city)), "salesowners": owner}
+            records.append(order(company_id=company, company_name=" ".join(words), **fields))
+    holders = Counter(trait for own in mentions.values() for trait in own)
+
+    def weight(company, trait):
+        own = mentions[company]
+        share = own[trait] / sum(count for (kind, _), count in own.items() if kind == trait[0])
+        return KIND_WEIGHTS[trait[0]] * share / math.log2(holders[trait])
+
+    similarities = {
+        (a, b): sum(min(weight(a, it), weight(b, it)) for it in mentions[a] & mentions[b])
+        for a, b in itertools.combinations(mentions, 2)
+    }
+    pairs = compared_pairs(shared_traits(orders_of(spark, *records)), 0.2501)
+    compared = {tuple(sorted(ids)): it for *ids, it in rows(pairs, "src", "dst", "similarity")}
+    similar = {pair for pair, it in similarities.items() if it >= 0.2501}
+    assert len(similar) > 100 and similar <= compared.keys() and len(compared) < len(similarities) / 2
+    assert compared == pytest.approx({pair: similarities[pair] for pair in compared})
+
+
 def test_sample_companies_are_found_again_after_changing_id_and_name(spark, sample_dir):
     orders = inputs.orders(spark, sample_dir)
     moves = (F.xxhash64("company_id") % 12 == 0) & (F.xxhash64("order_id") % 2 == 0)
