@@ -27,6 +27,10 @@ class Folder:
         """When an entry was last changed, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._child(name)).getModificationTime()
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -53,8 +53,3 @@ def month_label(month: Column) -> Column:
 def period_number(moment: Column, days: int) -> Column:
     """Which of the consecutive periods of `days` days since 1970 holds a date or timestamp."""
     return F.floor(F.unix_date(moment.cast("date")) / days)
-
-
-def week_number(column: str) -> Column:
-    """The `period_number` of a column for periods of seven days."""
-    return period_number(F.col(column), 7)

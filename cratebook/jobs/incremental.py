@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook import schemas
-from cratebook.functions.dates import month_label, week_number
+from cratebook.functions.dates import month_label
 from cratebook.operators.changes import apply_updates
 from cratebook.operators.cleaning import clean_invoices
 from cratebook.operators.documents import parse_invoice_documents, unnest_invoices
@@ -15,20 +15,21 @@ from cratebook.sinks.stored_table import Load, StoredTable
 
 
 class OrderStore:
-    """Raw orders with their corrections applied, clustered by when they last changed."""
+    """Raw orders with their corrections applied."""
 
     def __init__(self, spark: SparkSession, path: str):
-        week = week_number("changed_at")
-        self._table = StoredTable(spark, path, schemas.ORDER_UPDATES, cluster_by=week)
+        self._table = StoredTable(
+            spark, path, schemas.ORDER_UPDATES, bucket_by=["order_id"], combine=apply_updates
+        )
 
     def initialize(self, raw_orders: DataFrame) -> None:
         """Store the original records, before any update. Only the first call has an effect."""
         original = raw_orders.withColumnRenamed("received_at", "changed_at")
-        self._table.append(original.withColumn("cancelled", F.lit(False)), Load("original"))
+        self._table.merge(original.withColumn("cancelled", F.lit(False)), Load("original"))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply corrections, new orders and cancellations, in any order and any number of times."""
-        self._table.merge(without_null(updates, "order_id"), ["order_id"], apply_updates)
+        self._table.merge(without_null(updates, "order_id"))
 
     def read(self) -> DataFrame:
         """The current orders, each with the `update_id` it comes from, or null."""
@@ -37,39 +38,43 @@ class OrderStore:
 
 
 class MonthlyCounts:
-    """Listings per order month, owner and crate type, with one partition per month."""
+    """Listings per order month, owner and crate type, kept per load in one partition per month."""
 
-    _SCHEMA = (
-        "year_month string, salesowner string, crate_type string, order_count bigint, last_load int"
-    )
+    _SCHEMA = "year_month string, salesowner string, crate_type string, load int, order_count bigint"
     _KEYS = ("year_month", "salesowner", "crate_type")
 
     def __init__(self, spark: SparkSession, path: str):
         month = F.coalesce("year_month", F.lit("undated"))
-        self._table = StoredTable(spark, path, self._SCHEMA, partition_by=month)
+        self._table = StoredTable(spark, path, self._SCHEMA, partition_by=month, combine=self._add_up)
 
     def add_load(self, orders: DataFrame, load_id: int) -> None:
-        """Add a load's orders to the months they are dated in. A known `load_id` is skipped."""
+        """Count a load's orders in the months they are dated in.
+
+        A `load_id` that comes again replaces what it brought before; only the difference is stored.
+        """
         counts = monthly_listings(without_null(orders, "order_id"), "crate_type").select(
             month_label(F.col("month")).alias("year_month"),
             "salesowner",
             "crate_type",
+            F.lit(load_id).alias("load"),
             F.col("monthly_order_count").alias("order_count"),
-            F.lit(load_id).alias("last_load"),
         )
-        self._table.merge(counts, self._KEYS, self._add_up, Load(f"load-{load_id}"))
+        first_time = Load(f"load-{load_id}")
+        if not self._table.has(first_time):
+            self._table.merge(counts, first_time)
+            return
+        before = self._table.read().where(F.col("load") == load_id)
+        self._table.merge(counts.unionByName(before.withColumn("order_count", -F.col("order_count"))))
 
     def read(self) -> DataFrame:
         """The counts, each with the `last_load` that added to it."""
-        return self._table.read()
+        totals = [F.sum("order_count").alias("order_count"), F.max("load").alias("last_load")]
+        return self._table.read().groupBy(*self._KEYS).agg(*totals)
 
     @classmethod
-    def _add_up(cls, stored: DataFrame, counts: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(counts)
-            .groupBy(*cls._KEYS)
-            .agg(F.sum("order_count").alias("order_count"), F.max("last_load").alias("last_load"))
-        )
+    def _add_up(cls, counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(*cls._KEYS, "load").agg(F.sum("order_count").alias("order_count"))
+        return totals.where(F.col("order_count") != 0)
 
 
 class InvoiceStore:
@@ -82,8 +87,9 @@ class InvoiceStore:
     _LEDGER = "file_name string, received_at timestamp_ntz, status string"
 
     def __init__(self, spark: SparkSession, path: str):
-        week = week_number("received_at")
-        self._invoices = StoredTable(spark, f"{path}/invoices", self._INVOICES, cluster_by=week)
+        self._invoices = StoredTable(
+            spark, f"{path}/invoices", self._INVOICES, bucket_by=["invoice_id"], combine=self._newest
+        )
         self._ledger = StoredTable(spark, f"{path}/documents", self._LEDGER)
 
     def load(self, documents: DataFrame) -> None:
@@ -102,8 +108,8 @@ class InvoiceStore:
         may_be_new = F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz")
         parsed = materialize(parse_invoice_documents(pending.where(may_be_new)).drop("file_text"))
         entries = without_null(clean_invoices(unnest_invoices(parsed)), "invoice_id")
-        self._invoices.merge(entries.drop("net_value"), ["invoice_id"], self._newest)
-        self._ledger.append(parsed.select("file_name", "received_at", "status"))
+        self._invoices.merge(entries.drop("net_value"))
+        self._ledger.merge(parsed.select("file_name", "received_at", "status"))
 
     def read(self) -> DataFrame:
         """The invoices, each with the `file_name` it comes from."""
@@ -114,7 +120,6 @@ class InvoiceStore:
         return self._ledger.read()
 
     @staticmethod
-    def _newest(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    def _newest(entries: DataFrame) -> DataFrame:
         newest_first = [F.desc("received_at"), F.desc("file_name"), F.desc("entry_no")]
-        competing = stored.unionByName(entries)
-        return top_per_group(competing, ["invoice_id"], newest_first, 1).drop("place")
+        return top_per_group(entries, ["invoice_id"], newest_first, 1).drop("place")

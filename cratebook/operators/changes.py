@@ -20,18 +20,16 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return top_per_group(identified, ["order_id"], newest_first, 1).drop("place")
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace all stored records of each updated order by its winning update.
+def apply_updates(rows: DataFrame) -> DataFrame:
+    """Replace all records of each updated order by its winning update.
 
-    `stored` has the columns of `updates`, with a null `update_id` on original records. Earlier
-    winners compete with the new updates and cancellations stay as rows, so the result is the same
-    however the updates are repeated, reordered or split between calls.
+    `rows` are updates, and original records with a null `update_id`. Cancellations stay as rows, so
+    the result is the same however the updates are repeated, reordered or split between calls.
     """
     is_original = F.col("update_id").isNull()
-    winners = latest_updates(stored.where(~is_original).unionByName(updates))
-    changed_ids = updates.select("order_id").distinct()
-    untouched = salted_join(stored.where(is_original), changed_ids, "order_id", how="anti")
-    return untouched.unionByName(winners)
+    changed_ids = rows.where(~is_original).select("order_id").distinct()
+    untouched = salted_join(rows.where(is_original), changed_ids, "order_id", how="anti")
+    return untouched.unionByName(latest_updates(rows.where(~is_original)))
 
 
 def version_history(updates: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ INVOICE_OWNERS_AS_OF_SQL = """
 def refresh_monthly_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep stored monthly counts per owner and crate type, loading each arrival year once."""
+    """Keep stored monthly counts per owner and crate type, with one load per arrival year."""
     counts = MonthlyCounts(spark, f"{inputs.output_folder(spark, output_dir)}/monthly_counts")
     orders, received = inputs.orders(spark, data_dir), F.col("received_at")
     for (year,) in sorted(orders.select(F.year(received)).distinct().collect()):

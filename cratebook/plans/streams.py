@@ -9,7 +9,7 @@ from cratebook.operators.cleaning import clean_invoices, clean_orders, money_as_
 from cratebook.plans import inputs
 from cratebook.plans.commissions import SALES_COMMISSIONS_SQL
 from cratebook.plans.sql_views import with_views
-from cratebook.sources.tables import stream_table
+from cratebook.sources.tables import stream_table, table_version
 from cratebook.streaming import billing, invoices, orders
 
 
@@ -109,6 +109,7 @@ def stream_sales_commissions(
         _invoice_stream(spark, data_dir),
         inputs.orders(spark, data_dir),
         inputs.output_folder(spark, output_dir),
+        orders_version=table_version(spark, data_dir, "crate_orders"),
     )
     return money_as_double(stream.finish())
 

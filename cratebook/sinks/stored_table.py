@@ -1,14 +1,18 @@
 """Parquet tables that change load by load and survive a stop at any moment.
 
-A change writes its rows to new folders and then records, in a small numbered commit file, which
+A load writes its own rows to new folders and then records, in a small numbered commit file, which
 folders now make up the table. Nothing is overwritten, so a run that stops before its commit leaves
 the table as it was, and readers never see half a change. A table has one writer at a time.
+
+A load does not read what is stored. Rows with one key are combined when they are read, and for good
+once a partition has gathered many folders: its newest, smallest ones are then folded into one.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,27 +20,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratebook.files import Folder
-from cratebook.scaling.joins import lookup
-from cratebook.session import unless_set, unsorted_writes
+from cratebook.session import unsorted_writes
 
 _PART = "part"
-# Without partitions, this many neighbouring tasks share a folder, the unit that a merge rewrites.
-_TASKS_PER_FOLDER = 32
+_FOLDERS_BEFORE_FOLDING = 8
+_LEAST_BUCKETS = 16
 
 
 class Load(NamedTuple):
-    """Names a change so that it is applied once. The numbers of one `feed` must rise."""
+    """Names a change so that it is applied once. The numbers of one `feed` must rise.
+
+    `counter` names what gives out the numbers. Another one might start over, so it is refused.
+    """
 
     feed: str
     number: int = 0
+    counter: str = ""
 
 
 @dataclass
 class _Commit:
     schema: str
+    buckets: int = _LEAST_BUCKETS
+    needs_combining: bool = False
     number: int = 0
+    # From the oldest to the newest.
     folders: list[str] = field(default_factory=list)
     last_loads: dict[str, int] = field(default_factory=dict)
+    counters: dict[str, str] = field(default_factory=dict)
+    note: str | None = None
 
 
 class StoredTable:
@@ -49,17 +61,19 @@ class StoredTable:
         schema: StructType | str | None = None,
         *,
         partition_by: Column | None = None,
-        cluster_by: Column | None = None,
+        bucket_by: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         """Open the table, or prepare an empty one with `schema`.
 
-        Each value of `partition_by` is written to a folder of its own; it must never be null and
-        may hold only letters, digits and hyphens. `cluster_by` merely makes merges write equal
-        values together. With a period of time as either, old rows settle in folders that later
-        merges no longer touch.
+        The partitions are the values of `partition_by`, which must never be null and may hold only
+        letters, digits and hyphens. Or they are hash buckets of the columns `bucket_by`, one for
+        each shuffle partition of the session that creates the table, and at least 16.
+
+        `combine` reduces rows that belong together, such as those of one key, which must lie in one
+        partition. It must give the same result if any part of the rows has been combined before.
         """
-        self._spark, self.path = spark, path
-        self._partition_by, self._cluster_by = partition_by, cluster_by
+        self._spark, self.path, self._combine = spark, path, combine
         self._commits = Folder(spark, f"{path}/_commits")
         number = self._last_commit_number()
         if number:
@@ -67,64 +81,64 @@ class StoredTable:
         elif schema is None:
             raise FileNotFoundError(f"No stored table at {path}")
         else:
-            self._state = _Commit(schema if isinstance(schema, str) else schema.toDDL())
+            buckets = max(_LEAST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            columns = schema if isinstance(schema, str) else schema.toDDL()
+            self._state = _Commit(columns, buckets, needs_combining=combine is not None)
+        bucket = F.pmod(F.xxhash64(*bucket_by), self._state.buckets) if bucket_by else None
+        self._partition = bucket if partition_by is None else partition_by
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. Later commits don't affect the result."""
-        folders = self._state.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in partitions]
-        return self._read_folders(folders)
+    @property
+    def note(self) -> str | None:
+        """The text that was last committed together with a load."""
+        return self._state.note
 
-    def has(self, load: Load | None) -> bool:
-        """Whether `load` has been applied."""
-        return load is not None and self._state.last_loads.get(load.feed, -1) >= load.number
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. Later commits don't affect the result.
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add `rows` to the table."""
-        self._commit(rows, [], load)
+        Raises if rows have yet to be combined and the table was opened without its `combine`.
+        """
+        settled, pending = [], []
+        for partition, folders in self._by_partition().items():
+            if partitions is None or partition in partitions:
+                is_pending = self._state.needs_combining and len(folders) > 1
+                (pending if is_pending else settled).extend(folders)
+        rows = self._read_folders(settled)
+        if not pending:
+            return rows
+        return rows.unionByName(self._combined(self._read_folders(pending)).to(rows.schema))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The partitions into which `rows` would fall."""
+        if not self._state.folders:
+            return self.read()
+        partitions = rows.select(self._partition.cast("string")).distinct().collect()
+        return self.read({row[0] for row in partitions})
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def has(self, load: Load | None) -> bool:
+        """Whether `load` has been applied. Raises if its feed was numbered by another counter."""
+        if load is None:
+            return False
+        if self._state.counters.get(load.feed, load.counter) != load.counter:
+            raise ValueError(
+                f"{self.path} was filled by {self._state.counters[load.feed]}, not {load.counter}."
+                " If a checkpoint was lost, restore it or start over in a new folder."
+            )
+        return self._state.last_loads.get(load.feed, -1) >= load.number
+
+    def merge(self, rows: DataFrame, load: Load | None = None, note: str | None = None) -> None:
+        """Add `rows` to the table, where `combine` sets them against those that are there."""
+        if not self.has(load):
+            folded = [it for own in self._by_partition().values() for it in self._to_fold(own)]
+            self._commit(rows, folded, folded, load, note)
+
+    def replace(self, rows: DataFrame, load: Load | None = None, note: str | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._commit(rows, self._state.folders, load)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load: Load | None = None,
-    ) -> None:
-        """Replace the folders that hold keys of `changes` by `combine(their rows, changes)`.
-
-        Of all other folders only the key columns are read, and nothing is written.
-        """
-        if self.has(load):
-            return
-        try:
-            may_overlap = self._state.folders and _cache(changes) > 0
-            touched = self._folders_with(changes, keys) if may_overlap else []
-            merged = combine(self._read_folders(touched), changes)
-            if self._cluster_by is not None:
-                clustered = merged.withColumn(_PART, self._cluster_by).hint("rebalance", _PART)
-                merged = clustered.drop(_PART)
-            self._commit(merged, touched, load)
-        finally:
-            changes.unpersist()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-        """Merge `rows`, unique in `keys`, in place of stored rows with equal keys, nulls equal."""
-
-        def overwrite(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            fresh_keys = fresh.select(F.struct(*keys).alias("_key"))
-            kept = stored.join(fresh_keys, F.struct(*keys) == F.col("_key"), "anti")
-            return kept.unionByName(fresh)
-
-        self.merge(rows, keys, overwrite, load)
+        if not self.has(load):
+            self._commit(rows, [], self._state.folders, load, note)
 
     def compact(self) -> None:
-        """Gather the small files that many loads have left. The rows stay the same."""
-        self.replace(self.read().hint("rebalance"))
+        """Leave one folder of combined rows per partition. What `read` gives stays the same."""
+        self.replace(self._read_folders(self._state.folders).hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """The folders that the last commit no longer needs, for a retention job to expire.
@@ -135,49 +149,68 @@ class StoredTable:
         written = {folder for name in loads for folder in self._folders_in(name)}
         return [f"{self.path}/{folder}" for folder in sorted(written - set(self._state.folders))]
 
+    def _by_partition(self) -> dict[str, list[str]]:
+        folders = defaultdict(list)
+        for folder in self._state.folders:
+            folders[folder.rpartition("=")[2]].append(folder)
+        return folders
+
+    def _to_fold(self, folders: list[str]) -> list[str]:
+        """A crowded partition's folders from the oldest that the newer ones together outweigh."""
+        if len(folders) < _FOLDERS_BEFORE_FOLDING:
+            return []
+        sizes = list(map(Folder(self._spark, self.path).size, folders))
+        outweighed = (it for it, size in enumerate(sizes) if size <= sum(sizes[it + 1 :]))
+        return folders[next(outweighed, -1) :]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if self._combine is None and self._state.needs_combining:
+            raise ValueError(f"Open {self.path} through the job that combines its rows")
+        return rows if self._combine is None else self._combine(rows)
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = self._spark.read.schema(self._state.schema).parquet(*paths)
         # The limit lets the optimizer remove a table without folders from joins and unions.
         return rows if paths else rows.limit(0)
 
-    def _folders_with(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-        key_hash = F.xxhash64(*keys).alias("key_hash")
-        stored = self.read().select(key_hash, "_metadata.file_path")
-        hits = lookup(stored, changes.select(key_hash).distinct(), "key_hash", how="semi")
-        folder = F.substring_index(F.substring_index("file_path", "/", -3), "/", 2)
-        return [row[0] for row in hits.select(folder).distinct().collect()]
-
     def _folders_in(self, load_folder: str) -> list[str]:
         names = Folder(self._spark, f"{self.path}/{load_folder}").names()
         return [f"{load_folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
 
-    def _commit(self, rows: DataFrame, replaced: Sequence[str], load: Load | None) -> None:
-        if self.has(load):
-            return
+    def _commit(
+        self,
+        rows: DataFrame,
+        folded: Sequence[str],
+        dropped: Sequence[str],
+        load: Load | None,
+        note: str | None,
+    ) -> None:
         old, number = self._state, self._state.number + 1
         load_folder = f"load-{number}-{uuid.uuid4().hex}"
-        # Starting from the table's own empty frame moves a stream's batch into the table's session;
-        # a stateful stream's session has adaptive execution, and so rebalancing, turned off.
-        empty = self._read_folders([])
-        arranged = self._arrange(empty.unionByName(rows.to(empty.schema)))
+        # Starting from the table's own frame moves a stream's batch into the table's session; a
+        # stateful stream's session has adaptive execution, and so rebalancing, turned off.
+        stored = self._read_folders(folded)
+        content = self._combined(stored.unionByName(rows.to(stored.schema))).to(stored.schema)
+        # Rebalancing gathers small files, and spreads a frequent value over several tasks.
+        if self._partition is None:
+            arranged = (content.hint("rebalance") if folded else content).withColumn(_PART, F.lit(0))
+        else:
+            arranged = content.withColumn(_PART, self._partition).hint("rebalance", _PART)
         with unsorted_writes(self._spark):
             arranged.write.partitionBy(_PART).parquet(f"{self.path}/{load_folder}")
 
-        folders = sorted(set(old.folders) - set(replaced)) + self._folders_in(load_folder)
-        loads = old.last_loads | ({load.feed: load.number} if load else {})
-        new = _Commit(old.schema, number, folders, loads)
+        gone = set(dropped)
+        folders = [it for it in old.folders if it not in gone] + self._folders_in(load_folder)
+        new = replace(old, number=number, folders=folders, note=note or old.note)
+        if load:
+            new.last_loads = old.last_loads | {load.feed: load.number}
+            new.counters = old.counters | {load.feed: load.counter}
         self._commits.create_text(
             _commit_name(number), json.dumps(asdict(new)), draft_name=f"{load_folder}.draft"
         )
         self._state = new
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Add each row's folder. Rebalancing spreads a frequent value over several tasks."""
-        if self._partition_by is not None:
-            return rows.withColumn(_PART, self._partition_by).hint("rebalance", _PART)
-        return rows.withColumn(_PART, F.floor(F.spark_partition_id() / _TASKS_PER_FOLDER))
-
     def _last_commit_number(self) -> int:
         """Commits are numbered without gaps, so bisection finds the last without a listing."""
         present, absent = 0, 1
@@ -192,12 +225,5 @@ class StoredTable:
         return present
 
 
-def _cache(rows: DataFrame) -> int:
-    """Cache and count `rows`. Spark then knows whether they are small enough to broadcast."""
-    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with unless_set(rows.sparkSession, may_coalesce):
-        return rows.persist().count()
-
-
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook import schemas
+from cratebook.files import Folder
 from cratebook.sources.streams import file_stream
 
 TABLE_SCHEMAS = {
@@ -19,6 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when files of a raw table are added, removed or replaced."""
+    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+    return f"{folder.uri()}/{entry}, {folder.size(entry)} bytes, modified {folder.modified(entry)}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Read a raw table as a `file_stream` of its files, present and future."""
     # The source insists on a folder unless the path is a pattern; braces make it one.

@@ -1,21 +1,26 @@
 """Streams that set invoices against orders as both arrive.
 
-The two meet inside each batch instead of in a stream-stream join. There adaptive execution can
-split a hot order id, and rows that wait for a partner lie in Parquet, not in executor state.
+The two meet inside each batch instead of in a stream-stream join. There a hot order id can be
+salted, and rows that wait for a partner lie in Parquet, not in executor state.
 """
 
 import math
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import period_number, week_number, whole_days
+from cratebook.functions.dates import period_number, whole_days
 from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import salted_pairs
+from cratebook.scaling.workspace import materialize
 from cratebook.sinks.stored_table import Load, StoredTable
 from cratebook.streaming.runner import RunningStream, start_loading
 
 # Rows waiting for a match are stored in one partition per period of this many days.
 _ARRIVAL_PERIOD_DAYS = 90
+# So are orders waiting for their due time.
+_DUE_PERIOD_DAYS = 7
 
 
 def match_invoices_to_orders(
@@ -52,8 +57,8 @@ def match_invoices_to_orders(
             new_invoices = _timely_pairs(earlier.unionByName(batch), batch, days_before, days_after)
             new_orders = _timely_pairs(batch, earlier, days_before, days_after)
             # In this order, a replayed batch never finds itself among the earlier arrivals.
-            matches.append(new_invoices.unionByName(new_orders), load)
-            arrivals.append(batch, load)
+            matches.merge(new_invoices.unionByName(new_orders), load)
+            arrivals.merge(batch, load)
         finally:
             batch.unpersist()
 
@@ -71,51 +76,71 @@ def alert_on_unbilled_orders(
     """Keep the table `alerts` of orders that got no invoice within `days` of first arriving.
 
     Time is told by the latest `received_at` on either stream. An invoice received after the due
-    time leaves the alert standing; one received in time but delivered late withdraws it.
+    time leaves the alert standing; one received in time but delivered late withdraws it. A batch
+    looks only at the orders that it names and at those that fall due as it moves the clock.
     """
-    spark = orders.sparkSession
-    received, seen = F.col("received_at"), F.col("last_seen_at")
+    spark, received = orders.sparkSession, F.col("received_at")
+    placed, billed = F.col("first_received_at"), F.col("first_billed_at")
+    due = placed + whole_days(days)
+    is_unbilled = billed.isNull() | (billed > due)
     events = _both_sides(orders, invoices).select(
         "order_id",
         F.when(F.col("is_order"), received).alias("first_received_at"),
         F.when(~F.col("is_order"), received).alias("first_billed_at"),
-        received.alias("last_seen_at"),
+        received,
+    )
+    schema = events.drop("received_at").schema
+    # A withdrawn alert stays in its table with the time of the invoice, hidden from the result.
+    watched, alerts = (
+        StoredTable(spark, path, schema, bucket_by=["order_id"], combine=_first_events)
+        for path in (f"{output_dir}/watched_orders", f"{output_dir}/alerts")
     )
-    week = week_number("last_seen_at")
-    watched = StoredTable(spark, f"{output_dir}/watched_orders", events.schema, cluster_by=week)
-    schema = "order_id string, first_received_at timestamp_ntz, due_at timestamp_ntz"
-    alerts = StoredTable(spark, f"{output_dir}/alerts", schema, cluster_by=week_number("due_at"))
-
-    def decide_anew(raised: DataFrame, unsettled: DataFrame) -> DataFrame:
-        clock = watched.read().agg(F.max(seen)).scalar()
-        due, billed = F.col("first_received_at") + whole_days(days), F.col("first_billed_at")
-        overdue = unsettled.where((due < clock) & (billed.isNull() | (billed > due)))
-        return raised.join(unsettled, "order_id", "anti").unionByName(
-            overdue.select("order_id", "first_received_at", due.alias("due_at"))
-        )
+    week = period_number(due, _DUE_PERIOD_DAYS)
+    waiting = StoredTable(spark, f"{output_dir}/falling_due", schema, partition_by=week)
 
     def store(batch: DataFrame, load: Load) -> None:
-        watched.merge(batch, ["order_id"], _first_and_last_events, load)
-        # Nothing changes for an order that is not in this batch and was due before the last alert.
-        batch_start = batch.agg(F.min(seen)).scalar()
-        last_alerted = alerts.read().agg(F.max("first_received_at")).scalar()
-        is_settled = ((seen < batch_start) & (seen < last_alerted)).eqNullSafe(True)
-        unsettled = without_null(watched.read(), "order_id").where(~is_settled)
-        alerts.merge(unsettled, ["order_id"], decide_anew, load)
-
-    return start_loading(events, alerts, store, every)
-
-
-def _first_and_last_events(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(arrived)
-        .groupBy("order_id")
-        .agg(
-            F.min("first_received_at").alias("first_received_at"),
-            F.min("first_billed_at").alias("first_billed_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        )
+        if alerts.has(load):
+            return
+        news = materialize(_first_events(batch, F.max(received).alias("received_at")))
+        latest = F.greatest(F.max(received), _moment(alerts.note))
+        now = news.agg(latest.cast("string")).first()[0]
+        news = without_null(news, "order_id").drop("received_at")
+        watched.merge(news, load)
+        waiting.merge(news.where(is_unbilled & (due >= _moment(now))), load)
+
+        fallen_due = waiting.read(_due_periods(alerts.note, now, days))
+        fallen_due = fallen_due.where(due.between(_moment(alerts.note), _moment(now)))
+        ids = news.unionByName(fallen_due).select("order_id")
+        overdue = watched.read_around(ids).join(ids, "order_id", "semi").where(due < _moment(now))
+        withdrawn = overdue.where(~is_unbilled).join(alerts.read_around(ids), "order_id", "semi")
+        # The clock is committed with the alerts, so a replayed batch starts from the same one.
+        alerts.merge(overdue.where(is_unbilled).unionByName(withdrawn), load, note=now)
+
+    def standing_alerts() -> DataFrame:
+        return alerts.read().where(is_unbilled).select("order_id", placed, due.alias("due_at"))
+
+    return RunningStream(start_loading(events, alerts, store, every).query, standing_alerts)
+
+
+def _first_events(events: DataFrame, *more: Column) -> DataFrame:
+    firsts = [F.min(name).alias(name) for name in ("first_received_at", "first_billed_at")]
+    return events.groupBy("order_id").agg(*firsts, *more)
+
+
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def _due_periods(before: str | None, now: str, days: int) -> set[str]:
+    """The periods in which orders that were waiting at the time `before` fall due until `now`."""
+    if before is None:
+        return set()
+    start, end = (date.fromisoformat(it.split()[0]) for it in (before, now))
+    first, last = (
+        (day - date(1970, 1, 1)).days // _DUE_PERIOD_DAYS
+        for day in (start, min(end, start + timedelta(days)))
     )
+    return set(map(str, range(first, last + 1)))
 
 
 def _both_sides(orders: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -151,5 +176,5 @@ def _timely_pairs(
         .withColumnRenamed("received_at", "invoice_received_at")
         .withColumn("slot", period_number(billed, slot_days))
     )
-    pairs = orders.join(invoices, ["order_id", "slot"])
+    pairs = salted_pairs(orders, invoices, "order_id", "slot")
     return pairs.where(billed.between(opens, closes)).drop("slot")

@@ -1,9 +1,12 @@
 """Streams over invoices."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.commissions import STANDARD, Scheme, exact_commissions, payout_list
+from cratebook.scaling.groups import without_null
 from cratebook.schemas import INVOICE_FIELDS
 from cratebook.sinks.stored_table import Load, StoredTable
 from cratebook.streaming.runner import RunningStream, start_aggregating, start_loading
@@ -25,7 +28,7 @@ def pass_invoices_once(
     )
     new = sightings.where("is_new").drop("is_new")
     table = StoredTable(new.sparkSession, f"{output_dir}/distinct_invoices", new.schema)
-    return start_aggregating(new, table, table.append, every)
+    return start_aggregating(new, table, every)
 
 
 def track_commissions(
@@ -33,23 +36,32 @@ def track_commissions(
     stored_orders: DataFrame,
     output_dir: str,
     *,
+    orders_version: str | None = None,
     scheme: Scheme = STANDARD,
     every: str | None = None,
 ) -> RunningStream:
     """Keep each owner's `commission_totals` on a stream of invoices against a table of orders.
 
-    Each batch is joined like a batch job's input, so a hot order id is salted. Totals are stored
+    The orders' owners are copied once into buckets by order id, and a batch reads only the buckets
+    of its invoices. A later start with the same `orders_version` reuses the copy. Totals are stored
     unrounded, so batch boundaries cannot move a cent.
     """
-    spark = invoices.sparkSession
-    schema = "salesowner string, earned decimal(38,8)"
-    totals = StoredTable(spark, f"{output_dir}/commission_totals", schema)
-
-    def add_up(stored: DataFrame, earned: DataFrame) -> DataFrame:
-        return stored.unionByName(earned).groupBy("salesowner").agg(F.sum("earned").alias("earned"))
+    spark, version = invoices.sparkSession, orders_version or uuid.uuid4().hex
+    needed = without_null(stored_orders, "order_id").select("order_id", "salesowners")
+    owners = StoredTable(spark, f"{output_dir}/order_owners", needed.schema, bucket_by=["order_id"])
+    totals = StoredTable(
+        spark,
+        f"{output_dir}/commission_totals",
+        "salesowner string, earned decimal(38,8)",
+        combine=lambda rows: rows.groupBy("salesowner").agg(F.sum("earned").alias("earned")),
+    )
 
     def store(batch: DataFrame, load: Load) -> None:
-        totals.merge(exact_commissions(stored_orders, batch, scheme), ["salesowner"], add_up, load)
+        if totals.has(load):
+            return
+        if owners.note != version:
+            owners.replace(needed, note=version)
+        totals.merge(exact_commissions(owners.read_around(batch), batch, scheme), load)
 
     stream = start_loading(invoices, totals, store, every)
     return RunningStream(stream.query, lambda: payout_list(totals.read()))

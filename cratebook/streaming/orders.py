@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.functions.dates import (
-    month_number,
-    month_start,
-    period_number,
-    week_number,
-    whole_days,
-)
+from cratebook.functions.dates import month_number, month_start, period_number, whole_days
 from cratebook.operators.changes import latest_updates
 from cratebook.operators.cleaning import clean_orders
 from cratebook.operators.owners import explode_owners
@@ -40,8 +34,7 @@ def track_crate_distribution(
     counts = orders.groupBy(*keys).agg(
         F.count("*").alias("order_count"), F.max("received_at").alias("last_received_at")
     )
-    table = StoredTable(orders.sparkSession, f"{output_dir}/crate_counts", counts.schema)
-    return _mirror(counts, keys, table, every)
+    return _mirror(counts, keys, f"{output_dir}/crate_counts", every)
 
 
 def track_rolling_sales(
@@ -70,9 +63,7 @@ def track_rolling_sales(
             "order_count",
         )
     )
-    path = f"{output_dir}/rolling_sales"
-    table = StoredTable(orders.sparkSession, path, counts.schema, cluster_by=F.col("window_start"))
-    return _mirror(counts, ["salesowner", "window_start"], table, every)
+    return _mirror(counts, ["salesowner", "window_start"], f"{output_dir}/rolling_sales", every)
 
 
 def track_buying_spells(
@@ -92,18 +83,19 @@ def track_buying_spells(
         F.lit(1).cast("bigint").alias("order_count"),
         F.col("crate_type").eqNullSafe(PLASTIC).cast("bigint").alias("plastic_orders"),
     )
-    spells = StoredTable(spark, f"{output_dir}/spells", spans.schema)
 
-    def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def join_up(known: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("company_id").orderBy(first)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         after_silence = first > F.max("last_received_at").over(earlier) + whole_days(gap_days)
-        marked = stored.unionByName(arrived).withColumn("opens", after_silence)
+        marked = known.withColumn("opens", after_silence)
         return _merge_spans(marked.withColumn("span", F.count_if("opens").over(in_order)))
 
+    path = f"{output_dir}/spells"
+    spells = StoredTable(spark, path, spans.schema, bucket_by=["company_id"], combine=join_up)
+
     def store(batch: DataFrame, load: Load) -> None:
-        arrived = _merge_spans(batch.withColumn("span", period_number(first, gap_days)))
-        spells.merge(arrived, ["company_id"], join_up, load)
+        spells.merge(_merge_spans(batch.withColumn("span", period_number(first, gap_days))), load)
 
     return start_loading(spans, spells, store, every)
 
@@ -116,31 +108,28 @@ def track_latest_orders(
     Cancellations stay in the table, hidden from the result, so that an older update that comes
     late cannot bring the order back.
     """
-    spark = updates.sparkSession
-    week = week_number("changed_at")
-    latest = StoredTable(spark, f"{output_dir}/latest_orders", updates.schema, cluster_by=week)
-
-    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_updates(stored.unionByName(arrived))
-
-    def store(batch: DataFrame, load: Load) -> None:
-        latest.merge(batch, ["order_id"], newest, load)
+    spark, path = updates.sparkSession, f"{output_dir}/latest_orders"
+    latest = StoredTable(spark, path, updates.schema, bucket_by=["order_id"], combine=latest_updates)
 
     def live_orders() -> DataFrame:
         live = latest.read().where(~F.col("cancelled"))
         return live.select(*ORDER_FIELDS, "update_id", "changed_at")
 
-    stream = start_loading(without_null(updates, "order_id"), latest, store, every)
+    stream = start_loading(without_null(updates, "order_id"), latest, latest.merge, every)
     return RunningStream(stream.query, live_orders)
 
 
-def _mirror(
-    aggregate: DataFrame, keys: Sequence[str], table: StoredTable, every: str | None
-) -> RunningStream:
-    """Copy the rows of a streaming aggregate to a stored table as they change."""
-    return start_aggregating(
-        aggregate, table, lambda changed, load: table.upsert(changed, keys, load), every
+def _mirror(aggregate: DataFrame, keys: Sequence[str], path: str, every: str | None) -> RunningStream:
+    """Keep a stored copy of a streaming aggregate whose values only ever grow."""
+    latest = [F.max(name).alias(name) for name in aggregate.columns if name not in keys]
+    table = StoredTable(
+        aggregate.sparkSession,
+        path,
+        aggregate.schema,
+        bucket_by=keys,
+        combine=lambda versions: versions.groupBy(*keys).agg(*latest),
     )
+    return start_aggregating(aggregate, table, every)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

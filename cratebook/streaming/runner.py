@@ -49,24 +49,26 @@ def start_loading(
 ) -> RunningStream:
     """Have `store` bring each batch of `stream` into `table`.
 
-    Spark replays an unfinished batch under the same number, which stored tables recognize.
+    Spark replays an unfinished batch under the same number, which stored tables recognize. A stream
+    that has lost its checkpoint starts over at 0 under a new id, and so fails.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: store(batch, Load("stream", number))
-    )
+
+    def store_once(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(batch, Load("stream", number, counter=f"stream {query_id}"))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
     return RunningStream(start(stream.sparkSession, writer, table.path, every), table.read)
 
 
-def start_aggregating(
-    aggregate: DataFrame, table: StoredTable, store: BatchStep, every: str | None
-) -> RunningStream:
-    """Like `start_loading` for a streaming aggregation, whose batches are the changed rows."""
+def start_aggregating(aggregate: DataFrame, table: StoredTable, every: str | None) -> RunningStream:
+    """Merge the rows of a streaming aggregation into `table` as they change."""
 
     def store_or_replay(changed: DataFrame, load: Load) -> None:
         if table.has(load):
             # The table has this batch, but Spark's state advances only if the batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
-            store(changed, load)
+            table.merge(changed, load)
 
     return start_loading(aggregate, table, store_or_replay, every)

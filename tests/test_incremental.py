@@ -11,7 +11,7 @@ from cratebook.sinks.stored_table import StoredTable
 from cratebook.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.faults import stop_at_commit
-from tests.records import at, delivery, document, order, orders_of, raw
+from tests.records import add_files, at, delivery, document, order, orders_of, raw
 
 
 @pytest.mark.parametrize(
@@ -54,6 +54,25 @@ def test_a_late_order_rewrites_only_its_own_month(spark, tmp_path):
     )
 
 
+def test_a_rerun_picks_up_more_orders_of_a_year_it_has_seen(spark, tmp_path):
+    def counts_after(*orders):
+        data_dir = add_files(tmp_path, {"crate_orders": list(orders)})
+        return sorted(rows(changes.refresh_monthly_counts(spark, data_dir, f"{tmp_path}/output")))
+
+    assert counts_after(order()) == [("2024-01", "Ada", "Plastic", 1, 2024)]
+    expected = [("2024-01", "Ada", "Plastic", 2, 2024), ("2024-01", "Bo", "Plastic", 1, 2024)]
+    assert counts_after(order("o2", salesowners="Ada, Bo", received_at=at(9))) == expected
+    assert counts_after() == expected
+
+
+def test_a_load_that_comes_again_without_an_order_takes_it_back(spark, tmp_path):
+    counts = MonthlyCounts(spark, str(tmp_path))
+    for load_id, owners in [(1, "Ada"), (2, "Ada, Bo"), (2, "Cy")]:
+        counts.add_load(orders_of(spark, order(salesowners=owners)), load_id)
+    result = rows(counts.read(), "salesowner", "order_count", "last_load")
+    assert_same_rows(result, [("Ada", 1, 1), ("Cy", 1, 2)])
+
+
 def test_an_old_document_that_comes_late_is_loaded_but_overwrites_nothing(spark, tmp_path):
     new = delivery("new", document(("i1", "o1", "c1", "2", "0")), at(2))
     old = delivery("old", document(*[(it, "o1", "c1", "1", "0") for it in ("i1", "i2")]), at(1))

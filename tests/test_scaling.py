@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cratebook.operators.billing import invoiced_orders
+from cratebook.operators.commissions import commission_lines
 from cratebook.scaling import ordered
 from cratebook.scaling.hot_keys import MIN_ROWS_SETTING, find_hot_keys
 from cratebook.scaling.joins import lookup, salted_join, salted_pairs
 from cratebook.scaling.workspace import materialize, new_folder
+from cratebook.streaming.billing import _both_sides, _timely_pairs
 from tests.comparison import assert_same_rows, physical_plan
+from tests.records import invoice, invoices_of, order, orders_of
 from tests.settings import AS_ON_A_CLUSTER, configured
 
 
@@ -70,6 +74,22 @@ def test_pairs_of_a_key_hot_on_both_sides_are_complete_and_spread(cluster):
     assert busiest_task_share(salted_pairs(left, right, "key")) < 0.25
 
 
+def streamed_pairs(orders, invoices):
+    arrivals = _both_sides(orders, invoices)
+    return _timely_pairs(arrivals, arrivals, days_before=7, days_after=60)
+
+
+@pytest.mark.parametrize("pair_up", [invoiced_orders, commission_lines, streamed_pairs])
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, pair_up):
+    ids = ["repeated"] * 5000 + [f"o{number}" for number in range(20_000)]
+    orders = materialize(orders_of(spark, *map(order, ids)).coalesce(1))
+    invoices = materialize(invoices_of(spark, *map(invoice, ids)).coalesce(1))
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        per_task = pair_up(orders, invoices).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [row["count"] for row in per_task]
+    assert sum(sizes) == 5000**2 + 20_000 and max(sizes) < sum(sizes) / 4
+
+
 def test_spark_splits_the_hot_partition_of_a_lookup(cluster):
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.sinks.reports import FORMATS, publish, publish_by
@@ -63,63 +62,87 @@ def test_a_report_name_cannot_point_outside_its_own_folder(spark, tmp_path, name
         publish(frame(spark, [], SCHEMA), str(tmp_path / "output"), name)
 
 
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+
+def totals(spark, path):
+    by_key = F.coalesce("key", F.lit("none"))
+    return StoredTable(spark, str(path), SCHEMA, partition_by=by_key, combine=add_up)
+
+
+def data_bytes(folder):
+    return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    by_key = F.coalesce("key", F.lit("none"))
-    created = StoredTable(spark, str(tmp_path), SCHEMA, partition_by=by_key)
-    created.append(frame(spark, [("a", 1), ("b", 2), (None, 3)], SCHEMA), Load("feed", 0))
+    created = totals(spark, tmp_path)
+    created.merge(frame(spark, [("a", 1), ("b", 2), (None, 3)], SCHEMA), Load("feed", 0))
     return created
 
 
 def test_a_load_is_applied_once_also_after_reopening(spark, tmp_path, table):
     for number in (0, 1, 1, 2, 3, 4, 0):
-        load = Load("feed", number)
-        StoredTable(spark, str(tmp_path)).append(frame(spark, [("c", number)], SCHEMA), load)
-    reopened = StoredTable(spark, str(tmp_path))
-    assert_same_rows(reopened.read().where("key = 'c'"), [("c", 1), ("c", 2), ("c", 3), ("c", 4)])
+        added = frame(spark, [("c", 10**number)], SCHEMA)
+        totals(spark, tmp_path).merge(added, Load("feed", number))
+    assert_same_rows(totals(spark, tmp_path).read(["c"]), [("c", 11110)])
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    before, untouched_files = table.read(), table.read(["b"]).inputFiles()
-    table.upsert(frame(spark, [("a", 10), (None, 30)], SCHEMA), ["key"])
-    assert_same_rows(table.read(), [("a", 10), ("b", 2), (None, 30)])
-    assert table.read(["b"]).inputFiles() == untouched_files
+def test_a_merge_leaves_stored_files_and_earlier_readers_alone(spark, table):
+    before = table.read()
+    table.merge(frame(spark, [("a", 10), (None, 30)], SCHEMA))
+    assert_same_rows(table.read(), [("a", 11), ("b", 2), (None, 33)])
     assert_same_rows(before, [("a", 1), ("b", 2), (None, 3)])
-    assert sorted(Path(it).name for it in table.unused_folders()) == ["part=a", "part=none"]
+    assert table.unused_folders() == []
 
 
-def test_compacting_keeps_the_rows_and_the_record_of_loads(spark, table):
-    table.append(frame(spark, [("a", 4)], SCHEMA), Load("feed", 1))
+def test_compacting_keeps_the_rows_and_the_record_of_loads(spark, tmp_path, table):
+    table.merge(frame(spark, [("a", 4)], SCHEMA), Load("feed", 1), note="kept")
+    with pytest.raises(ValueError, match="combines its rows"):
+        StoredTable(spark, str(tmp_path)).read()
     table.compact()
-    assert_same_rows(table.read(["a"]), [("a", 1), ("a", 4)])
-    assert len(table.read(["a"]).inputFiles()) == 1 and table.has(Load("feed", 1))
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read(["a"]), [("a", 5)])
+    assert len(table.read(["a"]).inputFiles()) == 1 and len(table.unused_folders()) == 4
+    assert table.has(Load("feed", 1)) and table.note == "kept"
 
 
 def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, table):
     with stop_at_commit(1, after=False):
-        table.merge(frame(spark, [("a", 10)], SCHEMA), ["key"], DataFrame.union, Load("feed", 1))
-    reopened = StoredTable(spark, str(tmp_path))
+        table.merge(frame(spark, [("a", 10)], SCHEMA), Load("feed", 1))
+    reopened = totals(spark, tmp_path)
     assert not reopened.has(Load("feed", 1))
     assert_same_rows(reopened.read(["a"]), [("a", 1)])
 
 
 def test_a_writer_that_missed_a_commit_fails(spark, tmp_path, table):
-    stale = StoredTable(spark, str(tmp_path))
+    stale = totals(spark, tmp_path)
     table.replace(frame(spark, [], SCHEMA))
     with pytest.raises(FileExistsError):
-        stale.append(frame(spark, [("z", 0)], SCHEMA))
+        stale.merge(frame(spark, [("z", 0)], SCHEMA))
     assert StoredTable(spark, str(tmp_path)).read().isEmpty()
 
 
-def test_a_merge_rewrites_only_the_loads_that_hold_its_keys(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "with space%20"), SCHEMA, cluster_by=F.col("amount"))
-    table.upsert(frame(spark, [("a", 1), ("b", 1)], SCHEMA), ["key"])
-    settled = set(table.read().inputFiles())
-    for records in ([("c", 2), ("d", 2)], [("d", 3), ("e", 3)], []):
-        table.upsert(frame(spark, records, SCHEMA), ["key"])
-    assert_same_rows(table.read(), [("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 3)])
-    assert settled < set(table.read().inputFiles())
-    assert len(table.unused_folders()) == 1
+def test_one_row_loads_read_and_write_little_and_their_folders_are_folded(spark, tmp_path):
+    path = str(tmp_path / "with space%20")
+    table = StoredTable(spark, path, SCHEMA, bucket_by=["key"], combine=add_up)
+    table.merge(spark.range(100_000).select(F.col("id").alias("key"), F.lit(1).alias("amount")))
+    size, settled = data_bytes(path), set(table.read().inputFiles())
+    change = frame(spark, [("7", 1)], SCHEMA)
+    for _ in range(10):
+        table.merge(change)
+    assert data_bytes(path) < 1.05 * size and settled < set(table.read().inputFiles())
+    around = table.read_around(change)
+    assert len(settled & set(around.inputFiles())) == 1 and len(around.inputFiles()) < 8
+    assert table.read().count() == 100_000 and around.where("key = '7'").first().amount == 11
+
+
+def test_an_ever_growing_table_keeps_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for number in range(10):
+        table.merge(frame(spark, [("a", number // 2)], SCHEMA))
+    assert_same_rows(table.read(), [("a", number // 2) for number in range(10)])
+    assert len(table.read().inputFiles()) == 2
 
 
 def test_opening_a_missing_table_fails(spark, tmp_path):

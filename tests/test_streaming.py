@@ -1,19 +1,22 @@
 """Streams end in the batch result, however their rows are delivered and wherever they stop."""
 
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cratebook.plans import streams
 from cratebook.plans.catalog import defining_sql
-from cratebook.schemas import ORDER_FILE_HEADER
+from cratebook.schemas import ORDER_FILE_HEADER, RAW_INVOICES
 from cratebook.sources.order_files import stream_order_files
 from cratebook.sources.tables import stream_table
 from cratebook.streaming.orders import load_order_files, track_buying_spells
 from tests.awkward_data import awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.faults import stop_at_commit
-from tests.records import add_files, at, invoice, order, read_records
+from tests.records import add_files, arrow_table, at, invoice, order, read_records
 from tests.settings import AS_ON_A_CLUSTER, configured
 
 
@@ -25,9 +28,9 @@ from tests.settings import AS_ON_A_CLUSTER, configured
         (streams.stream_order_bursts, 1),
         (streams.stream_order_updates, 1),
         (streams.stream_dedupe_invoices, 1),
-        (streams.stream_sales_commissions, 1),
+        (streams.stream_sales_commissions, 2),
         (streams.stream_order_invoice_match, 2),
-        (streams.stream_unbilled_alerts, 2),
+        (streams.stream_unbilled_alerts, 3),
     ],
 )
 def test_shuffled_deliveries_with_a_stop_in_every_batch(spark, tmp_path, query, commits_per_batch):
@@ -37,7 +40,7 @@ def test_shuffled_deliveries_with_a_stop_in_every_batch(spark, tmp_path, query,
     if query is streams.stream_sales_commissions:
         add_files(tmp_path, {"crate_orders": tables.pop("crate_orders")})
 
-    stops = [(1, True), (1, False), (commits_per_batch, True)]
+    stops = [(1, True), (commits_per_batch, False), (commits_per_batch, True)]
     for part, (commit, after) in enumerate(stops):
         delivered = {name: records[part :: len(stops)] for name, records in tables.items()}
         data_dir = add_files(tmp_path, delivered)
@@ -76,6 +79,52 @@ def test_order_files_are_loaded_once_each(spark, tmp_path):
     assert_same_rows(rows(loaded, "file_name", "order_id"), [("a.csv", "o1"), ("b.csv", "o1")])
 
 
+def test_order_files_survive_a_stop_in_the_middle_of_a_batch(spark, tmp_path):
+    landing, ids = tmp_path / "landing", [f"o{number}" for number in range(9)]
+    landing.mkdir()
+    for order_id in ids:
+        (landing / f"{order_id}.csv").write_text(f"{ORDER_FILE_HEADER}\n{order_id}")
+    records = stream_order_files(spark, str(landing))
+    stopping = records.where(F.assert_true(F.col("order_id") != "o8", "stopped on purpose").isNull())
+    with pytest.raises(Exception, match="stopped on purpose"):
+        load_order_files(stopping, str(tmp_path)).finish()
+    loaded = load_order_files(records, str(tmp_path)).finish()
+    assert sorted(row.order_id for row in loaded.collect()) == ids
+
+
+def test_a_stream_that_lost_its_checkpoint_fails(spark, tmp_path):
+    data_dir = add_files(tmp_path, {"crate_orders": [order()]})
+    streams.stream_order_bursts(spark, data_dir, f"{tmp_path}/first")
+    shutil.copytree(tmp_path / "first" / "spells", tmp_path / "second" / "spells")
+    with pytest.raises(Exception, match="checkpoint was lost"):
+        streams.stream_order_bursts(spark, data_dir, f"{tmp_path}/second")
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "expected"),
+    [
+        (streams.stream_sales_commissions, "order_owners", [("Ada", 6 * 501.0)]),
+        (streams.stream_unbilled_alerts, "watched_orders", []),
+    ],
+)
+def test_a_batch_of_one_row_reads_one_bucket_of_the_orders(spark, tmp_path, query, table, expected):
+    ids, output = [f"o{number}" for number in range(500)], tmp_path / "output"
+    records = {"crate_orders": list(map(order, ids)), "crate_invoices": list(map(invoice, ids))}
+    query(spark, add_files(tmp_path, records), str(output))
+    # All other buckets are corrupted on purpose, so that reading any of them would fail.
+    others = [it for it in (output / table).rglob("*.parquet") if "o7" not in order_ids(it)]
+    assert len(others) == 15
+    for file in others:
+        file.write_bytes(b"corrupted")
+    late = arrow_table([invoice("o7", received_at=at(1))], RAW_INVOICES)
+    pq.write_table(late, tmp_path / "crate_invoices.parquet" / "late.parquet")
+    assert rows(query(spark, str(tmp_path), str(output))) == expected
+
+
+def order_ids(file):
+    return pq.ParquetFile(file).read()["order_id"].to_pylist()
+
+
 def test_a_late_order_joins_two_spells_in_a_running_stream(spark, tmp_path):
     data_dir = add_files(tmp_path, {"crate_orders": [order(), order(received_at=at(14))]})
     orders = stream_table(spark, data_dir, "crate_orders")
