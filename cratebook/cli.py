@@ -107,10 +107,14 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         parameters = list(inspect.signature(query).parameters.values())[2:]
         for parameter in parameters:
             if parameter.name != "output_dir":
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=date.fromisoformat if parameter.annotation is date else str,
-                    default=parameter.default,
-                    help="by default '%(default)s'",
-                )
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.set_defaults(run=_query, query=query, passed=[it.name for it in parameters])
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    """A day that is not given is today, and a filter that is not given lets everything pass."""
+    if parameter.annotation is date:
+        return {"type": date.fromisoformat, "default": date.today(), "help": "by default today"}
+    if parameter.annotation == str | None:
+        return {"help": "by default any"}
+    return {"default": parameter.default, "help": "by default '%(default)s'"}

@@ -26,11 +26,11 @@ CONTACT_ADDRESS_SQL = with_views("SELECT order_id, contact_address FROM contact_
 def order_lookup(
     spark: SparkSession,
     data_dir: str,
-    order_id: str = "",
-    company_name: str = "Baldanfur Wholesale Co",
-    crate_type: str = "Metal",
+    order_id: str | None = None,
+    company_name: str | None = "Baldanfur Wholesale Co",
+    crate_type: str | None = "Metal",
 ) -> DataFrame:
-    """Orders with their contact, by id, company name and crate type; an empty one means any."""
+    """Orders with their contact, by id, company name and crate type; an unset one means any."""
     return contacts.look_up_orders(
         inputs.orders(spark, data_dir),
         order_id=order_id or None,

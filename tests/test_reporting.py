@@ -1,7 +1,7 @@
 """From delivered files to published reports, through the library and the command line."""
 
 import csv
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,10 +13,10 @@ from cratebook.sinks.stored_table import StoredTable
 from cratebook.sources.deliveries import read_deliveries
 from cratebook.sources.order_files import read_order_files
 from tests.comparison import assert_same_rows, physical_plan, rows
-from tests.records import contact_list, document
+from tests.records import add_files, contact_list, document, order
 from tests.settings import configured
 
-# A worked example of five made-up orders with one invoice each, and the reports that it must give.
+# A worked example of five orders with one invoice each, and the reports that it must give.
 CONTACTS = [
     contact_list(("Anbv", "Loe", "City_1", "123")),
     contact_list(("Mala", "Utha", "City_2")),
@@ -168,12 +168,22 @@ def test_the_merge_command_loads_each_document_once(spark, paths):
 
 def test_the_query_command_passes_its_options_on(spark, sample_dir, tmp_path):
     options = ["--data", sample_dir, "--output", str(tmp_path), "--format", "json"]
-    cli.main(["query", "order_lookup", "--company-name", "", "--crate-type", "Wood", *options])
+    cli.main(["query", "order_lookup", "--crate-type", "Wood", *options])
     found = spark.read.json(str(tmp_path / "order_lookup"))
     assert rows(found.select("crate_type").distinct()) == [("Wood",)]
     assert found.select("company_name").distinct().count() > 1
 
 
+def test_the_query_command_assumes_today_and_no_filter(spark, tmp_path):
+    recent, old = (f"{date.today() - timedelta(days):%d.%m.%y}" for days in (360, 370))
+    orders = [order("o1", order_date=recent), order("o2", order_date=old, salesowners="Bo")]
+    options = ["--data", add_files(tmp_path, {"crate_orders": orders}), "--output", str(tmp_path)]
+    cli.main(["query", "order_lookup", "--order-id", "o2", *options])
+    cli.main(["query", "owner_training_needs", *options])
+    assert rows(spark.read.parquet(f"{tmp_path}/order_lookup"), "order_id") == [("o2",)]
+    assert rows(spark.read.parquet(f"{tmp_path}/owner_training_needs")) == [("Ada", 1)]
+
+
 def test_every_query_is_listed_in_the_help(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
