@@ -15,14 +15,19 @@ from cratebook.scaling.ordered import OrderedGroups, group_sum, rows_before, sum
 _RECENCY = ("received_at", "order_date", "company_id", "crate_type", "contact_data", "salesowners")
 
 
+def current_records(raw_orders: DataFrame) -> DataFrame:
+    """The latest record of each order id."""
+    latest_first = [F.desc_nulls_last(column) for column in _RECENCY]
+    identified = without_null(raw_orders, "order_id")
+    return top_per_group(identified, ["order_id"], latest_first, 1).drop("place")
+
+
 def order_facts(raw_orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """One cleaned row per order id, from its latest record, with contact, lead and invoice totals.
 
     Both sides are reduced to one row per order id first, so the join adds no shuffle.
     """
-    latest_first = [F.desc_nulls_last(column) for column in _RECENCY]
-    current = top_per_group(without_null(raw_orders, "order_id"), ["order_id"], latest_first, 1)
-    billed = current.join(invoice_totals(invoices), "order_id", "left")
+    billed = current_records(raw_orders).join(invoice_totals(invoices), "order_id", "left")
     return with_contact_labels(clean_orders(billed)).select(
         "order_id",
         "order_date",

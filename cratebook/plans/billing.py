@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratebook.jobs import closing
 from cratebook.operators import billing, revenue
 from cratebook.operators.cleaning import money_as_double
 from cratebook.plans import inputs
-from cratebook.plans.sql_views import with_views
+from cratebook.plans.sql_views import payout_lines, typed_invoices, with_views
 from cratebook.sinks.reports import publish_by
 
 
@@ -183,3 +184,58 @@ COMPANY_REVENUE_CONCENTRATION_SQL = with_views("""
           WHERE company_id IS NOT NULL GROUP BY ALL HAVING total > 0)
     WINDOW ranking AS (ORDER BY total DESC, company_id)
 """)
+
+
+def close_billing_period(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = inputs.CLOSING_DAY,
+) -> DataFrame:
+    """Close the books: publish the invoice ledger, the payout and monthly control totals."""
+    totals = closing.close_books(
+        inputs.raw_orders(spark, data_dir),
+        inputs.raw_invoices(spark, data_dir),
+        inputs.updates(spark, data_dir),
+        inputs.output_folder(spark, output_dir),
+        as_of,
+    )
+    return money_as_double(totals)
+
+
+_INVOICE_VERSIONS = """(
+    SELECT *, id <> '' AND 1 < row_number() OVER (
+                  PARTITION BY id ORDER BY received_at DESC, orderid DESC NULLS LAST,
+                  companyid DESC NULLS LAST, grossvalue DESC NULLS LAST, vat DESC NULLS LAST
+              ) AS superseded
+    FROM crate_invoices WHERE received_at < '2025-07-01')"""
+
+CLOSE_BILLING_PERIOD_SQL = f"""
+    WITH states AS (
+        SELECT * FROM (SELECT * FROM order_updates WHERE changed_at < '2025-07-01'
+                       UNION ALL BY NAME
+                       SELECT *, false AS cancelled FROM crate_orders
+                       WHERE received_at < '2025-07-01')
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY order_id
+            ORDER BY changed_at DESC NULLS LAST, update_id DESC, received_at DESC,
+                     order_date DESC NULLS LAST, company_id DESC NULLS LAST,
+                     crate_type DESC NULLS LAST, contact_data DESC NULLS LAST,
+                     salesowners DESC NULLS LAST)),
+    ledger AS (
+        SELECT i.*, strftime(i.received_at, '%Y-%m') AS year_month,
+               CASE WHEN superseded THEN 'superseded' WHEN cancelled THEN 'cancelled'
+                    WHEN gross_cents IS NULL OR coalesce(vat_pct, -1) NOT BETWEEN 0 AND 100
+                         OR i.company_id <> s.company_id OR coalesce(invoice_id, '') = ''
+                         OR s.order_id IS NULL THEN 'rejected'
+                    ELSE 'booked' END AS outcome
+        FROM ({typed_invoices(_INVOICE_VERSIONS)}) i LEFT JOIN states s ON i.order_id = s.order_id)
+    SELECT year_month, outcome, count(*) AS invoice_rows,
+           CAST(coalesce(sum(net), 0) AS DOUBLE) AS net_value,
+           CAST(coalesce(any_value(paid), 0) AS DOUBLE) AS commission
+    FROM ledger
+    LEFT JOIN (SELECT year_month, outcome, sum(earned) AS paid
+               FROM ({payout_lines("states", "ledger")}) WHERE outcome = 'booked' GROUP BY ALL)
+    USING (year_month, outcome)
+    GROUP BY year_month, outcome
+"""
