@@ -13,7 +13,7 @@ from cratebook.llm.words import enumerate_runs
 
 # Bounds are widened by this share of the vectors' length, far beyond any rounding error.
 _SLACK = 1e-5
-_NO_SCORE = np.iinfo(np.int64).min + 1
+NO_SCORE = np.iinfo(np.int64).min + 1
 
 
 class Matches(NamedTuple):
@@ -25,6 +25,25 @@ class Matches(NamedTuple):
     distances_computed: int
 
 
+class Sphere(NamedTuple):
+    """Routing vectors, and the squared length of the longest vector that they stand for."""
+
+    pivots: np.ndarray
+    squared_radius: float
+
+    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest pivot on the sphere, and the distance to it."""
+        points, pivots = (_lifted(it, self.squared_radius) for it in (vectors, self.pivots))
+        nearest = _nearest(points, pivots)
+        return nearest, np.linalg.norm(points - pivots[nearest], axis=1)
+
+    def may_reach(self, queries: np.ndarray, radii: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Per query and pivot, whether a vector within its radius could score the query's floor."""
+        far = (_squared_norms(queries) + self.squared_radius)[:, None]
+        to_pivots = _distance(far, queries.astype(np.float64) @ self.pivots.T)
+        return to_pivots - radii <= _distance(far, floors[:, None]) + _SLACK * np.sqrt(far)
+
+
 class MTree(NamedTuple):
     """The entries of all pages in page order, from the root as page 0.
 
@@ -42,8 +61,7 @@ class MTree(NamedTuple):
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> "MTree":
         """Bulk-load at least one vector, by clustering around sampled pivots level by level."""
-        norms = _squared_norms(vectors)
-        points = np.column_stack([vectors, np.sqrt(norms.max() - norms)])
+        points = _lifted(vectors, _squared_norms(vectors).max())
         random, entries = np.random.default_rng(0), []
         # Each page is given by the points below it and their distances to its routing entry.
         pages = [(np.arange(len(ids)), np.zeros(len(ids)))]
@@ -58,11 +76,17 @@ class MTree(NamedTuple):
         page, point, parent_distance, radius, child = map(np.array, zip(*entries))
         return cls(page, ids[point], vectors[point], parent_distance, radius, child)
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Matches:
-        """Each query's `k` best entries but that of its own id; ties go to the smaller id.
-
-        Every query has its own queue of pages and opens the one with the lowest bound next. The
-        queries advance in step, so that one vector operation serves them all.
+    def search(
+        self,
+        queries: np.ndarray,
+        k: int,
+        own_ids: np.ndarray | None = None,
+        floors: np.ndarray | int = NO_SCORE,
+    ) -> Matches:
+        """Each query's `k` best entries that reach its floor, but for that of its own id.
+
+        Ties go to the smaller id. Every query has its own queue of pages and opens the one with the
+        lowest bound next. The queries advance in step, so one vector operation serves them all.
         """
         count, sphere = len(queries), _squared_norms(self.vector).max()
         first_entries = np.searchsorted(self.page, np.arange(self.page[-1] + 2))
@@ -71,14 +95,15 @@ class MTree(NamedTuple):
         queue = np.full((count, len(first_entries) - 1), np.inf)
         queue[:, 0] = 0
         to_router = np.zeros_like(queue)
-        scores, ids = np.full((count, k), _NO_SCORE), np.zeros((count, k), np.int64)
+        scores, ids = np.full((count, k), NO_SCORE), np.zeros((count, k), np.int64)
         computed = 0
         while True:
-            limit = np.sqrt(np.maximum(far - 2.0 * scores[:, -1], 0)) + slack
+            to_beat = np.maximum(scores[:, -1], floors)
+            limit = _distance(far, to_beat) + slack
             nearest = queue.argmin(axis=1)
             active = np.flatnonzero(queue[np.arange(count), nearest] <= limit)
             if not len(active):
-                found = scores > _NO_SCORE
+                found = scores > NO_SCORE
                 return Matches(np.nonzero(found)[0], ids[found], scores[found], computed)
             queue[active, nearest[active]] = np.inf
             runs, places = enumerate_runs(np.diff(first_entries)[nearest[active]])
@@ -90,14 +115,14 @@ class MTree(NamedTuple):
             possible = at_least - self.radius[entry] <= limit[query]
             query, entry = query[possible], entry[possible]
             score = np.einsum("ij,ij->i", queries.take(query, 0), self.vector.take(entry, 0))
-            distance = np.sqrt(np.maximum(far[query] - 2.0 * score, 0))
+            distance = _distance(far[query], score)
             computed += len(score)
 
             routes = self.child[entry] >= 0
             opened = query[routes], self.child[entry[routes]]
             to_router[opened] = distance[routes]
             queue[opened] = distance[routes] - self.radius[entry[routes]]
-            enters = ~routes & (score >= scores[query, -1])
+            enters = ~routes & (score >= to_beat[query])
             if own_ids is not None:
                 enters &= self.vec_id[entry] != own_ids[query]
             _keep_best(scores, ids, query[enters], score[enters], self.vec_id[entry[enters]])
@@ -107,13 +132,27 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
+def _lifted(vectors: np.ndarray, squared_radius: float) -> np.ndarray:
+    height = np.sqrt(np.maximum(squared_radius - _squared_norms(vectors), 0))
+    return np.column_stack([vectors, height])
+
+
+def _distance(far: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """From a query to a lifted vector of that `score`; `far` adds up their squared lengths."""
+    return np.sqrt(np.maximum(far - 2.0 * score, 0))
+
+
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return (_squared_norms(pivots) - 2 * points @ pivots.T).argmin(axis=1)
+
+
 def _clusters(
     points: np.ndarray, page_size: int, random: np.random.Generator
 ) -> list[tuple[int, np.ndarray]]:
     """Pivots with the points nearest to each. Points that cannot be told apart are split evenly."""
     count = min(page_size, 2 * len(points) // page_size)
     pivots = random.choice(len(points), count, replace=False)
-    nearest = (_squared_norms(points[pivots]) - 2 * points @ points[pivots].T).argmin(axis=1)
+    nearest = _nearest(points, points[pivots])
     if (nearest == nearest[0]).all():
         return [(part[0], part) for part in np.array_split(np.arange(len(points)), count)]
     return [(pivots[it], np.flatnonzero(nearest == it)) for it in np.unique(nearest)]

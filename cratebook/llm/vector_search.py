@@ -1,12 +1,15 @@
-"""Exact top-k search by inner product in a forest of M-trees.
+"""Exact top-k search by inner product in an M-tree that is spread over a table.
 
-The vectors are hashed into shards of bounded size, each with its own tree, and the pages of all
-trees form one table. A task searches one shard for one block of queries; Spark merges the results.
+The root page is small enough to send to every task. It routes to cells of nearby vectors, and a
+cell is hashed into shards of bounded size, each a subtree whose pages are rows of the table. A
+query first searches one shard of its most promising cell. The k-th score found there rules out
+whole cells, and prunes the search in the others. A task takes one shard and one block of queries.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.mtree import MTree
-from cratebook.llm.tasks import ship_package, store
-from cratebook.llm.words import enumerate_runs
+from cratebook.llm.mtree import NO_SCORE, MTree, Sphere
+from cratebook.llm.tasks import map_batches, store
+from cratebook.llm.words import bounds_of, enumerate_runs
 from cratebook.scaling.groups import top_per_group, without_null
 from cratebook.scaling.hot_keys import shuffle_partitions
+from cratebook.scaling.joins import lookup
 
-_ENTRIES = (
-    "shard long, page long, vec_id long, vector array<long>, "
-    "parent_distance double, radius double, child long"
-)
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
+
+_VECTORS = "vec_id long, vector array<long>"
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
+_ENTRIES = f"shard long, page long, {_VECTORS}, parent_distance double, radius double, child long"
 # Vectors up to this squared length have inner products that fit 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
-_QUERIES_IN_STEP = 128
+_MAX_CELLS = 1024
+_ROWS_IN_STEP = 128
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -40,38 +46,59 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
         F.col("vec_id").cast("long"), scaled.alias("vector")
     )
     # The sum is null, NaN or infinite with such a component, and Spark ranks NaN above all numbers.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(squared_length <= _MAX_SQUARED_LENGTH)
+    usable = rows.where(_squared_length() <= _MAX_SQUARED_LENGTH)
     floored = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
     return store(top_per_group(floored, ["vec_id"], ["vector"], 1).drop("place"))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The page `entries` of the trees numbered 0 to `shards` - 1. The table can be saved as is."""
+    """The `root`'s pivot, the covering radius and the shards of each cell, and all other `entries`.
+
+    Cell `i` has the shards from `first_shards[i]` to below `first_shards[i + 1]`.
+    """
 
+    root: Sphere
+    radii: np.ndarray
+    first_shards: np.ndarray
     entries: DataFrame
-    shards: int
 
     @classmethod
     def build(
         cls, vectors: DataFrame, *, shard_size: int = 8192, page_size: int = 64
     ) -> "VectorIndex":
-        """Index all `vectors`, as `quantize` returns them, in trees of about `shard_size`."""
-        ship_package(vectors.sparkSession)
-        shards = max(1, math.ceil(vectors.count() / shard_size))
+        """Index all `vectors`, as `quantize` returns them, in shards of about `shard_size` or less.
+
+        Only the root's pivots are sampled, at most 1,024 of them.
+        """
+        count, width, longest = vectors.agg(
+            F.count("*"), F.max(F.size("vector")), F.max(_squared_length())
+        ).first()
+        n_cells = min(count // shard_size + 1, _MAX_CELLS)
+        drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(n_cells)
+        root = Sphere(_matrix(drawn.toArrow()["vector"], width or 0), longest or 0.0)
+
+        def place(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for rows, matrix in _in_steps(batch, width):
+                cells, distances = root.nearest(matrix)
+                yield rows.append_column("cell", cells).append_column("distance", distances)
 
         def build_tree(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
-            matrix = _matrix(rows["vector"], _width(rows))
-            tree = MTree.build(rows["vec_id"].to_numpy(), matrix, page_size)
-            bounds = np.arange(len(tree.page) + 1) * matrix.shape[1]
+            tree = MTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), page_size)
+            bounds = np.arange(len(tree.page) + 1) * width
             vector = pa.ListArray.from_arrays(bounds, tree.vector.ravel())
             shard = pa.repeat(rows["shard"][0], len(tree.page))
             return pa.table({"shard": shard} | tree._asdict() | {"vector": vector})
 
-        sharded = vectors.select(_one_of(shards).alias("shard"), "vec_id", "vector")
-        return cls(store(sharded.groupBy("shard").applyInArrow(build_tree, _ENTRIES)), shards)
+        placed = store(map_batches(vectors, place, f"{_VECTORS}, cell long, distance double"))
+        shards, radii = np.zeros(len(root.pivots), np.int64), np.full(len(root.pivots), -np.inf)
+        per_cell = placed.groupBy("cell").agg(F.count("*"), F.max("distance"))
+        for cell, size, radius in per_cell.collect():
+            shards[cell], radii[cell] = math.ceil(size / shard_size), radius
+        sharded = placed.withColumn("shard", _own_shard(bounds_of(shards)))
+        entries = store(sharded.groupBy("shard").applyInArrow(build_tree, _ENTRIES))
+        return cls(root, radii, bounds_of(shards), entries)
 
     def top_k(
         self, queries: DataFrame, k: int, *, skip_own_id: bool = True, block_size: int = 4096
@@ -81,57 +108,103 @@ class VectorIndex:
         `queries` are as `quantize` returns them. Ties go to the smaller `vec_id`, a shorter vector
         counts as filled up with zeros, and a query with fewer than `k` candidates gets them all.
         """
-        ship_package(queries.sparkSession)
-        blocks = max(1, math.ceil(queries.count() / block_size))
-
-        def search(entries: pa.Table, asked: pa.Table) -> pa.Table:
-            schema = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
-            found = _search(entries, asked, k, skip_own_id) if len(entries) and len(asked) else []
-            return pa.Table.from_batches(found, schema)
+        first_visits = store(self._first_visits(queries))
+        nearby = store(self._search(first_visits, k, skip_own_id, block_size))
+        kth_score = F.when(F.count("*") == k, F.min("score"))
+        floors = nearby.groupBy("query_id").agg(kth_score).toDF("vec_id", "floor")
+        bounded = first_visits.drop("floor").join(floors, "vec_id", "left")
+        others = self._search(self._further_visits(bounded), k, skip_own_id, block_size)
+        best = top_per_group(nearby.union(others), ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
-        trees = self.entries.withColumn("block", _each_of(blocks))
-        asked = queries.select(
-            _each_of(self.shards).alias("shard"), _one_of(blocks).alias("block"), "vec_id", "vector"
+    def _first_visits(self, queries: DataFrame) -> DataFrame:
+        filled = np.flatnonzero(np.diff(self.first_shards))
+        pivots = self.root.pivots[filled].astype(np.float64)
+
+        def choose_cell(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for rows, matrix in _in_steps(batch, pivots.shape[1]) if len(filled) else []:
+                yield rows.append_column("cell", filled[(matrix @ pivots.T).argmax(axis=1)])
+
+        chosen = map_batches(queries, choose_cell, f"{_VECTORS}, cell long")
+        visit = {"shard": _own_shard(self.first_shards), "floor": F.lit(None).cast("long")}
+        return chosen.withColumns(visit).drop("cell")
+
+    def _further_visits(self, first_visits: DataFrame) -> DataFrame:
+        root, radii = self.root, self.radii
+
+        def choose_cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for rows, matrix in _in_steps(batch, root.pivots.shape[1]):
+                possible = root.may_reach(matrix, radii, _floors(rows))
+                cells = pa.ListArray.from_arrays(bounds_of(possible.sum(1)), possible.nonzero()[1])
+                yield rows.append_column("cells", cells)
+
+        schema = f"{_VECTORS}, shard long, floor long, cells array<long>"
+        first, end = _shards_of_cell(self.first_shards)
+        return (
+            store(map_batches(first_visits, choose_cells, schema))
+            .withColumnRenamed("shard", "visited")
+            .withColumn("cell", F.explode("cells"))
+            .withColumn("shard", F.explode(F.sequence(first, end - 1)))
+            .where(F.col("shard") != F.col("visited"))
+            .select(first_visits.columns)
         )
-        # A fixed number of tasks, or Spark would merge them by bytes although the work is in Python.
+
+    def _search(self, visits: DataFrame, k: int, skip_own_id: bool, block_size: int) -> DataFrame:
+        """The `k` best matches of each visit of a query to a `shard` that reach its `floor`."""
+        width = self.root.pivots.shape[1]
+
+        def search(entries: pa.Table, asked: pa.Table) -> pa.Table:
+            entries, batches = entries.sort_by("page"), []
+            columns = {name: entries[name].to_numpy() for name in MTree._fields if name != "vector"}
+            tree = MTree(vector=_matrix(entries["vector"], width), **columns)
+            for rows, matrix in _in_steps(asked, width):
+                ids = rows["vec_id"].to_numpy()
+                found = tree.search(matrix, k, ids if skip_own_id else None, _floors(rows))
+                matches = [ids[found.queries], found.ids, found.scores]
+                batches.append(pa.record_batch(matches, schema=_FOUND))
+            return pa.Table.from_batches(batches, _FOUND)
+
+        n_blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+        blocks = store(visits.groupBy("shard").agg(n_blocks))
+        own_block = F.pmod(F.hash("vec_id"), F.col("blocks"))
+        each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        asked = lookup(visits, blocks, "shard").withColumn("block", own_block)
+        trees = self.entries.join(blocks, "shard").withColumn("block", each_block)
+        # A fixed number of tasks, which Spark would otherwise merge by their few bytes of input.
         trees, asked = (
             side.repartition(shuffle_partitions(side), "shard", "block").groupBy("shard", "block")
-            for side in (trees, asked)
+            for side in (trees.drop("blocks"), asked.drop("blocks"))
         )
-        found = trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
-        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        return trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
 
 
-def _search(
-    entries: pa.Table, asked: pa.Table, k: int, skip_own_id: bool
-) -> Iterator[pa.RecordBatch]:
-    entries, width = entries.sort_by("page"), max(_width(entries), _width(asked))
-    columns = {name: entries[name].to_numpy() for name in MTree._fields if name != "vector"}
-    tree = MTree(vector=_matrix(entries["vector"], width), **columns)
-    for start in range(0, len(asked), _QUERIES_IN_STEP):
-        some = asked.slice(start, _QUERIES_IN_STEP)
-        ids = some["vec_id"].to_numpy()
-        found = tree.search(_matrix(some["vector"], width), k, ids if skip_own_id else None)
-        yield pa.record_batch(
-            {"query_id": ids[found.queries], "vec_id": found.ids, "score": found.scores}
-        )
+def _squared_length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+
+
+def _shards_of_cell(first_shards: np.ndarray) -> tuple[Column, Column]:
+    bounds, cell = F.lit(first_shards), F.col("cell").cast("int")
+    return bounds[cell], bounds[cell + 1]
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+def _own_shard(first_shards: np.ndarray) -> Column:
+    first, end = _shards_of_cell(first_shards)
+    return first + F.pmod(F.xxhash64("vec_id"), end - first)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+def _floors(visits: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return visits["floor"].fill_null(NO_SCORE).to_numpy()
 
 
-def _width(rows: pa.Table) -> int:
-    return pc.max(pc.list_value_length(rows["vector"])).as_py()
+def _in_steps(rows: Rows, width: int) -> Iterator[tuple[Rows, np.ndarray]]:
+    for start in range(0, len(rows), _ROWS_IN_STEP):
+        some = rows.slice(start, _ROWS_IN_STEP)
+        yield some, _matrix(some["vector"], width)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    cells = enumerate_runs(pc.list_value_length(vectors).to_numpy())
-    matrix[cells] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as rows of `width`. A query's further components would meet only zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
+    matrix[enumerate_runs(lengths)] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]

@@ -78,12 +78,33 @@ def test_many_shards_and_blocks_with_odd_vectors(spark):
     usable |= {it: [0.0078125] * 4 for it in range(200, 300)}
     usable |= {300: [], 301: [1.0], 302: [0.0] * 4, 303: [-0.5] * 6}
     unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
-    records = [*usable.items(), *enumerate(unusable, 400), (None, [1.0]), (301, [1.0]), (301, [2.0])]
+    records = [*usable.items(), *enumerate(unusable, 400)]
+    records += [(None, [1.0]), (301, [1.0]), (301, [2.0])]
     integers = {it: [math.floor(1024 * x) for x in usable[it]] for it in usable}
     with configured(spark, AS_ON_A_CLUSTER):
         vectors = quantize(with_clashing_columns(spark.createDataFrame(records, SCHEMA)))
         index = VectorIndex.build(vectors, shard_size=50, page_size=4)
-        assert_same_rows(index.top_k(vectors, 3, block_size=100), brute_force(integers, integers, 3))
+        found = index.top_k(vectors, 3, block_size=100)
+        assert_same_rows(found, brute_force(integers, integers, 3))
+
+
+def test_queries_pass_over_the_shards_of_distant_cells(spark, monkeypatch):
+    search, visits = VectorIndex._search, []
+
+    def counting(index, rows, *arguments):
+        visits.append(rows.count())
+        return search(index, rows, *arguments)
+
+    monkeypatch.setattr(VectorIndex, "_search", counting)
+    by_id = dict(enumerate(clustered(np.random.default_rng(0), 3000).tolist()))
+    asked = {it: [*by_id[it], 5] for it in range(40)}
+    vectors, longer = (
+        spark.createDataFrame(list(it.items()), "vec_id long, vector array<long>")
+        for it in (by_id, asked)
+    )
+    index = VectorIndex.build(vectors, shard_size=40, page_size=8)
+    assert_same_rows(index.top_k(longer, 3), brute_force(by_id, asked, 3))
+    assert sum(visits) < 0.25 * len(asked) * index.first_shards[-1]
 
 
 def test_few_or_no_candidates(spark):
