@@ -63,7 +63,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Dat
     draw = F.xxhash64("piece.doc_id", "piece.start")
     keys = stored.select("key", "piece.length", draw.alias("draw"))
     slots = _slots(pieces.sparkSession, plan_windows(_histogram(keys, window), depth))
-    ranked = OrderedGroups.whole(keys, ["length", "draw"]).add(rank=rows_before()).rows()
+    ranked = OrderedGroups.whole(keys, ["length", "draw", "key"]).add(rank=rows_before()).rows()
 
     nth = F.col("rank") - F.col("first_rank")
     turn = F.call_function("div", nth, F.col("windows"))
