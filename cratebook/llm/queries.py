@@ -12,6 +12,7 @@ from cratebook.llm import archive, language, packing, quality, token_files, warc
 from cratebook.llm.mixing import Mix, weights_in_turn
 from cratebook.llm.near_duplicates import Likeness, find_near_duplicates
 from cratebook.llm.secret_scan import SecretScan
+from cratebook.llm.tasks import spread
 from cratebook.llm.tokenizing import Encoding, as_uint32, vocabulary_path
 from cratebook.llm.vector_search import VectorIndex, quantize
 from cratebook.scaling.workspace import new_folder
@@ -28,11 +29,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work on their texts that should keep every core busy."""
+    return spread(read_corpus_table(spark, data_dir))
+
+
 def identify_languages(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Predict each document's language, having learned from the two thirds not held out."""
-    documents = read_corpus_table(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     pieces = language.read_pieces(vocabulary_path(LANGUAGE_VOCABULARY, tokenizer_dir))
     model = language.train_language_model(documents.where(~_held_out()), pieces)
     found = language.language_of("text", model).alias("found")
@@ -44,7 +50,7 @@ def pack_documents(
 ) -> DataFrame:
     """Show where each piece of each document lies in sequences of 4,096 tokens."""
     encoding = Encoding.load(spark, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir), END_ID)
-    pieces = packing.cut_into_pieces(read_corpus_table(spark, data_dir), encoding)
+    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), encoding)
     checksum = F.crc32(as_uint32("ids", encoding.id_bytes)).alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
@@ -116,7 +122,7 @@ def write_and_read_tokens(
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, having learned from the labels that are not held out."""
-    documents = read_corpus_table(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
     found = quality.quality_of("text", quality.train_quality_model(documents, labels))
     return documents.select("doc_id", _held_out(), found.alias("found")).select(
@@ -131,7 +137,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir), Likeness(words=2, percent=80))
+    return find_near_duplicates(read_documents(spark, data_dir), Likeness(words=2, percent=80))
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +150,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
         return F.array_join(parts, ",")
 
-    spans = SecretScan.of(read_corpus_table(spark, data_dir)).spans()
+    spans = SecretScan.of(read_documents(spark, data_dir)).spans()
     return spans.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),

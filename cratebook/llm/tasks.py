@@ -23,6 +23,7 @@ T = TypeVar("T")
 
 # Text is worked on in slices of about this size, since its arrays take some twenty times as much.
 _SLICE_BYTES = 3 << 20
+_LEAST_SPLIT_BYTES = 4 << 20
 _WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, the shuffle files that led to it only take up disk.
@@ -93,6 +94,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """`table`, or a copy in one file per core if Spark would read so small a one in fewer tasks."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return store(table.repartition(cores)) if size < cores * _LEAST_SPLIT_BYTES else table
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path through which a task reaches a URI that Spark has resolved."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "x",
     "1234 !?",
     "  Leading and trailing  ",
-    "no break   and  wide　 \x85 spaces\x1c end",
-    "Grüße, ΟΔΟΣ, İstanbul, é, 漢字 and 😀😀",
-    "nul\x00byte ﻿mark <|endoftext|> it's 'd",
+    "no\u00a0break \u00a0 and\u2003 wide\u3000 \x85 spaces\x1c end",
+    "Grüße, ΟΔΟΣ, İstanbul, e\u0301, 漢字 and 😀😀",
+    "nul\x00byte \ufeffmark <|endoftext|> it's 'd",
     "y" * 3000,
 ]
 # The names of columns that the operators compute or return.

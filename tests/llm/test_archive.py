@@ -71,7 +71,8 @@ def test_records_are_valid_and_survive_files_and_a_second_archive(spark, tmp_pat
 
 def test_records_of_another_writer_come_back_byte_for_byte(spark, tmp_path):
     def record(fields, block):
-        return b"WARC/1.0\r\n%s\r\ncontent-length:%d\r\n\r\n%s\r\n\r\n" % (fields, len(block), block)
+        header = b"WARC/1.0\r\n%s\r\ncontent-length:%d" % (fields, len(block))
+        return b"%s\r\n\r\n%s\r\n\r\n" % (header, block)
 
     http = b"Content-Type:  application/http\r\nX-Note: \xff"
     bodies = [b"HTTP/1.0 %d X\r\n\r\n" % status + bytes(range(256)) for status in (200, 203)]

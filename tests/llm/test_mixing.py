@@ -43,7 +43,8 @@ def assert_meets_targets(result):
         own, rate = by_source[source], target / max(sizes[source], 1)
         assert all(it.source_size == sizes[source] for it in own)
         assert all(it.target == pytest.approx(target) and abs(it.copies - rate) < 1 for it in own)
-        assert abs(sum(it.size * it.copies for it in own) - target) <= max(it.size for it in own) / 2
+        taken = sum(it.size * it.copies for it in own)
+        assert abs(taken - target) <= max(it.size for it in own) / 2
 
 
 def test_sample_sources_come_within_half_a_document_of_their_targets(spark, sample_dir):
@@ -56,10 +57,11 @@ def test_sample_sources_come_within_half_a_document_of_their_targets(spark, samp
 
 def test_odd_sources_and_texts_mix_alike_however_they_are_partitioned(spark):
     rng = random.Random(0)
-    sources = [None, "", "B", "a", "é", "￿", "😀", *["hot"] * 9]
+    sources = [None, "", "B", "a", "é", "\uffff", "😀", *["hot"] * 9]
     texts = [*ODD_TEXTS, *("word " * rng.randint(1, 90) for _ in range(600))]
     records = [(it, text, None, rng.choice(sources)) for it, text in enumerate(texts)]
-    records += [(900, " ", None, "silent"), (901, "a " * 50_000, None, "tome"), (None, "x", None, "B")]
+    records += [(900, " ", None, "silent"), (901, "a " * 50_000, None, "tome")]
+    records += [(None, "no id", None, "B")]
     table = with_clashing_columns(documents(spark, records))
     allocated = TRAINING_MIX.allocate(table).collect()
     assert_meets_targets(allocated)

@@ -18,7 +18,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     clean = {it: prose(rng, 200) for it in range(30)} | {30: prose(rng, 6000)}
     leak, copies = {31: "kalo password=hunter22 mi"}, {40: clean[0], 41: f"{clean[1]} nu"}
     texts = clean | leak | copies | {50: None, 51: "", 52: "123 456"}
-    records = [(it, text, "aa", (None, "web")[it % 2], len(text or "")) for it, text in texts.items()]
+    sources = [None, "web"]
+    records = [(it, text, "aa", sources[it % 2], len(text or "")) for it, text in texts.items()]
     docs = table = with_clashing_columns(documents(spark, [*records, records[5]]))
     outputs = []
     for _, stage in corpus_pipeline.STAGES:

@@ -23,7 +23,8 @@ def scores_of(table, model):
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    model = GatedAttention(*(rng.normal(0, 0.4, it.shape) for it in GatedAttention.untrained(5, rng)))
+    shapes = [weights.shape for weights in GatedAttention.untrained(5, rng)]
+    model = GatedAttention(*(rng.normal(0, 0.4, shape) for shape in shapes))
     bags, labels = Bags(rng.random((8, 5)), np.array([3, 1, 4])), np.array([1, 0, 0])
 
     def loss():
@@ -59,15 +60,18 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     rng = random.Random(0)
 
     def text(passages, bad_at):
-        parts = [prose(rng, 64, "$ WIN !! 7" if it == bad_at else "ka lo mi") for it in range(passages)]
-        return " ".join(parts)
+        styles = ["$ WIN !! 7" if it == bad_at else "ka lo mi" for it in range(passages)]
+        return " ".join(prose(rng, 64, style) for style in styles)
 
     records = [(it, text(6, None if it % 2 else rng.randrange(6))) for it in range(120)]
     labels = [(it, it % 2) for it in range(120)] + [(None, 1), (1, None), (2, 7), (3, 1), (999, 0)]
     training = with_clashing_columns(documents(spark, [*records, records[0], (None, "x")]))
-    model = train_quality_model(training, frame(spark, labels, LABELS), max_documents=100, steps=300)
+    model = train_quality_model(
+        training, frame(spark, labels, LABELS), max_documents=100, steps=300
+    )
 
-    clean, spoiled, *odd = scores_of(documents(spark, [text(30, None), text(30, 29), *ODD_TEXTS]), model)
+    unseen = documents(spark, [text(30, None), text(30, 29), *ODD_TEXTS])
+    clean, spoiled, *odd = scores_of(unseen, model)
     assert clean.score > 0.9 and spoiled.score < 0.1
     assert (spoiled.passages, spoiled.key_passage) == (30, 29)
     assert all(0 <= it.score <= 1 for it in odd) and odd[0] == odd[1] == odd[2]

@@ -69,7 +69,8 @@ def test_sample_documents_come_back_as_the_tokenizer_encodes_them(spark, sample_
 
 
 def test_odd_documents_in_many_files_and_a_few_of_them(spark, encoding, tmp_path):
-    records = [(None, "no id"), *enumerate(ODD_TEXTS), *[(20, "a copy")] * 30, (21, "so " * 200_000)]
+    records = [(None, "no id"), *enumerate(ODD_TEXTS), *[(20, "a copy")] * 30]
+    records.append((21, "so " * 200_000))
     expected, folder = expected_rows(records), str(tmp_path / "token files")
     table = with_clashing_columns(documents(spark, records[::-1])).repartition(3)
     with configured(spark, AS_ON_A_CLUSTER):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
@@ -18,7 +18,7 @@ from cratebook.llm.tokenizing import Encoding, vocabulary_path
 from cratebook.llm.words import WordCache, split_before_spaces, split_words
 from tests.llm.corpus import ODD_TEXTS
 
-TRICKY = "aZ1' s.\t\n\r\x0b\x1c\x85  ᠎   　́éΣ漢😀"
+TRICKY = "aZ1' s.\t\n\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u2028\u205f\u3000\u0301éΣ漢😀"
 TEXTS = st.lists(st.text(TRICKY, max_size=30) | st.text(max_size=10), min_size=1, max_size=6)
 
 
@@ -46,12 +46,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
+    @settings(max_examples=300, deadline=None, derandomize=True, database=None)
+    @given(TEXTS)
+    @example(ODD_TEXTS[1:])
     def check(texts):
         expected = [tokenizer.encode(it, add_special_tokens=False).ids + [2] for it in texts]
         assert encoded(definition, texts) == expected
 
-    check(ODD_TEXTS[1:])
-    settings(max_examples=300, deadline=None, derandomize=True, database=None)(given(TEXTS)(check))()
+    check()
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
