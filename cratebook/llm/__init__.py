@@ -1,5 +1,6 @@
 """Preparing text for language model training: filtering, deduplicating, mixing and packing it.
 
 Operators read the columns they name, usually an integer `doc_id` and a `text`, and ignore all
-others. Those that filter or rewrite documents return every column they were given.
+others, whatever their names. Those that filter or rewrite documents return every column they were
+given. Texts are read whole, however long, and an empty table gives an empty result.
 """

@@ -29,8 +29,9 @@ def archive_pages(
 
     The payload is the HTML in UTF-8, empty for null. Among pages with equal payloads of at least
     `min_revisit_bytes`, the one with the largest id is the response and the others revisit it. A
-    null id counts as the smallest, and repeated rows give repeated records. Raises if payloads
-    with one address differ in SHA-1 or length.
+    null id counts as the smallest, and repeated rows give repeated records. Other columns are
+    ignored, and no pages give an empty archive. Raises if payloads with one address differ in SHA-1
+    or length.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select(F.struct("page_id", "url").alias("page"), payload.alias("payload"))

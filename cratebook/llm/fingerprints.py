@@ -21,8 +21,9 @@ SAMPLES = 128
 def fingerprint(text: Column | str, samples: int = SAMPLES, seed: int = 0) -> Column:
     """The fingerprint of a whole text: four hexadecimal digits for each of its `samples`.
 
-    It depends on nothing but the text and the parameters. A null text or one without words gives
-    all zeros, which no sample of another text is.
+    It depends on nothing but the text, however long, and the parameters, so repeated texts agree. A
+    null text or one without words gives all zeros, which no sample of another text is. Terms that
+    tie for a sample are told apart by their hashes.
     """
 
     def as_hex(texts: pa.Array) -> pa.Array:

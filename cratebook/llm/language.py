@@ -105,7 +105,8 @@ def keep_identified(
 ) -> DataFrame:
     """The `documents` that have a language with a posterior of at least `min_score`.
 
-    A model without languages can tell nothing apart, and keeps every text that has a letter.
+    A model without languages can tell nothing apart, and keeps every text that has a letter. Null
+    and empty texts go, repeated rows stay or go together, and all columns are kept.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))

@@ -58,7 +58,8 @@ class Mix:
 
     A null text has size 0, the null source is a source like any other, and a source without words
     or weight gives nothing. Draws are hashes of `seed` and `doc_id`, so reruns agree, and repeated
-    rows share one fate as if they were one document.
+    rows, like any that tie in rank, share one fate as if they were one document. A null `doc_id` is
+    an id like any other, and no documents give an empty mix.
     """
 
     weights: Weights

@@ -44,7 +44,8 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
     Links chain. A null text or one without words is linked with nothing, and so is a row without an
     id, which is kept. Repeated rows get repeated results; different texts under one id may join
-    their groups.
+    their groups. A pair exactly at the threshold is linked. Other columns are ignored, and no
+    documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     sketches = store(_sketches(texts, likeness))

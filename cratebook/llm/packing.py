@@ -25,7 +25,7 @@ def cut_into_pieces(documents: DataFrame, encoding: Encoding, window: int = WIND
 
     Only a document longer than the window is cut, into full windows and a rest. A null or empty
     text is one piece that holds just the end id. Repeated rows each get their own pieces, and a
-    null `doc_id` is passed on.
+    null `doc_id` is passed on. Other columns are ignored, and no documents give no pieces.
     """
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

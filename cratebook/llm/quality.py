@@ -58,7 +58,8 @@ def quality_of(text: Column | str, model: GatedAttention) -> Column:
     """A struct of a whole text's `score` from 0 to 1, its `passages`, and its `key_passage`.
 
     That is the number, from 0, of the first passage with the most attention. A null text or one
-    without words is scored as one empty passage.
+    without words is scored as one empty passage. A long text just has more passages, and equal
+    texts get equal scores.
     """
     precise = GatedAttention(*(weights.astype(np.float64) for weights in model))
 

@@ -94,7 +94,8 @@ class SecretScan:
 
         An example is held by at least `example_owners` and `example_repositories`. By default each
         distinct text is a repository, so mirroring a leak does not make it an example. Null counts
-        as one owner or repository and a null text as empty; repeated rows count once.
+        as one owner or repository and a null text as empty; repeated rows count once. Other columns
+        are ignored, and no documents give no findings.
         """
         text = F.col("text")
         named = documents.select(

@@ -34,9 +34,11 @@ def write_token_files(
     """Encode every text and write the ids in ascending `doc_id` order, across and within files.
 
     A file holds about `file_bytes` before compression. A null or empty text is just the end id.
-    Null ids come first, and rows with one id follow each other by the hash of their text. The
-    executors must reach `folder` through Arrow: a shared mount, HDFS, S3, GCS or Azure. Raises if
-    it already holds token files.
+    Null ids come first, and rows with one id follow each other by the hash of their text. A long
+    document is never cut, other columns are ignored, and no documents give an empty manifest.
+
+    The executors must reach `folder` through Arrow: a shared mount, HDFS, S3, GCS or Azure. Raises
+    if it already holds token files.
     """
     spark = documents.sparkSession
     ship_package(spark)

@@ -107,6 +107,7 @@ class VectorIndex:
 
         `queries` are as `quantize` returns them. Ties go to the smaller `vec_id`, a shorter vector
         counts as filled up with zeros, and a query with fewer than `k` candidates gets them all.
+        An empty index, or no query, gives no rows.
         """
         first_visits = store(self._first_visits(queries))
         nearby = store(self._search(first_visits, k, skip_own_id, block_size))
