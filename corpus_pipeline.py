@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given. `run` stores every result as Parquet in
 `spark.checkpoint.dir`, so a lost executor costs at most part of one stage.
+
+Every stage reads whole texts of any length, leaves extra columns out of its decisions whatever
+their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +19,28 @@ from cratebook.llm.tokenizing import Encoding, as_uint32, vocabulary_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those whose likeliest language is less likely than not."""
+    """Drop texts without a letter, and those whose likeliest language is less likely than not.
+
+    The languages are learned from the rows that have a `lang`; without any, all texts with a letter
+    stay. Null and empty texts go, and repeated rows stay or go together.
+    """
     pieces = language.read_pieces(vocabulary_path(queries.LANGUAGE_VOCABULARY))
     return language.keep_identified(docs, language.train_language_model(docs, pieces))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep that with the lowest id."""
+    """Of documents that share 80% of their five-word shingles, keep that with the lowest id.
+
+    Of repeated rows one stays. Texts without words and rows without an id are nobody's copies.
+    """
     return drop_near_duplicates(docs, Likeness(words=5, percent=80))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker, and bring `n_chars` up to date where one stands."""
+    """Replace credentials with a marker, and bring `n_chars` up to date where one stands.
+
+    Every row stays, and so does a null text. A null `source` counts as one more owner.
+    """
     marker, text = "[SECRET]", F.col("text")
     masked = SecretScan.of(docs).mask(docs, marker)
     if "n_chars" not in docs.columns:
@@ -37,12 +50,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its weight; copies keep their id."""
+    """Leave out or repeat documents so that each source has its weight; copies keep their id.
+
+    A null text has no words, a null `source` is the last source, and repeated rows share one fate.
+    """
     return queries.TRAINING_MIX.apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token `ids` and its place in a sequence of 4,096 tokens."""
+    """One row per piece, with its token `ids` and its place in a sequence of 4,096 tokens.
+
+    Each copy of a document is packed on its own, and a null or empty text is just the end id.
+    """
     encoding = Encoding.load(spark, vocabulary_path(queries.PACKING_TOKENIZER), queries.END_ID)
     pieces = packing.cut_into_pieces(docs, encoding)
     checksum = F.crc32(as_uint32("ids", encoding.id_bytes))
