@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.graphs.edges import both_ways
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.hot_keys import find_hot_keys
+from cratebook.scaling.joins import join_with_hot_keys, salted_join
 from cratebook.scaling.workspace import materialize
 
 
@@ -24,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = passes.pop()
     for merges in reversed(passes):
         onward = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-        roots = lookup(merges, onward, "into", how="left").select(
+        roots = salted_join(merges, onward, "into", how="left").select(
             "node", F.coalesce("root", "into").alias("into")
         )
     roots = materialize(roots)
     components = roots.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(roots, components, "into").drop("into")
+    return salted_join(roots, components, "into").drop("into")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    hubs = find_hot_keys(both_ways(edges).withColumnRenamed("src", "node"), ["node"])
     for end in ("src", "dst"):
-        moved = edges.withColumnRenamed(end, "node").join(merges, "node")
+        moved = join_with_hot_keys(edges.withColumnRenamed(end, "node"), merges, ["node"], hubs)
         edges = moved.drop("node").withColumnRenamed("into", end)
     return edges

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.hot_keys import HotKeys, find_hot_keys
+from cratebook.scaling.joins import join_with_hot_keys, salted_join
 from cratebook.scaling.workspace import materialize
 
 _STEPS_PER_PASS = 10
@@ -31,11 +32,12 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1, got {damping}")
     links = materialize(_links(nodes, edges, damping))
+    hubs = find_hot_keys(links, ["src"])
     scores = links.where("is_loop").select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
     largest_change = float("inf")
     # Scaling to a sum of 1 can double the error of a score.
     while largest_change > tolerance / (2 + tolerance):
-        steps = materialize(_take_steps(links, scores))
+        steps = materialize(_take_steps(links, scores, hubs))
         score, largest_change = _best_estimate(steps)
         scores = steps.select("node", score.alias("score"))
     total = scores.agg(F.sum("score")).scalar()
@@ -46,19 +48,19 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The share of its score that `src` hands to `dst`, plus a loop without weight on each node."""
     given = edges.groupBy("src").agg(F.sum("weight").alias("given"))
     share = damping * F.col("weight") / F.col("given")
-    handed = lookup(edges, given, "src").select("src", "dst", share, F.lit(False))
+    handed = salted_join(edges, given, "src").select("src", "dst", share, F.lit(False))
     loops = nodes.select("node", "node", F.lit(0.0), F.lit(True))
     return handed.union(loops).toDF("src", "dst", "share", "is_loop")
 
 
-def _take_steps(links: DataFrame, scores: DataFrame) -> DataFrame:
+def _take_steps(links: DataFrame, scores: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Each node's scores `step_0` to `step_n`. Its loop carries the earlier ones along."""
     steps = scores.toDF("src", "step_0")
     for done in range(_STEPS_PER_PASS):
         history = [F.max(F.when(F.col("is_loop"), F.col(it))).alias(it) for it in steps.columns[1:]]
         received = F.sum(F.col("share") * F.col(f"step_{done}"))
         steps = (
-            lookup(links, steps, "src")
+            join_with_hot_keys(links, steps, ["src"], hubs)
             .groupBy(F.col("dst").alias("src"))
             .agg(*history, (1 + received).alias(f"step_{done + 1}"))
         )

@@ -9,7 +9,7 @@ from cratebook.graphs.edges import both_ways
 from cratebook.graphs.pagerank import pagerank
 from cratebook.operators.owners import explode_owners
 from cratebook.scaling.groups import most_voted, without_null
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import lookup, salted_join
 from cratebook.scaling.ordered import OrderedGroups, group_size, rows_before
 from cratebook.scaling.workspace import materialize
 
@@ -64,7 +64,7 @@ def sales_teams(orders: DataFrame) -> DataFrame:
 
     labelled = ties
     for end in ("src", "dst"):
-        labelled = lookup(labelled, labels.toDF(end, f"{end}_label"), end)
+        labelled = salted_join(labelled, labels.toDF(end, f"{end}_label"), end, sample_from=ties)
     inside = F.when(F.col("src_label") == F.col("dst_label"), F.col("orders")).otherwise(0)
     members = labelled.groupBy(F.col("src").alias("salesowner"), "src_label").agg(
         F.sum("orders").alias("ties"), (F.sum(inside) / F.sum("orders")).alias("in_team_share")
@@ -108,13 +108,10 @@ def _support(orders: DataFrame) -> DataFrame:
 
 def _ties(support: DataFrame) -> DataFrame:
     """Support in either direction as `orders`, and its cosine against both owners' totals."""
-    ties = (
-        both_ways(support.where(F.col("src") != F.col("dst")))
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("orders"))
-    )
+    mutual = both_ways(support.where(F.col("src") != F.col("dst")))
+    ties = mutual.groupBy("src", "dst").agg(F.sum("weight").alias("orders"))
     totals = ties.groupBy("src").agg(F.sqrt(F.sum("orders")))
     for end in ("src", "dst"):
-        ties = lookup(ties, totals.toDF(end, f"{end}_scale"), end)
+        ties = salted_join(ties, totals.toDF(end, f"{end}_scale"), end, sample_from=mutual)
     weight = F.col("orders") / (F.col("src_scale") * F.col("dst_scale"))
     return ties.select("src", "dst", "orders", weight.alias("weight"))
