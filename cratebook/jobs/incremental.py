@@ -40,12 +40,16 @@ class OrderStore:
 class MonthlyCounts:
     """Listings per order month, owner and crate type, kept per load in one partition per month."""
 
-    _SCHEMA = "year_month string, salesowner string, crate_type string, load int, order_count bigint"
+    _SCHEMA = (
+        "year_month string, salesowner string, crate_type string, load int, order_count bigint"
+    )
     _KEYS = ("year_month", "salesowner", "crate_type")
 
     def __init__(self, spark: SparkSession, path: str):
         month = F.coalesce("year_month", F.lit("undated"))
-        self._table = StoredTable(spark, path, self._SCHEMA, partition_by=month, combine=self._add_up)
+        self._table = StoredTable(
+            spark, path, self._SCHEMA, partition_by=month, combine=self._add_up
+        )
 
     def add_load(self, orders: DataFrame, load_id: int) -> None:
         """Count a load's orders in the months they are dated in.
@@ -64,7 +68,8 @@ class MonthlyCounts:
             self._table.merge(counts, first_time)
             return
         before = self._table.read().where(F.col("load") == load_id)
-        self._table.merge(counts.unionByName(before.withColumn("order_count", -F.col("order_count"))))
+        taken_back = before.withColumn("order_count", -F.col("order_count"))
+        self._table.merge(counts.unionByName(taken_back))
 
     def read(self) -> DataFrame:
         """The counts, each with the `last_load` that added to it."""
@@ -88,7 +93,11 @@ class InvoiceStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._invoices = StoredTable(
-            spark, f"{path}/invoices", self._INVOICES, bucket_by=["invoice_id"], combine=self._newest
+            spark,
+            f"{path}/invoices",
+            self._INVOICES,
+            bucket_by=["invoice_id"],
+            combine=self._newest,
         )
         self._ledger = StoredTable(spark, f"{path}/documents", self._LEDGER)
 

@@ -40,8 +40,10 @@ def match_companies(
 
 
 def _name_score() -> Column:
-    """How far a shared name proves a match: if both ids use it much, and it is rare or they share
-    their contacts too. A placeholder such as "Cash sale" is neither.
+    """How far a shared name proves a match, from 0 to 1.
+
+    Both ids must use it much, and either few others do or the two share their contacts as well.
+    Neither holds for a placeholder such as "Cash sale".
     """
     other_holders = F.col("fewest_name") - 1
     doubt = (1 - 1 / other_holders) * (1 - F.coalesce("overlap_contact", F.lit(0.0)) ** 2)

@@ -46,7 +46,9 @@ def shared_traits(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("mentions"))
     )
     totals = _by_kind({kind: F.sum(_of_kind(kind, F.col("mentions"))) for kind in values})
-    profiles = mentions.groupBy("company_id").agg(F.count("*").alias("size"), totals.alias("totals"))
+    profiles = mentions.groupBy("company_id").agg(
+        F.count("*").alias("size"), totals.alias("totals")
+    )
     shares = lookup(mentions, profiles, "company_id").select(
         F.struct("size", "company_id").alias("holder"),
         "kind",
@@ -58,7 +60,8 @@ def shared_traits(orders: DataFrame) -> DataFrame:
     )
     kind_weight = _by_kind({kind: F.lit(it) for kind, it in KIND_WEIGHTS.items()})[F.col("kind")]
     shared = salted_join(shares, spread.where("holders > 1"), "trait", sample_from=mentions)
-    return materialize(shared.withColumn("weight", kind_weight * F.col("share") / F.log2("holders")))
+    weight = kind_weight * F.col("share") / F.log2("holders")
+    return materialize(shared.withColumn("weight", weight))
 
 
 def compared_pairs(traits: DataFrame, min_similarity: float) -> DataFrame:
@@ -70,18 +73,20 @@ def compared_pairs(traits: DataFrame, min_similarity: float) -> DataFrame:
     """
     prefixes = _prefixes(traits, min_similarity)
     met = salted_pairs(prefixes, prefixes.toDF("trait", "other"), "trait")
+    ends = [pick("holder", "other")["company_id"] for pick in (F.least, F.greatest)]
     candidates = (
         met.select("holder", "other")
         .union(traits.select("holder", "hub"))
         .where(F.col("holder") != F.col("other"))
-        .select(F.least("holder", "other")["company_id"], F.greatest("holder", "other")["company_id"])
+        .select(ends)
         .toDF("src", "dst")
         .distinct()
     )
     # `src` is the id with fewer traits, so a large company's are looked up but never copied.
     ours = traits.withColumn("src", F.col("holder.company_id"))
     theirs = traits.select("holder.company_id", "trait", F.struct("share", "weight"))
-    common = lookup(candidates.join(ours, "src"), theirs.toDF("dst", "trait", "theirs"), "dst", "trait")
+    wanted = candidates.join(ours, "src")
+    common = lookup(wanted, theirs.toDF("dst", "trait", "theirs"), "dst", "trait")
     overlap = F.least("share", "theirs.share")
     return common.groupBy("src", "dst").agg(
         F.sum(F.least("weight", "theirs.weight")).alias("similarity"),

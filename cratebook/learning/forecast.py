@@ -98,12 +98,13 @@ def _fit(examples: DataFrame) -> np.ndarray:
     least the pull's strength times the square of the step, so the steps must become small.
     """
     prior = weights = np.array(list(_PRIOR.values()))
+    products = [f"sum(say * {a} * {b})" for a in _PRIOR for b in [*_PRIOR, "actual_orders"]]
     while True:
         error = F.col("actual_orders") - _expected(weights)
         # The variance of a count grows with its level, so busy owners must not decide the fit.
-        weighed = examples.withColumn("say", 1 / (1 + F.col("level") + (error / _OUTLIER_SCALE) ** 2))
-        products = [f"sum(say * {a} * {b})" for a in _PRIOR for b in [*_PRIOR, "actual_orders"]]
-        sums = np.reshape([it or 0.0 for it in weighed.selectExpr(products).first()], (len(prior), -1))
+        say = 1 / (1 + F.col("level") + (error / _OUTLIER_SCALE) ** 2)
+        totals = examples.withColumn("say", say).selectExpr(products).first()
+        sums = np.reshape([it or 0.0 for it in totals], (len(prior), -1))
         gram = sums[:, :-1] + _PRIOR_STRENGTH * np.eye(len(prior))
         before, weights = weights, np.linalg.solve(gram, sums[:, -1] + _PRIOR_STRENGTH * prior)
         if np.abs(weights - before).max() < _TOLERANCE:

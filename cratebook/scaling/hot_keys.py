@@ -24,7 +24,7 @@ class HotKeys(NamedTuple):
 
 
 class HeavyKey(NamedTuple):
-    """A join key's hash, its estimated rows on each side, and how many tasks its work would fill."""
+    """A join key's hash, its estimated rows on each side, and how many tasks it would fill."""
 
     key_hash: int
     left_rows: float

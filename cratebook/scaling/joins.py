@@ -34,7 +34,11 @@ def salted_join(
 
 
 def join_with_hot_keys(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    how: str = "inner",
 ) -> DataFrame:
     """`salted_join` with the `hot` keys of `rows` already found, for rows that are joined often."""
     dealt, copied, salt = _salted(rows, summary, hot, "_salt")
@@ -59,7 +63,8 @@ def salted_pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     ]
     widths = [math.ceil(size / height) for size, height in zip(cells, heights)]
     key_hash, hashes = F.xxhash64(*keys), [it.key_hash for it in heavy]
-    height, width = (F.map_from_arrays(F.lit(hashes), F.lit(it))[key_hash] for it in (heights, widths))
+    height = F.map_from_arrays(F.lit(hashes), F.lit(heights))[key_hash]
+    width = F.map_from_arrays(F.lit(hashes), F.lit(widths))[key_hash]
 
     is_heavy, cell = key_hash.isin(hashes), [*keys, "_left_salt", "_right_salt"]
     across = _in_grid(left.where(is_heavy), keys, _left_salt=height, _right_salt=width)
@@ -84,7 +89,7 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner")
 
 
 def _in_grid(rows: DataFrame, keys: Sequence[str], **parts: Column) -> DataFrame:
-    """Deal `rows` out along the first of two salts with so many `parts`, and copy along the other."""
+    """Deal `rows` out over the `parts` of the first salt, and copy them to all of the second."""
     (dealt, dealt_parts), (copied, copied_parts) = parts.items()
     # Row numbers tell even full copies apart. Once stored, they are the same when a task is rerun.
     numbered = materialize(rows.withColumn(dealt, F.xxhash64(F.monotonically_increasing_id())))

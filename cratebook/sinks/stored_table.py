@@ -84,6 +84,8 @@ class StoredTable:
             buckets = max(_LEAST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
             columns = schema if isinstance(schema, str) else schema.toDDL()
             self._state = _Commit(columns, buckets, needs_combining=combine is not None)
+        if combine is not None and not self._state.needs_combining:
+            raise ValueError(f"{path} was not laid out for combining; start over in a new folder")
         bucket = F.pmod(F.xxhash64(*bucket_by), self._state.buckets) if bucket_by else None
         self._partition = bucket if partition_by is None else partition_by
 
@@ -161,7 +163,7 @@ class StoredTable:
             return []
         sizes = list(map(Folder(self._spark, self.path).size, folders))
         outweighed = (it for it, size in enumerate(sizes) if size <= sum(sizes[it + 1 :]))
-        return folders[next(outweighed, -1) :]
+        return folders[next(outweighed, -2) :]
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         if self._combine is None and self._state.needs_combining:
@@ -194,7 +196,8 @@ class StoredTable:
         content = self._combined(stored.unionByName(rows.to(stored.schema))).to(stored.schema)
         # Rebalancing gathers small files, and spreads a frequent value over several tasks.
         if self._partition is None:
-            arranged = (content.hint("rebalance") if folded else content).withColumn(_PART, F.lit(0))
+            gathered = content.hint("rebalance") if folded else content
+            arranged = gathered.withColumn(_PART, F.lit(0))
         else:
             arranged = content.withColumn(_PART, self._partition).hint("rebalance", _PART)
         with unsorted_writes(self._spark):

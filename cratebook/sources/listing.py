@@ -26,21 +26,23 @@ def empty_files(spark: SparkSession, path: str) -> DataFrame:
     patterns = [_as_regex(segment) for segment in path[cut:].split("/") if segment]
 
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    for names in [*patterns, ".*"]:
-        entries = _descend(entries, uri, names, keep_files=names == ".*", recursive=False)
+    for pattern in [*patterns, None]:
+        entries = _descend(entries, uri, pattern, recursive=False)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return _descend(entries, uri, ".*", keep_files=True, recursive=True)
+    return _descend(entries, uri, None, recursive=True)
 
 
-def _descend(
-    entries: DataFrame, uri: str, names: str, *, keep_files: bool, recursive: bool
-) -> DataFrame:
-    """Replace each folder by its empty files and its folders, or by all empty files below it."""
+def _descend(entries: DataFrame, uri: str, pattern: str | None, *, recursive: bool) -> DataFrame:
+    """Replace each folder by its empty files and its folders, or by all empty files below it.
+
+    With a `pattern` their names must match it, and files found on an earlier level are dropped.
+    """
+    visible = r"(?![_.]|.*\._COPYING_$)"
     schema = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC")})
 
     def below(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
         for entry in system.get_file_info(fs.FileSelector(folder)):
-            if entry.base_name.startswith(("_", ".")) or not re.fullmatch(names, entry.base_name):
+            if not re.fullmatch(visible + (pattern or ".*"), entry.base_name, re.DOTALL):
                 continue
             if recursive and not entry.is_file:
                 yield from below(system, entry.path)
@@ -51,7 +53,9 @@ def _descend(
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for entry in system.get_file_info([it or root for it in batch["path"].to_pylist()]):
-                found = [entry] * keep_files if entry.is_file else list(below(system, entry.path))
+                if entry.is_file and pattern:
+                    continue
+                found = [entry] if entry.is_file else list(below(system, entry.path))
                 columns = [[it.path for it in found], [it.mtime for it in found]]
                 yield pa.record_batch(columns, schema=schema)
 

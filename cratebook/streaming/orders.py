@@ -109,7 +109,9 @@ def track_latest_orders(
     late cannot bring the order back.
     """
     spark, path = updates.sparkSession, f"{output_dir}/latest_orders"
-    latest = StoredTable(spark, path, updates.schema, bucket_by=["order_id"], combine=latest_updates)
+    latest = StoredTable(
+        spark, path, updates.schema, bucket_by=["order_id"], combine=latest_updates
+    )
 
     def live_orders() -> DataFrame:
         live = latest.read().where(~F.col("cancelled"))
@@ -119,7 +121,9 @@ def track_latest_orders(
     return RunningStream(stream.query, live_orders)
 
 
-def _mirror(aggregate: DataFrame, keys: Sequence[str], path: str, every: str | None) -> RunningStream:
+def _mirror(
+    aggregate: DataFrame, keys: Sequence[str], path: str, every: str | None
+) -> RunningStream:
     """Keep a stored copy of a streaming aggregate whose values only ever grow."""
     latest = [F.max(name).alias(name) for name in aggregate.columns if name not in keys]
     table = StoredTable(

@@ -73,7 +73,8 @@ def test_influence_is_the_pagerank_of_votes_for_the_lead(spark, request, data):
 
 @pytest.mark.parametrize("weight", [lambda node: 1, lambda node: node + 1], ids=["even", "rising"])
 def test_a_long_chain_settles_as_one_community(spark, weight):
-    chain = frame(spark, [(it, it + 1, weight(it)) for it in range(40)], "src int, dst int, weight int")
+    records = [(node, node + 1, weight(node)) for node in range(40)]
+    chain = frame(spark, records, "src int, dst int, weight int")
     assert len({label for _, label in rows(label_communities(both_ways(chain)))}) == 1
 
 

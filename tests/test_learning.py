@@ -161,9 +161,9 @@ def test_forecasts_and_churn_scores_learn_from_the_distant_past(spark):
 
     steady = monthly("Steady", [24], lambda month: 20)
     seasonal = monthly("Retired", range(2, 12), lambda month: 36 if month <= 4 else 12)
-    without, with_past = orders_of(spark, *steady), orders_of(spark, *steady, *seasonal)
+    histories = orders_of(spark, *steady), orders_of(spark, *steady, *seasonal)
     for model, least_change in [(forecast_sales, 4), (churn_risk, 0.01)]:
-        before, after = (max(row[-1] for row in rows(model(it, CUTOFF))) for it in (without, with_past))
+        before, after = (max(row[-1] for row in rows(model(it, CUTOFF))) for it in histories)
         assert abs(after - before) > least_change
 
 
@@ -310,7 +310,8 @@ def test_every_pair_of_similar_ids_is_compared(spark):
     pairs = compared_pairs(shared_traits(orders_of(spark, *records)), 0.2501)
     compared = {tuple(sorted(ids)): it for *ids, it in rows(pairs, "src", "dst", "similarity")}
     similar = {pair for pair, it in similarities.items() if it >= 0.2501}
-    assert len(similar) > 100 and similar <= compared.keys() and len(compared) < len(similarities) / 2
+    assert len(similar) > 100 and similar <= compared.keys()
+    assert len(compared) < len(similarities) / 2
     assert compared == pytest.approx({pair: similarities[pair] for pair in compared})
 
 

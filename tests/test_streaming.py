@@ -85,9 +85,9 @@ def test_order_files_survive_a_stop_in_the_middle_of_a_batch(spark, tmp_path):
     for order_id in ids:
         (landing / f"{order_id}.csv").write_text(f"{ORDER_FILE_HEADER}\n{order_id}")
     records = stream_order_files(spark, str(landing))
-    stopping = records.where(F.assert_true(F.col("order_id") != "o8", "stopped on purpose").isNull())
+    stop = F.assert_true(F.col("order_id") != "o8", "stopped on purpose")
     with pytest.raises(Exception, match="stopped on purpose"):
-        load_order_files(stopping, str(tmp_path)).finish()
+        load_order_files(records.where(stop.isNull()), str(tmp_path)).finish()
     loaded = load_order_files(records, str(tmp_path)).finish()
     assert sorted(row.order_id for row in loaded.collect()) == ids
 

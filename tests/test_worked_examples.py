@@ -74,10 +74,8 @@ SPELLINGS = [order(salesowners=it) for it in ("José Gil,bo", "José Gil", "Bo ,
 
 
 def test_owner_spellings(run):
-    assert_same_rows(
-        run("owner_spellings", SPELLINGS),
-        [("José Gil", 2, "José Gil"), ("JOSE  GIL", 1, "José Gil"), ("Bo", 1, "Bo"), ("bo", 1, "Bo")],
-    )
+    jose = [("José Gil", 2, "José Gil"), ("JOSE  GIL", 1, "José Gil")]
+    assert_same_rows(run("owner_spellings", SPELLINGS), [*jose, ("Bo", 1, "Bo"), ("bo", 1, "Bo")])
 
 
 def test_commissions_per_person(run):
@@ -86,7 +84,8 @@ def test_commissions_per_person(run):
 
 
 def test_closing_the_books(spark, run, tmp_path):
-    orders = [order(salesowners="Old"), order(salesowners="Ada, Bo", received_at=at(1)), order("o2")]
+    orders = [order(salesowners="Old"), order(salesowners="Ada, Bo", received_at=at(1))]
+    orders.append(order("o2"))
     updates = [update(1, "o2", cancelled=True), update(2, cancelled=True, changed_at=TOO_LATE)]
     updates.append(update(3, "o3", salesowners="Bo"))
     invoices = [
@@ -199,7 +198,8 @@ def test_contact_directory(run):
 def test_company_dimension(run):
     orders = on_days("c1", "01.01.95", "02.03.21", company_name="acme")
     orders += [order("o2", company_name="Acme")] * 2 + [order(None, company_name="")] * 3
-    orders += [order(None, company_id="", company_name=None, order_date="x"), order(company_id=None)]
+    orders += [order(None, company_id="", company_name=None, order_date="x")]
+    orders += [order(company_id=None)]
     assert_same_rows(
         run("company_dimension", orders),
         [("c1", "Acme", 2, 2, date(2021, 3, 2), date(2095, 1, 1)), ("", None, 0, 0, None, None)],
@@ -251,7 +251,8 @@ def test_lead_owner_handovers(run):
 
 
 def test_plastic_conversion(run):
-    orders = [order(company_id=it, crate_type="Wood") for it in ("late", "at once", "never", "lone")]
+    companies = ("late", "at once", "never", "lone")
+    orders = [order(company_id=it, crate_type="Wood") for it in companies]
     orders += on_days("late", "01.03.24", salesowners="ada") + on_days("late", "02.03.24")
     orders += on_days("late", "01.03.24", salesowners="Bo, Ada") + on_days("at once", "01.01.24")
     orders += on_days("never", "01.01.20", "01.05.24", crate_type="plastic")
@@ -272,7 +273,8 @@ def test_uninvoiced_order_aging(run):
     orders = [order(day, order_date=day) for day in days] + [order("billed"), order(None)]
     orders += [order("29.06.24", company_id="c2"), order("unseen", received_at=TOO_LATE)]
     orders += [order("vague", order_date="x", company_id=None, received_at=LAST_MOMENT)]
-    invoices = [invoice("billed", "x", received_at=LAST_MOMENT), invoice("vague", received_at=TOO_LATE)]
+    invoices = [invoice("billed", "x", received_at=LAST_MOMENT)]
+    invoices += [invoice("vague", received_at=TOO_LATE)]
     bands = {"future": 1, "0-30": 2, "31-90": 2, "91-365": 2, "over_365": 1}
     assert_same_rows(
         run("uninvoiced_order_aging", orders, invoices),
@@ -291,7 +293,8 @@ def test_invoicing_delay(run):
 
 
 def test_duplicate_invoices(run):
-    spellings = [("i1", "19"), ("I2", "019"), ("i3", " 19"), ("i3", "19"), (None, "19"), ("i4", "7")]
+    spellings = [("i1", "19"), ("I2", "019"), ("i3", " 19"), ("i3", "19")]
+    spellings += [(None, "19"), ("i4", "7")]
     invoices = [invoice(id=invoice_id, vat=vat, companyid=None) for invoice_id, vat in spellings]
     invoices += [invoice(), invoice(), *[invoice(None, id=it) for it in "ab"]]
     invoices += [invoice("o2", "x", id=it) for it in "ab"]
