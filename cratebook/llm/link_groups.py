@@ -1,41 +1,47 @@
-"""The groups that links between documents form."""
+"""The groups that links between documents form, found by the same joins at every size.
 
-from collections.abc import Iterator
+Most links are spokes of a star around its lowest id, so one aggregation settles them. Only the
+bridges that remain between stars need the repeated passes of `connected_components`.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratebook.graphs.components import connected_components
-from cratebook.llm.tasks import ship_package, store
+from cratebook.graphs.edges import both_ways
+from cratebook.llm.tasks import store
+from cratebook.scaling.joins import salted_join
 
-# Session setting: the most links that one task resolves in memory, at about 100 bytes each.
-MAX_TASK_LINKS_SETTING = "spark.cratebook.linkGroups.maxTaskLinks"
-_DEFAULT_MAX_TASK_LINKS = 1_000_000
 
+def link_groups(links: DataFrame) -> DataFrame:
+    """Each `doc_id` on a link from `src` to `dst`, with the lowest it reaches as `component`.
 
-def link_groups(links: DataFrame, count: int) -> DataFrame:
-    """Each `doc_id` on one of `count` links from `src` to `dst`, with its lowest as `component`.
-
-    Links that fit one task are resolved there in a single job; more are contracted across the
-    cluster. The result is the same.
+    `links` are read several times, so they should be stored.
     """
-    spark = links.sparkSession
-    if count > int(spark.conf.get(MAX_TASK_LINKS_SETTING, str(_DEFAULT_MAX_TASK_LINKS))):
-        groups = connected_components(links).select("node", "component")
-        return store(groups.withColumnRenamed("node", "doc_id"))
-    ship_package(spark)
-    return store(links.coalesce(1).mapInArrow(_resolve, "doc_id long, component long"))
-
-
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.array([it["src"].to_numpy(), it["dst"].to_numpy()]) for it in batches]
-    ids, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
-    ends, parents = ends.reshape(2, -1), np.arange(len(ids))
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while (parents != parents[parents]).any():
-            parents = parents[parents]
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"doc_id": ids, "component": ids[parents]})
+    lowest = F.min(F.least("src", "dst")).alias("component")
+    stars = store(both_ways(links).groupBy(F.col("src").alias("doc_id")).agg(lowest))
+    bridges = _bridges(links, stars)
+    if bridges.isEmpty():
+        return stars
+    return store(_moved(stars, connected_components(bridges).select("node", "component")))
+
+
+def extend_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The `groups` of `link_groups` after further `links`, without reading the earlier ones."""
+    merges = link_groups(_bridges(links, groups))
+    return store(_moved(groups, merges).union(merges.join(groups, "doc_id", "anti")))
+
+
+def _bridges(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links between different components; a document in no group is its own."""
+    bridges = links
+    for end in ("src", "dst"):
+        components = groups.toDF(end, "component")
+        labelled = salted_join(bridges, components, end, how="left", sample_from=links)
+        bridges = labelled.withColumn(end, F.coalesce("component", end)).drop("component")
+    return store(bridges.where(F.col("src") != F.col("dst")).distinct())
+
+
+def _moved(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    joined = salted_join(groups, merges.toDF("component", "into"), "component", how="left")
+    return joined.select("doc_id", F.coalesce("into", "component").alias("component"))

@@ -20,12 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.llm.link_groups import link_groups
+from cratebook.llm.link_groups import extend_groups, link_groups
 from cratebook.llm.minhash import BANDS, OnePermutationHasher, shingle_sets
 from cratebook.llm.tasks import map_batches, per_worker, store, text_of
 from cratebook.llm.words import bounds_of
 from cratebook.scaling.groups import top_per_group, without_null
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import lookup, salted_join, salted_pairs
 
 # Centres per bucket and side in the first pass of step 3, and their growth from pass to pass.
 _FIRST_CENTRES, _CENTRE_GROWTH = 3, 16
@@ -80,19 +80,16 @@ def _groups(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     stars = store(_stars(originals))
     texts = store(texts.join(stars.select("doc_id").distinct(), "doc_id", "semi").distinct())
     edges = stars.where("is_tried").select("centre", "doc_id").toDF("src", "dst").distinct()
-    links = store(_confirmed(edges, texts, likeness))
-    count = links.count()
-    groups = link_groups(links, count)
+    groups = link_groups(store(_confirmed(store(edges), texts, likeness)))
 
     contested = _contested(stars, groups).join(texts, "doc_id")
     entries, centres = store(_prefix_entries(contested, likeness)), _FIRST_CENTRES
     while not (entries := store(_in_open_buckets(entries))).isEmpty():
         chosen = store(_centres(entries, centres))
-        found = store(_confirmed(_spokes(chosen, entries), texts, likeness))
+        found = store(_confirmed(store(_spokes(chosen, entries)), texts, likeness))
         entries = entries.join(chosen, ["shingle", "doc_id"], "anti")
-        if new := found.count():
-            links, count = links.union(found), count + new
-            groups = link_groups(links, count)
+        if not found.isEmpty():
+            groups = extend_groups(groups, found)
             entries = _with_component(entries, groups)
         centres *= _CENTRE_GROWTH
     return groups
@@ -132,7 +129,7 @@ def _stars(originals: DataFrame) -> DataFrame:
 
 
 def _confirmed(edges: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those `edges` whose ends are alike on their full sets."""
+    """Those `edges` whose ends are alike on their full sets. Several tasks share a large star."""
 
     def is_link(these: np.ndarray, those: np.ndarray) -> bool:
         common = len(np.intersect1d(these, those, assume_unique=True))
@@ -143,9 +140,10 @@ def _confirmed(edges: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         yield batch.select(["src", "dst"]).filter(list(map(is_link, *sets)))
 
     # Centres are joined last, so that the copies of their texts are never shuffled.
+    pairs = edges
     for end in ("dst", "src"):
-        edges = edges.join(texts.toDF(end, f"{end}_text"), end)
-    return map_batches(edges, confirm, "src long, dst long")
+        pairs = salted_join(pairs, texts.toDF(end, f"{end}_text"), end, sample_from=edges)
+    return map_batches(pairs, confirm, "src long, dst long")
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -224,7 +222,7 @@ def _spokes(centres: DataFrame, entries: DataFrame) -> DataFrame:
     """The edges from `centres` to the members of other groups that the sizes do not rule out."""
     centres = centres.select("shingle", F.struct("*").alias("centre"))
     return (
-        entries.join(centres, "shingle")
+        salted_pairs(entries, centres, "shingle")
         .where(F.col("component") != F.col("centre.component"))
         .where((F.col("size") <= F.col("centre.reach")) & (F.col("centre.size") <= F.col("reach")))
         .select(F.col("centre.doc_id").alias("src"), F.col("doc_id").alias("dst"))

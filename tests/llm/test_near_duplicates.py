@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cratebook.llm import near_duplicates, queries
-from cratebook.llm.link_groups import MAX_TASK_LINKS_SETTING, link_groups
+from cratebook.llm.link_groups import extend_groups, link_groups
 from cratebook.llm.minhash import OnePermutationHasher, shingle_sets
 from cratebook.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.comparison import assert_same_rows, rows
@@ -94,12 +94,18 @@ def test_large_groups_and_common_passages_take_few_comparisons(spark, monkeypatc
     assert found.where("kept").count() == 1001 and sum(compared) < 2 * len(texts)
 
 
-@pytest.mark.parametrize("max_task_links", ["1000", "0"])
-def test_one_task_and_the_cluster_find_the_same_groups(spark, max_task_links):
-    chain = random.Random(0).sample(range(10, 70), 60)
-    links = frame(spark, [*zip(chain, chain[1:]), (2, 1), (1, 2)], "src bigint, dst bigint")
-    with configured(spark, {MAX_TASK_LINKS_SETTING: max_task_links}):
-        assert dict(rows(link_groups(links, 61))) == dict.fromkeys(chain, 10) | {1: 1, 2: 1}
+def test_later_links_join_stars_chains_and_new_documents(spark):
+    chain, leaves = random.Random(0).sample(range(10, 30), 20), range(101, 160)
+    first = [*zip(chain, chain[1:]), *((100, it) for it in leaves), (2, 1), (1, 2), (8, 9)]
+    later = [(159, 29), (120, 5), (200, 201), (1, 2), (9, 300)]
+    expected = dict.fromkeys(chain, 10) | dict.fromkeys([100, *leaves], 100)
+    apart = {1: 1, 2: 1, 8: 8, 9: 8}
+    with configured(spark, AS_ON_A_CLUSTER):
+        groups = link_groups(frame(spark, first, "src bigint, dst bigint"))
+        assert_same_rows(groups, list((expected | apart).items()))
+        extended = extend_groups(groups, frame(spark, later, "src bigint, dst bigint"))
+    expected = dict.fromkeys([5, *expected], 5) | {200: 200, 201: 200, 300: 8}
+    assert_same_rows(extended, list((expected | apart).items()))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
