@@ -9,6 +9,7 @@ After every few steps the scores jump to the mix of those steps with the least r
 rank extrapolation; Sidi, 2008), which saves most of the shuffles of plain iteration.
 """
 
+import functools
 import itertools
 
 import numpy as np
@@ -54,17 +55,17 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _take_steps(links: DataFrame, scores: DataFrame, hubs: HotKeys | None) -> DataFrame:
-    """Each node's scores `step_0` to `step_n`. Its loop carries the earlier ones along."""
-    steps = scores.toDF("src", "step_0")
-    for done in range(_STEPS_PER_PASS):
-        history = [F.max(F.when(F.col("is_loop"), F.col(it))).alias(it) for it in steps.columns[1:]]
-        received = F.sum(F.col("share") * F.col(f"step_{done}"))
-        steps = (
-            join_with_hot_keys(links, steps, ["src"], hubs)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(*history, (1 + received).alias(f"step_{done + 1}"))
-        )
-    return steps.withColumnRenamed("src", "node")
+    """Each node's scores `step_0` to `step_n`. Only the latest of them ever meets the edges."""
+    steps, score = [scores], (1 + F.sum(F.col("share") * F.col("score"))).alias("score")
+    for _ in range(_STEPS_PER_PASS):
+        handed = join_with_hot_keys(links, steps[-1].toDF("src", "score"), ["src"], hubs)
+        steps.append(materialize(handed.groupBy(F.col("dst").alias("node")).agg(score)))
+    numbered = [step.withColumn("step", F.lit(number)) for number, step in enumerate(steps)]
+    columns = [
+        F.max(F.when(F.col("step") == number, F.col("score"))).alias(f"step_{number}")
+        for number in range(len(steps))
+    ]
+    return functools.reduce(DataFrame.union, numbered).groupBy("node").agg(*columns)
 
 
 def _best_estimate(steps: DataFrame) -> tuple[Column, float]:
