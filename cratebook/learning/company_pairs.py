@@ -74,7 +74,7 @@ def compared_pairs(traits: DataFrame, min_similarity: float) -> DataFrame:
     prefixes = _prefixes(traits, min_similarity)
     met = salted_pairs(prefixes, prefixes.toDF("trait", "other"), "trait")
     ends = [pick("holder", "other")["company_id"] for pick in (F.least, F.greatest)]
-    candidates = (
+    candidates = materialize(
         met.select("holder", "other")
         .union(traits.select("holder", "hub"))
         .where(F.col("holder") != F.col("other"))
@@ -85,7 +85,7 @@ def compared_pairs(traits: DataFrame, min_similarity: float) -> DataFrame:
     # `src` is the id with fewer traits, so a large company's are looked up but never copied.
     ours = traits.withColumn("src", F.col("holder.company_id"))
     theirs = traits.select("holder.company_id", "trait", F.struct("share", "weight"))
-    wanted = candidates.join(ours, "src")
+    wanted = salted_pairs(candidates, ours, "src")
     common = lookup(wanted, theirs.toDF("dst", "trait", "theirs"), "dst", "trait")
     overlap = F.least("share", "theirs.share")
     return common.groupBy("src", "dst").agg(

@@ -24,7 +24,7 @@ def co_selling_pairs(orders: DataFrame, *, block_size: int = 64) -> DataFrame:
     members = materialize(
         explode_owners(without_null(orders, "order_id")).select("order_id", "salesowner").distinct()
     )
-    shared = (
+    pairs = materialize(
         _block_pairs(members, block_size)
         .groupBy("lower", "upper")
         .count()
@@ -34,9 +34,10 @@ def co_selling_pairs(orders: DataFrame, *, block_size: int = 64) -> DataFrame:
         .groupBy("owner_a", "owner_b")
         .agg(F.sum("count").alias("shared_orders"))
     )
-    totals = members.groupBy("salesowner").count()
+    shared, totals = pairs, members.groupBy("salesowner").count()
     for side in "ab":
-        shared = lookup(shared, totals.toDF(f"owner_{side}", f"orders_{side}"), f"owner_{side}")
+        owner = f"owner_{side}"
+        shared = salted_join(shared, totals.toDF(owner, f"orders_{side}"), owner, sample_from=pairs)
     either = F.col("orders_a") + F.col("orders_b") - F.col("shared_orders")
     overlap = (F.col("shared_orders") / either).alias("overlap")
     return shared.select("owner_a", "owner_b", "shared_orders", overlap)

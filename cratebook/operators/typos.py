@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.operators.identity import company_spellings
 from cratebook.scaling.groups import without_null
+from cratebook.scaling.joins import salted_pairs
 from cratebook.scaling.workspace import materialize
 
 # Signatures are computed for this many characters of a key at a time.
@@ -18,13 +19,14 @@ def similar_company_names(orders: DataFrame) -> DataFrame:
     uses both, which all but proves the typo.
     """
     spelled = without_null(company_spellings(orders), "key")
+    uses = materialize(spelled.groupBy("key", "company_id").agg(F.sum("rows").alias("rows")))
     keys = materialize(
-        spelled.groupBy("key")
+        uses.groupBy("key")
         .agg(F.sum("rows").alias("rows"), F.count("company_id").alias("uses"))
         .withColumn("number", F.monotonically_increasing_id())
     )
     pairs = materialize(_confirmed(_candidates(keys), keys))
-    return pairs.join(_of_one_company(pairs, spelled), ["a", "b"], "left").select(
+    return pairs.join(_of_one_company(pairs, uses), ["a", "b"], "left").select(
         F.col("a.key").alias("key_a"),
         F.col("b.key").alias("key_b"),
         F.col("a.rows").alias("rows_a"),
@@ -85,15 +87,14 @@ def _confirmed(candidates: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def _of_one_company(pairs: DataFrame, spelled: DataFrame) -> DataFrame:
+def _of_one_company(pairs: DataFrame, uses: DataFrame) -> DataFrame:
     """Go through the companies of each pair's rarer key, so a very common name costs nothing."""
-    uses = without_null(spelled, "company_id").select("key", "company_id").distinct()
+    uses = without_null(uses, "company_id").select("key", "company_id")
     a_is_rarer = F.col("a.uses") <= F.col("b.uses")
     rarer = F.when(a_is_rarer, F.col("a.key")).otherwise(F.col("b.key"))
     commoner = F.when(a_is_rarer, F.col("b.key")).otherwise(F.col("a.key"))
     return (
-        pairs.withColumn("key", rarer)
-        .join(uses, "key")
+        salted_pairs(pairs.withColumn("key", rarer), uses, "key")
         .withColumn("key", commoner)
         .join(uses, ["key", "company_id"], "semi")
         .select("a", "b", F.lit(True).alias("share_company"))
