@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cratebook.scaling.groups import most_voted
 from cratebook.scaling.hot_keys import HotKeys, find_hot_keys
-from cratebook.scaling.joins import join_with_hot_keys, lookup
+from cratebook.scaling.joins import join_with_hot_keys, salted_join
 from cratebook.scaling.workspace import materialize
 
 
@@ -41,7 +41,7 @@ def _follow_strongest_edges(edges: DataFrame) -> DataFrame:
     onward = F.col("onward")
     jumped = F.when(onward == F.col("node"), F.least("node", "label")).otherwise(onward)
     while True:
-        followed = lookup(labels, labels.toDF("label", "onward"), "label")
+        followed = salted_join(labels, labels.toDF("label", "onward"), "label")
         step = materialize(followed.select("node", jumped.alias("jumped"), "label"))
         if step.where(F.col("jumped") != F.col("label")).isEmpty():
             return labels
@@ -72,11 +72,13 @@ def _outranked(edges: DataFrame, movers: DataFrame, hubs: HotKeys | None) -> Dat
     """Of two neighbours of which one would leave the label the other joins, that gaining less."""
     moves = movers.select("node", F.struct("gains", "node", "label", "choice"))
     to_movers = join_with_hot_keys(edges, moves.toDF("dst", "theirs"), ["dst"], hubs)
+    # Every edge is there in both directions, so its other end has the same hubs.
+    turned = to_movers.select(F.col("src").alias("dst"), "theirs")
     ours, theirs = F.col("ours"), F.col("theirs")
     clash = (ours["choice"] == theirs["label"]) | (ours["label"] == theirs["choice"])
     return (
-        lookup(to_movers, moves.toDF("src", "ours"), "src")
+        join_with_hot_keys(turned, moves.toDF("dst", "ours"), ["dst"], hubs)
         .where(clash & (ours < theirs))
-        .select(F.col("src").alias("node"), F.lit(True).alias("waits"))
+        .select(F.col("dst").alias("node"), F.lit(True).alias("waits"))
         .distinct()
     )

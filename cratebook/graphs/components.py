@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cratebook.graphs.edges import both_ways
 from cratebook.scaling.hot_keys import find_hot_keys
-from cratebook.scaling.joins import join_with_hot_keys, salted_join
+from cratebook.scaling.joins import fits_broadcast, join_with_hot_keys, salted_join
 from cratebook.scaling.workspace import materialize
 
 
@@ -50,7 +50,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    hubs = find_hot_keys(both_ways(edges).withColumnRenamed("src", "node"), ["node"])
+    ends = both_ways(edges).withColumnRenamed("src", "node")
+    hubs = None if fits_broadcast(merges) else find_hot_keys(ends, ["node"])
     for end in ("src", "dst"):
         moved = join_with_hot_keys(edges.withColumnRenamed(end, "node"), merges, ["node"], hubs)
         edges = moved.drop("node").withColumnRenamed("into", end)

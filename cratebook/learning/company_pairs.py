@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cratebook.functions.names import distinct_owners, name_key, name_words
 from cratebook.scaling.groups import without_null
-from cratebook.scaling.joins import lookup, salted_join, salted_pairs
+from cratebook.scaling.hot_keys import find_hot_keys
+from cratebook.scaling.joins import join_with_hot_keys, salted_join, salted_pairs
 from cratebook.scaling.workspace import materialize
 
 # Many unrelated companies share a city or an owner.
@@ -49,7 +50,7 @@ def shared_traits(orders: DataFrame) -> DataFrame:
     profiles = mentions.groupBy("company_id").agg(
         F.count("*").alias("size"), totals.alias("totals")
     )
-    shares = lookup(mentions, profiles, "company_id").select(
+    shares = salted_join(mentions, profiles, "company_id").select(
         F.struct("size", "company_id").alias("holder"),
         "kind",
         "trait",
@@ -86,7 +87,8 @@ def compared_pairs(traits: DataFrame, min_similarity: float) -> DataFrame:
     ours = traits.withColumn("src", F.col("holder.company_id"))
     theirs = traits.select("holder.company_id", "trait", F.struct("share", "weight"))
     wanted = salted_pairs(candidates, ours, "src")
-    common = lookup(wanted, theirs.toDF("dst", "trait", "theirs"), "dst", "trait")
+    hubs, keys = find_hot_keys(candidates, ["dst"]), ["dst", "trait"]
+    common = join_with_hot_keys(wanted, theirs.toDF(*keys, "theirs"), keys, hubs)
     overlap = F.least("share", "theirs.share")
     return common.groupBy("src", "dst").agg(
         F.sum(F.least("weight", "theirs.weight")).alias("similarity"),
@@ -109,7 +111,7 @@ def _prefixes(traits: DataFrame, min_similarity: float) -> DataFrame:
         .groupBy("holder")
         .agg(F.max("holders").alias("most_holders"))
     )
-    kept = lookup(traits, limits, "holder").where(F.col("holders") <= F.col("most_holders"))
+    kept = salted_join(traits, limits, "holder").where(F.col("holders") <= F.col("most_holders"))
     return materialize(kept.select("trait", "holder"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratebook.graphs.edges import both_ways
 from cratebook.operators.owners import explode_owners
 from cratebook.scaling.groups import most_voted, top_per_group, without_null
-from cratebook.scaling.joins import lookup, salted_join
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.ordered import OrderedGroups, rows_before
 from cratebook.scaling.workspace import materialize
 
@@ -51,7 +51,7 @@ def _colleague_ranking(served: DataFrame, companies: DataFrame) -> DataFrame:
     # Decimal sums are exact, so ties in the ranking fall the same way on every run.
     share = (F.col("listings") / F.col("all_listings")).cast("decimal(8,7)")
     ties = (
-        lookup(served, companies, "company_id")
+        salted_join(served, companies, "company_id")
         .where(F.col("salesowner") != F.col("main_owner"))
         .select("main_owner", "salesowner", share)
         .toDF("src", "dst", "share")

@@ -9,7 +9,7 @@ from cratebook.graphs.edges import both_ways
 from cratebook.graphs.pagerank import pagerank
 from cratebook.operators.owners import explode_owners
 from cratebook.scaling.groups import most_voted, without_null
-from cratebook.scaling.joins import lookup, salted_join
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.ordered import OrderedGroups, group_size, rows_before
 from cratebook.scaling.workspace import materialize
 
@@ -75,7 +75,8 @@ def sales_teams(orders: DataFrame) -> DataFrame:
         F.count("*").alias("team_size"),
     )
     everyone = support.select(F.col("src").alias("salesowner")).distinct()
-    return everyone.join(lookup(members, teams, "src_label"), "salesowner", "left").select(
+    in_teams = salted_join(members, teams, "src_label", sample_from=labels.toDF("src", "src_label"))
+    return everyone.join(in_teams, "salesowner", "left").select(
         "salesowner",
         F.coalesce("team", "salesowner").alias("team"),
         F.coalesce("team_size", F.lit(1)).alias("team_size"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratebook.scaling.groups import without_null
 from cratebook.scaling.hot_keys import HotKeys, find_heavy_keys, find_hot_keys, shuffle_partitions
-from cratebook.scaling.workspace import materialize
+from cratebook.scaling.workspace import estimated_bytes, materialize
 
 # Salted parts land on tasks at random, so each is kept to a fraction of a task's fair load.
 _PARTS_PER_TASK = 4
@@ -26,10 +26,13 @@ def salted_join(
     The rows of a hot key are dealt out to several tasks, each of which gets a copy of that key's
     summary. To find such keys `rows` are sampled first; if they are costly to compute, name a table
     with the same keys in `sample_from`. The columns of `rows` come first and keep their order.
+
+    A summary within the session's broadcast limit needs no sample, since no row will be shuffled.
     """
     if how in ("inner", "semi"):
         rows = without_null(rows, *keys)
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    sampled = rows if sample_from is None else sample_from
+    hot = None if fits_broadcast(summary) else find_hot_keys(sampled, keys)
     return join_with_hot_keys(rows, summary, keys, hot, how)
 
 
@@ -46,6 +49,12 @@ def join_with_hot_keys(
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its own size check, would send `table` to every task of a join."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
 def salted_pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """The inner join of two tables in which a key may have many rows on either side, or on both.
 

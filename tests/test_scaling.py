@@ -11,7 +11,7 @@ from cratebook.operators.commissions import commission_lines
 from cratebook.scaling import ordered
 from cratebook.scaling.hot_keys import MIN_ROWS_SETTING, find_hot_keys
 from cratebook.scaling.joins import lookup, salted_join, salted_pairs
-from cratebook.scaling.workspace import materialize, new_folder
+from cratebook.scaling.workspace import estimated_bytes, materialize, new_folder
 from cratebook.streaming.billing import _both_sides, _timely_pairs
 from tests.comparison import assert_same_rows, physical_plan
 from tests.records import invoice, invoices_of, order, orders_of
@@ -63,6 +63,17 @@ def test_salting_spreads_a_hot_key_over_tasks(cluster):
     assert busiest_task_share(salted_join(table, summary, "key")) < 0.35
 
 
+def test_only_a_summary_beyond_the_broadcast_limit_costs_a_sample(cluster):
+    summary = materialize(skewed(cluster).groupBy("key").count())
+    unreadable = skewed(cluster).withColumn("key", F.raise_error(F.lit("sampled")).cast("string"))
+    limit, size = "spark.sql.autoBroadcastJoinThreshold", estimated_bytes(summary)
+    with configured(cluster, {limit: str(size)}):
+        joined = salted_join(skewed(cluster), summary, "key", how="left", sample_from=unreadable)
+        assert "BroadcastHashJoin" in physical_plan(joined) and busiest_task_share(joined) < 0.1
+    with configured(cluster, {limit: str(size - 1)}), pytest.raises(Exception, match="sampled"):
+        salted_join(skewed(cluster), summary, "key", how="left", sample_from=unreadable)
+
+
 def test_a_hot_key_from_a_single_file_is_spread_by_its_timestamps(cluster):
     table = skewed(cluster).withColumn("received_at", F.timestamp_seconds("id")).coalesce(1)
     assert busiest_task_share(salted_join(table, skewed(cluster, 1).select("key"), "key")) < 0.35
