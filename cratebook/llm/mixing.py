@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.llm.tasks import store, text_of
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import salted_join
 from cratebook.scaling.ordered import OrderedGroups, rows_before, sum_before
 
 # A source's weight, from its name and its place (from 0) among all names in code point order.
@@ -71,16 +71,17 @@ class Mix:
     def allocate(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `source`, `size`, `source_size`, `target` and its `copies`."""
         measured = store(self._measured(documents))
-        with_plan = lookup(measured, self._plan(measured), "source_key")
+        with_plan = salted_join(measured, self._plan(measured), "source_key")
         return with_plan.select(
             "doc_id", "source", "size", "source_size", "target", _copies().alias("copies")
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mix itself: every row of `documents` as often as `allocate` says."""
-        plan = self._plan(store(self._measured(documents)))
-        rows = lookup(self._measured(documents, F.struct("*").alias("row")), plan, "source_key")
-        return rows.select(F.inline(F.array_repeat("row", _copies())))
+        measured = store(self._measured(documents))
+        rows = self._measured(documents, F.struct("*").alias("row"))
+        with_plan = salted_join(rows, self._plan(measured), "source_key", sample_from=measured)
+        return with_plan.select(F.inline(F.array_repeat("row", _copies())))
 
     def _measured(self, documents: DataFrame, *carried: Column) -> DataFrame:
         size = F.regexp_count(text_of("text"), F.lit(_WORD)).cast("long")
@@ -102,7 +103,7 @@ class Mix:
         """Per source: its `target`, `whole` copies, sampled `fraction` and the `last_rank` in."""
         sources = self._quotas(self._sources(measured))
         ranks = (
-            lookup(measured, sources, "source_key")
+            salted_join(measured, sources, "source_key")
             .groupBy("source_key", "sample_end", _pareto_rank().alias("rank"))
             .agg(F.sum("size").alias("size"))
         )

@@ -25,7 +25,7 @@ from cratebook.llm.minhash import BANDS, OnePermutationHasher, shingle_sets
 from cratebook.llm.tasks import map_batches, per_worker, store, text_of
 from cratebook.llm.words import bounds_of
 from cratebook.scaling.groups import top_per_group, without_null
-from cratebook.scaling.joins import lookup, salted_join, salted_pairs
+from cratebook.scaling.joins import salted_join, salted_pairs
 
 # Centres per bucket and side in the first pass of step 3, and their growth from pass to pass.
 _FIRST_CENTRES, _CENTRE_GROWTH = 3, 16
@@ -57,7 +57,7 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
         "set_digest", F.coalesce("component", "doc_id").alias("component_id")
     )
     alone = sketches.where(F.col("doc_id").isNull() | (F.col("n_shingles") == 0))
-    labelled = lookup(linkable, per_set, "set_digest").unionByName(
+    labelled = salted_join(linkable, per_set, "set_digest").unionByName(
         alone.withColumn("component_id", F.col("doc_id"))
     )
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -124,7 +124,7 @@ def _stars(originals: DataFrame) -> DataFrame:
     )
     other_centre = F.nullif(F.col("centre"), F.col("doc_id"))
     usual_centre = F.mode(other_centre, deterministic=True).over(Window.partitionBy("doc_id"))
-    stars = lookup(members, shared, "bucket")
+    stars = salted_join(members, shared, "bucket")
     return stars.withColumn("is_tried", F.col("centre").eqNullSafe(usual_centre))
 
 
@@ -157,7 +157,8 @@ def _contested(stars: DataFrame, groups: DataFrame) -> DataFrame:
     is_tried_pair = F.bool_or(F.col("is_tried") & (F.col("members") == 2))
     is_open = (F.min("component") < F.max("component")) & ~is_tried_pair
     buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    return lookup(members, buckets, "bucket", how="semi").select("doc_id", "component").distinct()
+    contested = salted_join(members, buckets, "bucket", how="semi", sample_from=stars)
+    return contested.select("doc_id", "component").distinct()
 
 
 def _prefix_entries(contested: DataFrame, likeness: Likeness) -> DataFrame:
@@ -188,7 +189,7 @@ def _prefix_entries(contested: DataFrame, likeness: Likeness) -> DataFrame:
     percent, size = likeness.percent, F.col("size")
     reach = F.call_function("div", most_overlap * (100 + percent), F.lit(percent)) - size
     return (
-        lookup(uses, across_groups, "shingle")
+        salted_join(uses, across_groups, "shingle")
         .withColumn("reach", reach)
         .where((F.col("reach") >= F.col("smallest")) & (100 * F.col("reach") >= percent * size))
         .select("shingle", "doc_id", "component", "size", "reach")
@@ -205,7 +206,7 @@ def _in_open_buckets(entries: DataFrame) -> DataFrame:
     is_open = (F.min("component") < F.max("component")) & has_centre
     buckets = entries.groupBy("shingle").agg(F.when(is_open, F.min("component")).alias("first"))
     return (
-        lookup(entries, without_null(buckets, "first"), "shingle")
+        salted_join(entries, without_null(buckets, "first"), "shingle")
         .withColumn("is_first_group", F.col("component") == F.col("first"))
         .drop("first")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cratebook.llm.tasks import store, text_of
 from cratebook.scaling.groups import top_per_group
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import salted_join
 
 
 class Rule(NamedTuple):
@@ -108,19 +108,16 @@ class SecretScan:
         scanned = store(named.withColumn("matches", matches).drop("text"))
         holders = scanned.where(F.size("matches") > 0)
 
-        ownership = (
-            holders.withColumn("value_hash", F.explode("matches.value_hash"))
-            .groupBy("value_hash")
-            .agg(
-                F.count_distinct("owner").alias("owners"),
-                F.count_distinct("repository").alias("repositories"),
-            )
+        held = holders.withColumn("value_hash", F.explode(F.array_compact("matches.value_hash")))
+        ownership = held.groupBy("value_hash").agg(
+            F.count_distinct("owner").alias("owners"),
+            F.count_distinct("repository").alias("repositories"),
         )
         is_example = F.col("owners") >= example_owners
         is_example &= F.col("repositories") >= example_repositories
         verdict = F.when(is_example, "example").when(F.col("is_placeholder"), "placeholder")
         findings = (
-            lookup(_candidates(holders), ownership, "value_hash")
+            salted_join(_candidates(holders), ownership, "value_hash", sample_from=held)
             .withColumn("verdict", verdict.otherwise("live"))
             .withColumn("is_reported", F.col("is_base") | (F.col("verdict") == "live"))
         )
@@ -152,7 +149,7 @@ class SecretScan:
             .groupBy("row_key")
             .agg(F.sort_array(F.collect_list(span)).alias("spans"))
         )
-        joined = lookup(rows, per_row, "row_key", how="left")
+        joined = salted_join(rows, per_row, "row_key", how="left", sample_from=self.rows)
         return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 

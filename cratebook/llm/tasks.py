@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.files import Folder
-from cratebook.scaling.workspace import materialize, new_folder
+from cratebook.scaling.workspace import estimated_bytes, materialize, new_folder
 from cratebook.session import unless_set
 
 T = TypeVar("T")
@@ -97,7 +97,7 @@ def store(rows: DataFrame) -> DataFrame:
 def spread(table: DataFrame) -> DataFrame:
     """`table`, or a copy in one file per core if Spark would read so small a one in fewer tasks."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(table)
     return store(table.repartition(cores)) if size < cores * _LEAST_SPLIT_BYTES else table
 
 

@@ -22,7 +22,7 @@ from cratebook.llm.tasks import map_batches, store
 from cratebook.llm.words import bounds_of, enumerate_runs
 from cratebook.scaling.groups import top_per_group, without_null
 from cratebook.scaling.hot_keys import shuffle_partitions
-from cratebook.scaling.joins import lookup
+from cratebook.scaling.joins import salted_join
 
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
@@ -169,7 +169,7 @@ class VectorIndex:
         blocks = store(visits.groupBy("shard").agg(n_blocks))
         own_block = F.pmod(F.hash("vec_id"), F.col("blocks"))
         each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        asked = lookup(visits, blocks, "shard").withColumn("block", own_block)
+        asked = salted_join(visits, blocks, "shard").withColumn("block", own_block)
         trees = self.entries.join(blocks, "shard").withColumn("block", each_block)
         # A fixed number of tasks, which Spark would otherwise merge by their few bytes of input.
         trees, asked = (
