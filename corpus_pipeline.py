@@ -63,9 +63,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each copy of a document is packed on its own, and a null or empty text is just the end id.
     """
     encoding = Encoding.load(spark, vocabulary_path(queries.PACKING_TOKENIZER), queries.END_ID)
-    pieces = packing.cut_into_pieces(docs, encoding)
     checksum = F.crc32(as_uint32("ids", encoding.id_bytes))
-    return packing.place_pieces(pieces).withColumn("ids_crc32", checksum)
+    return packing.pack(docs, encoding).withColumn("ids_crc32", checksum)
 
 
 STAGES = [

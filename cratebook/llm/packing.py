@@ -4,14 +4,14 @@ Spark counts the pieces by length, `packing_plan` turns that histogram into wind
 each piece finds its place from its rank among the pieces of its length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.llm.packing_plan import Layout, plan_windows
+from cratebook.llm.packing_plan import Layout, plan_cuts, plan_windows
 from cratebook.llm.tasks import map_batches, store, text_of
 from cratebook.llm.tokenizing import Encoding
 from cratebook.llm.words import binaries, bounds_of, enumerate_runs
@@ -20,6 +20,31 @@ from cratebook.scaling.ordered import OrderedGroups, rows_before
 WINDOW = 4096
 
 
+def pack(
+    documents: DataFrame,
+    encoding: Encoding,
+    *,
+    content: Sequence[Column | str] = ("ids",),
+    window: int = WINDOW,
+    depth: int = 3,
+    max_padding: float = 0.01,
+) -> DataFrame:
+    """Per piece: `doc_id`, `start`, `length`, its `content`, `doc_tokens`, `sequence_id`, `offset`.
+
+    Documents are encoded once, cut as by `cut_into_pieces` and placed as by `place_pieces`, with
+    their results for nulls, repeated rows, other columns and empty tables. Where lengths combine so
+    badly that more than the share `max_padding` of the sequences would be padding, the pieces to
+    blame are cut further; at 1 they never are. `content` is computed from a piece's binary `ids`
+    before any shuffle, so the ids stay where they are unless it holds them.
+    """
+    stored = _stored_with_keys(cut_into_pieces(documents, encoding, window))
+    pieces = stored.select("key", "piece.*")
+    cuts, layouts = plan_cuts(_histogram(pieces, window), max_padding, depth)
+    parts = _cut_further(pieces, cuts, encoding.id_bytes)
+    described = parts.select("key", "doc_id", "start", "length", *content, "doc_tokens")
+    return described.join(_places(parts, layouts), "key").drop("key")
+
+
 def cut_into_pieces(documents: DataFrame, encoding: Encoding, window: int = WINDOW) -> DataFrame:
     """Encode `documents` as pieces: `doc_id`, `start`, `length`, `doc_tokens` and binary `ids`.
 
@@ -56,26 +81,9 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Dat
     `depth` is the most lengths in a combination that least squares chooses from. Raises if a
     `length` is not between 1 and `window`.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = store(
-        pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("key"))
-    )
-    draw = F.xxhash64("piece.doc_id", "piece.start")
-    keys = stored.select("key", "piece.length", draw.alias("draw"))
-    slots = _slots(pieces.sparkSession, plan_windows(_histogram(keys, window), depth))
-    ranked = OrderedGroups.whole(keys, ["length", "draw", "key"]).add(rank=rows_before()).rows()
-
-    nth = F.col("rank") - F.col("first_rank")
-    turn = F.call_function("div", nth, F.col("windows"))
-    places = (
-        ranked.join(F.broadcast(slots), "length")
-        .where((nth >= 0) & (turn < F.col("repeats")))
-        .select(
-            "key",
-            (F.col("first_sequence") + nth % F.col("windows")).alias("sequence_id"),
-            (F.col("first_offset") + turn * F.col("length")).alias("offset"),
-        )
-    )
+    stored = _stored_with_keys(pieces.drop("sequence_id", "offset"))
+    keys = stored.select("key", "piece.doc_id", "piece.start", "piece.length")
+    places = _places(keys, plan_windows(_histogram(keys, window), depth))
     return stored.join(places, "key").select("piece.*", "sequence_id", "offset")
 
 
@@ -98,6 +106,52 @@ def assemble_sequences(
     )
 
 
+def _stored_with_keys(pieces: DataFrame) -> DataFrame:
+    """Each row as a `piece` with a unique `key`, which being stored survives a lost task."""
+    key = F.monotonically_increasing_id()
+    return store(pieces.select(F.struct("*").alias("piece"), key.alias("key")))
+
+
+def _cut_further(pieces: DataFrame, cuts: dict[int, list[int]], id_bytes: int) -> DataFrame:
+    """`pieces`, with those of a length in `cuts` replaced by their parts."""
+    if not cuts:
+        return pieces
+    parts = [
+        {"length": length, "skipped": sum(sizes[:number]), "size": size}
+        for length, sizes in cuts.items()
+        for number, size in enumerate(sizes)
+    ]
+    # A few rows per length, so the window bounds the size of this table.
+    table = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(parts)))
+    skipped, size = F.coalesce("skipped", F.lit(0)), F.coalesce("size", "length")
+    ids = F.col("ids").substr((skipped * id_bytes + 1).cast("int"), (size * id_bytes).cast("int"))
+    return pieces.join(table, "length", "left").select(
+        F.struct("key", skipped.alias("skipped")).alias("key"),
+        "doc_id",
+        (F.col("start") + skipped).alias("start"),
+        size.alias("length"),
+        "doc_tokens",
+        ids.alias("ids"),
+    )
+
+
+def _places(pieces: DataFrame, layouts: list[Layout]) -> DataFrame:
+    """The `sequence_id` and `offset` for the `key` of each piece."""
+    keys = pieces.select("key", "length", F.xxhash64("doc_id", "start").alias("draw"))
+    ranked = OrderedGroups.whole(keys, ["length", "draw", "key"]).add(rank=rows_before()).rows()
+    nth = F.col("rank") - F.col("first_rank")
+    turn = F.call_function("div", nth, F.col("windows"))
+    return (
+        ranked.join(F.broadcast(_slots(pieces.sparkSession, layouts)), "length")
+        .where((nth >= 0) & (turn < F.col("repeats")))
+        .select(
+            "key",
+            (F.col("first_sequence") + nth % F.col("windows")).alias("sequence_id"),
+            (F.col("first_offset") + turn * F.col("length")).alias("offset"),
+        )
+    )
+
+
 def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
     length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)

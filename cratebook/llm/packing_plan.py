@@ -22,6 +22,33 @@ class Layout(NamedTuple):
     free: int
 
 
+def plan_cuts(
+    histogram: np.ndarray, max_padding: float, depth: int = 3
+) -> tuple[dict[int, list[int]], list[Layout]]:
+    """The parts to cut some lengths into, and the layouts of all that results.
+
+    Nothing is cut while padding, but for one window's worth, is within the share `max_padding`.
+    Otherwise the longest length of each loose layout is cut down to an even fraction of the window,
+    which packs with itself, and the plan is made again with the rests as fillers.
+    """
+    window = len(histogram) - 1
+    parts = {length: [length] for length in np.flatnonzero(histogram).tolist()}
+    while True:
+        counts = np.zeros(window + 1, np.int64)
+        for length, sizes in parts.items():
+            np.add.at(counts, sizes, histogram[length])
+        layouts = plan_windows(counts, depth)
+        allowed = max_padding * window
+        excess = sum(it.windows * (it.free - allowed) for it in layouts)
+        loose = (it for it in layouts if it.free > allowed)
+        misfits = {_longest_uneven(it, window) for it in loose} - {0}
+        if excess < window or not misfits:
+            return {length: sizes for length, sizes in parts.items() if len(sizes) > 1}, layouts
+        halves = {it: (_even_part(it, window), it - _even_part(it, window)) for it in misfits}
+        for length, sizes in parts.items():
+            parts[length] = [part for it in sizes for part in halves.get(it, [it])]
+
+
 def plan_windows(histogram: np.ndarray, depth: int = 3) -> list[Layout]:
     """Layouts with exactly `histogram[n]` places of each length `n`, up to the last as the window.
 
@@ -92,6 +119,15 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
             active, values, inverse = active[stays], values[stays], inverse[stays][:, stays]
 
 
+def _even_part(length: int, window: int) -> int:
+    """The longest of a whole window, a half, a third and so on, rounded down, within `length`."""
+    return window // (window // (length + 1) + 1)
+
+
+def _longest_uneven(layout: Layout, window: int) -> int:
+    return max((it for it, _ in layout.runs if _even_part(it, window) < it), default=0)
+
+
 def _draw_lengths(
     combination: tuple[int, ...], windows: int, step: int, remaining: np.ndarray
 ) -> Iterator[Layout]:

@@ -50,9 +50,8 @@ def pack_documents(
 ) -> DataFrame:
     """Show where each piece of each document lies in sequences of 4,096 tokens."""
     encoding = Encoding.load(spark, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir), END_ID)
-    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), encoding)
     checksum = F.crc32(as_uint32("ids", encoding.id_bytes)).alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack(read_documents(spark, data_dir), encoding, content=[checksum])
 
 
 def archive_and_restore_pages(spark: SparkSession, data_dir: str) -> DataFrame:

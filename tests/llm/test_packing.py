@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cratebook.llm import queries
-from cratebook.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
+from cratebook.llm.packing import assemble_sequences, cut_into_pieces, pack, place_pieces
 from cratebook.llm.packing_plan import (
     filling_combinations,
     non_negative_least_squares,
+    plan_cuts,
     plan_windows,
 )
 from cratebook.llm.tokenizing import Encoding, vocabulary_path
@@ -74,6 +75,38 @@ def test_a_plan_has_one_place_for_every_piece(window, data):
     assert places == counts
 
 
+@pytest.mark.parametrize(
+    "lengths", [[2049], [1400], [3000], [830, 2100], range(2049, 4096, 50)], ids=str
+)
+def test_lengths_that_combine_badly_are_cut_until_little_is_padding(lengths):
+    histogram = np.bincount(lengths, minlength=4097) * 10**9
+    cuts, layouts = plan_cuts(histogram, 0.01)
+    assert all(sum(parts) == length and len(parts) <= 4 for length, parts in cuts.items())
+    assert sum(it.windows * (4096 - it.free) for it in layouts) == sum(lengths) * 10**9
+    assert sum(lengths) * 10**9 > 0.989 * 4096 * sum(it.windows for it in layouts)
+    assert plan_cuts(histogram, 1)[0] == {}
+
+
+def test_copies_just_over_half_a_window_are_cut_and_lose_no_id(spark, encoding):
+    text = " ".join("abcdefghijklmnopqrstuvwxyz1234567890")
+    records = [*enumerate([text] * 200), (7, text), (None, text), (300, None)]
+    with configured(spark, AS_ON_A_CLUSTER):
+        table = with_clashing_columns(documents(spark, records))
+        pieces = pack(table, encoding, window=64).collect()
+    filled = filled_lengths(pieces)
+    assert max(filled) <= 64 and sum(filled) > 0.98 * 64 * len(filled)
+    assert all(len(it.ids) == 2 * it.length for it in pieces)
+    found = Counter(
+        (piece.doc_id, *it)
+        for piece in pieces
+        for it in enumerate(np.frombuffer(piece.ids, "<u2").tolist(), piece.start)
+    )
+    all_ids = plain_ids(queries.PACKING_TOKENIZER, [text for _, text in records])
+    assert found == Counter(
+        (doc_id, *it) for (doc_id, _), ids in zip(records, all_ids) for it in enumerate(ids)
+    )
+
+
 def test_sample_documents_are_packed_whole_and_tightly(spark, sample_dir):
     records = read_rows(sample_dir)
     all_ids = plain_ids(queries.PACKING_TOKENIZER, [it["text"] for it in records])
@@ -118,6 +151,7 @@ def test_places_do_not_depend_on_partitions_even_if_one_length_prevails(spark):
 
 def test_no_documents_give_no_pieces(spark, encoding):
     assert place_pieces(cut_into_pieces(documents(spark, []), encoding)).isEmpty()
+    assert pack(documents(spark, []), encoding).isEmpty()
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
