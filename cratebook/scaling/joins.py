@@ -82,21 +82,6 @@ def salted_pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return others.union(across.join(down, cell).drop("_left_salt", "_right_salt"))
 
 
-def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Like `salted_join`, for `rows` too costly to sample: Spark splits hot partitions at run time.
-
-    Adaptive execution does that only if both sides come straight from a shuffle, which a side just
-    aggregated by the join key does not. Comparing null-safely, with null keys removed, gives that
-    side a shuffle of its own.
-    """
-    renamed = {key: f"_summary_{key}" for key in keys}
-    summary = without_null(summary, *keys).withColumnsRenamed(renamed)
-    if how in ("inner", "semi"):
-        rows = without_null(rows, *keys)
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary, same_keys, how).drop(*renamed.values())
-
-
 def _in_grid(rows: DataFrame, keys: Sequence[str], **parts: Column) -> DataFrame:
     """Deal `rows` out over the `parts` of the first salt, and copy them to all of the second."""
     (dealt, dealt_parts), (copied, copied_parts) = parts.items()

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SETTINGS = {
-    # Joins count on adaptive execution to split the partition of a hot key.
+    # Adaptive execution merges small partitions, and splits large ones that salting has left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where every partition of one side turns out this small, a hash join saves sorting both.

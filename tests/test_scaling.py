@@ -10,7 +10,7 @@ from cratebook.operators.billing import invoiced_orders
 from cratebook.operators.commissions import commission_lines
 from cratebook.scaling import ordered
 from cratebook.scaling.hot_keys import MIN_ROWS_SETTING, find_hot_keys
-from cratebook.scaling.joins import lookup, salted_join, salted_pairs
+from cratebook.scaling.joins import salted_join, salted_pairs
 from cratebook.scaling.workspace import estimated_bytes, materialize, new_folder
 from cratebook.streaming.billing import _both_sides, _timely_pairs
 from tests.comparison import assert_same_rows, physical_plan
@@ -48,12 +48,11 @@ def test_keys_are_hot_by_share_and_size(cluster):
         assert find_hot_keys(table, ["key"]) is None
 
 
-@pytest.mark.parametrize("join", [salted_join, lookup])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_joins_equal_the_plain_join(cluster, join, how):
+def test_joins_equal_the_plain_join(cluster, how):
     table = skewed(cluster)
     summary = table.where("id < 50").groupBy("key", (F.col("id") % 3).alias("third")).count()
-    assert_same_rows(join(table, summary, "key", how=how), table.join(summary, "key", how))
+    assert_same_rows(salted_join(table, summary, "key", how=how), table.join(summary, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_tasks(cluster):
@@ -101,18 +100,6 @@ def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, pair_up):
     assert sum(sizes) == 5000**2 + 20_000 and max(sizes) < sum(sizes) / 4
 
 
-def test_spark_splits_the_hot_partition_of_a_lookup(cluster):
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(cluster, thresholds):
-        table = skewed(cluster, 40_000)
-        joined = lookup(table, table.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
-        joined.collect()
-        assert "skew=true" in physical_plan(joined)
-
-
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "whole"])
 def test_measures_over_slices_equal_plain_windows(cluster, keys):
     table, value, order = skewed(cluster), F.col("value"), [-F.col("value"), "id"]
