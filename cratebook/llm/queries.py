@@ -140,7 +140,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secret spans, with counts and a digest of those from the base rules."""
+    """List each document's secret spans, with counts and a digest of those from the base rules.
+
+    A base span is its rule's whole match, so that of an assignment begins at the keyword.
+    """
+
+    def as_reported(span: Column) -> Column:
+        start = F.when(span["is_base"], span["match_start"]).otherwise(span["start"])
+        return span.withField("start", start)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda it: it["kind"] == kind)).cast("long")
@@ -149,7 +156,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
         return F.array_join(parts, ",")
 
-    spans = SecretScan.of(read_documents(spark, data_dir)).spans()
+    found = SecretScan.of(read_documents(spark, data_dir)).spans()
+    spans = found.withColumn("spans", F.sort_array(F.transform("spans", as_reported)))
     return spans.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
