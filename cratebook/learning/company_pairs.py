@@ -6,6 +6,8 @@ of ids that hold it. The similarity of two ids is the sum, over their common tra
 weight.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +21,23 @@ from cratebook.scaling.workspace import materialize
 KIND_WEIGHTS = {"name": 1.0, "word": 1.0, "contact": 1.0, "city": 0.1, "owner": 0.2}
 # Far more than sums of weights can be off by.
 _ROUNDING = 1e-9
+# An id's traits travel in rows of about this many at most, however many rows that takes.
+_BUNDLE_TRAITS = 128
+
+
+class SharedTraits(NamedTuple):
+    """The `traits` of ids that go by a short `number`, which `ids` gives for each `company_id`."""
+
+    traits: DataFrame
+    ids: DataFrame
 
 
-def shared_traits(orders: DataFrame) -> DataFrame:
+def shared_traits(orders: DataFrame) -> SharedTraits:
     """The traits that an id has in common with any other.
 
     Each is a hashed `trait` of a `kind`, with its `share`, `holders` and `weight`, and with the
-    `holder` and the trait's `hub` as structs of their number of traits and their `company_id`. The
-    hub is the holder with the greatest share.
+    `holder` and the trait's `hub` as structs of their `size` in traits and their `number`, which
+    sorts as the company ids do. The hub is the holder with the greatest share.
     """
     contacts = F.col("contacts")
     values = {
@@ -47,11 +58,14 @@ def shared_traits(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("mentions"))
     )
     totals = _by_kind({kind: F.sum(_of_kind(kind, F.col("mentions"))) for kind in values})
-    profiles = mentions.groupBy("company_id").agg(
-        F.count("*").alias("size"), totals.alias("totals")
+    profiles = materialize(
+        mentions.groupBy("company_id")
+        .agg(F.count("*").alias("size"), totals.alias("totals"))
+        .orderBy("company_id")
+        .withColumn("number", F.monotonically_increasing_id())
     )
     shares = salted_join(mentions, profiles, "company_id").select(
-        F.struct("size", "company_id").alias("holder"),
+        F.struct("size", "number").alias("holder"),
         "kind",
         "trait",
         (F.col("mentions") / F.col("totals")[F.col("kind")]).alias("share"),
@@ -59,41 +73,94 @@ def shared_traits(orders: DataFrame) -> DataFrame:
     spread = shares.groupBy("trait").agg(
         F.count("*").alias("holders"), F.max(F.struct("share", "holder"))["holder"].alias("hub")
     )
-    kind_weight = _by_kind({kind: F.lit(it) for kind, it in KIND_WEIGHTS.items()})[F.col("kind")]
     shared = salted_join(shares, spread.where("holders > 1"), "trait", sample_from=mentions)
-    weight = kind_weight * F.col("share") / F.log2("holders")
-    return materialize(shared.withColumn("weight", weight))
+    traits = materialize(shared).withColumn("weight", _weight(F.col("share")))
+    return SharedTraits(traits, profiles.select("number", "company_id"))
 
 
-def compared_pairs(traits: DataFrame, min_similarity: float) -> DataFrame:
+def compared_pairs(shared: SharedTraits, min_similarity: float) -> DataFrame:
     """Every pair of ids `src` and `dst` of at least `min_similarity`, and some less similar ones.
 
     The latter include each holder of a trait with its hub, which connects a company however many
     ids it has. A pair comes with its `similarity` and, for each kind, the `overlap_<kind>` of the
     two ids' shares and the `fewest_<kind>` holders of a common trait, null without one.
     """
+    common = _common_traits(_candidates(shared.traits, min_similarity), _bundles(shared))
+    overlap = F.col("overlap")
+    return common.groupBy("src", "dst").agg(
+        F.sum(_weight(overlap)).alias("similarity"),
+        *[F.sum(_of_kind(kind, overlap)).alias(f"overlap_{kind}") for kind in KIND_WEIGHTS],
+        *[F.min(_of_kind(kind, F.col("holders"))).alias(f"fewest_{kind}") for kind in KIND_WEIGHTS],
+    )
+
+
+def _candidates(traits: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs to compare: the numbers of the `smaller` and `larger` id, and the `larger_size`."""
     prefixes = _prefixes(traits, min_similarity)
     met = salted_pairs(prefixes, prefixes.toDF("trait", "other"), "trait")
-    ends = [pick("holder", "other")["company_id"] for pick in (F.least, F.greatest)]
-    candidates = materialize(
+    smaller, larger = F.least("holder", "other"), F.greatest("holder", "other")
+    return materialize(
         met.select("holder", "other")
         .union(traits.select("holder", "hub"))
         .where(F.col("holder") != F.col("other"))
-        .select(ends)
-        .toDF("src", "dst")
+        .select(smaller["number"], larger["number"], larger["size"])
+        .toDF("smaller", "larger", "larger_size")
         .distinct()
     )
-    # `src` is the id with fewer traits, so a large company's are looked up but never copied.
-    ours = traits.withColumn("src", F.col("holder.company_id"))
-    theirs = traits.select("holder.company_id", "trait", F.struct("share", "weight"))
-    wanted = salted_pairs(candidates, ours, "src")
-    hubs, keys = find_hot_keys(candidates, ["dst"]), ["dst", "trait"]
-    common = join_with_hot_keys(wanted, theirs.toDF(*keys, "theirs"), keys, hubs)
-    overlap = F.least("share", "theirs.share")
-    return common.groupBy("src", "dst").agg(
-        F.sum(F.least("weight", "theirs.weight")).alias("similarity"),
-        *[F.sum(_of_kind(kind, overlap)).alias(f"overlap_{kind}") for kind in KIND_WEIGHTS],
-        *[F.min(_of_kind(kind, F.col("holders"))).alias(f"fewest_{kind}") for kind in KIND_WEIGHTS],
+
+
+def _bundles(shared: SharedTraits) -> DataFrame:
+    """The traits `held` by each id, dealt by their hash into one row per `bundle`."""
+    bundle = _bundle_of(F.col("trait"), F.col("holder.size")).alias("bundle")
+    bundled = (
+        shared.traits.select("holder.number", bundle, "trait", "share", "kind", "holders")
+        # Lists begun before the shuffle would hold a trait or two each, and only add bytes.
+        .repartition("number", "bundle")
+        .groupBy("number", "bundle")
+        .agg(F.collect_list(F.struct("trait", "share", "kind", "holders")).alias("held"))
+    )
+    numbers = shared.traits.select("holder.number")
+    return materialize(salted_join(bundled, shared.ids, "number", sample_from=numbers))
+
+
+def _common_traits(candidates: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Each trait common to a pair `src` and `dst`: its `kind`, `holders` and `overlap` of shares.
+
+    `src` is the id with fewer traits, so a large company's are looked up but never copied. They
+    are sent as arrays to the bundles that could hold them, and unpacked only after the shuffle.
+    """
+
+    def destination(held: Column) -> Column:
+        return _bundle_of(held["trait"], F.col("larger_size"))
+
+    ours = bundles.select("number", "company_id", F.arrays_zip("held.trait", "held.share"))
+    wanted = (
+        salted_pairs(candidates, ours.toDF("smaller", "src", "ours"), "smaller")
+        .withColumn("bundle", F.explode(F.array_distinct(F.transform("ours", destination))))
+        .withColumn("ours", F.filter("ours", lambda it: destination(it) == F.col("bundle")))
+        .select("larger", "bundle", "src", "ours.trait", "ours.share")
+    )
+    fields = ("trait", "share", "kind", "holders")
+    theirs = bundles.select(
+        F.col("number").alias("larger"),
+        "bundle",
+        F.col("company_id").alias("dst"),
+        *[F.col("held")[name].alias(f"their_{name}") for name in fields],
+    )
+    hubs = find_hot_keys(candidates, ["larger"])
+    met = join_with_hot_keys(wanted, theirs, ["larger", "bundle"], hubs)
+    here, there = F.col("here"), F.col("there")
+    return (
+        met.select("*", F.posexplode("trait").alias("here", "sought"))
+        .withColumn("there", F.array_position("their_trait", F.col("sought")) - 1)
+        .where(there >= 0)
+        .select(
+            "src",
+            "dst",
+            F.col("their_kind")[there].alias("kind"),
+            F.col("their_holders")[there].alias("holders"),
+            F.least(F.col("share")[here], F.col("their_share")[there]).alias("overlap"),
+        )
     )
 
 
@@ -104,7 +171,7 @@ def _prefixes(traits: DataFrame, min_similarity: float) -> DataFrame:
     Weights are summed per number of holders first, of which even a huge company has few.
     """
     commonest_first = Window.partitionBy("holder").orderBy(F.desc("holders"))
-    limits = (
+    limits = materialize(
         traits.groupBy("holder", "holders")
         .agg(F.sum(F.sum("weight")).over(commonest_first).alias("weight_from_here"))
         .where(F.col("weight_from_here") >= min_similarity - _ROUNDING)
@@ -115,6 +182,15 @@ def _prefixes(traits: DataFrame, min_similarity: float) -> DataFrame:
     return materialize(kept.select("trait", "holder"))
 
 
+def _bundle_of(trait: Column, holder_size: Column) -> Column:
+    return F.pmod(trait, F.ceil(holder_size / _BUNDLE_TRAITS))
+
+
+def _weight(share: Column) -> Column:
+    kind_weight = _by_kind({kind: F.lit(it) for kind, it in KIND_WEIGHTS.items()})[F.col("kind")]
+    return kind_weight * share / F.log2("holders")
+
+
 def _by_kind(values: dict[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 

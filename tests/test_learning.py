@@ -315,6 +315,42 @@ def test_every_pair_of_similar_ids_is_compared(spark):
     assert compared == pytest.approx({pair: similarities[pair] for pair in compared})
 
 
+def orders_with_owners(spark, teams):
+    listed = {company: ", ".join(f"Owner{it}" for it in team) for company, team in teams.items()}
+    unnamed = {"company_name": None, "contact_data": None}
+    records = [order(company_id=it, salesowners=listed[it], **unnamed) for it in listed]
+    return orders_of(spark, *records)
+
+
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(it)) for it in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_comparing_a_pair_shuffles_a_few_rows_and_not_one_per_trait(spark):
+    orders = orders_with_owners(spark, {f"c{it}": range(60) for it in range(40)})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, settings):
+        pairs = compared_pairs(shared_traits(orders), 0.25)
+        assert [it.overlap_owner for it in pairs.collect()] == pytest.approx([1.0] * 39)
+    assert 39 <= shuffled_rows(pairs._jdf.queryExecution().executedPlan()) < 10 * 39
+
+
+def test_ids_with_hundreds_of_traits_are_compared_on_all_of_them(spark):
+    teams = {"d": range(0, 800, 40), "c": range(500, 800), "b": range(700), "a": range(1, 900)}
+    holders = Counter(it for team in teams.values() for it in team)
+    with configured(spark, AS_ON_A_CLUSTER):
+        pairs = compared_pairs(shared_traits(orders_with_owners(spark, teams)), 0.0).collect()
+    assert sorted((it.src, it.dst) for it in pairs) == sorted(itertools.combinations(teams, 2))
+    for pair in pairs:
+        common = [holders[it] for it in teams[pair.src] if it in teams[pair.dst]]
+        share = 1 / len(teams[pair.dst])
+        similarity = sum(KIND_WEIGHTS["owner"] * share / math.log2(it) for it in common)
+        found = (pair.similarity, pair.overlap_owner, pair.fewest_owner)
+        assert found == pytest.approx((similarity, len(common) * share, min(common)))
+
+
 def test_sample_companies_are_found_again_after_changing_id_and_name(spark, sample_dir):
     orders = inputs.orders(spark, sample_dir)
     moves = (F.xxhash64("company_id") % 12 == 0) & (F.xxhash64("order_id") % 2 == 0)
